@@ -8,7 +8,7 @@ key is hot, and the matrix itself is never broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,11 +36,12 @@ def lists_for_blocks(wanted: DataFrame, lists: DataFrame) -> DataFrame:
 
 def apply_to_blocks(
     requests: DataFrame,
-    lists: DataFrame,
+    reading: DataFrame,
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: T.StructType | str,
+    keys: Sequence[str] = ("block",),
 ) -> DataFrame:
-    """Call ``answer(requests, lists)`` once per ``block``."""
-    # Renaming gives the lists their own column identities, as both sides descend from requests.
-    own_lists = lists.toDF(*lists.columns)
-    return requests.groupBy("block").cogroup(own_lists.groupBy("block")).applyInArrow(answer, schema)
+    """Call ``answer`` once per block, with its requests and the rows that they read."""
+    # Renaming gives this side its own column identities, as both sides descend from the requests.
+    own = reading.toDF(*reading.columns)
+    return requests.groupBy(*keys).cogroup(own.groupBy(*keys)).applyInArrow(answer, schema)

@@ -26,13 +26,20 @@ class Corpus:
     vocabulary: Sized
     large_playlists: Sized
 
+    def encoded(self) -> DataFrame:
+        """``pid``, ``pos`` and ``item_id`` of every entry that has a URI."""
+        uri = uri_column(self.entity)
+        rows = self.entries.select("pid", "pos", uri)
+        return encode_items(rows, self.vocabulary, uri, on_unknown="drop").drop(uri)
+
+    def members(self) -> DataFrame:
+        """Which playlist holds which item, regardless of order: distinct ``pid`` and ``item_id``."""
+        return self.encoded().drop("pos").distinct()
+
     @cached_property
     def places(self) -> OrderedGroups:
         """The playlists as sequences of ids."""
-        uri = uri_column(self.entity)
-        rows = self.entries.select("pid", "pos", uri)
-        encoded = encode_items(rows, self.vocabulary, uri, on_unknown="drop")
-        return order_places(encoded, large=self.large_playlists)
+        return order_places(self.encoded(), large=self.large_playlists)
 
     def edges(self, weights: Sequence[int] = DISTANCE_WEIGHTS) -> DataFrame:
         """The co-occurrence matrix."""

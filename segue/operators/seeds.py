@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from segue.functions.arrays import first_ids
 from segue.operators.entries import uri_column
 from segue.operators.vocabulary import encode_items
+from segue.plans.partitioning import spread_by
 from segue.plans.staging import Sized
 
 SHUFFLE_SEED = 42
+SEEDS_PER_TASK = 256
 
 
 def encode_requests(playlists: DataFrame, vocabulary: Sized, entity: str = "track") -> DataFrame:
@@ -39,10 +41,15 @@ def encode_requests(playlists: DataFrame, vocabulary: Sized, entity: str = "trac
 
 
 def distinct_seeds(requests: DataFrame) -> DataFrame:
-    """One row per request and distinct seed ``src``, with their number ``n_seeds``."""
-    return requests.selectExpr("request_id", "array_distinct(seeds) AS seeds").selectExpr(
-        "request_id", "explode(seeds) AS src", "size(seeds) AS n_seeds"
+    """One row per request and distinct seed ``src``, with their number ``n_seeds``.
+
+    The rows are spread for a join with the matrix. Those of a request stay together, so that what
+    they lead to is summed before it is shuffled, unless the request is very long.
+    """
+    seeds = requests.selectExpr("request_id", "array_distinct(seeds) AS seeds").selectExpr(
+        "request_id", "posexplode(seeds) AS (nth, src)", "size(seeds) AS n_seeds"
     )
+    return spread_by(seeds, "request_id", F.expr(f"nth DIV {SEEDS_PER_TASK}")).drop("nth")
 
 
 def seed_window(

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS
+from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, SHUFFLE_PARTITIONS
 from segue.plans.staging import Sized, stage
 
 # Only the most frequent keys are salted. Any other key holds under 1/HOT_KEYS of the rows.
@@ -25,11 +25,23 @@ class SkewedRows:
     """A table in which one join key may hold any share of the rows.
 
     Keep one instance to join the same rows again and again: hot keys are counted at most once.
+    Within a ``with`` block the rows are also shuffled at most once, and then stay cached in place.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
+        self._keep = False
+        self._kept: DataFrame | None = None
+
+    def __enter__(self) -> SkewedRows:
+        self._keep = True
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._kept is not None:
+            self._kept.unpersist()
+        self._keep, self._kept = False, None
 
     def join(self, side: Sized, how: str = "inner") -> DataFrame:
         """Join by broadcast if ``side`` is small enough, and by a salted shuffle otherwise.
@@ -38,7 +50,12 @@ class SkewedRows:
         """
         if fits_broadcast(side):
             return self._rows.join(F.broadcast(side.table), self._keys, how)
-        return self._spread().join(self._copy(side.table), [*self._keys, "_lane"], how).drop("_lane")
+        salted_keys = [*self._keys, "_lane"]
+        if self._keep and self._kept is None:
+            placed = self._spread().repartition(SHUFFLE_PARTITIONS.of(self._rows), *salted_keys)
+            self._kept = placed.sortWithinPartitions(salted_keys).persist()
+        spread = self._spread() if self._kept is None else self._kept
+        return spread.join(self._copy(side.table), salted_keys, how).drop("_lane")
 
     @cached_property
     def _hot_keys(self) -> DataFrame:

@@ -30,3 +30,10 @@ REQUEST_SEEDS = Limit("spark.segue.requestSeeds", 4_000)
 
 # The number of ids, over all its follower lists, that a block of requests is sized for.
 BLOCK_IDS = Limit("spark.segue.blockIds", 20_000_000)
+
+# Once the unsettled rest of a graph has no more edges than this, one task finishes it.
+TASK_EDGES = Limit("spark.segue.taskEdges", 200_000)
+
+# Spark's own settings. Up to MAP_SIDE_TOP, it cuts a group to its best k rows before the shuffle.
+MAP_SIDE_TOP = Limit("spark.sql.optimizer.windowGroupLimitThreshold", 1000)
+SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

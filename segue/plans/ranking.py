@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from segue.plans.joins import SkewedRows, lookup
-from segue.plans.limits import GROUP_ROWS, Limit
+from segue.plans.limits import GROUP_ROWS, MAP_SIDE_TOP
+from segue.plans.partitioning import spread_by
 from segue.plans.staging import Sized, checkpoint, stage
 
 Order = Sequence[Column | str]
@@ -18,9 +19,6 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() keeps the partition number above this many bits.
 ROW_BITS = 33
 
-# Up to this k, Spark cuts every group to its best k rows before the shuffle.
-MAP_SIDE_TOP = Limit("spark.sql.optimizer.windowGroupLimitThreshold", 1000)
-
 
 def number_rows(df: DataFrame, order: Order, name: str) -> Sized:
     """Number all rows from 0 in ``order``, as the ``bigint`` column ``name``."""
@@ -97,7 +95,7 @@ class OrderedGroups:
             skewed = SkewedRows(rows, keys)
             self._large = self._number_large(collapse(skewed.join(large, "left_semi")), order)
             rows = skewed.join(large, "left_anti")
-        self._ordinary = collapse(rows.repartition(*keys)).withColumns(
+        self._ordinary = collapse(spread_by(rows, *keys)).withColumns(
             {
                 "place": (F.row_number().over(self._window) - 1).cast("bigint"),
                 "length": F.count("*").over(Window.partitionBy(*keys)),

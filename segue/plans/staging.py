@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORD_BYTES = 8
+STEPS_PER_TABLE = 8
 
 _choosing_folder = threading.Lock()
 
@@ -85,6 +86,16 @@ def stage(
     return Sized(table, observed.pop("_rows"), observed.pop("_bytes") or 0, observed)
 
 
+def stage_step(df: DataFrame, step: int, **metrics: str) -> Sized:
+    """:func:`stage` for the state of a loop, with ``step`` counting from 0.
+
+    A checkpoint inherits Spark's size estimate, which each join multiplies until its digits alone
+    slow planning down. Every few steps a written table puts the true size in its place.
+    """
+    resets = step % STEPS_PER_TABLE == STEPS_PER_TABLE - 1
+    return stage(df, as_scratch_table if resets else checkpoint, **metrics)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as threads:

@@ -4,3 +4,31 @@ Where DuckDB can state a query's result, that SQL follows the query as a constan
 ``<QUERY>_SQL``, and the tests compare the two. Queries that save files do so in a new scratch folder
 and return what they read back.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_HELPER_MODULES = ("inputs", "sql_parts")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package under its function's name."""
+    modules = [
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if found.name not in _HELPER_MODULES
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -65,8 +65,10 @@ def evaluate_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
     targets = encode_targets(read_table(spark, sf_dir, "withheld_tracks"), corpus.vocabulary)
     scores = score_lists(popular.unionByName(learned.drop("via")), targets, by=["method", "own_seeds"])
     means = [F.avg(measure).alias(measure) for measure in ("recall", "r_precision", "ndcg")]
-    return scores.groupBy("method", F.expr("own_seeds AS n_seeds")).agg(
-        F.expr("count(*) AS n_playlists"), *means
+    return (
+        scores.where("method IS NOT NULL")
+        .groupBy("method", F.expr("own_seeds AS n_seeds"))
+        .agg(F.expr("count(*) AS n_playlists"), *means)
     )
 
 

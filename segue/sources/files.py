@@ -17,6 +17,7 @@ class Listed(NamedTuple):
 
     name: str
     n_bytes: int
+    modified_ms: int
     is_file: bool
 
 
@@ -40,7 +41,9 @@ class Folder:
     def entries(self, name: str = "") -> list[Listed]:
         """What lies directly in the subfolder ``name``, in byte order of the names."""
         statuses = self._system.listStatus(self._at(name)) if self.exists(name) else ()
-        return sorted(Listed(s.getPath().getName(), s.getLen(), s.isFile()) for s in statuses)
+        return sorted(
+            Listed(s.getPath().getName(), s.getLen(), s.getModificationTime(), s.isFile()) for s in statuses
+        )
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches the glob ``pattern``, if any does."""
