@@ -15,6 +15,15 @@ def collect_in_order(value: str, by: str, where: str = "true") -> Column:
     return F.expr(f"sort_array({kept}).{value}")
 
 
+def collect_ids_in_order(value: str, by: str, where: str = "true") -> Column:
+    """:func:`collect_in_order` for ids, where ``by`` is a SQL number from 0 to 2**31 - 1.
+
+    Packing both into one number spares a struct per element.
+    """
+    packed = f"collect_list(shiftleft(bigint({by}), 32) | {value}) FILTER (WHERE {where})"
+    return F.expr(f"transform(sort_array({packed}), packed -> int(packed & {2**32 - 1}L))")
+
+
 def first_ids(n: int) -> Column:
     """The ids from 0 to ``n - 1``, which are the ``n`` most popular."""
     return F.expr(f"sequence(0, {n - 1})" if n > 0 else "CAST(array() AS array<int>)")

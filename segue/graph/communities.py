@@ -87,10 +87,12 @@ def _rate_moves(by_target: SkewedRows, nodes: Sized, total: int, downwards: bool
     volumes = nodes.table.groupBy(F.expr("community AS choice")).agg(F.expr("sum(degree) AS volume"))
     rated = lookup(choices, Sized(volumes, nodes.n_rows, nodes.n_bytes), "choice")
     rated = lookup(rated, nodes, "node")
-    gain = f"weight - degree / {total}L * (volume - if(is_own, degree, 0))"
+    gain = f"weight / degree - (volume - if(is_own, degree, 0)) / {total}L"
+    # One number orders the choices: by gain, which lies within 1 of zero, then staying, then lower id.
+    appeal = f"shiftleft(bigint(({gain}) * {2**30}), 32) - if(is_own, -1, choice)"
     allowed = "choice <= community" if downwards else "true"
     return rated.groupBy("node", "degree", "community").agg(
         F.expr("max(weight) FILTER (WHERE is_own) AS inside"),
         F.expr("max(volume) FILTER (WHERE is_own) AS volume"),
-        F.expr(f"max_by(choice, struct({gain}, is_own, -choice)) FILTER (WHERE {allowed}) AS wish"),
+        F.expr(f"max_by(choice, {appeal}) FILTER (WHERE {allowed}) AS wish"),
     )

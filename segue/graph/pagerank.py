@@ -7,7 +7,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.cooccurrence import item_degrees
 from segue.plans.joins import SkewedRows
 from segue.plans.staging import Sized, as_scratch_table, stage, stage_step
 
@@ -27,17 +26,12 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     n_items = max(vocabulary.n_rows, 1)
-    links = stage(edges, as_scratch_table, total="coalesce(sum(weight), 0)")
+    links = as_scratch_table(edges)
+    leaving = links.groupBy(F.expr("src AS item_id")).agg(F.expr("sum(weight) AS out_weight"))
+    items = vocabulary.table.join(leaving, "item_id", "left")
     moving = "coalesce(sum(if(out_weight > 0, score, 0)), 0)"
-    # On a graph whose edges mostly go both ways, incoming weight is already close to the answer.
-    inflow = f"coalesce(try_divide(in_weight, {links.metrics['total']}L), 1 / {n_items})"
-    scores = stage(
-        item_degrees(links.table, vocabulary).selectExpr(
-            "item_id", "out_weight", f"{damping}D * {inflow} + {(1 - damping) / n_items}D AS score"
-        ),
-        moving=moving,
-    )
-    with SkewedRows(links.table, "src") as by_source:
+    scores = stage(items.selectExpr("item_id", "out_weight", f"1D / {n_items} AS score"), moving=moving)
+    with SkewedRows(links, "src") as by_source:
         for step in count():
             jump = (1 - damping * scores.metrics["moving"]) / n_items
             shares = scores.where("out_weight > 0").select("item_id AS src", "score / out_weight AS share")

@@ -13,6 +13,9 @@ from segue.kernels.lists import ID_LIST, id_views
 # Stands in the place of a seed for picks that came from the popular pool.
 FROM_POOL = -1
 
+# The columns of a request that serve only to answer it.
+WORKING_COLUMNS = ["block", "turns", "pool", "n_seeds"]
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -48,18 +51,21 @@ def take_turns(
     picks: list[int] = []
     via: list[int] = []
     unseen: dict[int, Iterator[int]] = {FROM_POOL: filterfalse(seen.__contains__, pool)}
+    spent: set[int] = set()
 
     def visit(sources: Iterable[int]) -> int:
         before = len(picks)
-        for source in sources:
-            if len(picks) == rules.length:
-                break
+        for source in filterfalse(spent.__contains__, sources):
             if source not in unseen:
                 unseen[source] = filterfalse(seen.__contains__, followers.get(source, ()))
-            taken = list(islice(unseen[source], min(rules.batch, rules.length - len(picks))))
+            taken = list(islice(unseen[source], rules.batch))
             seen.update(taken)
             picks.extend(taken)
             via.extend([source] * len(taken))
+            if len(picks) >= rules.length:
+                break
+            if not taken:
+                spent.add(source)
         return len(picks) - before
 
     added = visit(reversed(seeds[-rules.window :]))
@@ -68,11 +74,11 @@ def take_turns(
         if not added:
             break
         added = visit(seeds[: rules.window] if added > rules.window else seeds)
-    return picks, via
+    return picks[: rules.length], via[: rules.length]
 
 
 def answer_block(requests: pa.Table, lists: pa.Table, rules: Rules) -> pa.Table:
-    """Replace ``turns`` and ``pool`` of a block of requests with ``picks`` and ``via``.
+    """Replace the working columns of a block of requests with ``picks`` and ``via``.
 
     ``turns`` holds keys into ``lists`` (``turn``, ``src``, ``followers``). A null pool stands for
     the popular ids in their own order.
@@ -88,7 +94,7 @@ def answer_block(requests: pa.Table, lists: pa.Table, rules: Rules) -> pa.Table:
         all_picks.append(picks)
         all_via.append([renamed.get(key, key) for key in via] if renamed else via)
     return (
-        requests.drop_columns(["block", "turns", "pool"])
+        requests.drop_columns(WORKING_COLUMNS)
         .append_column("picks", pa.array(all_picks, ID_LIST))
         .append_column("via", pa.array(all_via, ID_LIST))
     )

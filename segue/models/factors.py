@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.kernels.products import best_products
-from segue.operators.blocks import apply_to_blocks, assign_blocks
+from segue.operators.blocks import Blocks, apply_to_groups
 from segue.operators.evaluation import popular_lists
 from segue.plans.joins import lookup
 from segue.plans.ranking import number_rows, top_per_group
@@ -76,7 +76,7 @@ def recommend_by_factors(
         "item_id", "features", "length", f"int(nth DIV {items_per_shelf}) AS shelf"
     )
     known = stage(requests.select("request_id", "shown").join(request_factors, "request_id"))
-    blocked = assign_blocks(known.table, known.n_rows * items_per_shelf)
+    blocked = Blocks.of(known.table, known.n_rows * items_per_shelf).requests
     unbounded = "float('-inf')"
     first = blocked.selectExpr("*", "0 AS shelf", f"{unbounded} AS floor")
     scores = _score_shelves(first, items, length)
@@ -106,10 +106,10 @@ def recommend_by_factors(
 
 def _score_shelves(visits: DataFrame, items: Sized, length: int) -> DataFrame:
     keys = ["block", "shelf"]
-    return apply_to_blocks(
+    return apply_to_groups(
         visits,
         lookup(items.table, visits.select(keys).distinct(), "shelf"),
+        keys,
         lambda own, shelf: best_products(own, shelf, length),
         "request_id bigint, item_id int, score float",
-        keys,
     )

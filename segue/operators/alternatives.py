@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segue.kernels.hops import hop_block
 from segue.kernels.turns import Rules
-from segue.operators.blocks import apply_to_blocks, assign_blocks, lists_for_blocks
+from segue.operators.blocks import Blocks
 from segue.operators.entries import union_batches
 from segue.operators.neighbors import edges_from, follower_lists, top_neighbors
 from segue.operators.seeds import distinct_seeds
@@ -80,11 +80,9 @@ def recommend_by_hops(requests: DataFrame, edges: DataFrame, rules: Rules = Rule
     lists = checkpoint(follower_lists(edges, state.metrics["deepest"]))
     hops = []
     for hop in count(1):
-        moving = assign_blocks(state.table.where(is_open), state.metrics["n_ids"] or 0)
-        wanted = moving.selectExpr("block", "explode(frontier) AS src", f"{depth} AS depth")
-        moved = apply_to_blocks(
-            moving,
-            lists_for_blocks(wanted, lists),
+        moving = Blocks.of(state.table.where(is_open), state.metrics["n_ids"] or 0)
+        moved = moving.apply(
+            moving.lists(lists, "frontier", depth),
             lambda own, read: hop_block(own, read, rules.batch),
             "request_id bigint, seen array<int>, room int, reached array<int>",
         )

@@ -9,39 +9,57 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segue.plans.limits import BLOCK_IDS
+from segue.plans.limits import BLOCK_IDS, SHUFFLE_PARTITIONS
 
+Answer = Callable[[pa.Table, pa.Table], pa.Table]
 
-def assign_blocks(requests: DataFrame, n_ids: int) -> DataFrame:
-    """Add ``block``, given that all requests together read at most ``n_ids`` ids."""
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_ids / BLOCK_IDS.of(requests)), cores)
-    return requests.withColumn("block", F.expr(f"pmod(xxhash64(request_id), {n_blocks}L)"))
 
+@dataclass(frozen=True)
+class Blocks:
+    """Requests with a ``block`` from 0 to ``n_blocks - 1``."""
 
-def lists_for_blocks(wanted: DataFrame, lists: DataFrame) -> DataFrame:
-    """The ``followers`` for each ``block`` and ``src`` in ``wanted``, as far as its ``depth``."""
-    deepest = wanted.groupBy("block", "src").agg(F.expr("int(max(depth)) AS depth"))
-    # The hint rules out a broadcast of either side, whose sizes Spark can only guess.
-    return deepest.join(lists.hint("merge"), "src").selectExpr(
-        "block", "src", "slice(followers, 1, depth) AS followers"
-    )
+    requests: DataFrame
+    n_blocks: int
 
+    @classmethod
+    def of(cls, requests: DataFrame, n_ids: int) -> Blocks:
+        """Split requests that read at most ``n_ids`` ids altogether."""
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(n_ids / BLOCK_IDS.of(requests)), cores)
+        block = F.expr(f"int(pmod(xxhash64(request_id), {n_blocks}))")
+        return cls(requests.withColumn("block", block), n_blocks)
 
-def apply_to_blocks(
-    requests: DataFrame,
-    reading: DataFrame,
-    answer: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: T.StructType | str,
-    keys: Sequence[str] = ("block",),
+    def lists(self, lists: DataFrame, sources: str, depth: str) -> DataFrame:
+        """The ``followers`` of each ``block`` and ``src``, given SQL for what a request reads.
+
+        :param sources: the array of items whose lists it reads
+        :param depth: how far into these lists it can get
+        """
+        wanted = self.requests.selectExpr("block", f"explode({sources}) AS src", f"{depth} AS depth")
+        deepest = wanted.groupBy("block", "src").agg(F.expr("int(max(depth)) AS depth"))
+        # The hint rules out a broadcast of either side, whose sizes Spark can only guess.
+        return deepest.join(lists.hint("merge"), "src").selectExpr(
+            "block", "src", "slice(followers, 1, depth) AS followers"
+        )
+
+    def apply(self, reading: DataFrame, answer: Answer, schema: T.StructType | str) -> DataFrame:
+        """:func:`apply_to_groups` by block. Blocks are dealt out evenly, which hashing would not do."""
+        n_tasks = min(self.n_blocks, SHUFFLE_PARTITIONS.of(reading))
+        requests, reading = (side.repartitionById(n_tasks, "block") for side in (self.requests, reading))
+        return apply_to_groups(requests, reading, ["block"], answer, schema)
+
+
+def apply_to_groups(
+    requests: DataFrame, reading: DataFrame, keys: Sequence[str], answer: Answer, schema: T.StructType | str
 ) -> DataFrame:
-    """Call ``answer`` once per block, with its requests and the rows that they read."""
+    """Call ``answer`` once per key, with its requests and the rows that they read."""
     # Renaming gives this side its own column identities, as both sides descend from the requests.
     own = reading.toDF(*reading.columns)
     return requests.groupBy(*keys).cogroup(own.groupBy(*keys)).applyInArrow(answer, schema)

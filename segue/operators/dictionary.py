@@ -48,6 +48,13 @@ def lookup_maps(dictionary: DataFrame, vocabulary: Sized) -> DataFrame:
     )
 
 
+def describe_picks(lists: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace ``picks`` with one row each, holding ``rank``, ``item_uri`` and ``item_name``."""
+    items = dictionary.groupBy("item_id", "item_uri").agg(F.expr("max(item_name) AS item_name"))
+    picks = lists.selectExpr("* EXCEPT (picks)", "posexplode(picks) AS (place, item_id)")
+    return lookup(picks, items, "item_id").selectExpr("* EXCEPT (item_id, place)", "place + 1 AS rank")
+
+
 def title_collisions(dictionary: DataFrame) -> DataFrame:
     """The names that several URIs share, and how many rows the title map would misdirect."""
     return (

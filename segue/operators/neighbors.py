@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.arrays import collect_in_order
+from segue.functions.arrays import collect_ids_in_order
 from segue.plans.joins import fits_broadcast, lookup
 from segue.plans.ranking import top_per_group
 from segue.plans.staging import WORD_BYTES, Sized, stage
@@ -18,7 +18,7 @@ def top_neighbors(edges: DataFrame, k: int) -> DataFrame:
 
 def follower_lists(edges: DataFrame, k: int) -> DataFrame:
     """:func:`top_neighbors` as one row per ``src``, with its targets in ``followers``."""
-    followers = collect_in_order("dst", by="rank").alias("followers")
+    followers = collect_ids_in_order("dst", by="rank").alias("followers")
     return top_neighbors(edges, k).groupBy("src").agg(followers)
 
 

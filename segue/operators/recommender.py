@@ -13,17 +13,18 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from segue.functions.arrays import collect_in_order, first_ids
-from segue.kernels.turns import FROM_POOL, Rules, answer_block
-from segue.operators.blocks import apply_to_blocks, assign_blocks, lists_for_blocks
+from segue.functions.arrays import collect_ids_in_order, first_ids
+from segue.kernels.turns import FROM_POOL, WORKING_COLUMNS, Rules, answer_block
+from segue.operators.blocks import Blocks, apply_to_groups
 from segue.operators.neighbors import edges_from, follower_lists, unseen_followers
-from segue.operators.seeds import cold_start_seeds, popular_pool
+from segue.operators.seeds import cold_start_seeds, popular_pool, seed_window
 from segue.plans.joins import lookup
 from segue.plans.limits import REQUEST_SEEDS
+from segue.plans.partitioning import spread_by
 from segue.plans.ranking import top_per_group
 from segue.plans.staging import checkpoint, stage
 
@@ -42,9 +43,10 @@ def recommend(
         order of popularity
     """
     rules = replace(rules, pool_size=min(rules.pool_size, n_items))
-    pooled = popular_pool(requests, rules.pool_size, shuffle_seed)
+    pooled = popular_pool(spread_by(requests, "request_id"), rules.pool_size, shuffle_seed)
     seeded = cold_start_seeds(pooled, rules.cold_seeds)
     if shuffle_seed is None:
+        # All requests share the unshuffled pool, so it need not travel with each.
         seeded = seeded.withColumn("pool", F.expr("CAST(NULL AS array<int>)"))
     seeded = seeded.selectExpr("*", "seeds AS turns", "size(seeds) AS n_seeds")
     places = seeded.selectExpr("request_id", "posexplode(seeds) AS (place, src)", "n_seeds")
@@ -62,7 +64,7 @@ def continue_sequences(
     places = places.selectExpr("pid AS request_id", "place", "item_id AS src", "length AS n_seeds")
     is_short = f"n_seeds <= {REQUEST_SEEDS.of(places)}"
     requests = places.groupBy("request_id", "n_seeds").agg(
-        collect_in_order("src", by="place", where=is_short).alias("turns"),
+        collect_ids_in_order("src", by="place", where=is_short).alias("turns"),
         F.expr("CAST(NULL AS array<int>) AS pool"),
     )
     return _answer(requests, places, edges, rules)
@@ -71,8 +73,10 @@ def continue_sequences(
 def expand_round(requests: DataFrame, edges: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Visit the latest seeds once. One row per pick, with the ``src`` and ``weight`` behind it."""
     length = min(rules.length, rules.window * rules.batch)
-    edges = checkpoint(edges)
-    answers = recommend(requests, edges, 0, replace(rules, length=length, single_round=True))
+    requests = stage(requests)
+    recent = seed_window(requests.table, "recent", rules.window)
+    edges = checkpoint(edges_from(edges, recent, requests.n_rows * rules.window))
+    answers = recommend(requests.table, edges, 0, replace(rules, length=length, single_round=True))
     picks = ranked_picks(answers).selectExpr("request_id", "rank", "via AS src", "item_id AS dst")
     return lookup(edges, picks, ["src", "dst"])
 
@@ -101,24 +105,22 @@ def _answer(requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rul
     if census["n_long"]:
         edges = checkpoint(edges)
 
-    short = assign_blocks(staged.table.where(is_short), census["n_ids"])
-    wanted = short.selectExpr("block", f"explode({visited}) AS src", f"{depth} AS depth")
-    lists = follower_lists(edges_from(edges, wanted, census["n_visited"]), census["deepest"])
-    answers = _take_turns(short, lists_for_blocks(wanted, lists).selectExpr("*", "src AS turn"), rules)
+    short = Blocks.of(staged.table.where(is_short), census["n_ids"])
+    sources = short.requests.selectExpr(f"explode({visited}) AS src")
+    lists = follower_lists(edges_from(edges, sources, census["n_visited"]), census["deepest"])
+    no_ids = F.lit(None).cast("array<int>")
+    schema = requests.drop(*WORKING_COLUMNS).withColumns({"picks": no_ids, "via": no_ids}).schema
+
+    def answer(own: pa.Table, read: pa.Table) -> pa.Table:
+        return answer_block(own, read, rules)
+
+    answers = short.apply(short.lists(lists, visited, depth).selectExpr("*", "src AS turn"), answer, schema)
     if not census["n_long"]:
         return answers
 
     long_places = checkpoint(places.where(f"NOT {is_short}"))
     long, long_lists = _shorten(staged.table.where(f"NOT {is_short}"), long_places, edges, rules)
-    return answers.unionByName(_take_turns(long, long_lists, rules))
-
-
-def _take_turns(requests: DataFrame, lists: DataFrame, rules: Rules) -> DataFrame:
-    requests = requests.drop("n_seeds")
-    id_list = T.ArrayType(T.IntegerType())
-    passed_on = requests.drop("block", "turns", "pool").schema
-    schema = T.StructType([*passed_on, T.StructField("picks", id_list), T.StructField("via", id_list)])
-    return apply_to_blocks(requests, lists, lambda own, read: answer_block(own, read, rules), schema)
+    return answers.unionByName(apply_to_groups(long, long_lists, ["block"], answer, schema))
 
 
 def _shorten(
@@ -132,7 +134,7 @@ def _shorten(
     lists = checkpoint(
         _useful_offers(places, edges, rules)
         .groupBy(F.expr("request_id AS block"), F.expr(f"int({FROM_POOL} - 1 - place) AS turn"), "src")
-        .agg(collect_in_order("dst", by="rank").alias("followers"))
+        .agg(collect_ids_in_order("dst", by="rank").alias("followers"))
     )
     turns = lists.groupBy(F.expr("block AS request_id")).agg(
         F.expr("sort_array(collect_list(turn), false) AS turns")

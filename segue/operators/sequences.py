@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.arrays import collect_in_order
+from segue.functions.arrays import collect_ids_in_order, collect_in_order
 from segue.operators.entries import union_batches
 from segue.plans.ranking import OrderedGroups, number_rows
 from segue.plans.staging import Sized
@@ -45,7 +45,7 @@ def build_sequences(places: OrderedGroups) -> DataFrame:
 
 def _concatenate(places: DataFrame) -> DataFrame:
     chunks = places.groupBy("pid", F.expr(f"place DIV {PLACES_PER_CHUNK} AS chunk_no")).agg(
-        collect_in_order("item_id", by="place").alias("chunk")
+        collect_ids_in_order("item_id", by=f"place % {PLACES_PER_CHUNK}").alias("chunk")
     )
     items = F.flatten(collect_in_order("chunk", by="chunk_no"))
     return chunks.groupBy("pid").agg(items.alias("items"))

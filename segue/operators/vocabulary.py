@@ -13,7 +13,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.plans.joins import lookup
+from segue.plans.joins import fits_broadcast, lookup
+from segue.plans.limits import BROADCAST_BYTES
 from segue.plans.ranking import number_series
 from segue.plans.staging import Sized, stage
 
@@ -66,6 +67,22 @@ def encode_items(
     return _translate(rows, side, column, into, on_unknown)
 
 
+def encode_fitted(rows: DataFrame, vocabulary: Sized, column: str) -> DataFrame:
+    """Replace ``column`` with ``item_id`` in the rows that ``vocabulary`` was built from.
+
+    Rows without a URI are dropped. If the vocabulary is too large to broadcast, its popular head is
+    broadcast alone. That settles most rows, and all hot URIs, so only the rest is shuffled.
+    """
+    ids = vocabulary.select(f"item_uri AS {column}", "item_id")
+    if not fits_broadcast(ids):
+        n_popular = ids.n_rows * BROADCAST_BYTES.of(rows) // (2 * ids.n_bytes or 1)
+        head = stage(ids.table.where(f"item_id < {n_popular}"))
+        if head.n_rows and fits_broadcast(head):
+            rare = lookup(rows, head, column, "left_anti").join(ids.table, column)
+            return lookup(rows, head, column).unionByName(rare).drop(column)
+    return lookup(rows, ids, column).drop(column)
+
+
 def decode_items(
     rows: DataFrame,
     vocabulary: Sized,

@@ -1,4 +1,8 @@
-"""Partitioning for stages whose work is much larger than their input."""
+"""Partitioning for stages whose work is much larger than their input.
+
+Adaptive execution merges partitions by their size on the way in, which would leave cores idle in such
+a stage. So the number of partitions is pinned, unless it is set so high that it is meant to be merged.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +14,16 @@ WAVES_OF_TASKS = 4
 
 
 def spread_by(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash-partition ``df`` ahead of a step that multiplies its rows.
+    """Hash-partition ``df`` ahead of a step that multiplies its rows."""
+    return df.repartition(*_pinned_number(df), *keys)
+
+
+def spread_in_order(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Range-partition ``df`` ahead of a step that multiplies its rows."""
+    return df.repartitionByRange(*_pinned_number(df), *keys)
+
 
-    Adaptive execution merges partitions by their size on the way in, which would leave cores idle
-    here. So the number of partitions is pinned, unless it is set so high that it must be merged.
-    """
+def _pinned_number(df: DataFrame) -> list[int]:
     n_partitions = SHUFFLE_PARTITIONS.of(df)
-    if n_partitions <= WAVES_OF_TASKS * df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(n_partitions, *keys)
-    return df.repartition(*keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return [n_partitions] if n_partitions <= WAVES_OF_TASKS * cores else []

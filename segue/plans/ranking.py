@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -59,6 +60,27 @@ def _row_number_sql(parts: Sequence[Row]) -> str:
     return f"_row - get(array({table}), int(shiftright(_row, {ROW_BITS})))"
 
 
+def number_in_file_order(records: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """The SQL ``columns`` of a file scan, numbered from 0 by file name and place in the file.
+
+    Each file must be read by one task from start to end. Nothing is sorted: like the listing that
+    the scan began with, what is collected is one row per file.
+    """
+    placed = checkpoint(
+        records.selectExpr(*columns, "_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
+    )
+    files = sorted(placed.groupBy("_file").agg(F.min("_row"), F.count("*")).collect())
+    rows_before = accumulate((n_rows for _, _, n_rows in files), initial=0)
+    shifts = pa.table(
+        {
+            "_file": pa.array([path for path, _, _ in files], pa.string()),
+            "_shift": pa.array([first - n for (_, first, _), n in zip(files, rows_before)], pa.int64()),
+        }
+    )
+    side = Sized(records.sparkSession.createDataFrame(shifts), len(files), 2 * shifts.nbytes)
+    return lookup(placed, side, "_file").selectExpr(f"_row - _shift AS {name}", "* EXCEPT (_file, _row, _shift)")
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> Sized:
     """The keys that hold more rows than one task should get."""
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))

@@ -12,10 +12,11 @@ from segue.operators.entries import group_stats, select_entity, union_batches
 from segue.operators.neighbors import top_neighbors
 from segue.operators.sequences import assign_shards, build_sequences
 from segue.operators.vocabulary import decode_items, encode_items
+from segue.plans.limits import BROADCAST_BYTES
 from segue.plans.staging import checkpoint
 from segue.queries.matrix import strongest_followers, track_cooccurrence
 from segue.sources.tables import ENTRY
-from tests.support import plan_of, playlist, rows
+from tests.support import plan_of, playlist, rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +64,15 @@ def test_the_weights_set_the_window(corpus):
         corpus.edges([])
 
 
+def test_only_the_head_of_a_large_vocabulary_is_broadcast(spark, corpus):
+    expected = rows(corpus.encoded())
+    just_too_small = corpus.vocabulary.n_bytes - 1
+    with settings(spark, {BROADCAST_BYTES.key: just_too_small, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        encoded = corpus.encoded()
+        assert "BroadcastHashJoin" in plan_of(encoded) and "SortMergeJoin" in plan_of(encoded)
+        assert rows(encoded) == expected
+
+
 def test_a_shared_title_maps_to_the_greatest_id(corpus):
     maps = lookup_maps(corpus.dictionary(), corpus.vocabulary)
     assert rows(maps.where("kind = 'title2index'"), "map_key", "map_value") == [("", "2"), ("Intro", "3")]
