@@ -87,7 +87,7 @@ def build_from_slices(
     with store.commit() as commit:
         run_together(
             spark,
-            lambda: _save(fit_corpora(entries, entities).values(), artefacts, commit),
+            lambda: _save(fit_corpora(entries, entities, ordered).values(), artefacts, commit),
             lambda: broken_slices(files).write.parquet(commit.replace(BROKEN_SLICES)),
             lambda: incomplete.write.parquet(commit.replace(INCOMPLETE_ENTRIES)),
         )

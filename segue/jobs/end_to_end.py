@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable
-
 from pyspark.sql import SparkSession
 
 from segue.jobs.build import build_from_slices, save_edges, save_lookups, save_vocabulary
 from segue.jobs.export import export_submission
 from segue.jobs.predict import encode_challenge, predict
 from segue.kernels.turns import Rules
-from segue.sources.files import Folder
-from segue.sources.slices import list_slices
+from segue.plans.staging import run_together
+from segue.sources.files import fingerprint, scan_files
+from segue.sources.slices import scan_slices
 from segue.sources.store import Store
 from segue.sources.submission import Team
 
@@ -34,29 +32,35 @@ def run_all(
     The ids are fitted once, in the first stage. A restart skips the stages that finished with the
     same inputs and settings; from the first stage that differs, all are run again.
     """
-    artefacts = [save_lookups, save_vocabulary, save_edges]
-    stages: list[tuple[object, Callable[[], Store]]] = [
-        (
-            (data, list_slices(spark, data)),
-            lambda: build_from_slices(spark, data, output, artefacts, ["track"], named=True),
-        ),
-        (
-            (challenge, Folder(spark, challenge).entries(), json_lines),
-            lambda: encode_challenge(spark, challenge, output, output, json_lines=json_lines),
-        ),
-        (
-            (rules, shuffle_seed),
-            lambda: predict(spark, output, output, output, rules=rules, shuffle_seed=shuffle_seed),
-        ),
-        (
-            (team, version),
-            lambda: export_submission(spark, output, output, output, team, version, width=rules.length),
-        ),
-    ]
+
+    def build() -> Store:
+        artefacts = [save_lookups, save_vocabulary, save_edges]
+        return build_from_slices(spark, data, output, artefacts, ["track"], named=True)
+
+    def encode() -> Store:
+        return encode_challenge(spark, challenge, output, output, json_lines=json_lines)
+
+    def answer() -> Store:
+        return predict(spark, output, output, output, rules=rules, shuffle_seed=shuffle_seed)
+
+    def submit() -> Store:
+        return export_submission(spark, output, output, output, team, version, width=rules.length)
+
+    slice_files, challenge_files = run_together(
+        spark,
+        lambda: fingerprint(scan_slices(spark, data)),
+        lambda: fingerprint(scan_files(spark, challenge)),
+    )
+    stages = {
+        build: slice_files,
+        encode: (challenge_files, json_lines),
+        answer: (rules, shuffle_seed),
+        submit: (team, version),
+    }
     store = Store(spark, output)
     finished: list[str] = []
-    for inputs, run in stages:
-        finished.append(hashlib.sha256(repr(inputs).encode()).hexdigest())
+    for run, inputs in stages.items():
+        finished.append(f"{run.__name__} {inputs!r}")
         if store.state.get("stages", [])[: len(finished)] != finished:
             _note_stages(store, finished[:-1])
             store = run()

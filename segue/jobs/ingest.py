@@ -7,13 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.plans.staging import run_together
-from segue.sources.slices import (
-    file_names,
-    list_slices,
-    read_chosen_slices,
-    read_slices,
-    unpack_slices,
-)
+from segue.sources.slices import list_slices, name_table, read_named_slices, read_slices, unpack_slices
 from segue.sources.store import Store
 from segue.sources.tables import ENTRY
 
@@ -31,7 +25,12 @@ def ingest_slices(spark: SparkSession, data: str, output: str) -> Store:
     Broken slices are listed in ``quarantine.slices`` and tried again by the next run.
     """
     store = Store(spark, output)
-    slices = _unloaded_slices(store, data) if store.folders(LOADED_FILES) else read_slices(spark, data)
+    if not store.folders(LOADED_FILES):
+        slices = read_slices(spark, data)
+    elif names := _unloaded_names(store, data):
+        slices = read_named_slices(spark, data, names)
+    else:
+        return store
     entries, files = unpack_slices(slices)
     loaded = files.where("NOT is_broken").select("file_name")
     with store.commit() as commit:
@@ -54,10 +53,8 @@ def incomplete_entries(entries: DataFrame, required: Sequence[str]) -> DataFrame
     return entries.where(" OR ".join(f"{field} IS NULL" for field in required))
 
 
-def _unloaded_slices(store: Store, data: str) -> DataFrame:
-    """Choose by name, so that loaded files are not opened. Only part of the listing is collected."""
-    listed = list_slices(store.spark, data)
-    loaded = store.read(LOADED_FILES, FILE_SCHEMA)
-    waiting = file_names(store.spark, listed).join(loaded, "file_name", "left_anti")
-    names = {row.file_name for row in waiting.collect()}
-    return read_chosen_slices(store.spark, data, [entry for entry in listed if entry.name in names])
+def _unloaded_names(store: Store, data: str) -> list[str]:
+    """Choose by name, so that loaded files are not opened. What is collected is part of the listing."""
+    listed = name_table(store.spark, list_slices(store.spark, data))
+    waiting = listed.join(store.read(LOADED_FILES, FILE_SCHEMA), "file_name", "left_anti")
+    return [row.file_name for row in waiting.collect()]

@@ -13,7 +13,7 @@ from segue.operators.corpus import Corpus
 from segue.operators.evaluation import encode_targets
 from segue.operators.sketches import merge_sketches, monthly_sketches
 from segue.operators.vocabulary import decode_items
-from segue.plans.staging import run_together
+from segue.plans.staging import checkpoint, run_together
 from segue.sources.store import MergedTable, Store
 
 MONTHLY_SKETCHES = MergedTable(
@@ -43,7 +43,8 @@ def train_embeddings(corpus: Corpus, output: str) -> DataFrame:
 
 def train_factors(corpus: Corpus, requests: DataFrame, output: str) -> DataFrame:
     """Save ``item_factors`` and ``request_factors``, and continue the requests from the saved ones."""
-    items, own = fit_factors(corpus.members(), requests)
+    requests = checkpoint(requests.select("request_id", "shown"))
+    items, own = fit_factors(corpus, requests)
     store = Store(requests.sparkSession, output)
     with store.commit() as commit:
         run_together(

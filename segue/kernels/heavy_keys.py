@@ -15,11 +15,12 @@ def summarise(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.R
     """Reduce rows of ``key`` and ``weight`` to at most ``capacity``, plus one with a null key.
 
     Whenever there are too many keys, the same amount is taken off all of them (Misra and Gries). A
-    key so loses at most 1/(capacity + 1) of the total weight. The null key gets all that was taken.
+    key so loses at most 1/(capacity + 1) of the total weight. The null key holds that total.
     """
     batches = iter(batches)
-    keys, weights, shed = np.empty(0, np.int64), np.empty(0, np.int64), 0
+    keys, weights, total = np.empty(0, np.int64), np.empty(0, np.int64), 0
     while chunk := list(islice(batches, BATCHES_PER_MERGE)):
+        total += sum(batch["weight"].sum(min_count=0).as_py() for batch in chunk)
         merged = pa.table(
             {
                 "key": np.concatenate([keys, *(batch["key"] for batch in chunk)]),
@@ -30,7 +31,6 @@ def summarise(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.R
         keys, weights = sums["key"].to_numpy(), sums["weight_sum"].to_numpy()
         if len(keys) > capacity:
             cut = np.partition(weights, -capacity - 1)[-capacity - 1]
-            shed += int(np.minimum(weights, cut).sum())
             keys, weights = keys[weights > cut], weights[weights > cut] - cut
     yield pa.record_batch({"key": keys, "weight": weights})
-    yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "weight": pa.array([shed], pa.int64())})
+    yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "weight": pa.array([total], pa.int64())})

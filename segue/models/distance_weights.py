@@ -66,9 +66,8 @@ def case_probabilities(corpus: Corpus, requests: DataFrame, reach: int) -> DataF
             )
         )
     )
-    [n_rows] = corpus.vocabulary.table.selectExpr("coalesce(sum(freq), 1)").first()
     return lookup(cases, corpus.vocabulary.select("item_id AS dst", "freq"), "dst").selectExpr(
-        f"freq / {n_rows}L AS p0", *(f"p{d}" for d in range(1, reach + 1))
+        f"freq / {corpus.n_entries}L AS p0", *(f"p{d}" for d in range(1, reach + 1))
     )
 
 

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from segue.kernels.products import best_products
 from segue.operators.blocks import Blocks, apply_to_groups
+from segue.operators.corpus import Corpus
 from segue.operators.evaluation import popular_lists
 from segue.plans.joins import lookup
+from segue.plans.partitioning import spread_by
 from segue.plans.ranking import number_rows, top_per_group
 from segue.plans.staging import Sized, checkpoint, stage
 
+ENTRIES_PER_BLOCK = 5_000_000
 ITEMS_PER_SHELF = 8192
 LENGTH_SQL = "sqrt(aggregate(features, 0D, (total, x) -> total + x * x))"
 
 
 def fit_factors(
-    members: DataFrame,
+    corpus: Corpus,
     requests: DataFrame,
     rank: int = 32,
     iterations: int = 6,
@@ -32,11 +35,15 @@ def fit_factors(
     playlists that shares a key trains as one.
     """
     known = requests.where("size(shown) > 0").select("request_id", "shown")
+    if not corpus.n_entries:
+        nothing = "CAST(NULL AS array<float>) AS features"
+        return corpus.vocabulary.table.selectExpr("item_id", nothing), known.selectExpr("request_id", nothing)
     keyed = number_rows(known, ["request_id"], "id").table
-    holdings = members.selectExpr(f"hash(pid) | {-(2**31)} AS id", "item_id").union(
+    holdings = corpus.members().selectExpr(f"hash(pid) | {-(2**31)} AS id", "item_id").union(
         keyed.selectExpr("int(id)", "explode(shown)")
     )
-    blocks = members.sparkSession.sparkContext.defaultParallelism
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, corpus.n_entries // ENTRIES_PER_BLOCK)
     model = ALS(
         rank=rank,
         maxIter=iterations,
@@ -107,8 +114,8 @@ def recommend_by_factors(
 def _score_shelves(visits: DataFrame, items: Sized, length: int) -> DataFrame:
     keys = ["block", "shelf"]
     return apply_to_groups(
-        visits,
-        lookup(items.table, visits.select(keys).distinct(), "shelf"),
+        spread_by(visits, *keys),
+        lookup(spread_by(visits.select(keys).distinct(), *keys), items, "shelf"),
         keys,
         lambda own, shelf: best_products(own, shelf, length),
         "request_id bigint, item_id int, score float",

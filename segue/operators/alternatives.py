@@ -30,7 +30,13 @@ def recommend_by_summed_weights(
     offers = lookup(seeds.table, _packed(kept, "weight"), "src").selectExpr(
         "request_id", "inline(targets) AS (item_id, score)"
     )
-    return _best_unseen(offers, seeds.table, length)
+    # Seeds join the offers without a score, which marks them.
+    totals = (
+        offers.union(seeds.table.selectExpr("request_id", "src", "NULL"))
+        .groupBy("request_id", "item_id")
+        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(score IS NULL) AS is_seed"))
+    )
+    return _best_unseen(totals, length)
 
 
 def recommend_by_random_walk(
@@ -45,16 +51,24 @@ def recommend_by_random_walk(
     """
     chance = "weight / sum(weight) OVER (PARTITION BY src) AS chance"
     moves = stage(_packed(top_neighbors(edges, edges_per_item).selectExpr("*", chance), "chance"))
-    seeds = checkpoint(distinct_seeds(requests))
-    walkers = seeds.selectExpr("request_id", "src", "1 / n_seeds AS mass")
-    arrivals = []
+    items = checkpoint(distinct_seeds(requests)).selectExpr(
+        "request_id", "src", "1 / n_seeds AS mass", "0D AS score", "true AS is_seed"
+    )
+    # An extra move without a chance leads from each item to itself, and carries over what it has.
+    stay = "struct(src AS dst, double(NULL) AS chance)"
+    own_moves = f"array_prepend(coalesce(if(mass > 0, targets, NULL), array()), {stay})"
     for _ in range(steps):
-        moved = lookup(walkers, moves, "src").selectExpr("request_id", "mass", "inline(targets)")
-        walkers = moved.groupBy("request_id", F.expr("dst AS src")).agg(
-            F.expr("sum(mass * chance) AS mass")
+        items = (
+            lookup(items, moves, "src", "left")
+            .selectExpr("request_id", "mass", "score", "is_seed", f"inline({own_moves})")
+            .groupBy("request_id", F.expr("dst AS src"))
+            .agg(
+                F.expr("sum(mass * chance) AS mass"),
+                F.expr("sum(coalesce(mass * chance, score)) AS score"),
+                F.expr("bool_or(is_seed AND chance IS NULL) AS is_seed"),
+            )
         )
-        arrivals.append(walkers.toDF("request_id", "item_id", "score"))
-    return _best_unseen(union_batches(*arrivals), seeds, length)
+    return _best_unseen(items.selectExpr("request_id", "src AS item_id", "score", "is_seed"), length)
 
 
 def recommend_by_hops(requests: DataFrame, edges: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -107,13 +121,6 @@ def _packed(kept: DataFrame, value: str) -> DataFrame:
     return kept.groupBy("src").agg(F.expr(f"collect_list(struct(dst, {value})) AS targets"))
 
 
-def _best_unseen(offers: DataFrame, seeds: DataFrame, length: int) -> DataFrame:
-    """Sum the offers per item. Seeds join them without a score, which marks them for removal."""
-    marks = seeds.selectExpr("request_id", "src AS item_id", "NULL AS score")
-    totals = (
-        offers.unionByName(marks)
-        .groupBy("request_id", "item_id")
-        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(score IS NULL) AS is_seed"))
-    )
+def _best_unseen(totals: DataFrame, length: int) -> DataFrame:
     candidates = totals.where("NOT is_seed").drop("is_seed")
     return top_per_group(candidates, ["request_id"], [F.desc("score"), "item_id"], length)

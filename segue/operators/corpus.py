@@ -24,7 +24,12 @@ class Corpus:
     entries: DataFrame
     entity: str
     vocabulary: Sized
-    large_playlists: Sized
+    large_playlists: Sized | None = None
+
+    @cached_property
+    def n_entries(self) -> int:
+        """The number of entries that have a URI."""
+        return self.vocabulary.table.selectExpr("coalesce(sum(freq), 0)").first()[0]
 
     def encoded(self) -> DataFrame:
         """``pid``, ``pos`` and ``item_id`` of every entry that has a URI."""
@@ -49,13 +54,18 @@ class Corpus:
         return item_dictionary(select_entity(self.entries, self.entity), self.vocabulary)
 
 
-def fit_corpora(entries: DataFrame, entities: Sequence[str] = ENTITIES) -> dict[str, Corpus]:
-    """Fit several entity levels of the same entries, sharing the passes over them."""
+def fit_corpora(
+    entries: DataFrame, entities: Sequence[str] = ENTITIES, ordered: bool = True
+) -> dict[str, Corpus]:
+    """Fit several entity levels of the same entries, sharing the passes over them.
+
+    :param ordered: sequences will be needed, so look for oversized playlists at the same time
+    """
     columns = [uri_column(entity) for entity in entities]
     vocabularies, large = run_together(
         entries.sparkSession,
         lambda: build_vocabularies(entries, columns),
-        lambda: large_groups(entries.where("pid IS NOT NULL"), ["pid"]),
+        lambda: large_groups(entries.where("pid IS NOT NULL"), ["pid"]) if ordered else None,
     )
     return {
         entity: Corpus(entries, entity, vocabulary, large)
@@ -63,6 +73,6 @@ def fit_corpora(entries: DataFrame, entities: Sequence[str] = ENTITIES) -> dict[
     }
 
 
-def fit_corpus(entries: DataFrame, entity: str = "track") -> Corpus:
-    """Fit one entity level of ``entries``."""
-    return fit_corpora(entries, [entity])[entity]
+def fit_corpus(entries: DataFrame, entity: str = "track", ordered: bool = True) -> Corpus:
+    """Fit one entity level of ``entries``; see :func:`fit_corpora`."""
+    return fit_corpora(entries, [entity], ordered)[entity]

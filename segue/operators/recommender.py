@@ -10,22 +10,21 @@ Answers carry ``picks`` in rank order and ``via``, the seed behind each pick or
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.arrays import collect_ids_in_order, first_ids
-from segue.kernels.turns import FROM_POOL, WORKING_COLUMNS, Rules, answer_block
+from segue.functions.arrays import collect_ids_in_order
+from segue.kernels.turns import WORKING_COLUMNS, Rules, answer_block
 from segue.operators.blocks import Blocks, apply_to_groups
-from segue.operators.neighbors import edges_from, follower_lists, unseen_followers
+from segue.operators.long_requests import shorten_requests
+from segue.operators.neighbors import edges_from, follower_lists
 from segue.operators.seeds import cold_start_seeds, popular_pool, seed_window
 from segue.plans.joins import lookup
 from segue.plans.limits import REQUEST_SEEDS
 from segue.plans.partitioning import spread_by
-from segue.plans.ranking import top_per_group
 from segue.plans.staging import checkpoint, stage
 
 
@@ -88,7 +87,10 @@ def ranked_picks(answers: DataFrame, *keep: str) -> DataFrame:
 
 
 def _answer(requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rules) -> DataFrame:
-    """Answer ``requests``. ``places`` lists their seeds as rows; only long requests need them."""
+    """Answer requests that have ``n_seeds``, their seeds as ``turns``, and a ``pool`` or null.
+
+    ``places`` lists the same seeds as rows. It is read only for long requests, whose ``turns`` are not.
+    """
     is_short = f"n_seeds <= {REQUEST_SEEDS.of(requests)}"
     # A visit skips only seeds and picks, so it never reads further into a list than this.
     depth = f"(n_seeds + {rules.length}L)"
@@ -119,66 +121,5 @@ def _answer(requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rul
         return answers
 
     long_places = checkpoint(places.where(f"NOT {is_short}"))
-    long, long_lists = _shorten(staged.table.where(f"NOT {is_short}"), long_places, edges, rules)
+    long, long_lists = shorten_requests(staged.table.where(f"NOT {is_short}"), long_places, edges, rules)
     return answers.unionByName(apply_to_groups(long, long_lists, ["block"], answer, schema))
-
-
-def _shorten(
-    requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rules
-) -> tuple[DataFrame, DataFrame]:
-    """Replace long requests with ones of bounded size that have exactly the same answer.
-
-    Each gets a block to itself and one private list per place that matters. Lists and pool are
-    already free of its seeds, and the lists' keys are negative so that they match no item.
-    """
-    lists = checkpoint(
-        _useful_offers(places, edges, rules)
-        .groupBy(F.expr("request_id AS block"), F.expr(f"int({FROM_POOL} - 1 - place) AS turn"), "src")
-        .agg(collect_ids_in_order("dst", by="rank").alias("followers"))
-    )
-    turns = lists.groupBy(F.expr("block AS request_id")).agg(
-        F.expr("sort_array(collect_list(turn), false) AS turns")
-    )
-    in_pool = places.groupBy("request_id").agg(
-        F.expr(f"collect_set(src) FILTER (WHERE src < {rules.pool_size}) AS in_pool")
-    )
-    pool = F.array_except(F.coalesce("pool", first_ids(rules.pool_size)), "in_pool")
-    shortened = (
-        requests.drop("turns")
-        .join(turns, "request_id")
-        .join(in_pool, "request_id")
-        .withColumns({"pool": pool, "block": F.col("request_id")})
-        .drop("in_pool")
-    )
-    return shortened, lists
-
-
-def _useful_offers(places: DataFrame, edges: DataFrame, rules: Rules) -> DataFrame:
-    """The offers (``place``, ``src``, ``rank``, ``dst``) that can become picks.
-
-    Places in the two windows keep all their offers, and a row even without any. Inner places are
-    only ever visited in order, by rounds over all seeds. There a visit either takes a full batch,
-    which ``visits`` times fills the list, or leaves none of its offers unpicked. Hence:
-
-    * an item is picked by the time that ``visits`` places have offered it, and later offers of it
-      are void;
-    * of the remaining offers, fewer than ``2 * length * visits`` pass before the list is full.
-    """
-    in_window = f"place >= n_seeds - {rules.window}"
-    if not rules.single_round:
-        in_window += f" OR place < {rules.window}"
-    windows = places.where(in_window)
-    visited = (windows if rules.single_round else places).drop("place").distinct()
-    seen = places.select("request_id", "src").distinct()
-    offers = checkpoint(unseen_followers(visited, seen, edges, rules.length).drop("weight"))
-    at_windows = windows.drop("n_seeds").join(offers, ["request_id", "src"], "left")
-    if rules.single_round:
-        return at_windows
-
-    def first(rows: DataFrame, keys: list[str], order: list[str], k: int) -> DataFrame:
-        return top_per_group(rows, ["request_id", *keys], order, k, "_nth").drop("_nth")
-
-    visits = math.ceil(rules.length / rules.batch)
-    inner = first(places.where(f"NOT ({in_window})").drop("n_seeds"), ["src"], ["place"], visits)
-    live = first(inner.join(offers, ["request_id", "src"]), ["dst"], ["place"], visits)
-    return at_windows.unionByName(first(live, [], ["place", "rank"], 2 * rules.length * visits))

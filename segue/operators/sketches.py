@@ -73,7 +73,8 @@ def heavy_edges(pairs: DataFrame, one_in: int = 20_000) -> DataFrame:
     keyed = pairs.selectExpr("shiftleft(bigint(src), 32) | dst AS key", "bigint(weight) AS weight")
     summaries = keyed.mapInArrow(lambda rows: summarise(rows, capacity), "key bigint, weight bigint")
     merged = stage(
-        summaries.groupBy("key").agg(F.expr("sum(weight) AS weight")), total="coalesce(sum(weight), 0)"
+        summaries.groupBy("key").agg(F.expr("sum(weight) AS weight")),
+        total="coalesce(max(if(key IS NULL, weight, NULL)), 0)",
     )
     total = merged.metrics["total"]
     return merged.table.where(f"key IS NOT NULL AND weight >= {-(-total // capacity)}L").selectExpr(

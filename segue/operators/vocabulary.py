@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segue.functions.arrays import collect_ids_in_order
 from segue.plans.joins import fits_broadcast, lookup
 from segue.plans.limits import BROADCAST_BYTES
 from segue.plans.ranking import number_series
@@ -118,3 +119,20 @@ def refit_map(old: Sized, new: Sized) -> DataFrame:
     """``item_uri``, ``old_id`` and ``new_id``; an id is null where that vocabulary lacks the URI."""
     before = old.table.selectExpr("item_uri", "item_id AS old_id")
     return before.join(new.table.selectExpr("item_uri", "item_id AS new_id"), "item_uri", "full")
+
+
+def translate_lists(lists: DataFrame, column: str, id_map: DataFrame) -> DataFrame:
+    """Rewrite the id array ``column`` by a :func:`refit_map`; the other columns must identify a row.
+
+    Ids without a successor drop out of their list, and ``n_dropped`` counts them.
+    """
+    keys = [name for name in lists.columns if name != column]
+    ids = lists.selectExpr(*keys, f"posexplode_outer({column}) AS (place, old_id)")
+    return (
+        lookup(ids, id_map.select("old_id", "new_id").dropna(), "old_id", "left")
+        .groupBy(keys)
+        .agg(
+            collect_ids_in_order("new_id", by="place").alias(column),
+            F.expr("int(count(old_id) - count(new_id)) AS n_dropped"),
+        )
+    )

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, SHUFFLE_PARTITIONS
 from segue.plans.staging import Sized, stage
@@ -66,8 +67,10 @@ class SkewedRows:
         return F.broadcast(stage(hot.orderBy(F.desc("_lanes")).limit(HOT_KEYS)).table)
 
     def _spread(self) -> DataFrame:
-        # The partition id separates rows that are exact copies of each other.
-        dealt = F.xxhash64(F.spark_partition_id(), *self._rows.columns)
+        # A retried task must deal its rows as before, so sums of floats and collected arrays, which
+        # depend on row order, are not hashed. The partition id separates exact copies.
+        stable = [c.name for c in self._rows.schema if isinstance(c.dataType, (T.IntegralType, T.StringType))]
+        dealt = F.xxhash64(F.spark_partition_id(), *stable)
         return (
             self._rows.join(self._hot_keys, self._keys, "left")
             .withColumn("_lane", F.pmod(dealt, F.expr(self._lanes_sql())))

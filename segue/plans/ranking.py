@@ -78,7 +78,8 @@ def number_in_file_order(records: DataFrame, columns: Sequence[str], name: str)
         }
     )
     side = Sized(records.sparkSession.createDataFrame(shifts), len(files), 2 * shifts.nbytes)
-    return lookup(placed, side, "_file").selectExpr(f"_row - _shift AS {name}", "* EXCEPT (_file, _row, _shift)")
+    shifted = lookup(placed, side, "_file")
+    return shifted.selectExpr(f"_row - _shift AS {name}", "* EXCEPT (_file, _row, _shift)")
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> Sized:

@@ -32,7 +32,7 @@ class Sized:
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
     def select(self, *expressions: str) -> Sized:
-        """Pick or rename columns, which keeps the bounds valid."""
+        """Project to columns that take up no more room, which keeps the bounds valid."""
         return Sized(self.table.selectExpr(*expressions), self.n_rows, self.n_bytes)
 
     def where(self, condition: str) -> Sized:

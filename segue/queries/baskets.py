@@ -13,7 +13,7 @@ from segue.queries.inputs import archive
 
 def approx_similar_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find pairs of tracks whose playlists overlap by a Jaccard of 0.4; a few may be missed."""
-    corpus = archive(spark, sf_dir)
+    corpus = archive(spark, sf_dir, ordered=False)
     return decode_edges(similar_items(corpus.members()), corpus.vocabulary).selectExpr(
         "least(src_uri, dst_uri) AS uri_a", "greatest(src_uri, dst_uri) AS uri_b", "n_shared", "jaccard"
     )
@@ -21,8 +21,9 @@ def approx_similar_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def track_association_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mine rules of the form: playlists that hold these one or two tracks also hold that one."""
-    rules = association_rules(archive(spark, sf_dir).members()).withColumn("given", join_ids("given"))
-    return rules.withColumnsRenamed({"given": "given_ids", "item_id": "track_id"})
+    rules = association_rules(archive(spark, sf_dir, ordered=False).members())
+    readable = rules.withColumn("given", join_ids("given"))
+    return readable.withColumnsRenamed({"given": "given_ids", "item_id": "track_id"})
 
 
 TRACK_ASSOCIATION_RULES_SQL = sql.statement(

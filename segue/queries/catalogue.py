@@ -77,7 +77,7 @@ FROM playlist_tracks WHERE pos >= 0 GROUP BY artist_uri"""
 
 def vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every track, artist and album a dense id by popularity, 0 being the most frequent."""
-    levels = archive_levels(spark, sf_dir)
+    levels = archive_levels(spark, sf_dir, ordered=False)
     return per_entity(lambda entity: levels[entity].vocabulary.table)
 
 
@@ -88,7 +88,7 @@ VOCABULARIES_SQL = sql.statement(
 
 def dictionaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every distinct combination of URI, name and id for tracks, artists and albums."""
-    levels = archive_levels(spark, sf_dir)
+    levels = archive_levels(spark, sf_dir, ordered=False)
     return per_entity(lambda entity: levels[entity].dictionary().drop("n_rows"))
 
 
@@ -101,7 +101,7 @@ DICTIONARIES_SQL = sql.statement(
 def encoded_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the three URIs of every archive row with their ids."""
     rows = read_table(spark, sf_dir, "playlist_tracks").select("pid", "pos", *map(uri_column, ENTITIES))
-    for entity, corpus in archive_levels(spark, sf_dir).items():
+    for entity, corpus in archive_levels(spark, sf_dir, ordered=False).items():
         uri = uri_column(entity)
         rows = encode_items(rows, corpus.vocabulary, uri, f"{entity}_id").drop(uri)
     return rows
@@ -119,7 +119,7 @@ ENCODED_ARCHIVE_SQL = sql.statement(
 
 def archive_lookup_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four lookup maps of the archive's tracks, artists and albums."""
-    levels = archive_levels(spark, sf_dir)
+    levels = archive_levels(spark, sf_dir, ordered=False)
     return per_entity(lambda entity: lookup_maps(levels[entity].dictionary(), levels[entity].vocabulary))
 
 
@@ -128,7 +128,7 @@ ARCHIVE_LOOKUP_MAPS_SQL = sql.statement(sql.ALL_MODELS, sql.LOOKUP_MAPS)
 
 def saved_track_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the lookup maps of the archive's tracks as JSON and load them again."""
-    store = saved_from_archive(spark, sf_dir, save_lookups)
+    store = saved_from_archive(spark, sf_dir, save_lookups, ordered=False)
     return per_entity(lambda entity: read_lookups(store, entity), ["track"])
 
 
@@ -137,7 +137,7 @@ SAVED_TRACK_LOOKUPS_SQL = sql.statement(sql.TRACK_MODEL, sql.LOOKUP_MAPS)
 
 def seed_title_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resolve challenge entries to track ids by URI, or by title where the URI is of no use."""
-    corpus = archive(spark, sf_dir)
+    corpus = archive(spark, sf_dir, ordered=False)
     shown = flatten_playlists(read_table(spark, sf_dir, "challenge_playlists"))
     items = select_entity(shown, "track", ["pid", "pos"])
     resolved = resolve_items(items, corpus.vocabulary, corpus.dictionary())
@@ -157,7 +157,7 @@ SEED_TITLE_LOOKUP_SQL = sql.statement(
 
 def shared_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the titles that several items share, and how many rows the title map would misdirect."""
-    levels = archive_levels(spark, sf_dir)
+    levels = archive_levels(spark, sf_dir, ordered=False)
     return per_entity(lambda entity: title_collisions(levels[entity].dictionary()))
 
 

@@ -38,7 +38,8 @@ def score_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the stored predictions against the withheld tracks, playlist by playlist."""
     lists = latest_picks(read_table(spark, sf_dir, "prediction_lines"))
     withheld = read_table(spark, sf_dir, "withheld_tracks")
-    return score_lists(lists, encode_targets(withheld, archive(spark, sf_dir).vocabulary)).drop("recall")
+    targets = encode_targets(withheld, archive(spark, sf_dir, ordered=False).vocabulary)
+    return score_lists(lists, targets).drop("recall")
 
 
 SCORE_PREDICTIONS_SQL = sql.statement(
@@ -118,7 +119,7 @@ WINDOW_WEIGHT_BACKTEST_SQL = sql.statement(
 def track_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure coverage and popularity bias: how often each track is recommended and listed."""
     lists = latest_picks(read_table(spark, sf_dir, "prediction_lines"))
-    exposure = prediction_exposure(lists, archive(spark, sf_dir).vocabulary)
+    exposure = prediction_exposure(lists, archive(spark, sf_dir, ordered=False).vocabulary)
     return exposure.withColumnRenamed("item_id", "track_id")
 
 

@@ -13,19 +13,20 @@ from segue.sources.store import Store
 from segue.sources.tables import read_table
 
 
-def archive(spark: SparkSession, sf_dir: str, entity: str = "track") -> Corpus:
-    """The playlist archive at one entity level."""
-    return fit_corpus(read_table(spark, sf_dir, "playlist_tracks"), entity)
+def archive(spark: SparkSession, sf_dir: str, entity: str = "track", ordered: bool = True) -> Corpus:
+    """The playlist archive at one entity level. ``ordered`` says whether sequences will be needed."""
+    return fit_corpus(read_table(spark, sf_dir, "playlist_tracks"), entity, ordered)
 
 
-def archive_levels(spark: SparkSession, sf_dir: str) -> dict[str, Corpus]:
+def archive_levels(spark: SparkSession, sf_dir: str, ordered: bool = True) -> dict[str, Corpus]:
     """The playlist archive at all entity levels."""
-    return fit_corpora(read_table(spark, sf_dir, "playlist_tracks"))
+    return fit_corpora(read_table(spark, sf_dir, "playlist_tracks"), ordered=ordered)
 
 
-def saved_from_archive(spark: SparkSession, sf_dir: str, *artefacts: Artefact) -> Store:
+def saved_from_archive(spark: SparkSession, sf_dir: str, *artefacts: Artefact, ordered: bool = True) -> Store:
     """A scratch store with ``artefacts`` of the archive's tracks."""
-    return build_from_corpus(archive(spark, sf_dir), scratch_folder(spark, "model"), artefacts)
+    corpus = archive(spark, sf_dir, ordered=ordered)
+    return build_from_corpus(corpus, scratch_folder(spark, "model"), artefacts)
 
 
 def challenge_requests(spark: SparkSession, sf_dir: str, corpus: Corpus) -> DataFrame:

@@ -21,7 +21,7 @@ def track_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def factor_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn and save latent factors, and continue every challenge playlist with 500 tracks."""
-    corpus = archive(spark, sf_dir)
+    corpus = archive(spark, sf_dir, ordered=False)
     requests = challenge_requests(spark, sf_dir, corpus)
     picks = train_factors(corpus, requests, scratch_folder(spark, "factors"))
     decoded = decode_items(picks, corpus.vocabulary, into="track_uri")
@@ -41,7 +41,7 @@ def learned_reranker(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def playlist_taste_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cluster the archive's playlists into at most 20 taste groups by the artists that they hold."""
-    clusters = cluster_playlists(archive(spark, sf_dir, "artist").members())
+    clusters = cluster_playlists(archive(spark, sf_dir, "artist", ordered=False).members())
     return clusters.withColumnRenamed("n_items", "n_artists")
 
 

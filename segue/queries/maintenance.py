@@ -14,10 +14,10 @@ from segue.jobs.maintenance import (
     upsert_playlists,
 )
 from segue.operators.versions import apply_versions
-from segue.operators.vocabulary import build_vocabulary, refit_map
+from segue.operators.vocabulary import build_vocabulary, refit_map, translate_lists
 from segue.plans.staging import run_together, scratch_folder
 from segue.queries import sql_parts as sql
-from segue.queries.inputs import archive, saved_from_archive
+from segue.queries.inputs import archive, line_requests, saved_from_archive
 from segue.sources.matrix import SavedMatrix
 from segue.sources.tables import read_table
 
@@ -35,7 +35,7 @@ PLAYLIST_UPSERT_SQL = sql.statement(sql.CURRENT_VERSIONS, "FROM updated")
 
 def vocabulary_extend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the feed's tracks into the saved vocabulary without changing any existing id."""
-    stored = saved_from_archive(spark, sf_dir, save_vocabulary)
+    stored = saved_from_archive(spark, sf_dir, save_vocabulary, ordered=False)
     saved = SavedMatrix(extend_vocabulary(read_table(spark, sf_dir, "playlist_updates"), stored.path))
     return saved.vocabulary_table.read(saved.store).selectExpr(
         "item_uri AS track_uri", "item_id AS track_id", "freq", f"item_id >= {saved.n_fitted} AS is_new"
@@ -69,14 +69,32 @@ def vocabulary_refit_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refit_map(old, new).withColumnRenamed("item_uri", "track_uri")
 
 
-VOCABULARY_REFIT_MAP_SQL = sql.statement(
-    sql.TRACK_MODEL,
-    sql.CURRENT_VERSIONS,
-    """refitted AS (
-        SELECT track_uri AS uri,
-               (row_number() OVER (ORDER BY count(*) DESC, track_uri) - 1)::INT AS new_id
-        FROM updated WHERE track_uri IS NOT NULL GROUP BY track_uri)""",
-    "SELECT uri AS track_uri, id AS old_id, new_id FROM ids FULL JOIN refitted USING (uri)",
+_REFIT_MAP = f"""{sql.TRACK_MODEL}, {sql.CURRENT_VERSIONS},
+refitted AS (
+    SELECT track_uri AS uri, (row_number() OVER (ORDER BY count(*) DESC, track_uri) - 1)::INT AS new_id
+    FROM updated WHERE track_uri IS NOT NULL GROUP BY track_uri),
+refit_map AS (SELECT uri AS track_uri, id AS old_id, new_id FROM ids FULL JOIN refitted USING (uri))"""
+
+VOCABULARY_REFIT_MAP_SQL = sql.statement(_REFIT_MAP, "FROM refit_map")
+
+
+def request_translation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rewrite the valid request lines in the ids of the refitted vocabulary, so that they stay usable."""
+    requests = line_requests(spark, sf_dir).withColumnRenamed("request_id", "line_no")
+    return translate_lists(requests, "seeds", vocabulary_refit_map(spark, sf_dir))
+
+
+REQUEST_TRANSLATION_SQL = sql.statement(
+    _REFIT_MAP,
+    sql.REQUEST_LINES,
+    """SELECT request_id AS line_no, pid,
+              coalesce(list(new_id ORDER BY place) FILTER (new_id IS NOT NULL), []) AS seeds,
+              (count(old_id) - count(new_id))::INT AS n_dropped
+       FROM requests
+       LEFT JOIN (SELECT request_id, generate_subscripts(seeds, 1) AS place, unnest(seeds) AS old_id
+                  FROM requests) USING (request_id)
+       LEFT JOIN refit_map USING (old_id)
+       GROUP BY request_id, pid""",
 )
 
 

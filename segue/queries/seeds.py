@@ -48,7 +48,7 @@ PARSED_REQUESTS_SQL = sql.statement(
 
 def challenge_seeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the challenge playlists into ordered seed ids, keeping the empty ones."""
-    requests = challenge_requests(spark, sf_dir, archive(spark, sf_dir))
+    requests = challenge_requests(spark, sf_dir, archive(spark, sf_dir, ordered=False))
     return requests.selectExpr("request_id AS pid", "seeds")
 
 
@@ -62,7 +62,7 @@ def challenge_encode_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     challenge, lookups = run_together(
         spark,
         lambda: land_json(read_table(spark, sf_dir, "challenge_playlists")),
-        lambda: saved_from_archive(spark, sf_dir, partial(save_lookups, kinds=["uri2index"])),
+        lambda: saved_from_archive(spark, sf_dir, partial(save_lookups, kinds=["uri2index"]), ordered=False),
     )
     output = scratch_folder(spark, "requests")
     store = encode_challenge(spark, challenge, lookups.path, output, json_lines=True)
@@ -94,7 +94,7 @@ RECENT_SEEDS_SQL = sql.statement(
 def decoded_seeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Map the ids of the valid request lines back to URIs; an id that no track has gives null."""
     seeds = seed_window(line_requests(spark, sf_dir), "all").toDF("line_no", "seed_no", "track_id")
-    vocabulary = archive(spark, sf_dir).vocabulary
+    vocabulary = archive(spark, sf_dir, ordered=False).vocabulary
     decoded = decode_items(seeds, vocabulary, "track_id", "track_uri", on_unknown="null")
     return decoded.select("line_no", "seed_no", "track_id", "track_uri")
 

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark drop a checkpoint once no DataFrame refers to it; long streams depend on this.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Follower lists for long requests run this deep; up to here they are cut before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
+    # One job generates more classes than the default cache holds, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

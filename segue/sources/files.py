@@ -7,18 +7,35 @@ from __future__ import annotations
 
 import re
 import uuid
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+# Spark reports names percent-encoded, except for a plus sign, which stands for itself.
+FILE_NAME_SQL = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
-class Listed(NamedTuple):
-    """An entry of a folder."""
+# Hadoop's checksum layer for local files, which delivered files have no use for, fails on a colon.
+PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-    name: str
-    n_bytes: int
-    modified_ms: int
-    is_file: bool
+
+def scan_files(spark: SparkSession, paths: str | list[str], glob: str = "*") -> DataFrame:
+    """One row per file that has any bytes. A file is opened only if its ``content`` is selected."""
+    return spark.read.format("binaryFile").options(pathGlobFilter=glob, **PLAIN_LOCAL_FILES).load(paths)
+
+
+def listed_names(scan: DataFrame) -> list[str]:
+    """The names of all files behind a scan, those of no bytes included, in byte order."""
+    # One joined string crosses from the JVM, where DataFrame.inputFiles() makes two calls per file.
+    joined = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return sorted(unquote(path.rpartition("/")[2]) for path in joined.split("\n") if path)
+
+
+def fingerprint(scan: DataFrame) -> int | None:
+    """A number that changes when a file of :func:`scan_files` is added, rewritten or removed."""
+    return scan.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def escape_glob(path: str) -> str:
@@ -38,12 +55,9 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._system.exists(self._at(name))
 
-    def entries(self, name: str = "") -> list[Listed]:
-        """What lies directly in the subfolder ``name``, in byte order of the names."""
-        statuses = self._system.listStatus(self._at(name)) if self.exists(name) else ()
-        return sorted(
-            Listed(s.getPath().getName(), s.getLen(), s.getModificationTime(), s.isFile()) for s in statuses
-        )
+    def names(self, name: str = "") -> list[str]:
+        """The sorted names of what lies directly in the subfolder ``name``."""
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(name)))
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches the glob ``pattern``, if any does."""

@@ -19,9 +19,9 @@ def write_sequence_shards(sharded: DataFrame, commit: Commit, entity: str) -> No
 
 def read_sequence_shards(store: Store, entity: str) -> DataFrame:
     """``pid``, ``shard``, ``line_in_shard`` from 0 and ``line`` of every saved line."""
-    reader = store.spark.read.schema("value string, shard string")
-    files = reader.text(store.require(f"{entity}.shards"), wholetext=True)
+    files = store.spark.read.text(store.require(f"{entity}.shards"), wholetext=True, recursiveFileLookup=True)
     lines = files.selectExpr(
-        "shard", r"posexplode(split(btrim(value, '\n'), '\n')) AS (line_in_shard, line)"
+        "regexp_extract(_metadata.file_path, 'shard=([^/]+)/[^/]+$') AS shard",
+        r"posexplode(split(btrim(value, '\n'), '\n')) AS (line_in_shard, line)",
     )
     return lines.selectExpr("bigint(substring_index(line, ',', 1)) AS pid", "*")

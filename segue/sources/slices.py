@@ -6,15 +6,14 @@ text is exactly one complete object that fits the schema, it is *broken* and ``p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from fnmatch import fnmatchcase
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.plans.staging import as_scratch_table
-from segue.sources.files import Folder, Listed, escape_glob
+from segue.sources.files import FILE_NAME_SQL, PLAIN_LOCAL_FILES, escape_glob, listed_names, scan_files
 from segue.sources.tables import TEXT_FIELDS, TRACKS
 
 # A slice is named mpd.slice*.json, in any case.
@@ -38,48 +37,53 @@ def is_slice_name(name: str) -> Column:
     return F.lower(name).like(f"{SLICE_PREFIX}%{SLICE_SUFFIX}")
 
 
-def list_slices(spark: SparkSession, folder: str, required: bool = True) -> list[Listed]:
-    """The slices that lie directly in ``folder``, in byte order of their names."""
-    entries = Folder(spark, folder).entries()
-    slices = [entry for entry in entries if entry.is_file and fnmatchcase(entry.name, SLICE_GLOB)]
-    if required and not slices:
-        raise FileNotFoundError(f"No file in {folder} is named {SLICE_PREFIX}*{SLICE_SUFFIX}")
-    return slices
+def scan_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that lie directly in ``folder`` and are named like slices."""
+    return scan_files(spark, escape_glob(folder), SLICE_GLOB)
+
+
+def list_slices(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the slices of ``folder`` in byte order. There must be at least one."""
+    return _required(listed_names(scan_slices(spark, folder)), folder)
 
 
 def read_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """All slices of ``folder``, in one scan."""
-    listed = list_slices(spark, folder)
-    texts = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter=SLICE_GLOB)
-    return _parse_listed(texts, listed)
+    """All slices of ``folder``, in one scan. There must be at least one."""
+    scan = scan_slices(spark, folder)
+    return _parse_scan(scan, _required(listed_names(scan), folder))
 
 
 def sample_slices(spark: SparkSession, folder: str, n: int) -> DataFrame:
     """The first ``n`` slices of ``folder`` by name, broken ones included. No other is opened."""
     if n < 1:
         raise ValueError("A sample must hold at least one slice")
-    return read_chosen_slices(spark, folder, list_slices(spark, folder)[:n])
+    return read_named_slices(spark, folder, list_slices(spark, folder)[:n])
 
 
-def read_chosen_slices(spark: SparkSession, folder: str, chosen: Sequence[Listed]) -> DataFrame:
+def read_named_slices(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Some of the slices that :func:`list_slices` found in ``folder``."""
-    paths = [escape_glob(f"{folder}/{entry.name}") for entry in chosen]
-    return _parse_listed(spark.read.text(paths, wholetext=True), chosen)
+    return _parse_scan(scan_files(spark, [escape_glob(f"{folder}/{name}") for name in names]), names)
 
 
 def watch_slices(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The slices of ``folder`` as a stream. Files of no bytes never show up in it."""
+    """The slices of ``folder`` as a stream. The :func:`empty_slices` never show up in it."""
     # Without a generous age limit, a file that keeps an old timestamp when copied would be missed.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", **PLAIN_LOCAL_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parse_slices(_named(reader.text(folder, wholetext=True, pathGlobFilter=SLICE_GLOB)))
+    texts = reader.text(folder, wholetext=True, pathGlobFilter=SLICE_GLOB)
+    return parse_slices(texts.selectExpr(FILE_NAME_SQL, "value AS json_text"))
+
+
+def empty_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every slice of no bytes. Spark lists such files but never scans them."""
+    scan = scan_slices(spark, folder)
+    return _unscanned(scan, listed_names(scan))
 
 
-def file_names(spark: SparkSession, listed: Sequence[Listed]) -> DataFrame:
+def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """A folder listing as a table of ``file_name``."""
-    names = pa.array([entry.name for entry in listed], pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names}))
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
 def parse_slices(files: DataFrame) -> DataFrame:
@@ -110,7 +114,9 @@ def _has_mistyped_text() -> Column:
 
 
 def unpack_slices(
-    slices: DataFrame, fields: Sequence[str] = ENTRY_FIELDS
+    slices: DataFrame,
+    fields: Sequence[str] = ENTRY_FIELDS,
+    using: Callable[[DataFrame], DataFrame] = as_scratch_table,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse once into two tables that are cheap to read again.
 
@@ -125,7 +131,7 @@ def unpack_slices(
     entries = playlists.selectExpr(
         "* EXCEPT (playlist)", "playlist.pid", "posexplode_outer(playlist.tracks) AS (entry_no, entry)"
     )
-    rows = as_scratch_table(
+    rows = using(
         entries.selectExpr(
             "file_name",
             "pid",
@@ -141,17 +147,16 @@ def unpack_slices(
     )
 
 
-def _parse_listed(texts: DataFrame, listed: Sequence[Listed]) -> DataFrame:
-    """Spark skips files of no bytes, so the listing supplies them."""
-    slices = parse_slices(_named(texts))
-    empty = [entry for entry in listed if not entry.n_bytes]
-    if not empty:
-        return slices
-    return slices.unionByName(file_names(texts.sparkSession, empty), allowMissingColumns=True)
+def _required(names: list[str], folder: str) -> list[str]:
+    if not names:
+        raise FileNotFoundError(f"No file in {folder} is named {SLICE_PREFIX}*{SLICE_SUFFIX}")
+    return names
 
 
-def _named(texts: DataFrame) -> DataFrame:
-    """Spark reports names percent-encoded, except for a plus sign, which stands for itself."""
-    return texts.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS json_text"
-    )
+def _parse_scan(scan: DataFrame, names: Sequence[str]) -> DataFrame:
+    slices = parse_slices(scan.selectExpr(FILE_NAME_SQL, "string(content) AS json_text"))
+    return slices.unionByName(_unscanned(scan, names), allowMissingColumns=True)
+
+
+def _unscanned(scan: DataFrame, names: Sequence[str]) -> DataFrame:
+    return name_table(scan.sparkSession, names).join(scan.selectExpr(FILE_NAME_SQL), "file_name", "left_anti")

@@ -58,10 +58,10 @@ class Store:
         """The folders of replaced or abandoned output, which a retention job may remove."""
         root = Folder(self.spark, self.path)
         return [
-            f"{self.path}/{name}/{entry.name}"
-            for name, parts in sorted(self.datasets.items())
-            for entry in root.entries(name)
-            if entry.name not in parts
+            f"{self.path}/{name}/{part}"
+            for name, in_force in sorted(self.datasets.items())
+            for part in root.names(name)
+            if part not in in_force
         ]
 
     @contextmanager

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from segue.plans import limits
 from segue.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import TIGHT_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             # The tables are so small that the optimising compiler would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -45,16 +45,5 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
-    """Limits so low that small tables take the paths that are meant for huge ones."""
-    tight = {
-        limits.BROADCAST_BYTES.key: -1,
-        limits.GROUP_ROWS.key: 20,
-        limits.REQUEST_SEEDS.key: 7,
-        limits.BLOCK_IDS.key: 2_000,
-        limits.TASK_EDGES.key: 10,
-        limits.MAP_SIDE_TOP.key: 12,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, tight):
+    with settings(spark, TIGHT_LIMITS):
         yield

@@ -105,7 +105,7 @@ def _slices(make: _Maker) -> list[dict]:
         "mpd.slice.7.json": '{"playlists": [null, {}, {"pid": 3}]}',
         "mpd.slice.8.json": '{"playlists": [{"pid": "7", "tracks": [{"pos": 0, "track_uri": "x"}]}]}',
         "mpd.slice.9.json": '{"playlists": [{"pid": 7, "tracks": [{"pos": 0, "track_uri": 17}]}]}',
-        "mpd.slice.é.json": document([40, 41]),
+        "mpd.slice.é 12:30.json": document([40, 41]),
         "old.mpd.slice.1.json": sound,
         "mpd.slice.1.json.tmp": sound,
     }

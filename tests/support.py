@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-import io
 import json
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.plans import limits
 from segue.sources.tables import SCHEMAS
 
+# Limits so low that small tables take the paths that are meant for huge ones.
+TIGHT_LIMITS = {
+    limits.BROADCAST_BYTES.key: -1,
+    limits.GROUP_ROWS.key: 20,
+    limits.REQUEST_SEEDS.key: 7,
+    limits.BLOCK_IDS.key: 2_000,
+    limits.TASK_EDGES.key: 10,
+    limits.MAP_SIDE_TOP.key: 12,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
@@ -103,6 +119,4 @@ def ranked_lists(df: DataFrame, key: str, rank: str, item: str) -> dict:
 
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()

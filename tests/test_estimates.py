@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -62,7 +62,8 @@ def test_artist_reach(spark, folder):
            FROM playlist_tracks WHERE artist_uri IS NOT NULL GROUP BY ALL"""
     )
     assert rows(approx_artist_reach(spark, folder)) == [
-        (uri, n_rows, close_to(pids), close_to(tracks)) for uri, n_rows, pids, tracks in sorted(exact.fetchall())
+        (uri, n_rows, close_to(pids), close_to(tracks))
+        for uri, n_rows, pids, tracks in sorted(exact.fetchall())
     ]
 
 
@@ -90,8 +91,9 @@ def test_a_summary_is_bounded_and_loses_little(pairs, capacity):
     batches = [pa.record_batch({"key": [key], "weight": [weight]}) for key, weight in pairs]
     summary = {row["key"]: row["weight"] for part in summarise(batches, capacity) for row in part.to_pylist()}
     exact = sum((Counter({key: weight}) for key, weight in pairs), Counter())
-    assert len(summary) <= capacity + 1 and sum(summary.values()) == exact.total()
-    assert all(0 <= weight - summary.get(key, 0) <= exact.total() / (capacity + 1) for key, weight in exact.items())
+    assert len(summary) <= capacity + 1 and summary[None] == exact.total()
+    for key, weight in exact.items():
+        assert 0 <= weight - summary.get(key, 0) <= exact.total() / (capacity + 1)
 
 
 def test_size_quantiles(spark, folder):
@@ -104,7 +106,7 @@ def test_size_quantiles(spark, folder):
     }
     measures = {name: sorted(values) for name, values in measures.items()}
     found = rows(approx_size_quantiles(spark, folder))
-    assert [row[:2] for row in found] == [(name, p) for name in sorted(measures) for p in (500, 900, 990, 999)]
+    assert [row[:2] for row in found] == list(product(sorted(measures), (500, 900, 990, 999)))
     for measure, permille, n, estimate in found:
         assert n == len(measures[measure])
         places = [place for place, value in enumerate(measures[measure], 1) if value == estimate]

@@ -77,7 +77,7 @@ def test_the_submission_is_standard_csv(spark, tmp_path, vocabulary):
         ]
     )
     assert text_of([tmp_path / "out"]) == expected.getvalue()
-    assert rows(read_submission_picks(spark, str(tmp_path / "out"), width=3)) == [
+    assert rows(read_submission_picks(spark, str(tmp_path / "out"))) == [
         (1, 1, " spaced\\ "),
         (1, 2, "plain"),
         (2, 1, "a,b"),

@@ -24,7 +24,7 @@ from tests.support import ranked_lists, records, rows, settings
 def embeddings_of(spark, folder) -> np.ndarray:
     model = archive_model(folder)
     found = rows(learning.track_embeddings(spark, folder), "track_id", "track_uri", "embedding")
-    assert [row[:2] for row in found] == [(i, uri) for i, uri in enumerate(model.uris) if model.freq[uri] >= 5]
+    assert [row[:2] for row in found] == list(enumerate(uri for uri in model.uris if model.freq[uri] >= 5))
     vectors = np.array([row[2] for row in found])
     assert vectors.shape[1] == 32 and np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
     return vectors
@@ -84,7 +84,8 @@ def test_skipping_shelves_loses_no_top_item(spark):
         items_per_shelf=16,
     )
     assert ranked_lists(ranked, "request_id", "rank", "item_id") == {
-        user: [item for item in np.argsort(-own) if item not in shown[user]][:6] for user, own in enumerate(scores)
+        user: [item for item in np.argsort(-own) if item not in shown[user]][:6]
+        for user, own in enumerate(scores)
     }
 
 

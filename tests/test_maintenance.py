@@ -23,17 +23,19 @@ def updates(spark, odd_dir):
 
 def test_archive_upserts(spark, odd_dir, updates, tmp_path, monkeypatch):
     monkeypatch.setattr(maintenance, "MOST_PARTS", 2)
-    entries = read_table(spark, odd_dir, "playlist_tracks")
-    maintenance.save_archive(entries.select("pid", "pos", "track_uri", "artist_uri", "album_uri"), str(tmp_path))
+    fields = ["pid", "pos", "track_uri", "artist_uri", "album_uri"]
+    maintenance.save_archive(read_table(spark, odd_dir, "playlist_tracks").select(fields), str(tmp_path))
     for remainder in (2, 0, 1):
-        store = maintenance.upsert_playlists(updates.where(f"update_no DIV 3 % 3 = {remainder}"), str(tmp_path))
+        batch = updates.where(f"update_no DIV 3 % 3 = {remainder}")
+        store = maintenance.upsert_playlists(batch, str(tmp_path))
     assert len(store.folders(maintenance.ARCHIVE)) == 2
     assert_matches_sql(maintenance.read_archive(store), PLAYLIST_UPSERT_SQL, odd_dir)
     assert maintenance.upsert_playlists(updates, str(tmp_path)).number == store.number
 
 
 def test_an_older_version_does_not_revive_a_deleted_playlist(spark, tmp_path):
-    maintenance.save_archive(spark.sql("SELECT * FROM VALUES (1L, 0L), (2L, 0L) AS t(pid, pos)"), str(tmp_path))
+    entries = spark.sql("SELECT * FROM VALUES (1L, 0L), (2L, 0L) AS t(pid, pos)")
+    maintenance.save_archive(entries, str(tmp_path))
     feed = spark.sql(
         """SELECT * FROM VALUES (1L, 1L, timestamp_ntz'2024-01-09', NULL),
                                 (2L, 1L, timestamp_ntz'2024-01-08', array(named_struct('pos', 5L)))

@@ -89,7 +89,8 @@ def test_shortening_long_requests_changes_no_answer(spark, tight_limits, rules):
     expected = []
     for request_id, own in enumerate(seed_lists):
         seeds = own or pools[request_id][:5]
-        expected.append((request_id, seeds, *take_turns(seeds, followers_of(edges), pools[request_id], rules)))
+        picks, via = take_turns(seeds, followers_of(edges), pools[request_id], rules)
+        expected.append((request_id, seeds, picks, via))
     assert rows(recommend(requests, matrix, 53, rules, 5), "request_id", "seeds", "picks", "via") == expected
 
 
@@ -154,7 +155,7 @@ def test_random_walk_scores_are_expected_arrivals(spark, odd_dir):
                 for dst in kept:
                     moved[dst] += mass * model.edges[src, dst] / sum(model.edges[src, d] for d in kept)
             walkers = moved
-            expected.update({(challenge["pid"], dst): mass for dst, mass in moved.items() if dst not in seeds})
+            expected.update({(challenge["pid"], dst): moved[dst] for dst in moved.keys() - seeds})
     ranked = rows(recommend_random_walk(spark, odd_dir))
     assert {(pid, track): score for pid, _, track, score in ranked} == pytest.approx(expected)
     assert ranked == sorted(ranked, key=lambda row: (row[0], -row[3]))

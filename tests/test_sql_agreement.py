@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from segue.queries import all_queries
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, plan_of
+from tests.support import TIGHT_LIMITS, assert_matches_sql, plan_of, settings
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -16,42 +18,64 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    plan = plan_of(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
-    assert_matches_sql(result, STATEMENTS[name], odd_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["recommend_tracks", "track_sequences", "pool_reach_hops", "submission_check"]
-)
-def test_on_more_rows_than_a_list_shard_or_pool_holds(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+CASES = {
+    "plans for huge tables": [
+        "continue_all_playlists",
+        "unseen_candidates",
         "encoded_archive",
         "track_pairs",
         "track_sequences",
         "playlist_order_audit",
         "frequent_track_runs",
-        "continue_all_playlists",
-        "unseen_candidates",
+        "submission_job",
+    ],
+    "odd rows": list(STATEMENTS),
+    "full lists, shards and pool": [
+        "recommend_tracks",
+        "recommend_multi_hop",
+        "track_sequences",
+        "pool_reach_hops",
+        "submission_check",
     ],
-)
-def test_on_the_paths_for_huge_tables(spark, odd_dir, tight_limits, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    "empty tables": [
+        "archive_stats",
+        "recommend_tracks",
+        "saved_track_shards",
+        "window_weight_backtest",
+        "stream_weekly_artists",
+    ],
+}
+UNWANTED_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+
+def compare(spark, folder: str, name: str) -> None:
+    result = QUERIES[name](spark, folder)
+    plan = plan_of(result)
+    assert not [step for step in UNWANTED_STEPS if step in plan]
+    assert_matches_sql(result, STATEMENTS[name], folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, running a few at a time: on tables this small, one query mostly waits."""
+    tight = spark.newSession()
+    inputs = {
+        "plans for huge tables": (tight, odd_dir),
+        "odd rows": (spark, odd_dir),
+        "full lists, shards and pool": (spark, sample_dir),
+        "empty tables": (spark, write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)),
+    }
+    selected = [
+        (item.callspec.params["setting"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    threads = ThreadPoolExecutor(4)
+    with settings(tight, TIGHT_LIMITS):
+        yield {(setting, name): threads.submit(compare, *inputs[setting], name) for setting, name in selected}
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name", ["archive_stats", "recommend_tracks", "window_weight_backtest", "stream_weekly_artists"]
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    folder = write_odd_tables(tmp_path, empty=True)
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+@pytest.mark.parametrize(("setting", "name"), [(key, name) for key, names in CASES.items() for name in names])
+def test_query_equals_its_sql(comparisons, setting, name):
+    comparisons[setting, name].result()
