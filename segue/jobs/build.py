@@ -17,7 +17,7 @@ from segue.operators.cooccurrence import DISTANCE_WEIGHTS
 from segue.operators.corpus import Corpus, fit_corpora
 from segue.operators.dictionary import LOOKUP_KINDS, lookup_maps
 from segue.operators.entries import ENTITIES, uri_column
-from segue.operators.sequences import ROWS_PER_SHARD, assign_shards, build_sequences
+from segue.operators.sequences import ROWS_PER_SHARD
 from segue.plans.staging import run_together
 from segue.sources.lookups import write_lookups
 from segue.sources.matrix import SavedMatrix
@@ -36,8 +36,7 @@ def save_lookups(corpus: Corpus, commit: Commit, kinds: Sequence[str] = LOOKUP_K
 
 def save_shards(corpus: Corpus, commit: Commit, rows_per_shard: int = ROWS_PER_SHARD) -> None:
     """Save the id sequences as ``<entity>.shards``."""
-    sharded = assign_shards(build_sequences(corpus.places), rows_per_shard)
-    write_sequence_shards(sharded, commit, corpus.entity)
+    write_sequence_shards(corpus.sharded_sequences(rows_per_shard), commit, corpus.entity)
 
 
 def save_vocabulary(corpus: Corpus, commit: Commit) -> None:

@@ -28,6 +28,8 @@ def forward_pairs(
     """
     if not weights:
         raise ValueError("There must be a weight for at least one distance")
+    if min(weights) < 0:
+        raise ValueError("Weights must not be negative")
     by_distance = ", ".join(f"{weight:d}" for weight in weights)
     return (
         places.lookahead(item, len(weights))
@@ -46,7 +48,10 @@ def cooccurrence(
     places: OrderedGroups, weights: Sequence[int] = DISTANCE_WEIGHTS, item: str = "item_id"
 ) -> DataFrame:
     """Sum the forward pairs of all sequences into edges, self-edges included."""
-    return sum_edges(forward_pairs(places, weights, item))
+    # Nothing follows the aggregation, so Spark can move a later restriction on src below its shuffle.
+    pairs = forward_pairs(places, weights, item)
+    weighted = pairs if all(weights) else pairs.where("weight > 0")
+    return weighted.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
 
 
 def sum_edges(pairs: DataFrame) -> DataFrame:

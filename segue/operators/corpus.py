@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from segue.operators.cooccurrence import DISTANCE_WEIGHTS, cooccurrence
 from segue.operators.dictionary import item_dictionary
 from segue.operators.entries import ENTITIES, select_entity, uri_column
-from segue.operators.sequences import order_places
+from segue.operators.sequences import ROWS_PER_SHARD, assign_shards, build_sequences, order_places
 from segue.operators.vocabulary import build_vocabularies, encode_fitted
 from segue.plans.ranking import OrderedGroups, large_groups
 from segue.plans.staging import Sized, run_together
@@ -45,6 +45,15 @@ class Corpus:
         """The playlists as sequences of ids."""
         return order_places(self.encoded(), large=self.large_playlists)
 
+    def sequence_ids(self) -> DataFrame:
+        """The ``pid`` of every sequence, found without building any."""
+        return self.entries.select("pid", "pos", uri_column(self.entity)).dropna().select("pid").distinct()
+
+    def sharded_sequences(self, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+        """``pid``, ``items`` and ``shard``. Only the pids are sorted; the sequences stay in place."""
+        shards = assign_shards(self.sequence_ids(), rows_per_shard)
+        return build_sequences(self.places).join(shards, "pid", "left")
+
     def edges(self, weights: Sequence[int] = DISTANCE_WEIGHTS) -> DataFrame:
         """The co-occurrence matrix."""
         return cooccurrence(self.places, weights)

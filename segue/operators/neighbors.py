@@ -13,7 +13,7 @@ from segue.plans.staging import WORD_BYTES, Sized, stage
 
 def top_neighbors(edges: DataFrame, k: int) -> DataFrame:
     """The ``k`` heaviest positive edges of each ``src``, with ``rank``. The lower id wins a tie."""
-    return top_per_group(edges.where("weight > 0"), ["src"], [F.desc("weight"), "dst"], k)
+    return top_per_group(edges, ["src"], [F.desc("weight"), "dst"], k).where("weight > 0")
 
 
 def follower_lists(edges: DataFrame, k: int) -> DataFrame:

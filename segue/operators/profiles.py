@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.corpus import Corpus
-from segue.operators.entries import uri_column
 from segue.operators.neighbors import edges_from
 from segue.operators.seeds import distinct_seeds
 from segue.plans.joins import lookup
@@ -21,8 +20,7 @@ def corpus_stats(corpus: Corpus, pool_size: int = 1000) -> DataFrame:
         "int(freq = 1) AS n_singletons",
         f"if(item_id < {pool_size}, freq, 0) AS n_pooled",
     )
-    placed = corpus.entries.select("pid", "pos", uri_column(corpus.entity)).dropna()
-    sequences = placed.select("pid").distinct().selectExpr("1 AS n_sequences")
+    sequences = corpus.sequence_ids().selectExpr("1 AS n_sequences")
     edges = corpus.edges().selectExpr("1 AS n_edges", "weight AS total_weight")
     tallies = ids.unionByName(sequences, allowMissingColumns=True).unionByName(
         edges, allowMissingColumns=True

@@ -51,14 +51,13 @@ def _concatenate(places: DataFrame) -> DataFrame:
     return chunks.groupBy("pid").agg(items.alias("items"))
 
 
-def assign_shards(sequences: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """Sort by ``pid``, cut every ``rows_per_shard`` rows and label each cut by its row numbers."""
+def assign_shards(pids: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Add ``shard``: sort by ``pid``, cut every ``rows_per_shard`` rows and label cuts by row number."""
     if rows_per_shard < 1:
         raise ValueError("A shard must hold at least one row")
     first = f"row_no - row_no % {rows_per_shard}"
-    return number_rows(sequences, ["pid"], "row_no").table.selectExpr(
-        *sequences.columns,
-        f"format_string('{SHARD_LABEL}', {first}, {first} + {rows_per_shard - 1}) AS shard",
+    return number_rows(pids, ["pid"], "row_no").table.selectExpr(
+        *pids.columns, f"format_string('{SHARD_LABEL}', {first}, {first} + {rows_per_shard - 1}) AS shard"
     )
 
 

@@ -40,7 +40,10 @@ def recent_tracks(updates: DataFrame, n: int = 5) -> DataFrame:
     """Replace ``tracks`` with ``n_tracks`` and ``recent_uris``, the last ``n`` URIs, last first."""
     pairs = "transform(coalesce(tracks, array()), t -> struct(t.pos, t.track_uri))"
     usable = f"filter({pairs}, t -> t.pos IS NOT NULL AND t.track_uri IS NOT NULL)"
-    backwards = f"sort_array(array_distinct({usable}), false).track_uri"
-    return updates.selectExpr("* EXCEPT (tracks)", f"{backwards} AS uris").selectExpr(
-        "* EXCEPT (uris)", "size(uris) AS n_tracks", f"slice(uris, 1, {n}) AS recent_uris"
+    # Comparing sorted neighbours is linear, whereas array_distinct compares all pairs of structs.
+    distinct = "filter(backwards, (t, i) -> t IS DISTINCT FROM get(backwards, i - 1))"
+    return (
+        updates.selectExpr("* EXCEPT (tracks)", f"sort_array({usable}, false) AS backwards")
+        .selectExpr("* EXCEPT (backwards)", f"{distinct}.track_uri AS uris")
+        .selectExpr("* EXCEPT (uris)", "size(uris) AS n_tracks", f"slice(uris, 1, {n}) AS recent_uris")
     )

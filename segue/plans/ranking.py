@@ -148,7 +148,9 @@ class OrderedGroups:
         return parts
 
     def _number_large(self, rows: DataFrame, order: Order) -> DataFrame:
-        numbered = number_rows(rows, [*self._keys, *order], "_number").table
+        # A range cannot be cut between equal keys, so copies of a row are told apart by their origin.
+        marked = rows.withColumn("_origin", F.spark_partition_id())
+        numbered = number_rows(marked, [*self._keys, *order, "_origin"], "_number").table.drop("_origin")
         spans = numbered.groupBy(self._keys).agg(
             F.expr("min(_number) AS _start"), F.expr("count(*) AS _length")
         )

@@ -9,7 +9,7 @@ from segue.functions.id_lists import join_ids
 from segue.jobs.build import save_shards
 from segue.operators.audits import audit_order
 from segue.operators.entries import select_entity
-from segue.operators.sequences import assign_shards, build_sequences, frequent_runs
+from segue.operators.sequences import assign_shards, frequent_runs
 from segue.queries import sql_parts as sql
 from segue.queries.inputs import archive, saved_from_archive
 from segue.sources.shards import read_sequence_shards
@@ -18,8 +18,7 @@ from segue.sources.tables import read_table
 
 def track_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collect each playlist into its ordered track ids and assign it to a shard of 1000."""
-    sharded = assign_shards(build_sequences(archive(spark, sf_dir).places))
-    return sharded.withColumnRenamed("items", "track_ids")
+    return archive(spark, sf_dir).sharded_sequences().withColumnRenamed("items", "track_ids")
 
 
 TRACK_SEQUENCES_SQL = sql.statement(

@@ -65,7 +65,8 @@ documents AS MATERIALIZED (
 listed AS MATERIALIZED (
     SELECT file_name, unnest(document->'$.playlists[*]') AS playlist FROM documents),
 held AS MATERIALIZED (
-    SELECT file_name, playlist->>'pid' AS pid, unnest(playlist->'$.tracks[*]') AS entry FROM listed),
+    SELECT file_name, pid, unnest(tracks) AS entry
+    FROM (SELECT file_name, playlist->>'pid' AS pid, playlist->'$.tracks[*]' AS tracks FROM listed)),
 slices AS (
     SELECT file_name FROM documents WHERE json_type(document->'playlists') = 'ARRAY'
     EXCEPT

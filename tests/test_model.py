@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from segue.operators.corpus import fit_corpus
 from segue.operators.dictionary import lookup_maps
 from segue.operators.entries import group_stats, select_entity, union_batches
-from segue.operators.neighbors import top_neighbors
+from segue.operators.neighbors import edges_from, top_neighbors
 from segue.operators.sequences import assign_shards, build_sequences
 from segue.operators.vocabulary import decode_items, encode_items
 from segue.plans.limits import BROADCAST_BYTES
@@ -116,5 +116,10 @@ def test_the_matrix_takes_two_shuffles_and_three_columns(spark, odd_dir):
     assert "ReadSchema: struct<pid:bigint,pos:bigint,track_uri:string>" in plan
 
 
+def test_only_the_pairs_of_wanted_sources_are_summed(spark, corpus):
+    plan = plan_of(top_neighbors(edges_from(corpus.edges(), spark.sql("SELECT 1 AS src"), 1), 5))
+    assert plan.index("partial_sum") < plan.index("LeftSemi")
+
+
 def test_followers_are_cut_before_they_are_shuffled(spark, odd_dir):
     assert "100, Partial" in plan_of(strongest_followers(spark, odd_dir))

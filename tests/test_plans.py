@@ -92,6 +92,13 @@ def test_a_large_group_is_ordered_across_tasks(skewed, tight_limits):
     assert largest_share(looked.where("key = 0 AND size(ahead) > 0")) < 0.5
 
 
+def test_copies_of_one_row_are_numbered_across_tasks(spark, tight_limits):
+    copies = stage(spark.range(3200, numPartitions=32).selectExpr("0 AS key", "0 AS value")).table
+    numbered = OrderedGroups(copies, ["key"], ["value"]).numbered()
+    assert rows(numbered, "place") == [(place,) for place in range(3200)]
+    assert largest_share(numbered) < 0.5
+
+
 @pytest.mark.parametrize("k", [3, 100])
 def test_top_per_group_at_any_depth(skewed, tight_limits, k):
     named_like_helpers = skewed.selectExpr("key", "value AS place", "-value AS length")

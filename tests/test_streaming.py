@@ -10,6 +10,7 @@ from segue.jobs.build import save_edges, save_vocabulary
 from segue.jobs.ingest import BROKEN_SLICES, FILE_SCHEMA, INCOMPLETE_ENTRIES
 from segue.jobs.predict import MALFORMED_REQUESTS, MALFORMED_SCHEMA
 from segue.kernels.turns import Rules
+from segue.operators.versions import recent_tracks
 from segue.queries.inputs import saved_from_archive
 from segue.sources.files import Folder
 from segue.sources.store import Store
@@ -68,6 +69,13 @@ def test_an_item_outside_the_pool_keeps_its_count(spark, tmp_path):
         assert rows(read_pool(Store(spark, output)).where("entity = 'track'"), "item_uri", "freq") == [leader]
 
 
+def test_a_very_long_version_is_summarised_whole(spark):
+    tracks = "transform(sequence(id, 199999), n -> struct(n DIV 2 AS pos, string(n DIV 2) AS track_uri))"
+    assert rows(recent_tracks(spark.range(1).selectExpr(f"{tracks} AS tracks"), 2)) == [
+        (100_000, ["99999", "99998"])
+    ]
+
+
 def test_watching_slices_skips_resends_and_quarantines_the_rest(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "out")
     write_slice(data, "mpd.slice.1.json", playlist(1, "a b"), {"pid": 2, "tracks": [entry("c", None)]})
