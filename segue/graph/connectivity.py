@@ -15,10 +15,15 @@ from segue.plans.staging import Sized, checkpoint, stage, stage_step
 
 
 def connected_components(links: DataFrame, vocabulary: Sized) -> DataFrame:
-    """``item_id``, the least id ``group_id`` of its component and its size ``group_size``.
+    """``item_id``, the least id ``group_id`` of its component and its size ``group_size``."""
+    return label_groups(component_leaders(links), vocabulary)
+
+
+def component_leaders(links: DataFrame) -> Sized:
+    """For every linked ``node``, of whatever type: a ``leader`` that its whole component shares.
 
     The graph is contracted step by step: every node merges into the neighbour that comes first, by
-    popularity in the first step and at random afterwards. That shrinks even a long chain by a
+    value in the first step and at random afterwards. That shrinks even a long chain by a
     constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     remaining = checkpoint(_plain_links(links))
@@ -32,10 +37,12 @@ def connected_components(links: DataFrame, vocabulary: Sized) -> DataFrame:
         remaining = contracted.table
         if contracted.n_rows <= TASK_EDGES.of(links):
             break
-    leaders = stage(remaining.groupBy().applyInArrow(merge_linked, "node int, leader int"))
+    if contracted.n_rows:
+        merges.append(stage(remaining.groupBy().applyInArrow(merge_linked, leaders.table.schema)))
+    leaders = merges.pop()
     for earlier in reversed(merges):
         leaders = follow_merges(earlier, leaders)
-    return label_groups(leaders, vocabulary)
+    return leaders
 
 
 def hops_from_pool(links: DataFrame, vocabulary: Sized, pool_size: int = 1000) -> DataFrame:
@@ -75,7 +82,8 @@ def relabel(links: DataFrame, leaders: Sized) -> DataFrame:
 
 def follow_merges(earlier: Sized, later: Sized) -> Sized:
     """The ``leader`` of each ``node`` after two merges in a row; the later one may leave it alone."""
-    both = lookup(earlier.table, later.select("node AS leader", "leader AS last"), "leader", "left")
+    onward = later.select("node AS leader", "leader AS last")
+    both = lookup(earlier.table, onward, "leader", "left", stored=True)
     return Sized(
         both.selectExpr("node", "coalesce(last, leader) AS leader"), earlier.n_rows, earlier.n_bytes
     )

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Hashable
 
 import pyarrow as pa
 
 
 def merge_linked(links: pa.Table) -> pa.Table:
     """For every end of the links ``src``, ``dst``: a ``leader`` shared by all it is connected to."""
-    parent: dict[int, int] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def leader(node: int) -> int:
+    def leader(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
@@ -19,8 +20,8 @@ def merge_linked(links: pa.Table) -> pa.Table:
 
     for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
         parent[leader(dst)] = leader(src)
-    nodes = list(parent)
-    return _int_table(node=nodes, leader=[leader(node) for node in nodes])
+    nodes, kind = list(parent), links["src"].type
+    return pa.table({"node": pa.array(nodes, kind), "leader": pa.array(map(leader, nodes), kind)})
 
 
 def spread_out(links: pa.Table) -> pa.Table:

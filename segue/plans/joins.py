@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, SHUFFLE_PARTITIONS
-from segue.plans.staging import Sized, stage
+from segue.plans.staging import Sized, as_scratch_table, stage
 
 # Only the most frequent keys are salted. Any other key holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
@@ -22,15 +22,24 @@ def fits_broadcast(side: Sized) -> bool:
     return side.n_bytes <= BROADCAST_BYTES.of(side.table)
 
 
+def hinted(side: Sized) -> DataFrame:
+    """``side``, marked for broadcast if it fits. For joins whose other table has no hot key."""
+    return F.broadcast(side.table) if fits_broadcast(side) else side.table
+
+
 class SkewedRows:
     """A table in which one join key may hold any share of the rows.
 
     Keep one instance to join the same rows again and again: hot keys are counted at most once.
     Within a ``with`` block the rows are also shuffled at most once, and then stay cached in place.
+
+    :param stored: the rows are a plain read of files or of a checkpoint. Other rows are written once
+        before their keys are counted, so that the work behind them is never repeated.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], *, stored: bool = False):
         self._rows = rows
+        self._stored = stored
         self._keys = [on] if isinstance(on, str) else list(on)
         self._keep = False
         self._kept: DataFrame | None = None
@@ -51,6 +60,8 @@ class SkewedRows:
         """
         if fits_broadcast(side):
             return self._rows.join(F.broadcast(side.table), self._keys, how)
+        if not self._stored:
+            self._rows, self._stored = as_scratch_table(self._rows), True
         salted_keys = [*self._keys, "_lane"]
         if self._keep and self._kept is None:
             placed = self._spread().repartition(SHUFFLE_PARTITIONS.of(self._rows), *salted_keys)
@@ -91,7 +102,12 @@ class SkewedRows:
 
 
 def lookup(
-    rows: DataFrame, side: Sized | DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: Sized | DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``side`` however skewed they are. An unmeasured side is staged first."""
-    return SkewedRows(rows, on).join(side if isinstance(side, Sized) else stage(side), how)
+    return SkewedRows(rows, on, stored=stored).join(side if isinstance(side, Sized) else stage(side), how)

@@ -49,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if folder is None and not context.master.startswith("local"):
+            if folder is None and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="segue-"))
     return context.getCheckpointDir()
