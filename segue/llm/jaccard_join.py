@@ -5,33 +5,36 @@
 2. Signatures are matched. A node may pass over all but one of its guaranteed matches, so it skips
    its most common signatures, and most nodes are then in no bucket at all.
 3. Nodes that cannot avoid a crowded signature are told apart by their rarest shingles.
-4. Members of a bucket are compared exactly with a few pivots, and linked groups merge. Only buckets
-   that still hold several groups go on, so a large cluster of near copies costs linear work.
+4. Overlapping buckets form a block, to which each text travels once. There, nodes that share a bucket
+   are compared exactly unless they are connected already. No pair is ever shuffled.
+5. A block too large for one task is cut into tiles, in two ways, which connects a cluster of any size
+   with linear work. Only the nodes left outside its largest group then have to meet all the others.
 """
 
 from __future__ import annotations
 
 from functools import partial
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from segue.graph.connectivity import component_leaders, follow_merges
+from segue.graph.connectivity import component_leaders
 from segue.llm.columns import OtherColumns, digest
 from segue.llm.kernels import partenum
 from segue.llm.kernels.partenum import Similarity
 from segue.plans.joins import hinted, lookup
-from segue.plans.limits import SHUFFLE_PARTITIONS
-from segue.plans.ranking import top_per_group
+from segue.plans.limits import SHUFFLE_PARTITIONS, Limit
 from segue.plans.staging import Sized, as_scratch_table, stage
 
 # A mailbox is sized for the signatures of this much text, about one and a half million.
 TEXT_BYTES_PER_MAILBOX = 8 << 20
 MAILBOXES_PER_PARTITION = 4
-PIVOT_GROWTH = 32
+
+# The texts that one task compares. A text counts once for every started thousand of its shingles.
+TILE_TEXTS = Limit("spark.segue.tileTexts", 1000)
+LOAD = "ceil(n_shingles / 1000)"
 
 _store = partial(stage, using=as_scratch_table)
 
@@ -50,28 +53,28 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = docs.select("doc_id", digest("text").alias("node"), "text")
     rows = _store(texts.select("doc_id", "node", F.octet_length("text").alias("size")), size="sum(size)")
-    in_order = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "node")
-    nodes = as_scratch_table(rows.table.groupBy("node").agg(F.min(in_order).alias("first"), F.count("*").alias("n")))
-    copies = lookup(rows.table, nodes.where("n > 1"), "node", stored=True).where("NOT doc_id <=> first.doc_id")
-    originals = _identified(texts).join(hinted(_store(_identified(copies).select("row"))), "row", "left_anti")
+    own = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "node")
+    nodes = as_scratch_table(rows.table.groupBy("node").agg(F.min(own).alias("first"), F.expr("count(*) AS n")))
+    copied = lookup(rows.table, nodes.where("n > 1"), "node", stored=True)
+    later_copies = _store(_identified(copied.where("NOT doc_id <=> first.doc_id")).select("row"))
+    originals = _identified(texts).join(hinted(later_copies), "row", "left_anti").select("node", "text")
 
     prefixes = as_scratch_table(_signature_prefixes(originals, rows.metrics["size"] or 0, similarity))
     leaders = _link_buckets(prefixes.where("n_holders IS NOT NULL"), originals, similarity)
-    linked = nodes.join(hinted(leaders), "node")
-    groups = linked.groupBy("leader").agg(F.min("first").alias("group_first"))
-    group_firsts = lookup(leaders.table, groups, "leader", stored=True)
+    groups = nodes.join(hinted(leaders), "node").groupBy("leader").agg(F.min("first").alias("group_first"))
     sizes = prefixes.where("n_holders IS NULL").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
     described = (
         nodes.join(sizes, "node")
-        .join(group_firsts, "node", "left")
+        .join(lookup(leaders.table, groups, "leader", stored=True), "node", "left")
         .selectExpr("node", "n_shingles", "coalesce(group_first, first) AS first")
     )
+    first = F.coalesce("first", own)
     return lookup(rows.table, described, "node", "left", stored=True).select(
         "doc_id",
         "node",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-        F.coalesce("first", in_order)["doc_id"].alias("component_id"),
-        (F.coalesce("first", in_order) == in_order).alias("is_first"),
+        first["doc_id"].alias("component_id"),
+        (first == own).alias("is_first"),
     )
 
 
@@ -80,10 +83,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = _identified(similarity_groups(docs, similarity)).groupBy("row", "is_first").count()
     exceptions = stage(verdicts.where("count > 1 OR NOT is_first").drop("count"), repeats="bool_or(is_first)")
     others = OtherColumns(docs, "doc_id", "text")
-    judged = _identified(others.rows.withColumn("node", digest("text"))).join(hinted(exceptions), "row", "left")
+    keyed = _identified(others.rows.withColumn("node", digest("text")))
+    judged = keyed.join(hinted(exceptions), "row", "left")
     kept = judged.where("is_first IS NULL")
     if exceptions.metrics["repeats"]:
-        kept = kept.union(judged.where("is_first").dropDuplicates(["row"]))
+        kept = kept.unionByName(judged.where("is_first").dropDuplicates(["row"]))
     return others.restore(kept)
 
 
@@ -97,18 +101,17 @@ def _signature_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity)
     Buckets are ordered from rare to common, the crowd last, with a null ``bucket``. The first one
     that two linked nodes share is followed, in both, by all the matches that they need.
     """
-    n_mailboxes = max(n_bytes // TEXT_BYTES_PER_MAILBOX, MAILBOXES_PER_PARTITION * SHUFFLE_PARTITIONS.of(texts))
+    fewest_mailboxes = MAILBOXES_PER_PARTITION * SHUFFLE_PARTITIONS.of(texts)
+    n_mailboxes = max(n_bytes // TEXT_BYTES_PER_MAILBOX, fewest_mailboxes)
     post = partial(partenum.post_signatures, similarity=similarity, n_mailboxes=n_mailboxes)
-    match = partial(partenum.match_signatures, crowd=similarity.crowd)
+
+    def match(mail: pa.Table) -> pa.Table:
+        return partenum.match_signatures(mail, similarity.crowd)
+
     # Sorted, so that a retried task numbers its signers as before.
-    packets = texts.select("node", "text").sortWithinPartitions("node")
-    matches = (
-        packets.mapInArrow(post, from_arrow_schema(partenum.PACKETS))
-        .groupBy("mailbox")
-        .applyInArrow(lambda mail: match(mail), from_arrow_schema(partenum.MATCHES))
-    )
-    signer = Window.partitionBy("signer")
-    from_the_end = signer.orderBy(F.desc_nulls_last("n_holders"), "bucket")
+    packets = texts.sortWithinPartitions("node").mapInArrow(post, from_arrow_schema(partenum.PACKETS))
+    matches = packets.groupBy("mailbox").applyInArrow(match, from_arrow_schema(partenum.MATCHES))
+    from_the_end = Window.partitionBy("signer").orderBy(F.desc_nulls_last("n_holders"), "bucket")
     whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         matches.groupBy(matches.columns)
@@ -128,27 +131,28 @@ def _signature_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity)
 
 
 def _link_buckets(prefixes: DataFrame, originals: DataFrame, similarity: Similarity) -> Sized:
-    """The ``leader`` of every ``node`` that is in a bucket."""
-    suspects = _store(
-        prefixes.groupBy("node").agg(F.expr("bool_or(bucket IS NULL) AS crowded")), crowded="bool_or(crowded)"
+    """The ``leader`` of every ``node`` that links with another."""
+    suspects = _store(prefixes.groupBy("node").agg(F.expr("bool_or(bucket IS NULL) AS crowded")))
+    texts = _store(originals.join(hinted(suspects), "node").dropDuplicates(["node"]), crowds="bool_or(crowded)")
+    members = prefixes.where("bucket IS NOT NULL").selectExpr(
+        "bucket", "node", "n_shingles", "n_shingles AS reach"
     )
-    texts = _store(originals.select("node", "text").join(hinted(suspects), "node").dropDuplicates(["node"]))
-    members = prefixes.where("bucket IS NOT NULL").selectExpr("bucket", "node", "n_shingles", "n_shingles AS reach")
-    if suspects.metrics["crowded"]:
-        members = members.unionByName(_rare_shingles(texts.table.where("crowded"), similarity))
-    members = as_scratch_table(members.withColumn("leader", F.col("node")))
-    leaders = Sized(suspects.table.selectExpr("node", "node AS leader"), suspects.n_rows, 2 * suspects.n_bytes)
-
-    pairs = _likeliest_pairs(members, similarity)
-    for turn in count(1):
-        links = _verify(pairs, texts, similarity)
-        if links.n_rows:
-            merges = component_leaders(links.table)
-            leaders = _store(follow_merges(leaders, merges).table)
-        open_members = _store(_in_open_buckets(members.drop("leader"), leaders))
-        if not open_members.n_rows:
-            return leaders
-        members, pairs = _retire_pivots(open_members.table, PIVOT_GROWTH**turn, similarity)
+    if texts.metrics["crowds"]:
+        members = members.unionByName(as_scratch_table(_rare_shingles(texts.table.where("crowded"), similarity)))
+
+    blocks = as_scratch_table(_gather_blocks(members, similarity))
+    loads = blocks.groupBy("block").agg(F.expr(f"ceil(sum({LOAD}) / {TILE_TEXTS.of(blocks)}) AS n_tiles"))
+    large = stage(loads.where("n_tiles > 1"))
+    sized = lookup(blocks, large, "block", "left", stored=True)
+    tiles = F.array(*(F.array(F.lit(way), _part(way, "n_tiles")) for way in range(2)))
+    tile = F.explode_outer(F.when(F.isnotnull("n_tiles"), tiles))
+    links = _compare(sized.withColumn("leader", F.col("node")).withColumn("tile", tile), texts, similarity)
+    leaders = component_leaders(links)
+    if not large.n_rows:
+        return leaders
+    labelled = sized.where("n_tiles > 1").join(hinted(leaders), "node", "left")
+    grid = _outsider_grid(as_scratch_table(labelled.withColumn("leader", F.coalesce("leader", "node"))))
+    return component_leaders(links.union(_compare(grid, texts, similarity)))
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,80 +166,61 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return partenum.list_shingles(text, similarity)
 
     sets = as_scratch_table(texts.select("node", shingles_of("text").alias("shingles")))
-    held = sets.selectExpr("node", "bigint(size(shingles)) AS n_shingles", "shingles").selectExpr(
-        "node", "n_shingles", "explode_outer(shingles) AS bucket"
-    )
+    sized = sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
+    held = sized.select("node", "n_shingles", F.explode_outer("shingles").alias("bucket"))
     shared = lookup(held, held.groupBy("bucket").count().where("count > 1"), "bucket", stored=True)
     reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
     ranked = shared.select("bucket", "node", "n_shingles", reach.cast("bigint").alias("reach"))
     return ranked.where(f"100 * reach >= {similarity.percent} * n_shingles")
 
 
-def _as_pivot() -> Column:
-    return F.struct("n_shingles", "node", "reach", "leader")
-
-
-def _may_link(other: Column, similarity: Similarity) -> Column:
-    """Whether sizes and reaches leave room for enough shared shingles."""
-    most_shared, both = F.least("reach", other["reach"]), F.col("n_shingles") + other["n_shingles"]
-    return (100 + similarity.percent) * most_shared >= similarity.percent * both
-
+def _gather_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``block``, ``node``, ``n_shingles`` and the node's ``buckets`` in that block.
 
-def _likeliest_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """One ``pivot`` per node: the smallest of the smallest members of its buckets."""
-    smallest = members.where(_may_link(_as_pivot(), similarity)).groupBy("bucket").agg(F.min(_as_pivot()).alias("pivot"))
-    return (
-        lookup(members, smallest, "bucket", stored=True)
-        .where((F.col("node") != F.col("pivot.node")) & _may_link(F.col("pivot"), similarity))
-        .groupBy("node", "leader")
-        .agg(F.min("pivot").alias("pivot"))
+    A bucket goes to the block of the least node within two steps, so a family of near copies mostly
+    shares one block, while chance overlaps cannot chain the whole corpus together. A member leaves a
+    bucket if its reach is too short even for the smallest node there.
+    """
+    named = members.withColumn("name", F.xxhash64("node"))
+    summaries = named.groupBy("bucket").agg(
+        F.min("name").alias("least"), F.min("n_shingles").alias("smallest"), F.max("name").alias("greatest")
     )
-
-
-def _in_open_buckets(members: DataFrame, leaders: Sized) -> DataFrame:
-    """The members of buckets with several groups; an ``outsider`` is not in the largest of them."""
-    labelled = as_scratch_table(members.join(hinted(leaders), "node"))
-    contested = (
-        labelled.groupBy("bucket", "leader")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(count, leader)).leader AS largest"), F.expr("count(*) AS n_groups"))
-        .where("n_groups > 1")
+    percent = similarity.percent
+    hopeful = as_scratch_table(
+        lookup(named, summaries.where("least < greatest").drop("greatest"), "bucket", stored=True)
+        .where(f"{100 + percent} * reach >= {percent} * (n_shingles + smallest)")
+        .drop("reach", "smallest")
     )
-    return lookup(labelled, contested, "bucket", stored=True).selectExpr(
-        *labelled.columns, "leader != largest AS outsider"
+    nearby = stage(hopeful.groupBy("name").agg(F.min("least").alias("block")))
+    homes = hopeful.join(hinted(nearby), "name").groupBy("bucket").agg(F.min("block").alias("block"))
+    placed = lookup(hopeful, homes, "bucket", stored=True)
+    return placed.groupBy("block", "node", "n_shingles").agg(F.collect_set("bucket").alias("buckets"))
+
+
+def _outsider_grid(members: DataFrame) -> DataFrame:
+    """Tiles in which every node outside its block's largest group meets every node of the block."""
+    per_tile = TILE_TEXTS.of(members)
+    groups = members.groupBy("block", "leader").agg(F.expr(f"sum({LOAD}) AS load"))
+    shapes = groups.groupBy("block").agg(
+        F.expr("max(struct(load, leader)).leader AS largest"),
+        F.expr(f"ceil((sum(load) - max(load)) / {per_tile}) AS n_rows"),
+        F.expr(f"ceil(sum(load) / {per_tile}) AS n_columns"),
     )
+    own_column = F.transform(F.expr("sequence(0, n_rows - 1)"), lambda row: F.array(row, _part(0, "n_columns")))
+    own_row = F.transform(F.expr("sequence(0, n_columns - 1)"), lambda column: F.array(_part(1, "n_rows"), column))
+    tiles = F.when(F.expr("leader = largest"), own_column).otherwise(F.array_union(own_column, own_row))
+    return lookup(members, shapes.where("n_rows > 0"), "block", stored=True).withColumn("tile", F.explode(tiles))
 
 
-def _retire_pivots(members: DataFrame, n_pivots: int, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Pair some outsiders of each bucket with all its other groups, and take them out of it."""
-    outsiders = members.where("outsider")
-    pivots = _store(top_per_group(outsiders, ["bucket"], ["node"], n_pivots).select("bucket", _as_pivot().alias("pivot")))
-    pairs = lookup(members, pivots, "bucket", stored=True).where(
-        (F.col("leader") != F.col("pivot.leader")) & _may_link(F.col("pivot"), similarity)
-    )
-    retired = hinted(pivots.select("bucket", "pivot.node"))
-    return members.drop("outsider").join(retired, ["bucket", "node"], "left_anti"), pairs
+def _part(seed: int, n_parts: str) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), n_parts)
 
 
-def _verify(pairs: DataFrame, texts: Sized, similarity: Similarity) -> Sized:
-    """The leaders ``src`` and ``dst`` of those pairs of ``node`` and ``pivot`` that truly link."""
+def _compare(tiles: DataFrame, texts: Sized, similarity: Similarity) -> DataFrame:
+    """Links ``src``, ``dst`` between the leaders of the nodes that connect within a tile."""
 
-    @F.arrow_udf("boolean")
-    def linked(first: pa.Array, second: pa.Array) -> pa.Array:
-        return partenum.are_linked(first, second, similarity)
+    def link(tile: pa.Table) -> pa.Table:
+        return partenum.link_candidates(tile, similarity)
 
-    ends = F.sort_array(F.array(F.struct("node", "leader"), F.struct("pivot.node", "pivot.leader")))
-    distinct = _store(
-        pairs.select(ends.alias("ends"))
-        .selectExpr("ends[0].node AS one", "ends[1].node AS two", "ends[0].leader AS src", "ends[1].leader AS dst")
-        .distinct()
-    )
-    compared = distinct.table
-    if not distinct.n_rows:
-        return distinct.select("src", "dst")
-    for end in ("one", "two"):
-        named = texts.table.selectExpr(f"node AS {end}", f"text AS {end}_text")
-        wanted = _store(named.join(hinted(distinct.select(end)), end, "left_semi"))
-        compared = lookup(compared, wanted, end, stored=end == "one")
-    return _store(compared.where(linked("one_text", "two_text")).select("src", "dst"))
+    filled = tiles.select("block", "tile", "node", "leader", "buckets").join(texts.table, "node")
+    return as_scratch_table(filled.groupBy("block", "tile").applyInArrow(link, "src binary, dst binary"))

@@ -136,11 +136,29 @@ def match_signatures(mail: pa.Table, crowd: int) -> pa.Table:
     return pa.Table.from_batches([passed_on, _batch(MATCHES, signer=signers, n_holders=n_holders, bucket=bucket)])
 
 
-def are_linked(first: pa.Array, second: pa.Array, similarity: Similarity) -> pa.Array:
-    """Whether each pair of texts reaches the similarity, by comparing their whole sets."""
-    sets = (shingle_sets(texts, similarity.shingle_words, LOWER_CASE) for texts in (first, second))
-    sizes = ((len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in zip(*sets))
-    return pa.array([100 * shared >= similarity.percent * (both - shared) for shared, both in sizes], pa.bool_())
+def link_candidates(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Connect the rows (``leader``, ``text``, ``buckets``) that share a bucket and reach the similarity.
+
+    Rows that are connected already are not compared. The result links leaders to their group's least.
+    """
+    sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words, LOWER_CASE)
+    sizes = np.array([len(shingles) for shingles in sets])
+    bounds = bounds_of(sizes)
+    distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    leaders, given = np.unique(tile["leader"].to_numpy(), return_inverse=True)
+    groups, holder = np.arange(len(leaders)), np.full(len(distinct), -1, np.int32)
+    for row, mates in enumerate(_bucket_mates(tile["buckets"].combine_chunks())):
+        others = mates[(mates > row) & (groups[given[mates]] != groups[given[row]])]
+        if len(others):
+            holder[shingles[bounds[row] : bounds[row + 1]]] = row
+            held = holder[shingles[ranges(bounds[others], sizes[others])]] == row
+            shared = np.add.reduceat(held, bounds_of(sizes[others])[:-1])
+            linked = others[100 * shared >= similarity.percent * (sizes[row] + sizes[others] - shared)]
+            merging = groups[given[np.append(linked, row)]]
+            groups[np.isin(groups, merging)] = merging.min()
+    moved = np.flatnonzero(groups != np.arange(len(leaders)))
+    src, dst = (pa.array(leaders[ends], pa.binary()) for ends in (moved, groups[moved]))
+    return pa.table({"src": src, "dst": dst})
 
 
 def list_shingles(texts: pa.Array, similarity: Similarity) -> pa.Array:
@@ -149,6 +167,16 @@ def list_shingles(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
 
 
+def _bucket_mates(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """For each row, the rows with which it shares a bucket."""
+    buckets = lists.flatten().to_numpy()
+    order = np.argsort(buckets)
+    ordered, rows = buckets[order], lists.value_parent_indices().to_numpy()[order]
+    for own in lists.to_numpy(zero_copy_only=False):
+        firsts = np.searchsorted(ordered, own, "left")
+        yield np.flatnonzero(np.bincount(rows[ranges(firsts, np.searchsorted(ordered, own, "right") - firsts)]))
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bytes_before = text_bytes(batch["text"])[1][:-1]
