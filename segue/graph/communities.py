@@ -6,6 +6,8 @@ See Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities i
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,7 @@ from segue.operators.cooccurrence import sum_edges, undirected
 from segue.plans.joins import SkewedRows, lookup
 from segue.plans.staging import Sized, as_scratch_table, stage, stage_step
 
-MOST_LEVELS = 6
-MOST_SWEEPS = 12
+# A level has converged once this many ever more cautious sweeps have failed to gain anything.
 MOST_SETBACKS = 3
 
 
@@ -30,11 +31,11 @@ def find_communities(edges: DataFrame, vocabulary: Sized, least_gain: float = 0.
     nodes = stage(degrees, total="coalesce(sum(degree), 1)")
     total = nodes.metrics["total"]
     leaders = None
-    for _ in range(MOST_LEVELS):
+    while True:
         settled, gain = _move_nodes(links, nodes, total, least_gain)
         merged = settled.select("node", "community AS leader")
         leaders = merged if leaders is None else follow_merges(leaders, merged)
-        if gain < least_gain:
+        if gain <= least_gain:
             break
         links = as_scratch_table(sum_edges(relabel(links, merged).where("src != dst")))
         coarser = settled.table.groupBy(F.expr("community AS node"))
@@ -51,8 +52,8 @@ def _move_nodes(links: DataFrame, nodes: Sized, total: int, least_gain: float) -
     modularity = f"sum(inside) / {total}L - sum(degree / {total}L * volume / {total}L)"
     trial = nodes.select("node", "degree", "node AS community")
     best, start, setbacks = None, 0.0, 0
-    with SkewedRows(links, "dst") as by_target:
-        for sweep in range(MOST_SWEEPS):
+    with SkewedRows(links, "dst", stored=True) as by_target:
+        for sweep in count():
             # At first, nodes move only towards lower ids; two of them would otherwise trade places.
             rated = stage_step(
                 _rate_moves(by_target, trial, total, downwards=sweep == 0),

@@ -60,14 +60,14 @@ def hops_from_pool(links: DataFrame, vocabulary: Sized, pool_size: int = 1000) -
         if not arrived.n_rows:
             break
         reached.append(arrived.table.selectExpr("dst", f"{hops} AS hops", "origin"))
-        left = stage(lookup(unused, arrived.select("dst"), "dst", "left_anti"))
+        left = stage(lookup(unused, arrived.select("dst"), "dst", "left_anti", stored=True))
         unused, frontier = left.table, arrived.select("dst AS src", "origin")
         if left.n_rows <= TASK_EDGES.of(links):
-            rest = lookup(unused, frontier, "src", "left").groupBy()
+            rest = lookup(unused, frontier, "src", "left", stored=True).groupBy()
             farther = rest.applyInArrow(spread_out, "dst int, hops int, origin int")
             reached.append(farther.selectExpr("dst", f"hops + {hops} AS hops", "origin"))
             break
-        leaving = lookup(unused, frontier, "src")
+        leaving = lookup(unused, frontier, "src", stored=True)
     found = union_batches(*reached).withColumnRenamed("dst", "item_id")
     return vocabulary.table.select("item_id").join(found, "item_id", "left")
 

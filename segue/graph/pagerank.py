@@ -31,7 +31,7 @@ def pagerank(
     items = vocabulary.table.join(leaving, "item_id", "left")
     moving = "coalesce(sum(if(out_weight > 0, score, 0)), 0)"
     scores = stage(items.selectExpr("item_id", "out_weight", f"1D / {n_items} AS score"), moving=moving)
-    with SkewedRows(links, "src") as by_source:
+    with SkewedRows(links, "src", stored=True) as by_source:
         for step in count():
             jump = (1 - damping * scores.metrics["moving"]) / n_items
             shares = scores.where("out_weight > 0").select("item_id AS src", "score / out_weight AS share")

@@ -1,32 +1,76 @@
-"""The highest inner products between a block of requests and a shelf of items."""
+"""The highest inner products between requests and items, searched in cells of similar vectors."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from segue.kernels.lists import ID_LIST
+
+# The cells only have to be roughly even, so a fixed number of steps serves.
+CLUSTERING_STEPS = 8
+ROWS_PER_PRODUCT = 512
+
+# A cell's best score is expected this many standard deviations above its mean.
+HOPED_DEVIATIONS = 2
+
+
+def fit_directions(sample: pa.Array, n_cells: int) -> np.ndarray:
+    """At most ``n_cells`` unit vectors that divide ``sample`` by direction, by spherical k-means."""
+    vectors = _unit(_matrix(sample))
+    directions = vectors[:n_cells]
+    for _ in range(CLUSTERING_STEPS):
+        sums = directions.copy()
+        np.add.at(sums, _nearest(vectors, directions), vectors)
+        directions = _unit(sums)
+    return directions
+
+
+def assign_cells(features: pa.Array, tiers: pa.Array, directions: list[np.ndarray]) -> pa.Array:
+    """Each vector's nearest direction within its tier, numbered through all tiers."""
+    vectors, own_tiers = _matrix(features), tiers.to_numpy()
+    cells, first_cell = np.empty(len(vectors), np.int32), 0
+    for tier, choices in enumerate(directions):
+        if (rows := own_tiers == tier).any():
+            cells[rows] = first_cell + _nearest(vectors[rows], choices)
+        first_cell += len(choices)
+    return pa.array(cells)
+
+
+def promising_cells(features: pa.Array, budgets: pa.Array, cells: pa.Table) -> pa.Array:
+    """For each request, the cells whose best items should score highest, until they meet its budget."""
+    names, sizes, means = cells["cell"].to_numpy(), cells["n_items"].to_numpy(), _matrix(cells["mean"])
+    variances = np.maximum(_matrix(cells["mean_square"]) - means**2, 0)
+    chosen = []
+    for vector, budget in zip(_matrix(features), budgets.to_pylist()):
+        hopes = means @ vector + HOPED_DEVIATIONS * np.sqrt(variances @ vector**2)
+        order = np.argsort(-hopes, kind="stable")
+        chosen.append(names[order[: np.searchsorted(np.cumsum(sizes[order]), budget) + 1]])
+    return pa.array(chosen, ID_LIST)
 
 
 def best_products(requests: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Per request, up to ``k`` items that it has not ``shown`` and that score above its ``floor``."""
-    scores = _matrix(requests) @ _matrix(items).T
-    shown = requests["shown"].combine_chunks()
-    columns = pc.index_in(shown.flatten(), items["item_id"].combine_chunks())
-    rows = pc.list_parent_indices(shown).filter(columns.is_valid())
-    scores[rows.to_numpy(), columns.drop_null().to_numpy()] = -np.inf
-
-    k = min(k, items.num_rows)
-    best = np.argpartition(scores, -k, axis=1)[:, -k:]
-    best_scores = np.take_along_axis(scores, best, axis=1)
-    kept = best_scores > requests["floor"].to_numpy()[:, None]
-    return pa.table(
-        {
-            "request_id": requests["request_id"].to_numpy()[kept.nonzero()[0]],
-            "item_id": items["item_id"].to_numpy()[best[kept]],
-            "score": best_scores[kept],
-        }
-    )
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["features"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+    """Per request, the ``picks``: the best ``k`` items in its ``cells`` that it has not ``shown``."""
+    items = items.sort_by("cell")
+    cells, ids, vectors = items["cell"].to_numpy(), items["item_id"].to_numpy(), _matrix(items["features"])
+    picks = []
+    for vector, own, shown in zip(_matrix(requests["features"]), requests["cells"], requests["shown"]):
+        firsts, stops = (np.searchsorted(cells, own.values, side) for side in ("left", "right"))
+        rows = np.concatenate(list(map(np.arange, firsts, stops)))
+        rows = rows[~np.isin(ids[rows], shown.values)]
+        picks.append(ids[rows[np.lexsort((ids[rows], -(vectors[rows] @ vector)))[:k]]])
+    return pa.table({"request_id": requests["request_id"], "picks": pa.array(picks, ID_LIST)})
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return whole.flatten().to_numpy().reshape(len(whole), -1)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+
+
+def _nearest(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    parts = np.split(vectors, range(ROWS_PER_PRODUCT, len(vectors), ROWS_PER_PRODUCT))
+    return np.concatenate([(part @ directions.T).argmax(axis=1) for part in parts])

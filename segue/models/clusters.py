@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from segue.plans.staging import Sized, checkpoint, stage, stage_step
 # Vectors are whole multiples of 1/UNIT while clusters form. Their sums are then exact, so a rerun
 # finds the same clusters however the rows are partitioned.
 UNIT = 2**20
-MOST_STEPS = 15
 
 
 def cluster_playlists(members: DataFrame, n_clusters: int = 20, least_gain: float = 0.02) -> DataFrame:
@@ -30,16 +30,17 @@ def cluster_playlists(members: DataFrame, n_clusters: int = 20, least_gain: floa
         )
     )
     clusters = range(n_clusters)
-    with SkewedRows(members, "pid") as by_playlist, SkewedRows(members, "item_id") as by_item:
+    by_playlist, by_item = (SkewedRows(members, key, stored=True) for key in ("pid", "item_id"))
+    with by_playlist, by_item:
         cohesion = 0.0
-        for step in range(MOST_STEPS):
+        for step in count():
             sums = _cluster_sums(by_playlist.join(playlists), clusters)
             lengths = [math.sqrt(square) for square in sums.metrics["squares"]]
             playlists = stage_step(_nearest_clusters(by_item, sums, lengths), step)
             if sum(lengths) <= cohesion * (1 + least_gain):
                 break
             cohesion = sum(lengths)
-    return _with_similarity(lookup(members, playlists, "pid"), clusters)
+    return _with_similarity(lookup(members, playlists, "pid", stored=True), clusters)
 
 
 def _cluster_sums(assigned: DataFrame, clusters: range) -> Sized:

@@ -57,7 +57,7 @@ def case_probabilities(corpus: Corpus, requests: DataFrame, reach: int) -> DataF
     wanted = lookup(counts, looks.select("src", "distance", "dst"), ["src", "distance", "dst"], "left_semi")
     chances = lookup(wanted, totals, ["src", "distance"])
     cases = (
-        lookup(looks.table, chances, ["src", "distance", "dst"], "left")
+        lookup(looks.table, chances, ["src", "distance", "dst"], "left", stored=True)
         .groupBy("request_id", "place", "dst")
         .agg(
             *(
@@ -88,6 +88,8 @@ def fit_mixture(cases: DataFrame) -> list[float]:
             fit, step = trial, _newton_step(trial)
         else:
             step = step / 2
+    else:
+        raise RuntimeError(f"The shares did not converge in {MOST_PASSES} passes")
     shares = np.maximum(fit.shares + step, 0)
     return (shares / shares.sum()).tolist()
 

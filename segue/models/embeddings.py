@@ -41,7 +41,7 @@ def embed_items(
             "item_id", "1 / sqrt(coalesce(degree, 1)) AS scale", f"{random} AS vector"
         )
     )
-    with SkewedRows(links, "dst") as by_neighbor:
+    with SkewedRows(links, "dst", stored=True) as by_neighbor:
         for _ in range(steps):
             mean = ", ".join(f"{value}D" for value in state.metrics["mean"])
             signal = f"zip_with(vector, array({mean}), (x, mean) -> (x - mean) * scale) AS signal"

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.kernels.products import best_products
-from segue.operators.blocks import Blocks, apply_to_groups
+from segue.kernels.products import assign_cells, best_products, fit_directions, promising_cells
+from segue.operators.blocks import Blocks
 from segue.operators.corpus import Corpus
 from segue.operators.evaluation import popular_lists
 from segue.plans.joins import lookup
-from segue.plans.partitioning import spread_by
-from segue.plans.ranking import number_rows, top_per_group
+from segue.plans.ranking import number_rows
 from segue.plans.staging import Sized, checkpoint, stage
 
 ENTRIES_PER_BLOCK = 5_000_000
-ITEMS_PER_SHELF = 8192
+MOST_ROW_KEYS = 2**31
 LENGTH_SQL = "sqrt(aggregate(features, 0D, (total, x) -> total + x * x))"
 
+# Items are ranked by length and cut into tiers of doubling size. Ids have 32 bits, so there are at most
+# 27 tiers, and the sample from which their cells are fitted has a fixed bound.
+FIRST_TIER = 32
+MOST_CELLS_PER_TIER = 2048
+SAMPLES_PER_CELL = 16
+
 
 def fit_factors(
     corpus: Corpus,
@@ -31,16 +40,21 @@ def fit_factors(
     """The ``features`` of every ``item_id``, and of every ``request_id`` that has ``shown`` items.
 
     Implicit-feedback ALS learns from playlists and requests together. It takes 32-bit row keys, so
-    requests are numbered from 0 and playlists are hashed to the negative numbers. The rare pair of
-    playlists that shares a key trains as one.
+    requests are numbered upwards from 0 and playlists downwards. More than 2**31 of either are refused.
     """
     known = requests.where("size(shown) > 0").select("request_id", "shown")
     if not corpus.n_entries:
         nothing = "CAST(NULL AS array<float>) AS features"
         return corpus.vocabulary.table.selectExpr("item_id", nothing), known.selectExpr("request_id", nothing)
-    keyed = number_rows(known, ["request_id"], "id").table
-    holdings = corpus.members().selectExpr(f"hash(pid) | {-(2**31)} AS id", "item_id").union(
-        keyed.selectExpr("int(id)", "explode(shown)")
+    members = checkpoint(corpus.members().where("pid IS NOT NULL"))
+    keyed = number_rows(known, ["request_id"], "id")
+    playlists = number_rows(members.select("pid").distinct(), ["pid"], "id")
+    if max(keyed.n_rows, playlists.n_rows) > MOST_ROW_KEYS:
+        raise ValueError(f"ALS cannot tell more than {MOST_ROW_KEYS} playlists or requests apart")
+    holdings = (
+        lookup(members, playlists, "pid", stored=True)
+        .selectExpr("int(-1 - id) AS id", "item_id")
+        .union(keyed.table.selectExpr("int(id)", "explode(shown)"))
     )
     cores = requests.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, corpus.n_entries // ENTRIES_PER_BLOCK)
@@ -60,7 +74,7 @@ def fit_factors(
     ).fit(holdings.selectExpr("*", "1 AS held"))
     return (
         model.itemFactors.withColumnRenamed("id", "item_id"),
-        keyed.join(model.userFactors.where("id >= 0"), "id").select("request_id", "features"),
+        keyed.table.join(model.userFactors.where("id >= 0"), "id").select("request_id", "features"),
     )
 
 
@@ -69,54 +83,76 @@ def recommend_by_factors(
     item_factors: DataFrame,
     request_factors: DataFrame,
     length: int = 500,
-    items_per_shelf: int = ITEMS_PER_SHELF,
+    effort: int = 6,
 ) -> DataFrame:
     """``request_id``, ``rank`` and ``item_id`` of the best items that a request has not ``shown``.
 
-    The result is exact, yet most pairs are never scored. Items are shelved by the length of their
-    vector, which is short for rare ones. The first shelf sets the score to beat, and a request goes
-    on only to shelves whose vectors are long enough to beat it. Requests that show nothing get the
-    most popular items.
+    Items are grouped into cells by the length and the direction of their vectors. A request is joined
+    only with its most promising cells, any of which may hold rare items, so its work hardly grows with
+    the catalogue. Lists are always full. Requests that show nothing get the most popular items.
+
+    :param effort: how many items a request scores for each one that it needs
     """
-    by_length = item_factors.selectExpr("*", f"{LENGTH_SQL} AS length")
-    items = number_rows(by_length, [F.desc("length"), "item_id"], "nth").select(
-        "item_id", "features", "length", f"int(nth DIV {items_per_shelf}) AS shelf"
+    items = item_cells(item_factors)
+    blank = requests.where("size(shown) = 0").selectExpr("request_id", "shown AS seeds")
+    lists = popular_lists(blank, items.n_rows, length).select("request_id", "picks")
+    if items.n_rows:
+        known = requests.select("request_id", "shown").join(request_factors, "request_id")
+        searching = stage(choose_cells(known, items, effort * length))
+        blocks = Blocks.of(searching.table, searching.n_rows * effort * length * items.metrics["rank"])
+        wanted = blocks.requests.selectExpr("block", "explode(cells) AS cell").distinct()
+
+        def answer(own: pa.Table, read: pa.Table) -> pa.Table:
+            return best_products(own, read, length)
+
+        found = blocks.apply(lookup(wanted, items, "cell"), answer, "request_id bigint, picks array<int>")
+        lists = lists.union(found)
+    return lists.selectExpr("request_id", "posexplode(picks)").selectExpr(
+        "request_id", "pos + 1 AS rank", "col AS item_id"
     )
-    known = stage(requests.select("request_id", "shown").join(request_factors, "request_id"))
-    blocked = Blocks.of(known.table, known.n_rows * items_per_shelf).requests
-    unbounded = "float('-inf')"
-    first = blocked.selectExpr("*", "0 AS shelf", f"{unbounded} AS floor")
-    scores = _score_shelves(first, items, length)
-
-    if items.n_rows > items_per_shelf:
-        scores = checkpoint(scores)
-        floors = scores.groupBy("request_id").agg(
-            F.expr(f"if(count(*) = {length}, min(score), NULL) AS floor")
+
+
+def item_cells(item_factors: DataFrame) -> Sized:
+    """Add the ``cell`` of every item. Long vectors, which decide most lists, get the smallest cells."""
+    by_length = item_factors.selectExpr("item_id", "features", f"{LENGTH_SQL} AS length")
+    ranked = number_rows(by_length, [F.desc("length"), "item_id"], "nth")
+    tiered = ranked.table.withColumn("tier", F.expr(f"length(bin(nth DIV {FIRST_TIER} + 1)) - 1"))
+    n_tiers = ((ranked.n_rows - 1) // FIRST_TIER + 1).bit_length()
+    step = f"ceil(sqrt({FIRST_TIER}L << tier) / {2 * SAMPLES_PER_CELL})"
+    widest_step = f"({FIRST_TIER}L << tier) DIV {MOST_CELLS_PER_TIER * SAMPLES_PER_CELL}"
+    drawn = f"(nth + {FIRST_TIER} - ({FIRST_TIER}L << tier)) % greatest({step}, {widest_step}) = 0"
+    sample = tiered.where(drawn).select("nth", "tier", "features").toArrow().sort_by("nth")
+    directions = [
+        fit_directions(
+            sample.filter(pc.field("tier") == tier)["features"],
+            min(2 * math.isqrt(FIRST_TIER << tier), MOST_CELLS_PER_TIER),
         )
-        longest = items.table.groupBy("shelf").max("length").collect()
-        lengths = ", ".join(f"{value}D" for _, value in sorted(longest))
-        further = (
-            blocked.join(floors, "request_id", "left")
-            .selectExpr("* EXCEPT (floor)", f"coalesce(floor, {unbounded}) AS floor", f"{LENGTH_SQL} AS own")
-            .selectExpr("*", f"posexplode(array({lengths})) AS (shelf, longest)")
-            .where("shelf > 0 AND own * longest > floor")
+        for tier in range(n_tiers)
+    ]
+
+    @F.arrow_udf("int")
+    def cell_of(features: pa.Array, tiers: pa.Array) -> pa.Array:
+        return assign_cells(features, tiers, directions)
+
+    placed = tiered.select("item_id", "features", cell_of("features", "tier").alias("cell"))
+    return stage(placed, rank="max(size(features))")
+
+
+def choose_cells(requests: DataFrame, items: Sized, n_scored: int) -> DataFrame:
+    """Add the ``cells`` in which a request finds ``n_scored`` items besides those that it has shown."""
+
+    def averages(power: int) -> Column:
+        # Decimals add up alike in any order, so a rerun chooses the same cells.
+        terms = (
+            F.pow(F.col("features")[i], power).cast("decimal(24, 12)") for i in range(items.metrics["rank"])
         )
-        scores = scores.union(_score_shelves(further, items, length))
+        return F.array(*(F.avg(term).cast("float") for term in terms))
 
-    ranked = top_per_group(scores, ["request_id"], [F.desc("score"), "item_id"], length)
-    blank = requests.where("size(shown) = 0").selectExpr("request_id", "shown AS seeds")
-    popular = popular_lists(blank, items.n_rows, length).selectExpr("*", "posexplode(picks)")
-    return ranked.select("request_id", "rank", "item_id").union(
-        popular.selectExpr("request_id", "pos + 1", "col")
-    )
+    summaries = F.count("*").alias("n_items"), averages(1).alias("mean"), averages(2).alias("mean_square")
+    cells = items.table.groupBy("cell").agg(*summaries).toArrow().sort_by("cell")
 
+    @F.arrow_udf("array<int>")
+    def cells_of(features: pa.Array, budgets: pa.Array) -> pa.Array:
+        return promising_cells(features, budgets, cells)
 
-def _score_shelves(visits: DataFrame, items: Sized, length: int) -> DataFrame:
-    keys = ["block", "shelf"]
-    return apply_to_groups(
-        spread_by(visits, *keys),
-        lookup(spread_by(visits.select(keys).distinct(), *keys), items, "shelf"),
-        keys,
-        lambda own, shelf: best_products(own, shelf, length),
-        "request_id bigint, item_id int, score float",
-    )
+    return requests.withColumn("cells", cells_of("features", F.size("shown") + n_scored))

@@ -24,9 +24,6 @@ from segue.plans.staging import Sized, checkpoint, run_together, stage
 FOLDS = (0, 1)
 FOLD_SQL = f"pmod(request_id, {len(FOLDS)})"
 
-# The affinity features look at this many of each seed's strongest edges.
-EDGES_PER_SEED = 100
-
 FEATURES = {
     "lateness": "ln(base_rank)",
     "popularity": "ln(freq)",
@@ -42,8 +39,11 @@ FEATURES = {
 }
 
 
-def describe_candidates(corpus: Corpus, requests: DataFrame) -> DataFrame:
-    """The recommender's picks as ``request_id``, ``item_id``, ``base_rank`` and the ``FEATURES``."""
+def describe_candidates(corpus: Corpus, requests: DataFrame, edges_per_seed: int = 100) -> DataFrame:
+    """The recommender's picks as ``request_id``, ``item_id``, ``base_rank`` and the ``FEATURES``.
+
+    :param edges_per_seed: how many of a seed's strongest edges count towards affinity. No pick is dropped.
+    """
     edges, tracks, sized = run_together(
         requests.sparkSession,
         lambda: checkpoint(corpus.edges()),
@@ -54,10 +54,10 @@ def describe_candidates(corpus: Corpus, requests: DataFrame) -> DataFrame:
         ),
     )
     answers = recommend(sized.table, edges, corpus.vocabulary.n_rows)
-    picks = lookup(checkpoint(ranked_picks(answers, "n_shown")), tracks, "item_id")
+    picks = lookup(checkpoint(ranked_picks(answers, "n_shown")), tracks, "item_id", stored=True)
 
     seeds = distinct_seeds(sized.table)
-    strongest = top_neighbors(edges_from(edges, seeds, sized.metrics["n_seeds"]), EDGES_PER_SEED)
+    strongest = top_neighbors(edges_from(edges, seeds, sized.metrics["n_seeds"]), edges_per_seed)
     links = (
         lookup(seeds, strongest.drop("rank"), "src")
         .groupBy("request_id", F.expr("dst AS item_id"))

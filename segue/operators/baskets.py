@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from segue.plans.joins import lookup
 from segue.plans.limits import GROUP_ROWS
 from segue.plans.partitioning import spread_by
-from segue.plans.ranking import number_rows
+from segue.plans.ranking import OrderedGroups, number_rows
 from segue.plans.staging import Sized, checkpoint, stage
 
 HASHES_PER_BAND = 3
 
+# The items of a larger MinHash bucket are paired through their smallest playlists instead.
+LARGE_BUCKET = 32
+
 # A basket with more frequent items than this should confirm pairs rather than propose them.
 WIDE_BASKET = 256
 
@@ -34,21 +37,10 @@ def similar_items(
     sizes = members.groupBy("item_id").agg(F.expr("count(*) AS n")).where(f"n >= {least_playlists}")
     # With an item's rows together, its signature is complete before anything is shuffled again.
     lane = F.expr(f"pmod(xxhash64(pid), ceil(n / {GROUP_ROWS.of(members)}))")
-    sets = stage(spread_by(lookup(members, sizes, "item_id"), "item_id", lane))
+    sets = stage(spread_by(lookup(members, sizes, "item_id", stored=True), "item_id", lane))
     n_bands = math.ceil(-math.log(miss_rate) / least_jaccard**HASHES_PER_BAND)
-    shared_at_least = 2 * least_playlists * least_jaccard / (1 + least_jaccard)
-    buckets = stage(_shared_buckets(sets.table, n_bands, skip_lone_playlists=shared_at_least > 2))
-    proposed = (
-        lookup(
-            buckets.table.selectExpr("bucket", "item_id AS src", "n AS n_src"),
-            buckets.select("bucket", "item_id AS dst", "n AS n_dst"),
-            "bucket",
-        )
-        .where(f"src < dst AND least(n_src, n_dst) / greatest(n_src, n_dst) >= {least_jaccard}D")
-        .drop("bucket")
-        .distinct()
-    )
-    of_dst = lookup(sets.table.selectExpr("item_id AS dst", "pid"), proposed, "dst")
+    proposed = propose_pairs(sets, n_bands, least_jaccard, least_playlists)
+    of_dst = lookup(sets.table.selectExpr("item_id AS dst", "pid"), proposed, "dst", stored=True)
     of_both = lookup(of_dst, sets.select("item_id AS src", "pid"), ["src", "pid"], "left_semi")
     return (
         of_both.groupBy("src", "dst", "n_src", "n_dst")
@@ -58,21 +50,45 @@ def similar_items(
     )
 
 
-def _shared_buckets(sets: DataFrame, n_bands: int, skip_lone_playlists: bool) -> DataFrame:
-    """``bucket``, ``item_id`` and ``n`` for every band of every item.
+def propose_pairs(sets: Sized, n_bands: int, least_jaccard: float, least_playlists: int) -> DataFrame:
+    """``src`` < ``dst`` with ``n_src`` and ``n_dst``, from rows of ``pid``, ``item_id`` and its size ``n``.
 
-    A band whose minima all come from one playlist says no more than that the item is in it. Where
-    a similar pair must share several, such bands are skipped: a huge playlist then forms no bucket.
+    Huge playlists put many unrelated items into one MinHash bucket. No such bucket is paired or
+    dropped: its items go to a search that misses no similar pair and passes over those playlists.
     """
-    minima = [f"first_{row}" for row in range(HASHES_PER_BAND)]
-    bands = (
-        sets.selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
+    minima = (f"min_by(pid, xxhash64(pid, band, {row}))" for row in range(HASHES_PER_BAND))
+    bands = checkpoint(
+        sets.table.selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
         .groupBy("item_id", "n", "band")
-        .agg(*(F.expr(f"min_by(pid, xxhash64(pid, band, {row})) AS {m}") for row, m in enumerate(minima)))
+        .agg(F.expr(f"xxhash64(band, {', '.join(minima)}) AS bucket"))
     )
-    if skip_lone_playlists:
-        bands = bands.where(F.least(*minima) != F.greatest(*minima))
-    return bands.select(F.xxhash64("band", *minima).alias("bucket"), "item_id", "n")
+    shared = stage(lookup(bands, bands.groupBy("bucket").count().where("count > 1"), "bucket", stored=True))
+    small = shared.where(f"count <= {LARGE_BUCKET}")
+    crowded = stage(shared.table.where(f"count > {LARGE_BUCKET}").select("item_id").distinct())
+    pairs = _pairs_by(small.table, small, "bucket")
+    if crowded.n_rows:
+        own = checkpoint(lookup(sets.table, crowded, "item_id", "left_semi", stored=True))
+        pairs = pairs.union(_pairs_by_smallest_playlists(own, least_jaccard, least_playlists))
+    return pairs.where(f"least(n_src, n_dst) / greatest(n_src, n_dst) >= {least_jaccard}D").distinct()
+
+
+def _pairs_by_smallest_playlists(sets: DataFrame, least_jaccard: float, least_playlists: int) -> DataFrame:
+    """Pair items in the smallest playlist that they share, which all other shared ones must follow."""
+    widths = checkpoint(lookup(sets, sets.groupBy("pid").count(), "pid", stored=True))
+    ranked = stage(OrderedGroups(widths, ["item_id"], [F.desc("count"), "pid"]).numbered())
+
+    def leaves_enough_for(partner: str) -> str:
+        return f"(place + 1) / (n + {partner} - place - 1) >= {least_jaccard}D"
+
+    as_larger = leaves_enough_for(f"greatest(place + 1, {least_playlists})")
+    return _pairs_by(ranked.table.where(leaves_enough_for("n")), ranked.where(as_larger), "pid")
+
+
+def _pairs_by(some: DataFrame, others: Sized, key: str) -> DataFrame:
+    ends = "struct(item_id, n)"
+    both = lookup(some.selectExpr(key, f"{ends} AS a"), others.select(key, f"{ends} AS b"), key, stored=True)
+    ordered = both.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return ordered.selectExpr("a.item_id AS src", "b.item_id AS dst", "a.n AS n_src", "b.n AS n_dst")
 
 
 def association_rules(

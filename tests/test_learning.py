@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from segue.jobs.training import train_reranker
+from segue.models import distance_weights
 from segue.models.distance_weights import fit_mixture
 from segue.models.factors import recommend_by_factors
 from segue.queries import learning
@@ -70,7 +71,7 @@ def test_factors_beat_popularity(spark, sample_dir):
     assert mean_ndcg(learned, sample_dir) > 1.25 * mean_ndcg(popular, sample_dir)
 
 
-def test_skipping_shelves_loses_no_top_item(spark):
+def test_searching_a_third_of_the_items_loses_no_top_item(spark):
     rng = np.random.default_rng(3)
     items = (rng.normal(size=(200, 4)) * rng.random((200, 1)) ** 2).astype("float32")
     users = rng.normal(size=(15, 4)).astype("float32")
@@ -81,7 +82,7 @@ def test_skipping_shelves_loses_no_top_item(spark):
         spark.createDataFrame(list(enumerate(items.tolist())), "item_id int, features array<float>"),
         spark.createDataFrame(list(enumerate(users.tolist())), "request_id bigint, features array<float>"),
         length=6,
-        items_per_shelf=16,
+        effort=10,
     )
     assert ranked_lists(ranked, "request_id", "rank", "item_id") == {
         user: [item for item in np.argsort(-own) if item not in shown[user]][:6]
@@ -172,3 +173,9 @@ def test_useless_parts_of_a_mixture_get_no_share(spark):
     cases = np.array([[1e-6, 0.5, 0.2, 0.0]] * 97 + [[1e-6, 0.0, 0.0, 0.0]] * 3)
     table = spark.createDataFrame(pa.table(list(cases.T), names=["p0", "p1", "p2", "p3"]))
     assert fit_mixture(table) == pytest.approx([0.03, 0.97, 0, 0], abs=0.001)
+
+
+def test_a_fit_that_has_not_converged_fails(spark, monkeypatch):
+    monkeypatch.setattr(distance_weights, "MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_mixture(spark.createDataFrame([(0.9, 0.1), (0.8, 0.1), (0.1, 0.5)], "p0 double, p1 double"))
