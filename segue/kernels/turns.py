@@ -43,10 +43,22 @@ class Rules:
             raise ValueError("pool_size and cold_seeds must not be negative")
 
 
+class ListsTooShort(Exception):
+    """A request needs followers that were not fetched."""
+
+
 def take_turns(
-    seeds: Sequence[int], followers: Mapping[int, Iterable[int]], pool: Iterable[int], rules: Rules
+    seeds: Sequence[int],
+    followers: Mapping[int, Sequence[int]],
+    pool: Iterable[int],
+    rules: Rules,
+    cut: int | None = None,
 ) -> tuple[list[int], list[int]]:
-    """The picks for one request, and for each the seed that led to it or ``FROM_POOL``."""
+    """The picks for one request, and for each the seed that led to it or ``FROM_POOL``.
+
+    :param cut: only the seeds in the two windows have their lists, and only to this depth
+    :raises ListsTooShort: if the picks could depend on anything beyond that
+    """
     seen = set(seeds)
     picks: list[int] = []
     via: list[int] = []
@@ -64,6 +76,8 @@ def take_turns(
             via.extend([source] * len(taken))
             if len(picks) >= rules.length:
                 break
+            if cut and len(taken) < rules.batch and len(followers.get(source, ())) >= cut:
+                raise ListsTooShort
             if not taken:
                 spent.add(source)
         return len(picks) - before
@@ -71,17 +85,19 @@ def take_turns(
     added = visit(reversed(seeds[-rules.window :]))
     while not rules.single_round and len(picks) < rules.length:
         added = added or visit([FROM_POOL])
-        if not added:
+        if not added or len(picks) >= rules.length:
             break
+        if cut and added <= rules.window and len(seeds) > 2 * rules.window:
+            raise ListsTooShort
         added = visit(seeds[: rules.window] if added > rules.window else seeds)
     return picks[: rules.length], via[: rules.length]
 
 
-def answer_block(requests: pa.Table, lists: pa.Table, rules: Rules) -> pa.Table:
+def answer_block(requests: pa.Table, lists: pa.Table, rules: Rules, cut: int | None = None) -> pa.Table:
     """Replace the working columns of a block of requests with ``picks`` and ``via``.
 
     ``turns`` holds keys into ``lists`` (``turn``, ``src``, ``followers``). A null pool stands for
-    the popular ids in their own order.
+    the popular ids in their own order. Both results are null where lists with a ``cut`` fall short.
     """
     keys = lists["turn"].to_pylist()
     followers = dict(zip(keys, id_views(lists["followers"])))
@@ -90,7 +106,10 @@ def answer_block(requests: pa.Table, lists: pa.Table, rules: Rules) -> pa.Table:
 
     all_picks, all_via = [], []
     for turns, pool, plain in zip(id_views(requests["turns"]), id_views(requests["pool"]), unshuffled):
-        picks, via = take_turns(turns, followers, range(rules.pool_size) if plain else pool, rules)
+        try:
+            picks, via = take_turns(turns, followers, range(rules.pool_size) if plain else pool, rules, cut)
+        except ListsTooShort:
+            picks = via = None
         all_picks.append(picks)
         all_via.append([renamed.get(key, key) for key in via] if renamed else via)
     return (

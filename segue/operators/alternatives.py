@@ -27,7 +27,7 @@ def recommend_by_summed_weights(
     """
     seeds = stage(distinct_seeds(requests))
     kept = top_neighbors(edges_from(edges, seeds.table, seeds.n_rows), edges_per_seed)
-    offers = lookup(seeds.table, _packed(kept, "weight"), "src").selectExpr(
+    offers = lookup(seeds.table, _packed(kept, "weight"), "src", stored=True).selectExpr(
         "request_id", "inline(targets) AS (item_id, score)"
     )
     # Seeds join the offers without a score, which marks them.

@@ -12,7 +12,7 @@ from segue.operators.cooccurrence import DISTANCE_WEIGHTS, cooccurrence
 from segue.operators.dictionary import item_dictionary
 from segue.operators.entries import ENTITIES, select_entity, uri_column
 from segue.operators.sequences import ROWS_PER_SHARD, assign_shards, build_sequences, order_places
-from segue.operators.vocabulary import build_vocabularies, encode_fitted
+from segue.operators.vocabulary import build_vocabularies, encode_items
 from segue.plans.ranking import OrderedGroups, large_groups
 from segue.plans.staging import Sized, run_together
 
@@ -34,7 +34,8 @@ class Corpus:
     def encoded(self) -> DataFrame:
         """``pid``, ``pos`` and ``item_id`` of every entry that has a URI."""
         uri = uri_column(self.entity)
-        return encode_fitted(self.entries.select("pid", "pos", uri), self.vocabulary, uri)
+        entries = self.entries.select("pid", "pos", uri)
+        return encode_items(entries, self.vocabulary, uri, on_unknown="drop").drop(uri)
 
     def members(self) -> DataFrame:
         """Which playlist holds which item, regardless of order: distinct ``pid`` and ``item_id``."""

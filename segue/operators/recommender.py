@@ -10,11 +10,12 @@ Answers carry ``picks`` in rank order and ``via``, the seed behind each pick or
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segue.functions.arrays import collect_ids_in_order
 from segue.kernels.turns import WORKING_COLUMNS, Rules, answer_block
@@ -22,11 +23,14 @@ from segue.operators.blocks import Blocks, apply_to_groups
 from segue.operators.long_requests import shorten_requests
 from segue.operators.neighbors import edges_from, follower_lists
 from segue.operators.seeds import cold_start_seeds, popular_pool, seed_window
-from segue.plans.joins import lookup
-from segue.plans.limits import REQUEST_SEEDS
+from segue.plans.joins import hinted, lookup
+from segue.plans.limits import BLOCK_IDS, REQUEST_SEEDS
 from segue.plans.partitioning import spread_by
 from segue.plans.staging import checkpoint, stage
 
+# A first attempt allows for this many seeds among the followers that it fetches.
+SKIPPED_SEEDS = 100
+
 
 def recommend(
     requests: DataFrame,
@@ -77,7 +81,7 @@ def expand_round(requests: DataFrame, edges: DataFrame, rules: Rules = Rules())
     edges = checkpoint(edges_from(edges, recent, requests.n_rows * rules.window))
     answers = recommend(requests.table, edges, 0, replace(rules, length=length, single_round=True))
     picks = ranked_picks(answers).selectExpr("request_id", "rank", "via AS src", "item_id AS dst")
-    return lookup(edges, picks, ["src", "dst"])
+    return lookup(edges, picks, ["src", "dst"], stored=True)
 
 
 def ranked_picks(answers: DataFrame, *keep: str) -> DataFrame:
@@ -86,40 +90,92 @@ def ranked_picks(answers: DataFrame, *keep: str) -> DataFrame:
     return picks.selectExpr("request_id", *keep, "place + 1 AS rank", "item_id", "via[place] AS via")
 
 
+@dataclass(frozen=True)
+class _Attempt:
+    """One pass that fetches follower lists and answers from them; see :func:`take_turns` for ``cut``."""
+
+    rules: Rules
+    cut: int | None = None
+
+    @property
+    def visited(self) -> str:
+        """SQL for the seeds whose lists a request gets."""
+        latest = f"slice(reverse(turns), 1, {self.rules.window})"
+        if self.rules.single_round:
+            return latest
+        return f"array_union({latest}, slice(turns, 1, {self.rules.window}))" if self.cut else "turns"
+
+    @property
+    def depth(self) -> str:
+        """SQL for how deep it gets them. A visit skips only seeds and picks, so it reads no further."""
+        enough = f"(n_seeds + {self.rules.length}L)"
+        return f"least({enough}, {self.cut})" if self.cut else enough
+
+    def census(self, where: str = "true") -> str:
+        """The SQL aggregate that :meth:`run` is sized by: the greatest depth, the visits and the ids."""
+        visits = f"size({self.visited})"
+        ids = f"{visits} * {self.depth} + 2 * (n_seeds + {self.rules.length}) + greatest(size(pool), 0)"
+        totals = [("max", self.depth), ("sum", visits), ("sum", ids)]
+        return f"array({', '.join(f'coalesce({how}(if({where}, {of}, NULL)), 1)' for how, of in totals)})"
+
+    def run(self, requests: DataFrame, edges: DataFrame, census: list[int]) -> DataFrame:
+        """The answers to ``requests``, which are cheap to read again."""
+        deepest, n_visited, n_ids = census
+        rules, cut = self.rules, self.cut
+        blocks = Blocks.of(requests, n_ids)
+        sources = blocks.requests.selectExpr(f"explode({self.visited}) AS src")
+        lists = follower_lists(edges_from(edges, sources, n_visited), deepest)
+        reading = blocks.lists(lists, self.visited, self.depth).selectExpr("*", "src AS turn")
+        return blocks.apply(
+            reading, lambda own, read: answer_block(own, read, rules, cut), _answered(requests)
+        )
+
+
+def _answered(requests: DataFrame) -> T.StructType:
+    no_ids = F.lit(None).cast("array<int>")
+    return requests.drop(*WORKING_COLUMNS).withColumns({"picks": no_ids, "via": no_ids}).schema
+
+
 def _answer(requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rules) -> DataFrame:
     """Answer requests that have ``n_seeds``, their seeds as ``turns``, and a ``pool`` or null.
 
+    Most lists fill up from the first and last few seeds. So these are tried first, at a depth that no
+    request can raise, and only the lists left unfinished fetch the other seeds. One pass does both
+    where round one cannot fill a list and the first attempt would save less than a block of ids.
+
     ``places`` lists the same seeds as rows. It is read only for long requests, whose ``turns`` are not.
     """
     is_short = f"n_seeds <= {REQUEST_SEEDS.of(requests)}"
-    # A visit skips only seeds and picks, so it never reads further into a list than this.
-    depth = f"(n_seeds + {rules.length}L)"
-    visited = f"slice(reverse(turns), 1, {rules.window})" if rules.single_round else "turns"
-    own_ids = f"2 * {depth} + greatest(size(pool), 0)"
+    first, full = _Attempt(rules, rules.length + SKIPPED_SEEDS), _Attempt(rules)
     staged = stage(
-        requests,
-        n_long=f"count_if(NOT {is_short})",
-        deepest=f"coalesce(max(if({is_short}, {depth}, 1)), 1)",
-        n_visited=f"coalesce(sum(if({is_short}, size({visited}), 0)), 0)",
-        n_ids=f"coalesce(sum(if({is_short}, size({visited}) * {depth} + {own_ids}, 0)), 0)",
+        requests, n_long=f"count_if(NOT {is_short})", windows=first.census(is_short), all=full.census(
+            is_short
+        )
     )
-    census = staged.metrics
+    short, census = staged.table.where(is_short), staged.metrics
+    ids_saved = census["all"][-1] - census["windows"][-1]
+    worth_trying = rules.length <= rules.window * rules.batch or ids_saved > BLOCK_IDS.of(requests)
+    in_two_passes = worth_trying and not rules.single_round
     if census["n_long"]:
         edges = checkpoint(edges)
-
-    short = Blocks.of(staged.table.where(is_short), census["n_ids"])
-    sources = short.requests.selectExpr(f"explode({visited}) AS src")
-    lists = follower_lists(edges_from(edges, sources, census["n_visited"]), census["deepest"])
-    no_ids = F.lit(None).cast("array<int>")
-    schema = requests.drop(*WORKING_COLUMNS).withColumns({"picks": no_ids, "via": no_ids}).schema
+    elif in_two_passes:
+        edges = checkpoint(edges_from(edges, short.selectExpr("explode(turns) AS src"), census["all"][1]))
+
+    if in_two_passes:
+        tried = stage(first.run(short, edges, census["windows"]), n_left="count_if(picks IS NULL)")
+        answers = tried.table.where("picks IS NOT NULL")
+        if tried.metrics["n_left"]:
+            unfinished = hinted(tried.where("picks IS NULL").select("request_id"))
+            left = stage(short.join(unfinished, "request_id", "left_semi"), all=full.census())
+            answers = answers.unionByName(full.run(left.table, edges, left.metrics["all"]))
+    else:
+        answers = full.run(short, edges, census["all"])
+    if not census["n_long"]:
+        return answers
 
     def answer(own: pa.Table, read: pa.Table) -> pa.Table:
         return answer_block(own, read, rules)
 
-    answers = short.apply(short.lists(lists, visited, depth).selectExpr("*", "src AS turn"), answer, schema)
-    if not census["n_long"]:
-        return answers
-
     long_places = checkpoint(places.where(f"NOT {is_short}"))
     long, long_lists = shorten_requests(staged.table.where(f"NOT {is_short}"), long_places, edges, rules)
-    return answers.unionByName(apply_to_groups(long, long_lists, ["block"], answer, schema))
+    return answers.unionByName(apply_to_groups(long, long_lists, ["block"], answer, _answered(requests)))

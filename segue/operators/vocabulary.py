@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.arrays import collect_ids_in_order
-from segue.plans.joins import fits_broadcast, lookup
+from segue.plans.joins import MOST_LANES, fits_broadcast, lookup, row_hash
 from segue.plans.limits import BROADCAST_BYTES
 from segue.plans.ranking import number_series
 from segue.plans.staging import Sized, stage
@@ -64,24 +64,7 @@ def encode_items(
     A URI that the vocabulary lacks fails the job (``error``), loses its row (``drop``) or gets a
     null id (``null``). A null URI is never an error.
     """
-    side = vocabulary.select(f"item_uri AS {column}", f"item_id AS {into}")
-    return _translate(rows, side, column, into, on_unknown)
-
-
-def encode_fitted(rows: DataFrame, vocabulary: Sized, column: str) -> DataFrame:
-    """Replace ``column`` with ``item_id`` in the rows that ``vocabulary`` was built from.
-
-    Rows without a URI are dropped. If the vocabulary is too large to broadcast, its popular head is
-    broadcast alone. That settles most rows, and all hot URIs, so only the rest is shuffled.
-    """
-    ids = vocabulary.select(f"item_uri AS {column}", "item_id")
-    if not fits_broadcast(ids):
-        n_popular = ids.n_rows * BROADCAST_BYTES.of(rows) // (2 * ids.n_bytes or 1)
-        head = stage(ids.table.where(f"item_id < {n_popular}"))
-        if head.n_rows and fits_broadcast(head):
-            rare = lookup(rows, head, column, "left_anti").join(ids.table, column)
-            return lookup(rows, head, column).unionByName(rare).drop(column)
-    return lookup(rows, ids, column).drop(column)
+    return _translate(rows, vocabulary, ("item_uri", "item_id"), column, into, on_unknown)
 
 
 def decode_items(
@@ -92,8 +75,7 @@ def decode_items(
     on_unknown: OnUnknown = "error",
 ) -> DataFrame:
     """Add the URI of the id in ``column`` as the column ``into``; see :func:`encode_items`."""
-    side = vocabulary.select(f"item_id AS {column}", f"item_uri AS {into}")
-    return _translate(rows, side, column, into, on_unknown)
+    return _translate(rows, vocabulary, ("item_id", "item_uri"), column, into, on_unknown)
 
 
 def decode_edges(edges: DataFrame, vocabulary: Sized) -> DataFrame:
@@ -103,18 +85,49 @@ def decode_edges(edges: DataFrame, vocabulary: Sized) -> DataFrame:
 
 
 def _translate(
-    rows: DataFrame, side: Sized, column: str, into: str, on_unknown: OnUnknown
+    rows: DataFrame, vocabulary: Sized, fields: tuple[str, str], column: str, into: str, on_unknown: OnUnknown
 ) -> DataFrame:
     if on_unknown not in ("error", "drop", "null"):
         raise ValueError(f"on_unknown must be error, drop or null, not {on_unknown!r}")
-    joined = lookup(rows, side, column, "inner" if on_unknown == "drop" else "left")
+    renamed = f"{fields[0]} AS {column}", f"{fields[1]} AS {into}"
+    if head := _popular_head(vocabulary):
+        joined = _join_head_first(rows, head.select(*renamed).table, vocabulary.select(*renamed).table)
+    else:
+        joined = lookup(rows, vocabulary.select(*renamed), column, "left")
     if on_unknown != "error":
-        return joined
+        return joined.where(f"{into} IS NOT NULL") if on_unknown == "drop" else joined
     failure = f"raise_error(concat('The vocabulary lacks the {column} ', {column}))"
     checked = f"if({into} IS NULL AND {column} IS NOT NULL, {failure}, {into})"
     return joined.withColumn(into, F.expr(checked))
 
 
+def _popular_head(vocabulary: Sized) -> Sized | None:
+    """The lowest ids of a vocabulary that is too large to broadcast, if enough of them fit."""
+    n_popular = vocabulary.n_rows * BROADCAST_BYTES.of(vocabulary.table) // (2 * vocabulary.n_bytes or 1)
+    if fits_broadcast(vocabulary) or n_popular < 1:
+        return None
+    head = stage(vocabulary.table.where(f"item_id < {n_popular}"))
+    return head if fits_broadcast(head) else None
+
+
+def _join_head_first(rows: DataFrame, head: DataFrame, whole: DataFrame) -> DataFrame:
+    """Left-join a table of key and value in one pass over ``rows``, without counting their keys.
+
+    The hot items are the popular ones, so the broadcast head settles them. Their rows then take a
+    made-up key, which spreads them evenly over the shuffle that the other rows need.
+    """
+    key, value = whole.columns
+    anywhere = F.pmod(row_hash(rows), MOST_LANES).cast(whole.schema[key].dataType)
+    return (
+        rows.join(F.broadcast(head), key, "left")
+        .withColumn("_open", F.expr(f"{key} IS NOT NULL AND {value} IS NULL"))
+        .withColumn("_key", F.when(F.col("_open"), F.col(key)).otherwise(anywhere))
+        .join(whole.toDF("_key", "_value"), "_key", "left")
+        .withColumn(value, F.expr(f"if(_open, _value, {value})"))
+        .drop("_open", "_key", "_value")
+    )
+
+
 def refit_map(old: Sized, new: Sized) -> DataFrame:
     """``item_uri``, ``old_id`` and ``new_id``; an id is null where that vocabulary lacks the URI."""
     before = old.table.selectExpr("item_uri", "item_id AS old_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,16 @@ def hinted(side: Sized) -> DataFrame:
     return F.broadcast(side.table) if fits_broadcast(side) else side.table
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number by which to deal ``rows`` out, and that a retried task computes as before.
+
+    Sums of floats and collected arrays depend on row order and are left out. The partition id
+    separates exact copies.
+    """
+    stable = [c.name for c in rows.schema if isinstance(c.dataType, (T.IntegralType, T.StringType))]
+    return F.xxhash64(F.spark_partition_id(), *stable)
+
+
 class SkewedRows:
     """A table in which one join key may hold any share of the rows.
 
@@ -78,13 +88,9 @@ class SkewedRows:
         return F.broadcast(stage(hot.orderBy(F.desc("_lanes")).limit(HOT_KEYS)).table)
 
     def _spread(self) -> DataFrame:
-        # A retried task must deal its rows as before, so sums of floats and collected arrays, which
-        # depend on row order, are not hashed. The partition id separates exact copies.
-        stable = [c.name for c in self._rows.schema if isinstance(c.dataType, (T.IntegralType, T.StringType))]
-        dealt = F.xxhash64(F.spark_partition_id(), *stable)
         return (
             self._rows.join(self._hot_keys, self._keys, "left")
-            .withColumn("_lane", F.pmod(dealt, F.expr(self._lanes_sql())))
+            .withColumn("_lane", F.pmod(row_hash(self._rows), F.expr(self._lanes_sql())))
             .drop("_lanes")
         )
 
