@@ -9,12 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.jobs.build import build_lookups, build_matrices, build_shards
-from segue.jobs.end_to_end import run_all
+from segue.jobs.end_to_end import run_all, run_updated
 from segue.jobs.export import export_compacted, export_submission, load_predictions
 from segue.jobs.ingest import ingest_slices
 from segue.jobs.maintenance import (
-    extend_vocabulary,
-    merge_matrix,
+    compact_matrix,
+    merge_lookups,
+    merge_model,
     save_archive,
     save_mergeable_matrix,
     upsert_playlists,
@@ -30,8 +31,8 @@ from segue.queries import all_queries
 from segue.session import build_session
 from segue.sources.slices import ENTRY_FIELDS
 from segue.sources.store import Store
-from segue.sources.submission import Team
-from segue.sources.tables import SCHEMAS
+from segue.sources.submission import LINE_ENDS, Team
+from segue.sources.tables import SCHEMAS, read_as
 from segue.streaming.cooccurrence import stream_edges
 from segue.streaming.ingest import stream_positions
 from segue.streaming.popularity import stream_pool, stream_weekly_counts
@@ -63,18 +64,19 @@ ARGUMENTS: dict[str, dict] = {
     "--window": {"type": int, "default": Rules.window, "help": "seeds that a round visits"},
     "--batch": {"type": int, "default": Rules.batch, "help": "picks per visit"},
     "--pool-size": {"type": int, "default": Rules.pool_size, "help": "items in the fallback pool"},
-    "--seed": {"type": int, "default": SHUFFLE_SEED, "help": "seed of the pool's shuffle"},
+    "--seed": {"type": int, "help": f"shuffle the pool with this seed; predict defaults to {SHUFFLE_SEED}"},
     "--no-shuffle": {"action": "store_true", "help": "take the pool in order of popularity"},
-    "--start": {"type": int, "default": 0, "help": "number of request lines to skip"},
+    "--start": {"type": int, "default": 0, "help": "skip so many request lines, and append"},
     "--stop": {"type": int, "help": "stop after this many request lines of the file"},
     "--resume": {"action": "store_true", "help": "append, and skip lines that are finished"},
     "--team": {"required": True, "help": "team name for the first line"},
     "--email": {"required": True, "help": "contact address for the first line"},
     "--version": {"type": int, "default": 1, "help": "version of the submission"},
+    "--line-end": {"choices": LINE_ENDS, "default": "lf", "help": "what ends a line of the submission"},
     "--every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
 }
 RULE_OPTIONS = ("--length", "--window", "--batch", "--pool-size")
-TEAM_OPTIONS = ("--team", "--email", "--version")
+TEAM_OPTIONS = ("--team", "--email", "--version", "--line-end")
 
 _commands: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -93,8 +95,13 @@ def _rules(args: Namespace) -> Rules:
     return Rules(args.length, args.window, args.batch, args.pool_size)
 
 
-def _table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+def _run_options(args: Namespace) -> dict:
+    return {
+        "rules": _rules(args),
+        "shuffle_seed": args.seed,
+        "json_lines": args.json_lines,
+        "line_end": LINE_ENDS[args.line_end],
+    }
 
 
 def _arrivals(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -138,6 +145,7 @@ def _encode(spark: SparkSession, args: Namespace) -> None:
 )
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """answer a request CSV with a predictions CSV"""
+    seed = SHUFFLE_SEED if args.seed is None else args.seed
     predict(
         spark,
         args.matrix,
@@ -145,7 +153,7 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
         args.output,
         entity=args.entity,
         rules=_rules(args),
-        shuffle_seed=None if args.no_shuffle else args.seed,
+        shuffle_seed=None if args.no_shuffle else seed,
         start=args.start,
         stop=args.stop,
         resume=args.resume,
@@ -163,42 +171,61 @@ def _submit(spark: SparkSession, args: Namespace) -> None:
     """decode a predictions CSV into a submission"""
     paths = args.predictions, args.lookup, args.output
     team = Team(args.team, args.email)
-    export_submission(spark, *paths, team, args.version, entity=args.entity, width=args.length)
+    form = {"entity": args.entity, "width": args.length, "line_end": LINE_ENDS[args.line_end]}
+    export_submission(spark, *paths, team, args.version, **form)
 
 
-@_command("all", "data", "challenge", *TEAM_OPTIONS, *RULE_OPTIONS, "--json-lines")
+@_command("all", "data", "challenge", *TEAM_OPTIONS, *RULE_OPTIONS, "--seed", "--json-lines")
 def _all(spark: SparkSession, args: Namespace) -> None:
     """run every stage from slices to submission, reusing finished stages"""
     paths = args.data, args.challenge, args.output
-    team = Team(args.team, args.email)
-    run_all(spark, *paths, team, args.version, rules=_rules(args), json_lines=args.json_lines)
+    run_all(spark, *paths, Team(args.team, args.email), args.version, **_run_options(args))
+
+
+@_command(
+    "refresh", "archive", "updates", "challenge", *TEAM_OPTIONS, *RULE_OPTIONS, "--seed", "--json-lines"
+)
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """merge playlist versions into an archive's model and submit from it, reusing finished stages"""
+    paths = args.archive, args.updates, args.challenge, args.output
+    run_updated(spark, *paths, Team(args.team, args.email), args.version, **_run_options(args))
 
 
 @_command("save-archive", "archive")
 def _save_archive(spark: SparkSession, args: Namespace) -> None:
     """store an archive that updates can be merged into"""
-    save_archive(_table(spark, args.archive, "playlist_tracks").select("pid", *ENTRY_FIELDS), args.output)
+    save_archive(read_as(spark, args.archive, "playlist_tracks").select("pid", *ENTRY_FIELDS), args.output)
 
 
 @_command("merge-archive", "updates")
 def _merge_archive(spark: SparkSession, args: Namespace) -> None:
     """merge playlist versions into a stored archive"""
-    upsert_playlists(_table(spark, args.updates, "playlist_updates"), args.output)
+    upsert_playlists(read_as(spark, args.updates, "playlist_updates"), args.output)
 
 
 @_command("save-matrix", "archive", "--entity", "--weights")
 def _save_matrix(spark: SparkSession, args: Namespace) -> None:
-    """build from an archive a matrix that updates can be merged into"""
-    corpus = fit_corpus(_table(spark, args.archive, "playlist_tracks"), args.entity)
-    save_mergeable_matrix(corpus, args.output, args.weights)
+    """build from an archive a matrix and lookups that updates can be merged into"""
+    corpus = fit_corpus(read_as(spark, args.archive, "playlist_tracks"), args.entity)
+    save_mergeable_matrix(corpus, args.output, args.weights, lookups=True)
 
 
 @_command("merge-matrix", "updates", "--entity")
 def _merge_matrix(spark: SparkSession, args: Namespace) -> None:
-    """merge playlist versions into a saved matrix and its vocabulary"""
-    updates = _table(spark, args.updates, "playlist_updates")
-    extend_vocabulary(updates, args.output, args.entity)
-    merge_matrix(updates, args.output, args.entity)
+    """merge playlist versions into a saved matrix, its vocabulary and its lookups"""
+    merge_model(read_as(spark, args.updates, "playlist_updates"), args.output, args.entity)
+
+
+@_command("merge-lookups", "updates", "--entities")
+def _merge_lookups(spark: SparkSession, args: Namespace) -> None:
+    """add the URIs and titles of playlist versions to saved lookups"""
+    merge_lookups(read_as(spark, args.updates, "playlist_updates"), args.output, args.entities)
+
+
+@_command("compact-matrix", "--entity")
+def _compact_matrix(spark: SparkSession, args: Namespace) -> None:
+    """fold all merged changes into a saved matrix, for readers of plain Parquet"""
+    compact_matrix(spark, args.output, args.entity)
 
 
 @_command("watch-slices", "data", "--every")

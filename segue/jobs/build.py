@@ -19,7 +19,8 @@ from segue.operators.dictionary import LOOKUP_KINDS, lookup_maps
 from segue.operators.entries import ENTITIES, uri_column
 from segue.operators.sequences import ROWS_PER_SHARD
 from segue.plans.staging import run_together
-from segue.sources.lookups import write_lookups
+from segue.sources.id_marks import id_mark, set_marks
+from segue.sources.lookups import lookups_name, write_lookups
 from segue.sources.matrix import SavedMatrix
 from segue.sources.shards import write_sequence_shards
 from segue.sources.slices import read_slices, sample_slices, unpack_slices
@@ -32,6 +33,7 @@ def save_lookups(corpus: Corpus, commit: Commit, kinds: Sequence[str] = LOOKUP_K
     """Save the lookup maps ``kinds`` as ``<entity>.lookups``."""
     maps = lookup_maps(corpus.dictionary(), corpus.vocabulary).where(F.col("kind").isin(*kinds))
     write_lookups(maps, commit, corpus.entity)
+    set_marks(commit, lookups_name(corpus.entity), [id_mark(corpus.vocabulary.table)])
 
 
 def save_shards(corpus: Corpus, commit: Commit, rows_per_shard: int = ROWS_PER_SHARD) -> None:
@@ -51,9 +53,14 @@ def save_edges(corpus: Corpus, commit: Commit, weights: Sequence[int] = DISTANCE
 
 def build_from_corpus(corpus: Corpus, output: str, artefacts: Sequence[Artefact]) -> Store:
     """Save ``artefacts`` of a corpus that is already fitted."""
-    store = Store(corpus.entries.sparkSession, output)
+    return build_from_corpora([corpus], output, artefacts)
+
+
+def build_from_corpora(corpora: Sequence[Corpus], output: str, artefacts: Sequence[Artefact]) -> Store:
+    """:func:`build_from_corpus` for several entity levels in one commit."""
+    store = Store(corpora[0].entries.sparkSession, output)
     with store.commit() as commit:
-        _save([corpus], artefacts, commit)
+        _save(corpora, artefacts, commit)
     return store
 
 

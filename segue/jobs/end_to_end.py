@@ -1,41 +1,89 @@
-"""Everything from slices and challenge playlists to the submission, in one restartable run."""
+"""Everything up to the submission in one restartable run, from slices or from an updated archive.
+
+The ids are fitted once, in the first stage. A restart skips the stages that finished with the same
+inputs and settings; from the first stage that differs, all are run again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from segue.jobs.build import build_from_slices, save_edges, save_lookups, save_vocabulary
 from segue.jobs.export import export_submission
+from segue.jobs.maintenance import merge_model, save_mergeable_matrix
 from segue.jobs.predict import encode_challenge, predict
 from segue.kernels.turns import Rules
-from segue.plans.staging import run_together
+from segue.operators.corpus import fit_corpus
+from segue.operators.seeds import SHUFFLE_SEED
 from segue.sources.files import fingerprint, scan_files
 from segue.sources.slices import scan_slices
 from segue.sources.store import Store
-from segue.sources.submission import Team
+from segue.sources.submission import LINE_ENDS, Team
+from segue.sources.tables import read_as
+
+# Stages in order, each with a summary of the inputs and settings that its result depends on.
+Stages = dict[Callable[[], Store], object]
 
 
 def run_all(
+    spark: SparkSession, data: str, challenge: str, output: str, team: Team, version: int = 1, **options
+) -> Store:
+    """From slices, save lookups, matrix, requests, predictions and the submission in ``output``.
+
+    ``options`` are those of :func:`run_stages`. Unless they say otherwise, the pool is not shuffled.
+    """
+
+    def build() -> Store:
+        artefacts = [save_lookups, save_vocabulary, save_edges]
+        return build_from_slices(spark, data, output, artefacts, ["track"], named=True)
+
+    model = {build: fingerprint(scan_slices(spark, data))}
+    return run_stages(spark, model, challenge, output, team, version, **{"shuffle_seed": None, **options})
+
+
+def run_updated(
     spark: SparkSession,
-    data: str,
+    archive: str,
+    updates: str,
     challenge: str,
     output: str,
     team: Team,
     version: int = 1,
-    *,
-    rules: Rules = Rules(),
-    shuffle_seed: int | None = None,
-    json_lines: bool = False,
+    **options,
 ) -> Store:
-    """Save lookups, matrix, requests, predictions and the submission in ``output``.
+    """Save the model of a Parquet archive, merge a Parquet feed of versions into it, and submit.
 
-    The ids are fitted once, in the first stage. A restart skips the stages that finished with the
-    same inputs and settings; from the first stage that differs, all are run again.
+    When the feed has grown, a rerun keeps the saved model and merges only what is new. ``options``
+    are those of :func:`run_stages`.
     """
 
-    def build() -> Store:
-        artefacts = [save_lookups, save_vocabulary, save_edges]
-        return build_from_slices(spark, data, output, artefacts, ["track"], named=True)
+    def save() -> Store:
+        corpus = fit_corpus(read_as(spark, archive, "playlist_tracks"))
+        return save_mergeable_matrix(corpus, output, lookups=True)
+
+    def merge() -> Store:
+        return merge_model(read_as(spark, updates, "playlist_updates"), output)
+
+    model = {save: fingerprint(scan_files(spark, archive)), merge: fingerprint(scan_files(spark, updates))}
+    return run_stages(spark, model, challenge, output, team, version, **options)
+
+
+def run_stages(
+    spark: SparkSession,
+    model: Stages,
+    challenge: str,
+    output: str,
+    team: Team,
+    version: int,
+    *,
+    rules: Rules = Rules(),
+    shuffle_seed: int | None = SHUFFLE_SEED,
+    json_lines: bool = False,
+    line_end: str = LINE_ENDS["lf"],
+) -> Store:
+    """Run the stages that save a ``model`` in ``output``, then encode, predict and submit from it."""
 
     def encode() -> Store:
         return encode_challenge(spark, challenge, output, output, json_lines=json_lines)
@@ -44,18 +92,13 @@ def run_all(
         return predict(spark, output, output, output, rules=rules, shuffle_seed=shuffle_seed)
 
     def submit() -> Store:
-        return export_submission(spark, output, output, output, team, version, width=rules.length)
-
-    slice_files, challenge_files = run_together(
-        spark,
-        lambda: fingerprint(scan_slices(spark, data)),
-        lambda: fingerprint(scan_files(spark, challenge)),
-    )
-    stages = {
-        build: slice_files,
-        encode: (challenge_files, json_lines),
+        form = {"width": rules.length, "line_end": line_end, "keep_empty": True}
+        return export_submission(spark, output, output, output, team, version, **form)
+
+    stages = model | {
+        encode: (fingerprint(scan_files(spark, challenge)), json_lines),
         answer: (rules, shuffle_seed),
-        submit: (team, version),
+        submit: (team, version, line_end),
     }
     store = Store(spark, output)
     finished: list[str] = []

@@ -1,22 +1,26 @@
-"""Keep a stored archive, vocabulary and matrix up to date with a feed of playlist versions.
+"""Keep a stored archive, vocabulary, lookups and matrix up to date with a feed of playlist versions.
 
 A merge writes only what changes and is safe to repeat, to split into batches and to reorder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from segue.jobs.build import build_from_corpus, save_edges, save_vocabulary
+from segue.jobs.build import build_from_corpus, save_edges, save_lookups, save_vocabulary
 from segue.operators.cooccurrence import DISTANCE_WEIGHTS, edge_changes, sum_edges
 from segue.operators.corpus import Corpus
-from segue.operators.entries import flatten_playlists, uri_column
+from segue.operators.dictionary import item_dictionary, lookup_maps, merge_maps
+from segue.operators.entries import ENTITIES, flatten_playlists, select_entity, uri_column
 from segue.operators.versions import current_versions, newer_versions
 from segue.operators.vocabulary import assign_ids, count_items, decode_edges, encode_items
 from segue.plans.joins import lookup
-from segue.plans.staging import Sized, checkpoint, run_together, stage
+from segue.plans.staging import Sized, as_scratch_table, checkpoint, run_together, stage
+from segue.sources.id_marks import extend_marks, marks_of, require_known_ids, set_marks
+from segue.sources.lookups import encoding_vocabulary, lookups_name, read_lookups, write_lookups
 from segue.sources.matrix import SavedMatrix
 from segue.sources.store import MOST_PARTS, Commit, MergedTable, Store
 
@@ -44,7 +48,8 @@ def read_archive(store: Store) -> DataFrame:
     if len(store.folders(ARCHIVE)) == 1:
         return stored
     in_force = VERSIONS.read(store).selectExpr("pid", "update_no AS in_force")
-    return lookup(stored, in_force, "pid", "left").where("update_no <=> in_force").drop("in_force")
+    marked = lookup(stored, in_force, "pid", "left", stored=True)
+    return marked.where("update_no <=> in_force").drop("in_force")
 
 
 def upsert_playlists(updates: DataFrame, output: str) -> Store:
@@ -63,7 +68,7 @@ def extend_vocabulary(updates: DataFrame, output: str, entity: str = "track") ->
     Every version counts, superseded or not, but each ``update_no`` only once over all runs.
     """
     saved = SavedMatrix(Store(updates.sparkSession, output), entity)
-    counted = f"{entity}.counted_updates"
+    counted = saved.counted_updates
     fresh = stage(
         updates.selectExpr("update_no", f"tracks.{uri_column(entity)} AS uris")
         .dropDuplicates(["update_no"])
@@ -81,9 +86,12 @@ def extend_vocabulary(updates: DataFrame, output: str, entity: str = "track") ->
 
 
 def save_mergeable_matrix(
-    corpus: Corpus, output: str, weights: Sequence[int] = DISTANCE_WEIGHTS
+    corpus: Corpus, output: str, weights: Sequence[int] = DISTANCE_WEIGHTS, lookups: bool = False
 ) -> Store:
-    """Save a matrix with its ids and with the playlists behind it, ready for :func:`merge_matrix`."""
+    """Save a matrix with its ids and with the playlists behind it, ready for :func:`merge_model`.
+
+    :param lookups: also save the lookup maps, which encoding and submitting need
+    """
 
     def save_matrix(own: Corpus, commit: Commit) -> None:
         commit.state["weights"] = list(weights)
@@ -92,7 +100,68 @@ def save_mergeable_matrix(
     def save_playlists(own: Corpus, commit: Commit) -> None:
         _write_archive(own.entries.select("pid", "pos", uri_column(own.entity)), commit)
 
-    return build_from_corpus(corpus, output, [save_vocabulary, save_matrix, save_playlists])
+    artefacts = [save_vocabulary, save_matrix, save_playlists]
+    return build_from_corpus(corpus, output, [*artefacts, save_lookups] if lookups else artefacts)
+
+
+def merge_model(updates: DataFrame, output: str, entity: str = "track") -> Store:
+    """Merge updates into the saved vocabulary, matrix and any lookups. A rerun finishes a stopped merge."""
+    extend_vocabulary(updates, output, entity)
+    merge_matrix(updates, output, entity)
+    store = Store(updates.sparkSession, output)
+    return merge_lookups(updates, output, [entity]) if store.folders(lookups_name(entity)) else store
+
+
+def merge_lookups(updates: DataFrame, output: str, entities: Sequence[str] = ENTITIES) -> Store:
+    """Add the URIs and names of all versions to the saved maps. No id changes and nothing is removed.
+
+    New URIs get their ids as in :func:`extend_vocabulary`, and from the saved vocabulary if there is
+    one. Maps that change are written anew, so that each stays a plain JSON file of distinct keys.
+    """
+    store = Store(updates.sparkSession, output)
+    for entity in entities:
+        if store.folders(SavedMatrix(store, entity).vocabulary_table.name):
+            store = extend_vocabulary(updates, output, entity)
+    entries = as_scratch_table(flatten_playlists(updates.dropDuplicates(["update_no"])))
+    merges = run_together(
+        store.spark, *(partial(_merged_maps, entries, store, entity) for entity in entities)
+    )
+    if writes := [write for write in merges if write]:
+        with store.commit() as commit:
+            run_together(store.spark, *(partial(write, commit) for write in writes))
+    return store
+
+
+def _merged_maps(entries: DataFrame, store: Store, entity: str) -> Callable[[Commit], None] | None:
+    """Work out an entity's merged maps, and return what saves them; nothing if they stay the same."""
+    saved, dataset = SavedMatrix(store, entity), lookups_name(entity)
+    items, known = select_entity(entries, entity), encoding_vocabulary(store, entity)
+    require_known_ids(store, dataset, store, saved.vocabulary_table.name)
+    has_vocabulary = bool(store.folders(saved.vocabulary_table.name))
+    ids = saved.read_vocabulary() if has_vocabulary else assign_ids(count_items(items, "item_uri"), known)
+    added = ids.where(f"item_id >= {known.n_rows}")
+    merged = stage(
+        merge_maps(read_lookups(store, entity), lookup_maps(item_dictionary(items, ids), added)),
+        n_changed="count_if(NOT map_value <=> old_value)",
+    )
+
+    def write(commit: Commit) -> None:
+        write_lookups(merged.table.drop("old_value"), commit, entity)
+        if has_vocabulary:
+            set_marks(commit, dataset, marks_of(store, saved.vocabulary_table.name))
+        else:
+            extend_marks(commit, dataset, added.table)
+
+    return write if merged.metrics["n_changed"] else None
+
+
+def compact_matrix(spark: SparkSession, output: str, entity: str = "track") -> Store:
+    """Fold all merged changes into the edges, so that any Parquet reader sees the current matrix."""
+    saved = SavedMatrix(Store(spark, output), entity)
+    if len(saved.store.require(saved.edge_table.name)) > 1:
+        with saved.store.commit() as commit:
+            saved.write_edges(commit, saved.read_edges())
+    return saved.store
 
 
 def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> DataFrame:
@@ -126,7 +195,7 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
     order = ["fitted_id", "item_uri", "item_id"]
     changes = stage(edge_changes(places, order, saved.store.state["weights"]))
 
-    touched = lookup(saved.edge_table.parts(saved.store), changes, ["src", "dst"], "left_semi")
+    touched = lookup(saved.edge_table.parts(saved.store), changes, ["src", "dst"], "left_semi", stored=True)
     before = sum_edges(touched).withColumnRenamed("weight", "old_weight")
     if winners.n_rows:
         added = ids.table.where(f"item_id >= {saved.n_items}")

@@ -48,6 +48,16 @@ def lookup_maps(dictionary: DataFrame, vocabulary: Sized) -> DataFrame:
     )
 
 
+def merge_maps(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """Two results of :func:`lookup_maps` with the same ids as one, with the ``old_value`` in ``saved``."""
+    both = saved.selectExpr("*", "map_value AS old_value").unionByName(changes, allowMissingColumns=True)
+    # Of two numbers in decimal, the longer one is the greater.
+    greatest = "max(struct(if(kind = 'title2index', length(map_value), 0), map_value)).map_value"
+    return both.groupBy("kind", "map_key").agg(
+        F.expr(f"{greatest} AS map_value"), F.expr("max(old_value) AS old_value")
+    )
+
+
 def describe_picks(lists: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace ``picks`` with one row each, holding ``rank``, ``item_uri`` and ``item_name``."""
     items = dictionary.groupBy("item_id", "item_uri").agg(F.expr("max(item_name) AS item_name"))

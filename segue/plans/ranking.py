@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import accumulate
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from segue.plans.joins import SkewedRows, lookup
 from segue.plans.limits import GROUP_ROWS, MAP_SIDE_TOP
 from segue.plans.partitioning import spread_by
-from segue.plans.staging import Sized, checkpoint, stage
+from segue.plans.staging import Sized, as_scratch_table, checkpoint, stage
 
 Order = Sequence[Column | str]
 
@@ -60,26 +61,27 @@ def _row_number_sql(parts: Sequence[Row]) -> str:
     return f"_row - get(array({table}), int(shiftright(_row, {ROW_BITS})))"
 
 
-def number_in_file_order(records: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+def number_in_file_order(records: DataFrame, columns: Sequence[str], name: str, **metrics: str) -> Sized:
     """The SQL ``columns`` of a file scan, numbered from 0 by file name and place in the file.
 
-    Each file must be read by one task from start to end. Nothing is sorted: like the listing that
-    the scan began with, what is collected is one row per file.
+    Nothing is sorted. Like the listing that the scan began with, what is collected is one row for
+    each stretch of a file that a task reads.
     """
-    placed = checkpoint(
-        records.selectExpr(*columns, "_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
-    )
-    files = sorted(placed.groupBy("_file").agg(F.min("_row"), F.count("*")).collect())
-    rows_before = accumulate((n_rows for _, _, n_rows in files), initial=0)
+    origin = "format_string('%s %020d', _metadata.file_path, _metadata.file_block_start) AS _split"
+    placed = stage(records.selectExpr(*columns, origin, "monotonically_increasing_id() AS _row"), **metrics)
+    splits = sorted(placed.table.groupBy("_split").agg(F.min("_row"), F.count("*")).collect())
+    rows_before = accumulate((n_rows for _, _, n_rows in splits), initial=0)
     shifts = pa.table(
         {
-            "_file": pa.array([path for path, _, _ in files], pa.string()),
-            "_shift": pa.array([first - n for (_, first, _), n in zip(files, rows_before)], pa.int64()),
+            "_split": pa.array([split for split, _, _ in splits], pa.string()),
+            "_shift": pa.array([first - n for (_, first, _), n in zip(splits, rows_before)], pa.int64()),
         }
     )
-    side = Sized(records.sparkSession.createDataFrame(shifts), len(files), 2 * shifts.nbytes)
-    shifted = lookup(placed, side, "_file")
-    return shifted.selectExpr(f"_row - _shift AS {name}", "* EXCEPT (_file, _row, _shift)")
+    side = Sized(records.sparkSession.createDataFrame(shifts), len(splits), 2 * shifts.nbytes)
+    shifted = lookup(placed.table, side, "_split", stored=True)
+    return replace(
+        placed, table=shifted.selectExpr(f"_row - _shift AS {name}", "* EXCEPT (_split, _row, _shift)")
+    )
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> Sized:
@@ -115,7 +117,7 @@ class OrderedGroups:
 
         self._large = None
         if large.n_rows:
-            skewed = SkewedRows(rows, keys)
+            skewed = SkewedRows(as_scratch_table(rows), keys, stored=True)
             self._large = self._number_large(collapse(skewed.join(large, "left_semi")), order)
             rows = skewed.join(large, "left_anti")
         self._ordinary = collapse(spread_by(rows, *keys)).withColumns(
@@ -155,7 +157,7 @@ class OrderedGroups:
             F.expr("min(_number) AS _start"), F.expr("count(*) AS _length")
         )
         return (
-            lookup(numbered, spans, self._keys)
+            lookup(numbered, spans, self._keys, stored=True)
             .withColumns({"place": F.expr("_number - _start"), "length": F.col("_length")})
             .drop("_number", "_start", "_length")
         )

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segue.jobs.build import save_vocabulary
+from segue.jobs.build import build_from_corpora, save_lookups, save_vocabulary
 from segue.jobs.maintenance import (
     extend_vocabulary,
+    merge_lookups,
     merge_matrix,
     read_archive,
     save_archive,
     save_mergeable_matrix,
     upsert_playlists,
 )
+from segue.operators.entries import ENTITIES, per_entity
 from segue.operators.versions import apply_versions
 from segue.operators.vocabulary import build_vocabulary, refit_map, translate_lists
 from segue.plans.staging import run_together, scratch_folder
 from segue.queries import sql_parts as sql
-from segue.queries.inputs import archive, line_requests, saved_from_archive
+from segue.queries.inputs import archive, archive_levels, line_requests, saved_from_archive
+from segue.sources.lookups import read_lookups
 from segue.sources.matrix import SavedMatrix
 from segue.sources.tables import read_table
 
@@ -57,6 +60,53 @@ VOCABULARY_EXTEND_SQL = sql.statement(
 )
 
 
+def lookup_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the archive's lookup maps, merge the feed's URIs and names into them, and compare both."""
+    corpora = list(archive_levels(spark, sf_dir, ordered=False).values())
+    before = build_from_corpora(corpora, scratch_folder(spark, "lookups"), [save_lookups])
+    after = merge_lookups(read_table(spark, sf_dir, "playlist_updates"), before.path)
+
+    def compared(entity: str) -> DataFrame:
+        old = read_lookups(before, entity).withColumnRenamed("map_value", "old_value")
+        return read_lookups(after, entity).join(old, ["kind", "map_key"], "left")
+
+    return per_entity(compared)
+
+
+def _named_items(table: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{e}' AS entity, {e}_uri AS uri, {e}_name AS name FROM {table} WHERE uri IS NOT NULL"
+        for e in ENTITIES
+    )
+
+
+LOOKUP_MERGE_JOB_SQL = sql.statement(
+    """sent AS (
+        SELECT unnest(tracks, recursive := true)
+        FROM (SELECT DISTINCT ON (update_no) * FROM playlist_updates))""",
+    f"""named AS (
+        SELECT *, true AS is_old FROM ({_named_items("playlist_tracks")})
+        UNION ALL SELECT *, false FROM ({_named_items("sent")}))""",
+    """numbered AS (
+        SELECT entity, uri, row_number() OVER (
+            PARTITION BY entity
+            ORDER BY count(*) FILTER (is_old) DESC, if(bool_or(is_old), 0, count(*)) DESC, uri) - 1 AS id
+        FROM named GROUP BY entity, uri)""",
+    "entries AS (FROM named JOIN numbered USING (entity, uri))",
+    " UNION ALL ".join(
+        f"""SELECT entity, '{kind}' AS kind, {key}::VARCHAR AS map_key, max({value})::VARCHAR AS map_value,
+                   (max({value}) FILTER (is_old))::VARCHAR AS old_value
+            FROM entries WHERE {key} IS NOT NULL AND {value} IS NOT NULL GROUP BY entity, {key}"""
+        for kind, key, value in [
+            ("index2uri", "id", "uri"),
+            ("uri2index", "uri", "id"),
+            ("index2title", "id", "name"),
+            ("title2index", "name", "id"),
+        ]
+    ),
+)
+
+
 def vocabulary_refit_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Map old track ids to those of a refit on the updated archive, to translate stored files."""
     entries = read_table(spark, sf_dir, "playlist_tracks").select("pid", "track_uri")

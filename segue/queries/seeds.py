@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segue.jobs.build import save_lookups
 from segue.jobs.predict import REQUESTS, encode_challenge
 from segue.kernels.turns import Rules
-from segue.operators.neighbors import exclude_seen, seed_candidates, unseen_followers
+from segue.operators.neighbors import exclude_seen, seed_candidates, top_neighbors, unseen_followers
 from segue.operators.profiles import seed_coverage
 from segue.operators.seeds import cold_start_seeds, distinct_seeds, popular_pool, seed_window
 from segue.operators.vocabulary import count_items, decode_items
@@ -17,9 +17,12 @@ from segue.plans.staging import checkpoint, run_together, scratch_folder
 from segue.queries import sql_parts as sql
 from segue.queries.inputs import archive, challenge_requests, line_requests, saved_from_archive
 from segue.sources.id_csv import read_requests
-from segue.sources.landing import NUMBERED_CSV, land_csv, land_json
+from segue.sources.landing import LANDED_CSV, land_csv, land_json, with_line_numbers
 from segue.sources.tables import read_table
 
+# As many as the first round can pick in all. A hit's whole row would grow with the archive.
+CANDIDATES_PER_SEED = Rules.window * Rules.batch
+
 _RECENT_SEEDS = """
 recent AS (
     SELECT request_id, generate_subscripts(latest, 1)::INT AS seed_order, unnest(latest) AS src
@@ -33,8 +36,9 @@ def _pool_size(spark: SparkSession, sf_dir: str) -> int:
 
 def parsed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read and validate the request CSV, turning each line's id text into an ordered seed list."""
-    path = land_csv(read_table(spark, sf_dir, "request_lines"))
-    return read_requests(spark, path, NUMBERED_CSV).select("line_no", "pid", "status", "seeds")
+    lines = read_table(spark, sf_dir, "request_lines")
+    parsed = read_requests(spark, land_csv(lines), LANDED_CSV)
+    return with_line_numbers(parsed, lines).select("line_no", "pid", "status", "seeds")
 
 
 PARSED_REQUESTS_SQL = sql.statement(
@@ -124,17 +128,19 @@ def cold_start_draws(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recent_seed_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fetch all outgoing edges of each challenge playlist's latest five tracks."""
+    """Fetch the 25 strongest edges of each of a challenge playlist's latest five tracks."""
     corpus = archive(spark, sf_dir)
     recent = seed_window(challenge_requests(spark, sf_dir, corpus), "recent")
-    return seed_candidates(recent, corpus.edges()).selectExpr(
+    return seed_candidates(recent, top_neighbors(corpus.edges(), CANDIDATES_PER_SEED)).selectExpr(
         "request_id AS pid", "seed_order", "src AS seed_id", "dst AS track_id", "weight"
     )
 
 
-_RECENT_SEED_EDGES = """
+_RECENT_SEED_EDGES = f"""
 SELECT request_id AS pid, seed_order, src AS seed_id, dst AS track_id, weight
-FROM recent JOIN edges USING (src) JOIN requests USING (request_id)"""
+FROM (FROM edges
+      QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight DESC, dst) <= {CANDIDATES_PER_SEED})
+JOIN recent USING (src) JOIN requests USING (request_id)"""
 
 RECENT_SEED_EDGES_SQL = sql.statement(
     sql.TRACK_MODEL, sql.challenge(), _RECENT_SEEDS, _RECENT_SEED_EDGES
@@ -142,10 +148,11 @@ RECENT_SEED_EDGES_SQL = sql.statement(
 
 
 def unseen_recent_seed_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Of the edges of a playlist's latest five tracks, keep those to tracks it does not hold."""
+    """Of the strongest edges of a playlist's latest five tracks, keep those to tracks it does not hold."""
     corpus = archive(spark, sf_dir)
     requests = checkpoint(challenge_requests(spark, sf_dir, corpus))
-    candidates = seed_candidates(seed_window(requests, "recent"), corpus.edges())
+    strongest = top_neighbors(corpus.edges(), CANDIDATES_PER_SEED)
+    candidates = seed_candidates(seed_window(requests, "recent"), strongest)
     return exclude_seen(candidates, distinct_seeds(requests)).selectExpr(
         "request_id AS pid", "seed_order", "src AS seed_id", "dst AS track_id", "weight"
     )

@@ -8,6 +8,7 @@ from segue.jobs.build import build_lookups, build_matrices, build_shards
 from segue.jobs.end_to_end import run_all
 from segue.jobs.export import submission_name
 from segue.jobs.ingest import ENTRIES, ENTRIES_SCHEMA, ingest_slices
+from segue.jobs.predict import read_answers
 from segue.operators.audits import audit_slices
 from segue.operators.entries import flatten_slices, per_entity
 from segue.operators.vocabulary import decode_edges
@@ -150,7 +151,7 @@ def slices_to_submission(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     output = scratch_folder(spark, "run")
     store = run_all(spark, data, challenge, output, EXAMPLE_TEAM, json_lines=True)
-    picks = read_submission_picks(spark, store.require(submission_name(1)))
+    picks = read_submission_picks(spark, store.require(submission_name(1)), read_answers(store))
     return picks.withColumnRenamed("item_uri", "track_uri")
 
 

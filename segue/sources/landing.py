@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from segue.kernels.named_files import write_named_files
+from segue.plans.joins import hinted
+from segue.plans.ranking import number_rows
 from segue.plans.staging import scratch_folder
 from segue.sources.files import Folder
 from segue.sources.id_csv import CsvLayout, write_in_order
 
-NUMBERED_CSV = CsvLayout(numbered=True, line_end="\n")
+LANDED_CSV = CsvLayout(line_end="\n")
 
 
 def new_landing_folder(files: DataFrame) -> str:
@@ -30,12 +32,18 @@ def land_slices(files: DataFrame, folder: str | None = None) -> str:
 
 
 def land_csv(lines: DataFrame) -> str:
-    """Write records as a headerless CSV in the layout ``NUMBERED_CSV``."""
+    """Write all fields but ``line_no``, in its order, as a headerless CSV in the layout ``LANDED_CSV``."""
     folder = scratch_folder(lines.sparkSession, "lines")
-    write_in_order(lines, folder, "line_no", ["* EXCEPT (line_no)", "line_no"])
+    write_in_order(lines, folder, "line_no", ["* EXCEPT (line_no)"])
     return folder
 
 
+def with_line_numbers(read: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give what was read from ``land_csv(lines)`` the ``line_no`` of ``lines`` for its place in the file."""
+    numbers = number_rows(lines.select("line_no"), ["line_no"], "_place")
+    return read.withColumnRenamed("line_no", "_place").join(hinted(numbers), "_place").select(read.columns)
+
+
 def land_json(playlists: DataFrame) -> str:
     """Write playlists as JSON, one to a line."""
     folder = scratch_folder(playlists.sparkSession, "playlists")

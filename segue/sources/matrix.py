@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.cooccurrence import sum_edges
 from segue.plans.staging import Sized, stage
+from segue.sources.id_marks import extend_marks, id_mark, require_known_ids, set_marks
+from segue.sources.lookups import lookups_name
 from segue.sources.store import Commit, MergedTable, Store
 
 
@@ -26,7 +29,8 @@ class SavedMatrix:
     @property
     def edge_table(self) -> MergedTable:
         """The edges. Merged changes are added to the weights."""
-        return MergedTable(f"{self.entity}.edges", "src int, dst int, weight bigint", sum_edges)
+        schema = "src int, dst int, weight bigint"
+        return MergedTable(f"{self.entity}.edges", schema, sum_edges, ("src", "dst"))
 
     @property
     def vocabulary_table(self) -> MergedTable:
@@ -34,6 +38,11 @@ class SavedMatrix:
         schema = "item_uri string, item_id int, freq bigint"
         return MergedTable(f"{self.entity}.vocabulary", schema, _sum_counts)
 
+    @property
+    def counted_updates(self) -> str:
+        """The dataset that lists every ``update_no`` whose entries the vocabulary's counts include."""
+        return f"{self.entity}.counted_updates"
+
     @property
     def n_items(self) -> int:
         """The number of ids."""
@@ -55,20 +64,29 @@ class SavedMatrix:
         return stage(self.vocabulary_table.read(self.store))
 
     def write_edges(self, commit: Commit, edges: DataFrame) -> None:
-        """Replace the edges. Sorting each file makes it compress well and costs no shuffle."""
-        self.edge_table.replace(commit, edges.sortWithinPartitions("src", "dst"))
+        """Replace the edges."""
+        self.edge_table.replace(commit, edges)
 
     def write_vocabulary(self, commit: Commit, vocabulary: Sized) -> None:
-        """Replace the vocabulary with a newly fitted one."""
+        """Replace the vocabulary with a newly fitted one, which includes no update yet."""
         self.vocabulary_table.replace(commit, vocabulary.table)
         sizes = {"n_items": vocabulary.n_rows, "n_fitted": vocabulary.n_rows}
         commit.state[self.vocabulary_table.name] = sizes
+        commit.datasets.pop(self.counted_updates, None)
+        set_marks(commit, self.vocabulary_table.name, [id_mark(vocabulary.table)])
 
     def add_counts(self, commit: Commit, counts: DataFrame) -> None:
         """Upsert ``item_uri``, ``item_id`` and ``freq``, whose new ids continue the saved ones."""
         staged = stage(counts, n_items=f"greatest(max(item_id) + 1, {self.n_items})")
         self.vocabulary_table.merge(commit, staged.table)
         commit.state[self.vocabulary_table.name] = {**self._sizes(), **staged.metrics}
+        extend_marks(commit, self.vocabulary_table.name, staged.table.where(f"item_id >= {self.n_items}"))
+
+    def require_matching_lookups(self) -> None:
+        """Fail if the same store holds lookup maps that were made with other ids."""
+        datasets = lookups_name(self.entity), self.vocabulary_table.name
+        for one, other in permutations(datasets):
+            require_known_ids(self.store, one, self.store, other)
 
     def _sizes(self) -> dict[str, int]:
         self.store.require(self.vocabulary_table.name)

@@ -6,6 +6,7 @@ text is exactly one complete object that fits the schema, it is *broken* and ``p
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -88,12 +89,13 @@ def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
 def parse_slices(files: DataFrame) -> DataFrame:
     """Parse a table of ``file_name`` and ``json_text``."""
-    # Spark stops reading after the first JSON value. Inside this frame, anything that trails the
-    # object or is missing from it shows up as a second document, as damage or as a missing end.
-    framed = F.expr("""concat('{"documents":[', json_text, '],"complete":true}')""")
-    frame = f"documents array<struct<{SLICE_SCHEMA}>>, complete boolean, damage string"
-    whole = F.expr("frame.damage IS NULL AND frame.complete AND size(frame.documents) = 1")
-    playlists = F.when(whole & ~_has_mistyped_text(), F.expr("frame.documents[0].playlists"))
+    # Spark stops reading after the first JSON value. So the text is made the first of two elements,
+    # and anything that trails it or is missing displaces the second, whose names no text can guess.
+    listed, end = (f"n{uuid.uuid4().hex}" for _ in range(2))
+    framed = F.concat(F.lit(f'{{"{listed}":['), "json_text", F.lit(f',{{"{end}":true}}]}}'))
+    frame = f"{listed} array<struct<{SLICE_SCHEMA}, {end} boolean>>, damage string"
+    whole = F.expr(f"frame.damage IS NULL AND size(frame.{listed}) = 2 AND get(frame.{listed}, 1).{end}")
+    playlists = F.when(whole & ~_has_mistyped_text(), F.expr(f"frame.{listed}[0].playlists"))
     parsed = files.withColumn("frame", F.from_json(framed, frame, STRICT_JSON))
     return parsed.select("file_name", playlists.alias("playlists"))
 

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segue.sources.files import Folder, escape_glob
 
-# A merged table is rewritten as one part when it would otherwise exceed this many.
+# This many parts of about the same size are folded into one with the next merge.
 MOST_PARTS = 8
+ROWS_PER_PAGE = 2000
 
 
 class Store:
@@ -98,13 +99,17 @@ class Commit:
 class MergedTable:
     """A keyed Parquet dataset that takes changes at the cost of the changes alone.
 
-    Changes are appended, and ``fold`` reduces the rows of a key to one (or none) on reading. Every
-    few merges the folded rows are written back, which physically drops what is outdated.
+    Changes are appended, and ``fold`` reduces the rows of a key to one (or none) on reading. Parts
+    are folded on disk in tiers, the newest first. After ``n`` merges there are about ``log n`` tiers, and
+    each row has been rewritten once for each. ``fold`` must therefore also work on any run of parts.
+
+    :param order: the columns by which files are sorted, so that a filter on them skips whole pages
     """
 
     name: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
+    order: tuple[str, ...] = ()
 
     def parts(self, store: Store) -> DataFrame:
         """The rows as stored. Narrow them down by key before folding to read only a few keys."""
@@ -117,14 +122,28 @@ class MergedTable:
 
     def replace(self, commit: Commit, rows: DataFrame) -> None:
         """Make ``rows``, which hold no key twice, the whole table."""
-        rows.write.parquet(commit.replace(self.name))
+        self._write(commit, rows, [], 1)
 
     def merge(self, commit: Commit, changes: DataFrame) -> None:
         """Apply ``changes``, which hold no key twice."""
-        if len(commit.store.folders(self.name)) < MOST_PARTS:
-            changes.write.parquet(commit.append(self.name))
-        else:
-            self.replace(commit, self.fold(self.parts(commit.store).unionByName(changes)))
+        folders = commit.store.folders(self.name)
+        kept, tier = commit.state.get(f"{self.name}.tiers", [0] * len(folders))[: len(folders)], 0
+        while kept[-MOST_PARTS:] == [tier] * MOST_PARTS:
+            kept, tier = kept[:-MOST_PARTS], tier + 1
+        if tier:
+            newest = changes.sparkSession.read.schema(self.schema).parquet(
+                *map(escape_glob, folders[len(kept) :])
+            )
+            changes = self.fold(newest.unionByName(changes))
+            changes = changes.repartitionByRange(*self.order) if self.order else changes
+        self._write(commit, changes, kept, tier)
+
+    def _write(self, commit: Commit, rows: DataFrame, kept: list[int], tier: int) -> None:
+        """Put ``rows`` after the oldest parts, whose tiers are ``kept``, and drop the parts in between."""
+        commit.datasets[self.name] = commit.datasets.get(self.name, [])[: len(kept)]
+        commit.state[f"{self.name}.tiers"] = [*kept, tier]
+        ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
+        ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(commit.append(self.name))
 
 
 def locate(spark: SparkSession, path: str, name: str) -> list[str]:

@@ -24,6 +24,16 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` is stored."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name``, stored as ``<folder>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The table ``name`` of ``folder``."""
+    return read_as(spark, table_path(folder, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files that have the columns of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +45,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
-    collected = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
-    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+    return in_order((df.select(*columns) if columns else df).collect())
+
+
+def in_order(table: Iterable[Iterable]) -> list[tuple]:
+    return sorted(map(tuple, table), key=lambda row: [(value is not None, value) for value in row])
 
 
 def records(folder: str, table: str) -> list[dict]:
@@ -59,11 +63,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(df: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """Same columns, types and rows, repeats included. Fractions count to seven decimals."""
     connection = connect(folder)
     connection.sql(f"CREATE TABLE expected AS {sql}")
-    connection.register("actual", df.toArrow())
+    connection.register("actual", df if isinstance(df, pa.Table) else df.toArrow())
     expected, actual = connection.sql("FROM expected"), connection.sql("FROM actual")
     assert list(zip(actual.columns, map(str, actual.types))) == list(
         zip(expected.columns, map(str, expected.types))

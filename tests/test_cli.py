@@ -30,7 +30,8 @@ def test_table_jobs_publish_their_datasets(spark, odd_dir, tmp_path):
         assert run("versions", "watch-versions", updates) == {"latest_versions"}
 
     def matrix_jobs() -> None:
-        assert run("model", "save-matrix", entries) == {"archive", "track.edges", "track.vocabulary"}
+        saved = run("model", "save-matrix", entries)
+        assert saved == {"archive", "track.edges", "track.lookups", "track.vocabulary"}
         assert run("model", "merge-matrix", updates) >= {"archive.versions", "track.counted_updates"}
         assert "recommendations" in run("answers", "watch-requests", tmp_path / "model", lines)
 

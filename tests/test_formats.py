@@ -59,7 +59,7 @@ def test_predictions_keep_their_order_across_parts(spark, tmp_path, tight_limits
 
 @pytest.fixture(scope="module")
 def vocabulary(spark):
-    uris = ["plain", "a,b", 'say "hi"', "two\nlines", " spaced\\ "]
+    uris = ["plain", "a,b", 'say "hi"', "two\nlines", " spaced\\ ", ""]
     return stage(spark.createDataFrame(list(enumerate(uris)), "item_id int, item_uri string"))
 
 
@@ -86,6 +86,13 @@ def test_the_submission_is_standard_csv(spark, tmp_path, vocabulary):
     ]
 
 
+def test_an_empty_last_uri_is_told_from_padding(spark, tmp_path, vocabulary):
+    lists, folder = spark.sql("SELECT 0 AS line_no, 1L AS pid, array(0, 5) AS picks"), str(tmp_path / "out")
+    write_submission(lists, vocabulary, folder, Team("t", "t@example.com"), width=3, line_end="\r\n")
+    assert text_of([folder]) == "team_info,main,t,t@example.com\r\n1,plain,,\r\n"
+    assert rows(read_submission_picks(spark, folder, lists)) == [(1, 1, "plain"), (1, 2, "")]
+
+
 def test_a_list_wider_than_the_submission_fails(spark, tmp_path, vocabulary):
     lists = spark.sql("SELECT 0 AS line_no, 1 AS pid, array(0, 1, 2) AS picks")
     with pytest.raises(PySparkException, match="Record 1 has more than 2 fields"):

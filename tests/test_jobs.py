@@ -20,12 +20,15 @@ from segue.jobs.ingest import (
 )
 from segue.jobs.predict import MALFORMED_REQUESTS, MALFORMED_SCHEMA, PREDICTIONS, REQUESTS, read_answers
 from segue.kernels.turns import Rules
+from segue.operators.seeds import popular_pool
 from segue.queries.predictions import prediction_job, prediction_resume_job
 from segue.queries.seeds import shuffled_pools
+from segue.sources.id_marks import IdMismatch
 from segue.sources.lookups import read_lookup
 from segue.sources.matrix import SavedMatrix
 from segue.sources.store import Store
 from segue.sources.submission import Team
+from segue.sources.tables import SCHEMAS
 from tests.brute_force import archive_model, continue_list
 from tests.support import entry, playlist, records, rows, text_of, write_slice
 
@@ -122,6 +125,48 @@ def test_a_resumed_run_answers_each_line_once(spark, tmp_path, model):
     assert Store(spark, str(output)).number == store.number
 
 
+def test_a_start_point_keeps_earlier_answers_and_a_changed_file_is_refused(spark, tmp_path, model):
+    requests, output = tmp_path / "requests.csv", tmp_path / "out"
+    requests.write_text("9,,1\n8,,2\n7,,3\n")
+    for options in (["--stop", 2], ["--start", 2]):
+        run("predict", model, requests, output, *options)
+    assert rows(read_answers(Store(spark, str(output))), "pid", "run") == [(7, 2), (8, 1), (9, 1)]
+    requests.write_text("9,,1\n8,,4\n7,,3\n6,,0\n")
+    with pytest.raises(ValueError, match="Request line 1 is not the one"):
+        run("predict", model, requests, output, "--resume")
+
+
+def test_datasets_with_different_ids_are_never_combined(spark, tmp_path, model):
+    data, other, output = write_corpus(tmp_path / "data"), tmp_path / "other", tmp_path / "out"
+    challenge = write_slice(tmp_path, "challenge.json", playlist(5, "a"))
+    (tmp_path / "requests.csv").write_text("5,,0\n")
+    run("matrix", data, other, "--entities", "track", "--max-files", 1)
+    run("encode", challenge, model, output)
+    run("predict", other, tmp_path / "requests.csv", output)
+    for job in (("predict", other, output, output), ("submit", output, model, output, *TEAM)):
+        with pytest.raises(IdMismatch):
+            run(*job)
+    run("lookups", data, other, "--entities", "track")
+    with pytest.raises(IdMismatch):
+        run("encode", challenge, other, output)
+
+
+def test_a_track_that_an_update_brings_reaches_the_submission(spark, tmp_path):
+    tables = {
+        "playlist_tracks": [{"pid": 1, **track} for track in playlist(1, "a b")["tracks"]],
+        "playlist_updates": [{"update_no": 1, **playlist(2, "a new")}],
+    }
+    for name, table in tables.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(str(tmp_path / name))
+    challenge, out = write_slice(tmp_path, "challenge.json", playlist(5, "a")), tmp_path / "out"
+    run("save-matrix", tmp_path / "playlist_tracks", out)
+    run("encode", challenge, out, out)
+    run("merge-matrix", tmp_path / "playlist_updates", out)
+    run("predict", out, out, out)
+    run("submit", out, out, out, *TEAM, "--length", 3, "--line-end", "crlf")
+    assert text_of(Store(spark, str(out)).folders("submission-v1")).endswith("\r\n5,b,new,\r\n")
+
+
 def test_exports_quarantine_lines_with_the_reason(spark, tmp_path, model):
     predictions, output = tmp_path / "predictions.csv", tmp_path / "out"
     predictions.write_text('1,"0,1"\n2,"0,1,2"\n1,x\n4,6\n1,3\n')
@@ -160,11 +205,12 @@ def test_a_restart_reuses_finished_stages_until_their_input_changes(spark, tmp_p
 
 def test_prediction_runs_equal_brute_force_whether_resumed_or_not(spark, odd_dir):
     followers = archive_model(odd_dir).followers
-    pools = dict(rows(shuffled_pools(spark, odd_dir), "line_no", "pool"))
+    valid = rows(shuffled_pools(spark, odd_dir), "line_no")
     lines = sorted(records(odd_dir, "request_lines"), key=lambda line: line["line_no"])
+    pools = rows(popular_pool(spark.range(len(lines)).toDF("request_id"), len(archive_model(odd_dir).ids)))
     whole, resumed = [], []
-    for place, line in enumerate(lines):
-        if pool := pools.get(line["line_no"]):
+    for (place, pool), line in zip(pools, lines):
+        if (line["line_no"],) in valid:
             own = [int(number) for number in line["track_ids"].split(",")] if line["track_ids"] else []
             used = own or pool[:5]
             lists = used, continue_list(used, followers, pool), continue_list(own, followers, [])

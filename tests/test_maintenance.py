@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 import pytest
 
 from segue.jobs import maintenance
-from segue.jobs.build import save_vocabulary
+from segue.jobs.build import build_from_corpus, save_lookups, save_vocabulary
+from segue.operators.seeds import popular_pool
 from segue.operators.vocabulary import decode_edges
 from segue.queries.inputs import archive, saved_from_archive
 from segue.queries.maintenance import COOCCURRENCE_MERGE_SQL, PLAYLIST_UPSERT_SQL, VOCABULARY_EXTEND_SQL
+from segue.queries.predictions import updates_to_submission
 from segue.sources.matrix import SavedMatrix
 from segue.sources.store import Store
 from segue.sources.tables import read_table
-from tests.brute_force import archive_model
-from tests.support import assert_matches_sql, connect, rows
+from tests.brute_force import Model, archive_model, continue_list, followers_of
+from tests.support import assert_matches_sql, connect, records, rows
 
 
 @pytest.fixture
@@ -60,6 +65,39 @@ def test_vocabulary_extensions(spark, odd_dir, updates):
     assert maintenance.extend_vocabulary(updates, output).number == saved.store.number
 
 
+def test_saving_and_extending_again_gives_the_same_vocabulary(spark, odd_dir, updates, tmp_path):
+    corpus = archive(spark, odd_dir, ordered=False)
+    for _ in range(2):
+        build_from_corpus(corpus, str(tmp_path), [save_vocabulary])
+        saved = SavedMatrix(maintenance.extend_vocabulary(updates, str(tmp_path)))
+    expected = connect(odd_dir).sql(VOCABULARY_EXTEND_SQL).fetchall()
+    assert rows(saved.read_vocabulary().table) == sorted(row[:3] for row in expected)
+
+
+def test_merging_the_same_names_again_changes_nothing(spark, odd_dir, updates):
+    output = saved_from_archive(spark, odd_dir, save_lookups).path
+    assert [maintenance.merge_lookups(updates, output, ["track"]).number for _ in range(2)] == [2, 2]
+
+
+def test_the_updated_model_submits_like_brute_force(spark, odd_dir):
+    model = Model([])
+    model.ids = {uri: number for uri, number, *_ in connect(odd_dir).sql(VOCABULARY_EXTEND_SQL).fetchall()}
+    uris, edges = sorted(model.ids, key=model.ids.get), archive_model(odd_dir).edges.copy()
+    for src, dst, _, weight in connect(odd_dir).sql(COOCCURRENCE_MERGE_SQL).fetchall():
+        edges[model.ids[src], model.ids[dst]] = weight
+    followers = followers_of(+edges)
+    playlists = sorted(records(odd_dir, "challenge_playlists"), key=lambda playlist: playlist["pid"])
+    pools = rows(popular_pool(spark.range(len(playlists)).toDF("request_id"), len(uris)))
+    expected = []
+    for playlist, (_, pool) in zip(playlists, pools):
+        own, record = model.seeds(playlist["tracks"]), io.StringIO()
+        picks = continue_list(own or pool[:5], followers, pool)
+        csv.writer(record).writerow([playlist["pid"], *(uris[n] for n in picks), *[""] * (500 - len(picks))])
+        lists = own or pool[:5], picks, continue_list(own, followers, [])
+        expected.append((playlist["pid"], *(",".join(map(str, ids)) for ids in lists), record.getvalue()))
+    assert rows(updates_to_submission(spark, odd_dir)) == expected
+
+
 def test_matrix_merges(spark, odd_dir, updates, tmp_path):
     maintenance.save_mergeable_matrix(archive(spark, odd_dir), str(tmp_path))
     for remainder in (1, 0):
@@ -76,3 +114,5 @@ def test_matrix_merges(spark, odd_dir, updates, tmp_path):
     assert rows(merged, "src_uri", "dst_uri", "weight") == sorted(
         (*edge, weight) for edge, weight in expected.items() if weight
     )
+    [folder] = maintenance.compact_matrix(spark, str(tmp_path)).folders("track.edges")
+    assert rows(spark.read.parquet(folder)) == rows(saved.read_edges())

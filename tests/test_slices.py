@@ -4,6 +4,7 @@ import pytest
 
 from segue.operators.entries import flatten_slices
 from segue.sources.landing import land_slices
+from segue.queries.slices import slice_file_audit
 from segue.sources.slices import parse_slices, read_slices, sample_slices
 from tests.support import playlist, rows, write_slice
 
@@ -22,6 +23,7 @@ BROKEN = [
     f"[{SOUND}]",
     SOUND[:-1],
     *(SOUND + tail for tail in ("x", ",", "]}", SOUND, f",{SOUND}")),
+    *(SOUND + tail for tail in ('],"x":[1', '],"complete":true} junk', f'],"documents":[{SOUND}')),
     SOUND.replace('"', "'"),
     *(SOUND.replace("7", pid) for pid in ('"7"', '""', "7.0", "7e1", "07", "NaN", "true", "9" * 20)),
     *(SOUND.replace("0", pos) for pos in ('"0"', "0.5", "[0]")),
@@ -73,3 +75,22 @@ def test_landing_refuses_names_that_leave_the_folder(spark, tmp_path):
     files = spark.sql("SELECT '../mpd.slice.json' AS file_name, '{}' AS json_text")
     with pytest.raises(Exception, match="not a plain file name"):
         land_slices(files, str(tmp_path))
+
+
+def test_the_audit_by_hand(spark, tmp_path):
+    files = {
+        "mpd.slice.1.json": '{"playlists": [{"pid": 7, "tracks": [{"pos": 0, "track_uri": "a"}, {}]}, {}]}',
+        "MPD.slice.2.json": '{"playlists": [{"pid": 7}, {"tracks": [{"pos": 0, "track_uri": "a"}]}]}',
+        "mpd.slice.3.json": '{"playlists": []}',
+        "mpd.slice.4.json": "{",
+        "notes.json": SOUND,
+    }
+    table = spark.createDataFrame(list(files.items()), ["file_name", "json_text"])
+    table.write.parquet(f"{tmp_path}/slice_files.parquet")
+    assert rows(slice_file_audit(spark, str(tmp_path))) == [
+        ("MPD.slice.2.json", "ok", 2, 1, 1, 1, 1),
+        ("mpd.slice.1.json", "ok", 2, 1, 2, 1, 1),
+        ("mpd.slice.3.json", "ok", 0, 0, 0, 0, 0),
+        ("mpd.slice.4.json", "broken", *[None] * 5),
+        ("notes.json", "ignored", *[None] * 5),
+    ]

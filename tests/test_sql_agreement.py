@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement of its result agrees with it."""
+"""Every query that has a SQL statement of its result agrees with it, and with any in plain Python."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from segue.queries import all_queries
+from tests import plain_results
 from tests.odd_tables import write_odd_tables
-from tests.support import TIGHT_LIMITS, assert_matches_sql, plan_of, settings
+from tests.support import TIGHT_LIMITS, assert_matches_sql, in_order, plan_of, settings
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -19,16 +20,7 @@ STATEMENTS = {
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 CASES = {
-    "plans for huge tables": [
-        "continue_all_playlists",
-        "unseen_candidates",
-        "encoded_archive",
-        "track_pairs",
-        "track_sequences",
-        "playlist_order_audit",
-        "frequent_track_runs",
-        "submission_job",
-    ],
+    "plans for huge tables": list(STATEMENTS),
     "odd rows": list(STATEMENTS),
     "full lists, shards and pool": [
         "recommend_tracks",
@@ -52,7 +44,15 @@ def compare(spark, folder: str, name: str) -> None:
     result = QUERIES[name](spark, folder)
     plan = plan_of(result)
     assert not [step for step in UNWANTED_STEPS if step in plan]
-    assert_matches_sql(result, STATEMENTS[name], folder)
+    table = result.toArrow()
+    assert_matches_sql(table, STATEMENTS[name], folder)
+    if plain := getattr(plain_results, name, None):
+        expected = [tuple(map(roughly, row)) for row in in_order(plain(folder))]
+        assert in_order(row.values() for row in table.to_pylist()) == expected
+
+
+def roughly(value: object) -> object:
+    return pytest.approx(value) if isinstance(value, float) else value
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,7 @@ def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory) -> Iterat
         for item in request.session.items
         if item.module is request.module
     ]
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(8)
     with settings(tight, TIGHT_LIMITS):
         yield {(setting, name): threads.submit(compare, *inputs[setting], name) for setting, name in selected}
         threads.shutdown(cancel_futures=True)
