@@ -129,10 +129,13 @@ def render_messages(
     turns = OrderedGroups(keyed, ["conversation"], order).numbered().withColumns(
         {
             "piece": F.expr(f"place DIV {turns_per_piece}"),
-            "head": F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator)),
+            "head": F.concat(
+                F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator)
+            ),
             "body": template.escape(F.col("text")),
         }
     )
+    rendered = F.concat("head", "body", F.lit(template.closing))
     tail = F.length("body") + len(template.closing)
     end = F.sum(F.length("head") + tail).over(Window.partitionBy("conversation", "piece").orderBy("place"))
     span = F.struct((end - tail).cast("int").alias("start"), F.length("body").alias("length"))
@@ -140,7 +143,7 @@ def render_messages(
         turns.withColumn("span", F.when(F.col("role").isin(*trained_roles), span))
         .groupBy("conversation", "piece", "conv_id")
         .agg(
-            concat_in_order(F.col("place"), F.concat("head", "body", F.lit(template.closing))).alias("formatted"),
+            concat_in_order(F.col("place"), rendered).alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
         .select("conv_id", "piece", "formatted", "loss_spans")

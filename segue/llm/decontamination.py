@@ -30,8 +30,8 @@ class Search:
     """What counts as a leak.
 
     :param containment: the least share of an item's distinct shingles that a document must hold
-    :param miss_chance: the most that a passage which just reaches that share may be overlooked. The
-        chance falls steeply with more overlap; a whole item is missed about once in a billion.
+    :param miss_chance: the highest chance of overlooking one connected passage that just reaches that
+        share. It falls steeply with more overlap.
     :param index_bytes: the size at which a benchmark is cut into blocks
     """
 
@@ -55,10 +55,14 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     others = OtherColumns(docs, "text")
     marked = others.rows.withColumn("leaks", F.array().cast(LEAKS))
     for number, items in enumerate(_blocks(benchmark, search)):
-        index = ContainmentIndex(items.toArrow(), search.shingle_words, search.containment, search.miss_chance)
+        index = ContainmentIndex(
+            items.toArrow(), search.shingle_words, search.containment, search.miss_chance
+        )
         found = _searched(index)
         # Written between blocks, so that no task holds more than one index.
-        marked = (as_scratch_table(marked) if number else marked).withColumn("leaks", F.concat("leaks", found))
+        marked = (as_scratch_table(marked) if number else marked).withColumn(
+            "leaks", F.concat("leaks", found)
+        )
     return others.restore(marked.withColumn("leaks", F.sort_array("leaks")), "leaks")
 
 
@@ -77,7 +81,9 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[DataFrame]:
         yield items.table
         return
     order = [uniform("item_id", "text"), F.col("item_id"), F.col("text")]
-    placed = as_scratch_table(total_before(items.table.withColumn("all", F.lit(0)), "all", order, F.expr(room), "at"))
+    placed = as_scratch_table(
+        total_before(items.table.withColumn("all", F.lit(0)), "all", order, F.expr(room), "at")
+    )
     for block in range(n_blocks):
         yield placed.where(f"at DIV {search.index_bytes} = {block}").select("item_id", "text")
 

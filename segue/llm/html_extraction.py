@@ -12,6 +12,7 @@ aggregation, so one host may hold any share of the crawl.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -65,11 +66,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Per ``host``: its valid ``classes``, strongest first, its ``main_slots`` and its ``other_slots``."""
     outline = _per_page(html_slots.outline_pages, html_slots.OUTLINE, "html")
-    outlined = pages.select(host_of("url").alias("host"), F.hash("url", "html").alias("page"), outline.alias("outline"))
+    outlined = pages.select(
+        host_of("url").alias("host"), F.hash("url", "html").alias("page"), outline.alias("outline")
+    )
     outlines = as_scratch_table(outlined.select("host", "page", "outline.*"))
     quorum = F.greatest(F.count("*") * evidence.min_share, F.lit(evidence.min_pages))
     hosts = stage(outlines.groupBy("host").agg(quorum.alias("quorum")))
-    classes = _valid_classes(outlines, as_scratch_table(_equivalence_classes(outlines, hosts, evidence)), evidence)
+    classes = _valid_classes(
+        outlines, as_scratch_table(_equivalence_classes(outlines, hosts, evidence)), evidence
+    )
     return classes.table.join(_slot_roles(outlines, classes, hosts, evidence), "host", "left")
 
 
@@ -118,7 +123,8 @@ def _valid_classes(outlines: DataFrame, candidates: DataFrame, evidence: Evidenc
         .groupBy("host")
         .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("failures"))
     )
-    valid = f"filter(ranked, (c, i) -> coalesce(failures[i], 0) <= (1 - {evidence.majority}) * c.support).tokens"
+    rarely_broken = f"coalesce(failures[i], 0) <= (1 - {evidence.majority}) * c.support"
+    valid = f"filter(ranked, (c, i) -> {rarely_broken}).tokens"
     return stage(ranked.table.join(failures, "host").select("host", F.expr(valid).alias("classes")))
 
 
@@ -145,5 +151,5 @@ def _frequent(counted: DataFrame, hosts: Sized, evidence: Evidence) -> DataFrame
     return lookup(counted.where(f"support >= {evidence.min_pages}"), hosts, "host").where("support >= quorum")
 
 
-def _per_page(kernel, result: pa.DataType, *columns: Column | str) -> Column:
+def _per_page(kernel: Callable[..., pa.Array], result: pa.DataType, *columns: Column | str) -> Column:
     return F.arrow_udf(kernel, from_arrow_type(result))(*columns)

@@ -54,7 +54,9 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select("doc_id", digest("text").alias("node"), "text")
     rows = _store(texts.select("doc_id", "node", F.octet_length("text").alias("size")), size="sum(size)")
     own = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "node")
-    nodes = as_scratch_table(rows.table.groupBy("node").agg(F.min(own).alias("first"), F.expr("count(*) AS n")))
+    nodes = as_scratch_table(
+        rows.table.groupBy("node").agg(F.min(own).alias("first"), F.expr("count(*) AS n"))
+    )
     copied = lookup(rows.table, nodes.where("n > 1"), "node", stored=True)
     later_copies = _store(_identified(copied.where("NOT doc_id <=> first.doc_id")).select("row"))
     originals = _identified(texts).join(hinted(later_copies), "row", "left_anti").select("node", "text")
@@ -133,12 +135,16 @@ def _signature_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity)
 def _link_buckets(prefixes: DataFrame, originals: DataFrame, similarity: Similarity) -> Sized:
     """The ``leader`` of every ``node`` that links with another."""
     suspects = _store(prefixes.groupBy("node").agg(F.expr("bool_or(bucket IS NULL) AS crowded")))
-    texts = _store(originals.join(hinted(suspects), "node").dropDuplicates(["node"]), crowds="bool_or(crowded)")
+    texts = _store(
+        originals.join(hinted(suspects), "node").dropDuplicates(["node"]), crowds="bool_or(crowded)"
+    )
     members = prefixes.where("bucket IS NOT NULL").selectExpr(
         "bucket", "node", "n_shingles", "n_shingles AS reach"
     )
     if texts.metrics["crowds"]:
-        members = members.unionByName(as_scratch_table(_rare_shingles(texts.table.where("crowded"), similarity)))
+        members = members.unionByName(
+            as_scratch_table(_rare_shingles(texts.table.where("crowded"), similarity))
+        )
 
     blocks = as_scratch_table(_gather_blocks(members, similarity))
     loads = blocks.groupBy("block").agg(F.expr(f"ceil(sum({LOAD}) / {TILE_TEXTS.of(blocks)}) AS n_tiles"))
@@ -206,10 +212,16 @@ def _outsider_grid(members: DataFrame) -> DataFrame:
         F.expr(f"ceil((sum(load) - max(load)) / {per_tile}) AS n_rows"),
         F.expr(f"ceil(sum(load) / {per_tile}) AS n_columns"),
     )
-    own_column = F.transform(F.expr("sequence(0, n_rows - 1)"), lambda row: F.array(row, _part(0, "n_columns")))
-    own_row = F.transform(F.expr("sequence(0, n_columns - 1)"), lambda column: F.array(_part(1, "n_rows"), column))
+    own_column = F.transform(
+        F.expr("sequence(0, n_rows - 1)"), lambda row: F.array(row, _part(0, "n_columns"))
+    )
+    own_row = F.transform(
+        F.expr("sequence(0, n_columns - 1)"), lambda column: F.array(_part(1, "n_rows"), column)
+    )
     tiles = F.when(F.expr("leader = largest"), own_column).otherwise(F.array_union(own_column, own_row))
-    return lookup(members, shapes.where("n_rows > 0"), "block", stored=True).withColumn("tile", F.explode(tiles))
+    return lookup(members, shapes.where("n_rows > 0"), "block", stored=True).withColumn(
+        "tile", F.explode(tiles)
+    )
 
 
 def _part(seed: int, n_parts: str) -> Column:

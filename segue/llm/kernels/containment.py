@@ -27,9 +27,12 @@ class _Partition:
     def __init__(self, items: np.ndarray, sets: list[np.ndarray], stride: int, least: float, miss: float):
         sizes = np.array([len(shingles) for shingles in sets])
         shared = np.maximum(least * sizes, 1)
-        self.n_hashes = math.ceil(math.log(miss) / math.log1p(-(shared / (2 * stride + sizes - shared)).min()))
+        least_jaccard = (shared / (2 * stride + sizes - shared)).min()
+        self.n_hashes = math.ceil(math.log(miss) / math.log1p(-least_jaccard))
         members, starts = np.concatenate(sets).astype(np.uint32), bounds_of(sizes)[:-1]
-        minima = np.concatenate([np.minimum.reduceat(members * m, starts) for m in _multipliers(self.n_hashes)])
+        minima = np.concatenate(
+            [np.minimum.reduceat(members * m, starts) for m in _multipliers(self.n_hashes)]
+        )
         keys = np.repeat(np.arange(self.n_hashes), len(items)) << 32 | minima
         order = np.argsort(keys)
         self._keys, self._items = keys[order], items[order % len(items)]
@@ -76,11 +79,14 @@ class ContainmentIndex:
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Pairs of text and item, each as one number. A level's windows are the next level's blocks."""
         n_blocks = -(-np.diff(bounds) // SMALLEST_STRIDE)
-        rows, places = np.repeat(np.arange(len(n_blocks)), n_blocks), ranges(np.zeros_like(n_blocks), n_blocks)
+        rows = np.repeat(np.arange(len(n_blocks)), n_blocks)
+        places = ranges(np.zeros_like(n_blocks), n_blocks)
         inside = bounds[rows] + places * SMALLEST_STRIDE + np.arange(SMALLEST_STRIDE)[:, None]
         blocks = shingles.astype(np.uint32)[np.minimum(inside, bounds[rows + 1] - 1)]
         n_hashes = max(partition.n_hashes for partition in self._partitions.values())
-        minima = np.stack([(blocks * multiplier).min(axis=0) for multiplier in _multipliers(n_hashes)], axis=1)
+        minima = np.stack(
+            [(blocks * multiplier).min(axis=0) for multiplier in _multipliers(n_hashes)], axis=1
+        )
         for level in range(max(self._partitions) + 1):
             following = np.arange(len(rows)) + (np.diff(rows, append=-1) == 0)
             windows = np.minimum(minima, minima[following])
@@ -94,7 +100,9 @@ class ContainmentIndex:
         sizes = self._sizes[items]
         present = np.isin(self._shingles[ranges(self._starts[items], sizes)], shingles)
         shares = np.add.reduceat(present, bounds_of(sizes)[:-1]) / sizes
-        return [(self._ids[item], share) for item, share in zip(items, shares.tolist()) if share >= self._least]
+        return [
+            (self._ids[item], share) for item, share in zip(items, shares.tolist()) if share >= self._least
+        ]
 
 
 def _multipliers(n_hashes: int) -> np.ndarray:

@@ -12,7 +12,13 @@ from segue.llm.kernels.html_tokens import tokenize
 TAG, OTHER_TEXT, MAIN_TEXT = range(3)
 
 _TALLY = pa.struct(
-    [("token", pa.int64()), ("n", pa.int32()), ("first", pa.int32()), ("is_tag", pa.bool_()), ("main_share", pa.int32())]
+    [
+        ("token", pa.int64()),
+        ("n", pa.int32()),
+        ("first", pa.int32()),
+        ("is_tag", pa.bool_()),
+        ("main_share", pa.int32()),
+    ]
 )
 OUTLINE = pa.struct([("tokens", pa.list_(pa.int64())), ("kinds", pa.binary()), ("tallies", pa.list_(_TALLY))])
 VOTES = pa.list_(pa.struct([("slot", pa.string()), ("is_main", pa.bool_())]))
@@ -23,7 +29,9 @@ class Classes:
 
     def __init__(self, classes: Sequence[Sequence[int]]):
         self._sizes = [len(tokens) for tokens in classes]
-        self.places = {token: (c, place) for c, tokens in enumerate(classes) for place, token in enumerate(tokens)}
+        self.places = {
+            token: (c, place) for c, tokens in enumerate(classes) for place, token in enumerate(tokens)
+        }
 
     def broken(self, tokens: Sequence[int]) -> set[int]:
         """The classes whose tokens are out of order in a page, or that cross a stronger class there."""
@@ -65,7 +73,9 @@ def outline_pages(htmls: pa.Array) -> pa.Array:
 
     ``main_share`` is the token's part of what looks like the page's main text, in thousandths.
     """
-    return pa.concat_arrays([pa.array(map(_outline, part.to_pylist()), OUTLINE) for part in _few_at_a_time(htmls)])
+    return pa.concat_arrays(
+        [pa.array(map(_outline, part.to_pylist()), OUTLINE) for part in _few_at_a_time(htmls)]
+    )
 
 
 def broken_classes(tokens: pa.Array, classes: pa.Array) -> pa.Array:

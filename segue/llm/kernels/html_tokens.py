@@ -9,7 +9,9 @@ from html import unescape
 from xxhash import xxh3_64_intdigest
 
 # Elements that start a new block of text. Only the containers can hold a page's main text.
-CONTAINERS = frozenset("article aside center div footer form header main nav section table tbody td tr".split())
+CONTAINERS = frozenset(
+    "article aside center div footer form header main nav section table tbody td tr".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | HEADINGS | frozenset(
     "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup li menu ol p pre "
@@ -17,7 +19,14 @@ BLOCKS = CONTAINERS | HEADINGS | frozenset(
 )
 
 # The open elements that a start tag ends without an end tag; any block ends a paragraph.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements whose content is never running text.
 SILENT = "button|iframe|noscript|script|select|style|svg|template|textarea|title"
@@ -26,8 +35,8 @@ SILENT = "button|iframe|noscript|script|select|style|svg|template|textarea|title
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
+    "notice popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 DEEPEST = 256
 
@@ -116,7 +125,8 @@ def _describe(parent_path: int, name: str, attributes: str) -> tuple[int, bool]:
     words = {key: re.findall("[a-z]+", value) for key, value in _ATTRIBUTE.findall(attributes.lower())}
     named = [word for key in ("class", "id", "role") for word in words.get(key, ())]
     hidden = "hidden" in words or "display none" in " ".join(words.get("style", ()))
-    furniture = hidden or name in FURNITURE_TAGS or (name not in HEADINGS and not FURNITURE_WORDS.isdisjoint(named))
+    called_furniture = name not in HEADINGS and not FURNITURE_WORDS.isdisjoint(named)
+    furniture = hidden or called_furniture or name in FURNITURE_TAGS
     return xxh3_64_intdigest(" ".join([name, *named[:2]]), parent_path) >> 1, furniture
 
 
@@ -131,11 +141,15 @@ def _mark_main(elements: list[Element]) -> None:
         element.parent.prose += element.prose
     main = elements[0]
     for name in ("main", "article"):
-        declared = (element for element in elements if element.name == name and 10 * element.prose > main.prose)
+        declared = (
+            element for element in elements if element.name == name and 10 * element.prose > main.prose
+        )
         main = max(declared, key=lambda element: element.prose, default=main)
     while main.name != "article" and main.children:
         heaviest = max(main.children, key=lambda child: child.prose)
-        own_text = main.parent and any(child.prose and child.name not in CONTAINERS for child in main.children)
+        own_text = main.parent and any(
+            child.prose and child.name not in CONTAINERS for child in main.children
+        )
         if own_text or heaviest.name not in CONTAINERS or 5 * heaviest.prose < 3 * main.prose:
             break
         main = heaviest

@@ -29,7 +29,8 @@ class Network:
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The log odds of class 1, before calibration."""
         inputs = (features - self.centre) / self.scale
-        return np.maximum(inputs @ self.hidden_weights + self.hidden_bias, 0) @ self.output_weights + self.output_bias
+        hidden = np.maximum(inputs @ self.hidden_weights + self.hidden_bias, 0)
+        return hidden @ self.output_weights + self.output_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The calibrated probability of class 1."""

@@ -15,7 +15,9 @@ from segue.llm.kernels.shingles import LOWER_CASE, as_sets, hash_shingles, shing
 
 # A signer is one text in one size band. Its own row passes through matching unchanged.
 _SIGNER = [("signer", pa.int64()), ("node", pa.binary()), ("n_shingles", pa.int64()), ("needed", pa.int64())]
-PACKETS = pa.schema([*_SIGNER, ("mailbox", pa.int64()), ("signatures", pa.binary()), ("senders", pa.binary())])
+PACKETS = pa.schema(
+    [*_SIGNER, ("mailbox", pa.int64()), ("signatures", pa.binary()), ("senders", pa.binary())]
+)
 MATCHES = pa.schema([*_SIGNER, ("n_holders", pa.int64()), ("bucket", pa.int64())])
 
 TEXTS_PER_PACKET = 1 << 15
@@ -98,7 +100,8 @@ def post_signatures(
             signed.append((first_row + sets, np.diff(set_bounds)[sets], *rest))
         rows, sizes, needed, n_signatures, signatures = (np.concatenate(column) for column in zip(*signed))
         order = np.argsort(signatures)
-        ordered, senders = signatures[order], np.repeat(np.arange(len(rows), dtype=np.uint16), n_signatures)[order]
+        ordered = signatures[order]
+        senders = np.repeat(np.arange(len(rows), dtype=np.uint16), n_signatures)[order]
         # Once a signature is known to be crowded, its further holders stay here and take it to match.
         enough = similarity.crowd + 1
         surplus = np.flatnonzero(ordered[enough:] == ordered[:-enough]) + enough
@@ -122,7 +125,9 @@ def match_signatures(mail: pa.Table, crowd: int) -> pa.Table:
     packets = mail.filter(mail["signatures"].is_valid())
     signatures, bounds = text_bytes(packets["signatures"].combine_chunks())
     senders = text_bytes(packets["senders"].combine_chunks())[0].view(np.uint16)
-    ordered = np.sort(signatures.view(np.uint32).astype(np.uint64) << 32 | np.arange(len(senders), dtype=np.uint64))
+    ordered = np.sort(
+        signatures.view(np.uint32).astype(np.uint64) << 32 | np.arange(len(senders), dtype=np.uint64)
+    )
     repeats = np.concatenate([[False], np.diff(ordered >> 32) == 0, [False]])
     shared = ordered[np.flatnonzero(repeats[:-1] | repeats[1:])]
     at = shared.astype(np.uint32)
@@ -133,7 +138,9 @@ def match_signatures(mail: pa.Table, crowd: int) -> pa.Table:
     bucket = pa.array(np.repeat(buckets, sizes), mask=n_holders > crowd)
     own_rows = mail.filter(mail["signatures"].is_null())
     passed_on = _batch(MATCHES, **{name: own_rows[name].combine_chunks() for name, _ in _SIGNER})
-    return pa.Table.from_batches([passed_on, _batch(MATCHES, signer=signers, n_holders=n_holders, bucket=bucket)])
+    return pa.Table.from_batches(
+        [passed_on, _batch(MATCHES, signer=signers, n_holders=n_holders, bucket=bucket)]
+    )
 
 
 def link_candidates(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -174,7 +181,9 @@ def _bucket_mates(lists: pa.ListArray) -> Iterator[np.ndarray]:
     ordered, rows = buckets[order], lists.value_parent_indices().to_numpy()[order]
     for own in lists.to_numpy(zero_copy_only=False):
         firsts = np.searchsorted(ordered, own, "left")
-        yield np.flatnonzero(np.bincount(rows[ranges(firsts, np.searchsorted(ordered, own, "right") - firsts)]))
+        yield np.flatnonzero(
+            np.bincount(rows[ranges(firsts, np.searchsorted(ordered, own, "right") - firsts)])
+        )
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +203,9 @@ def _pack(signatures: np.ndarray, senders: np.ndarray, first_signer: int, n_mail
 
     def blobs(values: np.ndarray) -> pa.Array:
         offsets = (bounds_of(sizes) * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+        return pa.Array.from_buffers(
+            pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+        )
 
     return _batch(
         PACKETS,
@@ -208,4 +219,6 @@ def _pack(signatures: np.ndarray, senders: np.ndarray, first_signer: int, n_mail
 def _batch(schema: pa.Schema, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """Rows of ``schema`` in which the columns not given are null."""
     n_rows = len(columns["signer"])
-    return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema)
+    return pa.record_batch(
+        [columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema
+    )

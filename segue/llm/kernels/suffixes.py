@@ -46,7 +46,9 @@ def longest_previous_factors(
     after, length_after = _nearest_smaller(suffix_array, common[1:], 1, least)
     factors, sources = np.empty_like(suffix_array), np.empty_like(suffix_array)
     factors[suffix_array] = np.maximum(length_before, length_after)
-    sources[suffix_array] = suffix_array.take(np.where(length_before >= length_after, before, after), mode="clip")
+    sources[suffix_array] = suffix_array.take(
+        np.where(length_before >= length_after, before, after), mode="clip"
+    )
     return factors, sources
 
 

@@ -79,7 +79,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
 
 def _hash_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    split = docs.select("doc_id", "text").withColumns(document_key() | {"lines": F.split(or_empty("text"), "\n")})
+    split = docs.select("doc_id", "text").withColumns(
+        document_key() | {"lines": F.split(or_empty("text"), "\n")}
+    )
     lines = split.withColumn("n_lines", F.size("lines").cast("bigint")).select(
         "doc", "variant", "n_lines", F.posexplode_outer("lines").alias("position", "line")
     )
@@ -104,7 +106,9 @@ def _runs(kept: Column) -> Column:
     def ends(step: int) -> Column:
         return F.filter(kept, lambda line, index: ~F.get(kept, index + step).eqNullSafe(line + step))
 
-    return F.zip_with(ends(-1), ends(1), lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+    return F.zip_with(
+        ends(-1), ends(1), lambda first, last: F.struct(first.alias("first"), last.alias("last"))
+    )
 
 
 def _kept_text(lines: Column) -> Column:

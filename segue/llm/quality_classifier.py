@@ -65,7 +65,9 @@ def fit_classifier(
     def features_of(texts: pa.Array) -> pa.Array:
         return pa.array(list(pool(texts, vectors.value)), pa.list_(pa.float32()))
 
-    usable = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    usable = labels.select("doc_id", F.col(label).alias("label")).where(
+        "doc_id IS NOT NULL AND label IN (0, 1)"
+    )
     drawn = usable.groupBy("doc_id").agg(F.min("label").alias("label"))
     sample = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw").limit(max_examples)
     examples = (

@@ -126,7 +126,9 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """A sketch per ``lang``, ``source`` and ``signal``. Those of several batches merge by union."""
-    signals = F.array(*(F.struct(F.lit(s.name).alias("signal"), s.value().alias("value")) for s in rules.signals))
+    signals = F.array(
+        *(F.struct(F.lit(s.name).alias("signal"), s.value().alias("value")) for s in rules.signals)
+    )
     values = measured.where("NOT base_failed").select("lang", "source", F.inline(signals))
     return build_sketches(values, ["lang", "source", "signal"], "value")
 

@@ -125,4 +125,6 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
     classifier = fit_classifier(docs, read_corpus(spark, sf_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int")
-    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return classifier.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

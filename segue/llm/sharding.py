@@ -45,7 +45,9 @@ def regular_layout(n_shards: int, shards_per_rack: int = 4, racks_per_region: in
     """
     per_region = shards_per_rack * racks_per_region
     return [
-        Place(f"region{shard // per_region}", f"rack{shard // shards_per_rack}", shard, 1.0, shard >= n_shards)
+        Place(
+            f"region{shard // per_region}", f"rack{shard // shards_per_rack}", shard, 1.0, shard >= n_shards
+        )
         for shard in range(math.ceil(n_shards / per_region) * per_region)
     ]
 

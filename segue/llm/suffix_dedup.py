@@ -74,7 +74,10 @@ def _with_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     spans = (
         verdicts.where("later" if keep_first else "later IS NOT NULL")
         .groupBy("doc", "variant")
-        .agg(F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list(stop)).alias("stops"))
+        .agg(
+            F.sort_array(F.collect_list("start")).alias("starts"),
+            F.sort_array(F.collect_list(stop)).alias("stops"),
+        )
         .select("doc", "variant", _merge(F.col("starts"), F.col("stops")).alias("removed"))
     )
     return docs.join(spans, same_document(), "left").withColumn("removed", F.coalesce("removed", F.array()))
@@ -89,7 +92,9 @@ def _suspect_runs(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _meet_by_anchor(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    wanted = runs.groupBy("doc", "variant").agg(F.collect_list(F.struct("key", "start", "n_windows")).alias("runs"))
+    wanted = runs.groupBy("doc", "variant").agg(
+        F.collect_list(F.struct("key", "start", "n_windows")).alias("runs")
+    )
     fetched = texts.join(wanted, same_document()).withColumn("data", _utf8())
     segments = fetched.select("doc", "variant", "data", F.inline_outer("runs")).withColumn(
         "segment", F.expr(f"substring(data, start + 1, n_windows + {length - 1})")
@@ -130,7 +135,9 @@ def _merge(starts: Column, stops: Column) -> Column:
 
 def _without(data: Column, spans: Column) -> Column:
     starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data))
-    pieces = F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
+    pieces = F.zip_with(
+        starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string")
+    )
     return F.array_join(pieces, "")
 
 

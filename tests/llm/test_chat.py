@@ -21,7 +21,9 @@ def events(spark, table):
 def replay(log: list[tuple]) -> list[tuple]:
     messages: dict = {}
     for conv_id, message_id, seq, kind, role, text in sorted(set(log), key=lambda event: event[2]):
-        message = messages.setdefault((conv_id, message_id), {"seq": seq, "role": "", "text": "", "deleted": False})
+        message = messages.setdefault(
+            (conv_id, message_id), {"seq": seq, "role": "", "text": "", "deleted": False}
+        )
         message["role"] = role or message["role"]
         if kind == "delta":
             message["text"] += text or ""
@@ -38,7 +40,14 @@ def test_a_shuffled_log_with_redeliveries_folds_like_a_replay(spark):
     draw = random.Random(0)
     kinds, roles = [*KINDS, *["delta"] * 6], ["user", "assistant", None]
     log = [
-        (draw.randrange(8), draw.randrange(6), seq, draw.choice(kinds), draw.choice(roles), draw.choice([None, "ha", f"{seq} "]))
+        (
+            draw.randrange(8),
+            draw.randrange(6),
+            seq,
+            draw.choice(kinds),
+            draw.choice(roles),
+            draw.choice([None, "ha", f"{seq} "]),
+        )
         for seq in range(500)
     ]
     log += draw.sample(log, 100)
@@ -63,17 +72,28 @@ def test_rendering_by_hand(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "[/INST]", "</s>", reserved=())])
 def test_no_text_forges_a_turn_and_long_conversations_come_in_pieces(spark, tight_limits, template):
     draw = random.Random(1)
-    parts = [*template.controls, "\\", "\\\\", "<", "|>", "<\\/s>", "$1", "\n", "\r", "é😀", template.closing[:-1]]
+    parts = [
+        *template.controls, "\\", "\\\\", "<", "|>", "<\\/s>", "$1", "\n", "\r", "é😀", template.closing[:-1]
+    ]
     roles = ["user", "assistant", "assistant", f"a{template.separator}\n"]
-    turns = [(min(n % 9, 3), draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(6)))) for n in range(180)]
-    log = events(spark, [(conv_id, n, n, "start", role, text) for n, (conv_id, role, text) in enumerate(turns)])
+    turns = [
+        (min(n % 9, 3), draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(6))))
+        for n in range(180)
+    ]
+    log = events(
+        spark, [(conv_id, n, n, "start", role, text) for n, (conv_id, role, text) in enumerate(turns)]
+    )
     pieces = format_conversations(log, template, turns_per_piece=10)
-    assert {text.count(marker) for (text,) in rows(pieces, "formatted") for marker in template.controls[:3]} == {10}
+    assert {
+        text.count(marker) for (text,) in rows(pieces, "formatted") for marker in template.controls[:3]
+    } == {10}
     expected = []
     for conv_id in range(4):
         own = [turn[1:] for turn in turns if turn[0] == conv_id]
         masked = "".join(text for role, text in own if role == "assistant")
-        expected.append((conv_id, len(own), sha256("".join(f"{r}\n{t}\n" for r, t in own)), len(masked), sha256(masked)))
+        expected.append(
+            (conv_id, len(own), sha256("".join(f"{r}\n{t}\n" for r, t in own)), len(masked), sha256(masked))
+        )
     assert rows(audit_formatting(pieces, template).drop("formatted_chars")) == expected
 
 

@@ -11,12 +11,16 @@ ITEM = prose("item", 30)
 
 
 def write_benchmark(spark, folder) -> str:
-    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    clean = [(n, prose(n, 100), "en", "a" if n < 30 else "b") for n in range(90)] + [(None, prose("x", 100), None, None)]
+    clean = [(n, prose(n, 100), "en", "a" if n < 30 else "b") for n in range(90)] + [
+        (None, prose("x", 100), None, None)
+    ]
     junk = [(100, None), (101, ""), (102, "spam " * 50_000), (103, prose(103, 100).replace(" ", " | "))]
     copies = [(200, clean[0][1]), (201, edited(clean[1][1], 0, 1)), clean[2]]
     leak = [(300, f"{prose(300, 60_000)} {ITEM}")]
@@ -27,7 +31,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs = as_scratch_table(stage(spark, docs, folder))
         ids.append(Counter(doc_id for (doc_id,) in rows(docs, "doc_id")))
 
-    assert ids[:3] == [Counter(row[0] for row in kept) for kept in (clean + copies + leak, clean + leak, clean)]
+    assert ids[:3] == [
+        Counter(row[0] for row in kept) for kept in (clean + copies + leak, clean + leak, clean)
+    ]
     assert set(ids[3]) < set(ids[2]) and ids[3].total() == len(clean) and ids[3][None] == 3
     assert {ids[3][n] for n in range(30)} == {2, 3} and ids[4] == ids[3]
     assert docs.columns == [*columns, "shard", "slot"] and len(set(rows(docs, "shard", "slot"))) == len(clean)

@@ -41,10 +41,22 @@ def unmarked_page(n: int) -> tuple[str, str]:
     ("markup", "text"),
     [
         ("<p>a <b>bo</b>ld\n\t word<br>next &amp;amp; &#x1F600; &lt;p&gt;", "a bold word\nnext &amp; 😀 <p>"),
-        ('<title>t</title><script>a="</p>"</script><!-- <p>no --><style>p{}</style><P title="a>b">yes', "yes"),
-        ("<article><header><h1>Head</h1>by me</header><p>text<aside>no</aside><footer>no</footer></article>", "Head\ntext"),
-        ("<main><p>text<form><p>no</form><div id=comments><article>a much longer reply</article></div></main>", "text"),
-        ("<form><div class='has-sidebar'><h1>Head</h1><p>text of it</div><div class=sidebar>no</div></form>", "Head\ntext of it"),
+        (
+            '<title>t</title><script>a="</p>"</script><!-- <p>no --><style>p{}</style><P title="a>b">yes',
+            "yes",
+        ),
+        (
+            "<article><header><h1>Head</h1>by me</header><p>text<aside>no</aside><footer>no</article>",
+            "Head\ntext",
+        ),
+        (
+            "<main><p>text<form><p>no</form><div id=comments><article>a much longer reply</main>",
+            "text",
+        ),
+        (
+            "<form><div class='has-sidebar'><h1>Head</h1><p>text of it</div><div class=sidebar>no</form>",
+            "Head\ntext of it",
+        ),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p hidden>no</article>", "a\nb\nc\nd"),
         ("<nav>no</nav><article></article><div class='cookie-bar'>no</div>", ""),
         ("1 < 2 </div> plain <p class='cut", "1 < 2\nplain"),
@@ -58,7 +70,9 @@ def test_a_page_on_its_own(markup, text):
 
 def test_classes_must_be_ordered_and_nested():
     classes = Classes([[1, 2, 3], [4, 5], [6, 7]])
-    assert list(classes.slots([0, 1, 4, 0, 5, 0, 2, 0, 3])) == ["", None, None, "/0.0/1.0", None, "/0.0", None, "/0.1", None]
+    assert list(classes.slots([0, 1, 4, 0, 5, 0, 2, 0, 3])) == [
+        "", None, None, "/0.0/1.0", None, "/0.0", None, "/0.1", None
+    ]
     assert classes.broken([1, 4, 2, 5, 3]) == {1}
     assert classes.broken([1, 2, 7, 6, 3]) == {2}
     assert classes.broken([6, 1, 7, 2, 3, 4]) == {1, 2}
@@ -75,20 +89,32 @@ def test_the_template_corrects_what_single_pages_get_wrong(spark, tight_limits):
     table = pages(spark, [(n, f"https://News.example:80/{n}", markup) for n, (markup, _) in enumerate(site)])
     templates = deduce_templates(table.where("page_id < 20"))
     assert rows(templates, "host") == [("news.example",)]
-    assert rows(extract_main_text(table, templates), "page_id", "text") == [(n, page[1]) for n, page in enumerate(site)]
+    assert rows(extract_main_text(table, templates), "page_id", "text") == [
+        (n, page[1]) for n, page in enumerate(site)
+    ]
 
 
 def test_odd_rows_and_a_host_full_of_one_article(spark):
     article, long = prose("copied", 50), prose("long", 200_000)
     odd = [
-        *((n, f"http://copies.example/{n}", f"<nav>{n}</nav><article><h1>Head</h1><p>{article}") for n in range(8)),
+        *(
+            (n, f"http://copies.example/{n}", f"<nav>{n}</nav><article><h1>Head</h1><p>{article}")
+            for n in range(8)
+        ),
         *[(8, "http://twice.example", "<p>twice")] * 2,
         (9, None, f"<p>{long}"),
         (10, "::", None),
         (None, "", ""),
     ]
     result = extract_main_text(with_clashes(pages(spark, odd), "host", "classes", "text"))
-    expected = [(None, ""), *((n, f"Head\n{article}") for n in range(8)), (8, "twice"), (8, "twice"), (9, long), (10, "")]
+    expected = [
+        (None, ""),
+        *((n, f"Head\n{article}") for n in range(8)),
+        (8, "twice"),
+        (8, "twice"),
+        (9, long),
+        (10, ""),
+    ]
     assert rows(result, "page_id", "text") == expected
     assert_carried(result, "host", "classes")
     assert extract_main_text(pages(spark, [])).count() == 0

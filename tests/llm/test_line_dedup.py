@@ -22,14 +22,20 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
     for doc_id, text in enumerate(texts):
         lines = (text or "").split("\n")
         keys = [ascii_lower(line.strip(" \t\n\v\f\r")) for line in lines]
-        kept = [line for line, key in zip(lines, keys) if len(key) < 10 or holders.setdefault(key, doc_id) == doc_id]
+        kept = [
+            line
+            for line, key in zip(lines, keys)
+            if len(key) < 10 or holders.setdefault(key, doc_id) == doc_id
+        ]
         results.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
     return results
 
 
 def test_random_lines_with_one_in_most_documents(spark, tight_limits):
     draw = random.Random(0)
-    lines = ["", "nine char", "ten chars!", " TEN CHARS!\r", "\vten chars!\f", " ten chars!", "😀" * 9, "😀" * 10]
+    lines = [
+        "", "nine char", "ten chars!", " TEN CHARS!\r", "\vten chars!\f", " ten chars!", "😀" * 9, "😀" * 10
+    ]
     lines += ["École normale", "école normale", "ÉCOLE NORMALE", *["the most common line"] * 20]
     lines += [f"line number {n}" for n in range(150)]
     texts = [None, "", "\n", *("\n".join(draw.choices(lines, k=draw.randrange(12))) for _ in range(200))]
@@ -46,7 +52,13 @@ def test_bitmaps_are_runs_from_range_sorted_hashes(spark):
 
 
 def test_null_ids_shared_ids_and_repeated_rows(spark):
-    odd = [(None, "a shared line\nx"), (None, None), *[(1, "a shared line")] * 2, (2, "y\na shared line"), (2, "z")]
+    odd = [
+        (None, "a shared line\nx"),
+        (None, None),
+        *[(1, "a shared line")] * 2,
+        (2, "y\na shared line"),
+        (2, "z"),
+    ]
     result = dedup_lines(with_clashes(documents(spark, odd), "doc", "keep", "n_lines"))
     assert rows(result, *RESULT) == [
         (None, 1, 0, ""),

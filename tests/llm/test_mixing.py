@@ -42,7 +42,9 @@ def assert_on_target(ledger: list[tuple]) -> None:
 def test_capped_and_hot_sources_meet_their_targets_in_every_plan(spark):
     counts = {"Z": 3, "a": 40, "b": 400, "é": 25, "😀": 60, None: 50}
     table = [(f"{source}{n}", source) for source, count in counts.items() for n in range(count)]
-    docs = documents(spark, [(i, prose(seed, 5 + i % 40), "en", source) for i, (seed, source) in enumerate(table)])
+    docs = documents(
+        spark, [(i, prose(seed, 5 + i % 40), "en", source) for i, (seed, source) in enumerate(table)]
+    )
     ledger = rows(plan_mix(docs, cyclic_weights(docs, (5, 2, 1))).ledger())
     assert_on_target([row[1:] for row in ledger])
     with settings(spark, TIGHT_LIMITS | {"spark.sql.shuffle.partitions": 3}):
@@ -67,9 +69,13 @@ def test_odd_rows_are_copied_as_the_ledger_says(spark):
         (5, "never weighed", "en", "unknown"),
     ]
     docs = with_clashes(documents(spark, odd), "size", "copies", "weight", "draw", "source_key")
-    weights = spark.createDataFrame([("up", 1.0), ("up", 1.0), ("blank", 1.0), (None, 1.0)], "source string, weight double")
+    weights = spark.createDataFrame(
+        [("up", 1.0), ("up", 1.0), ("blank", 1.0), (None, 1.0)], "source string, weight double"
+    )
     mix = plan_mix(docs, weights)
-    assert rows(mix.ledger(), "doc_id", "copies") == [(None, 3), (1, 3), (1, 3), (2, 0), (3, 0), (4, 1), (5, 0)]
+    assert rows(mix.ledger(), "doc_id", "copies") == [
+        (None, 3), (1, 3), (1, 3), (2, 0), (3, 0), (4, 1), (5, 0)
+    ]
     mixed = mix.apply(docs)
     assert mixed.columns == docs.columns and Counter(rows(mixed, "doc_id")) == {(None,): 3, (1,): 6, (4,): 1}
     assert_carried(mixed, "size", "copies", "weight", "draw", "source_key")

@@ -24,7 +24,9 @@ def is_held_out(doc_id: int) -> bool:
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
-    docs = documents(spark, enumerate(["a small cat sleeps here", "a small dog sleeps here", "we count taxes in spring"]))
+    docs = documents(
+        spark, enumerate(["a small cat sleeps here", "a small dog sleeps here", "we count taxes in spring"])
+    )
     vectors = fit_word_vectors(docs.coalesce(1))
     cat, dog, taxes = pool(pa.array(["cat", "dog", "taxes"]), vectors)[:, :N_DIMENSIONS]
     assert cat @ dog == pytest.approx(1) and abs(cat @ taxes) < 0.5
@@ -44,9 +46,18 @@ def test_the_network_learns_what_no_line_separates_and_is_calibrated():
 
 def test_odd_rows_and_labels(spark):
     table = [(n, prose(n, 60) if n % 2 else f"buy now{n} $$$ " * 20) for n in range(120)]
-    odd = [(None, prose("none", 60)), (200, None), (201, ""), (202, " \n"), (203, prose("long", 200_000)), table[1]]
+    odd = [
+        (None, prose("none", 60)),
+        (200, None),
+        (201, ""),
+        (202, " \n"),
+        (203, prose("long", 200_000)),
+        table[1],
+    ]
     docs = with_clashes(documents(spark, table + odd), "label", "features", "score")
-    marks = labels(spark, [*((n, n % 2) for n in range(100)), (1, 1), (None, 1), (101, None), (103, 7), (999, 0)])
+    marks = labels(
+        spark, [*((n, n % 2) for n in range(100)), (1, 1), (None, 1), (101, None), (103, 7), (999, 0)]
+    )
     scored = fit_classifier(docs, marks, max_examples=80).score(docs)
     assert_carried(scored, "label", "features")
     found = rows(scored, "doc_id", "score")
@@ -64,10 +75,14 @@ def test_nothing_to_learn_from(spark):
 
 def test_query_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_path):
     found = rows(quality_classifier(spark, sample_dir))
-    assert all(held_out == is_held_out(i) and predicted == (score >= 0.3) for i, held_out, score, predicted in found)
+    assert all(
+        held_out == is_held_out(i) and predicted == (score >= 0.3) for i, held_out, score, predicted in found
+    )
     marks = records(sample_dir, "labels")
     predictions = {doc_id: predicted for doc_id, held_out, _, predicted in found if held_out}
-    assert np.mean([predictions[m["doc_id"]] == m["quality"] for m in marks if m["doc_id"] in predictions]) > 0.9
+    assert np.mean(
+        [predictions[m["doc_id"]] == m["quality"] for m in marks if m["doc_id"] in predictions]
+    ) > 0.9
 
     flipped = [mark | {"quality": mark["quality"] ^ is_held_out(mark["doc_id"])} for mark in marks]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")

@@ -23,7 +23,9 @@ def measures_by_hand(doc_id: int, text: str | None) -> tuple:
     repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(split) < 20 or 100 * len(repeated) > 30 * len(split)
-    return doc_id, len(split), len("".join(split)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return doc_id, len(split), len("".join(split)), symbols, len(lines) - len(set(lines)), len(
+        repeated
+    ), failed
 
 
 def with_symbols(seed: object) -> str:
@@ -32,7 +34,9 @@ def with_symbols(seed: object) -> str:
 
 def test_measures_are_exact(spark):
     draw = random.Random(0)
-    texts = [None, "", " \t\r\n\v\f", "a\n\na\n \n \na\r\na", "😀 x y <#>", "a " * 8, "a " * 9, prose(0, 100_000)]
+    texts = [
+        None, "", " \t\r\n\v\f", "a\n\na\n \n \na\r\na", "😀 x y <#>", "a " * 8, "a " * 9, prose(0, 100_000)
+    ]
     texts += ["".join(draw.choices(["a ", "b ", "ab\n"], k=draw.randrange(200))) for _ in range(60)]
     texts.append(f"{prose(1, 9)} {prose(2, 42)} {prose(1, 9)}")
     measured = rows(measure_documents(documents(spark, enumerate(texts))), *MEASURES)
@@ -41,7 +45,9 @@ def test_measures_are_exact(spark):
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.random.default_rng(0).lognormal(0, 2, 3000)
-    table = spark.createDataFrame([("all", n % 3, float(v)) for n, v in enumerate(values)], "key string, day int, v double")
+    table = spark.createDataFrame(
+        [("all", n % 3, float(v)) for n, v in enumerate(values)], "key string, day int, v double"
+    )
     daily = build_sketches(table, ["key", "day"], "v")
     [found] = read_quantiles(daily, ["key"], {"low": 0.1, "high": 0.9}).collect()
     expected = np.quantile(values, [0.1, 0.9], method="inverted_cdf")
@@ -53,11 +59,15 @@ def two_habits(spark):
     """Symbols are usual in one source and not in the other; document 0 has them in the wrong one."""
     table = [(n, prose(n, 60), "en", "news") for n in range(1, 400)]
     table += [(n, with_symbols(n), "en", "code") for n in range(400, 460)]
-    return documents(spark, [(0, with_symbols(0), "en", "news"), (460, with_symbols(460), "en", "tiny"), *table])
+    return documents(
+        spark, [(0, with_symbols(0), "en", "news"), (460, with_symbols(460), "en", "tiny"), *table]
+    )
 
 
 def test_fences_follow_the_source_and_small_groups_follow_their_language(two_habits, tight_limits):
-    assert rows(judge_documents(two_habits).where("NOT kept"), "doc_id", "outliers") == [(0, ["symbols"]), (460, ["symbols"])]
+    assert rows(judge_documents(two_habits).where("NOT kept"), "doc_id", "outliers") == [
+        (0, ["symbols"]), (460, ["symbols"])
+    ]
 
 
 def test_saved_sketches_judge_a_later_batch(spark, two_habits):
@@ -67,7 +77,9 @@ def test_saved_sketches_judge_a_later_batch(spark, two_habits):
 
 
 def test_odd_rows(spark):
-    good = [(None, prose(0, 50), None, None), *[(1, prose(1, 50), "en", None)] * 2, (2, prose(2, 50), None, "web")]
+    good = [
+        (None, prose(0, 50), None, None), *[(1, prose(1, 50), "en", None)] * 2, (2, prose(2, 50), None, "web")
+    ]
     bad = [(None, None, None, None), (2, "too short", None, "web"), *[(3, "", "en", "web")] * 2]
     docs = with_clashes(documents(spark, good + bad), "kept", "n_words", "rejected", "text_key")
     kept = filter_documents(docs)

@@ -40,7 +40,9 @@ def assert_proportional(shards: list[int], layout: list[Place]) -> None:
 
 def assert_gapless(shards_and_slots: list[tuple]) -> None:
     counts = Counter(shard for shard, _ in shards_and_slots)
-    assert sorted(shards_and_slots) == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert sorted(shards_and_slots) == [
+        (shard, slot) for shard in sorted(counts) for slot in range(counts[shard])
+    ]
 
 
 @pytest.mark.parametrize("n_shards", [1, 4, 6, 16, 17, 20])
@@ -80,7 +82,9 @@ def test_slots_do_not_depend_on_partitioning(spark):
 
 
 def test_odd_rows_all_get_a_slot(spark):
-    odd = [(None, "no id"), (None, None), (1, ""), (2, "x" * 10**6), (3, "twice"), (3, "twice"), (-(2**63), "a")]
+    odd = [
+        (None, "no id"), (None, None), (1, ""), (2, "x" * 10**6), (3, "twice"), (3, "twice"), (-(2**63), "a")
+    ]
     result = assign_shards(with_clashes(documents(spark, odd), "draw", "shard", "Slot"), regular_layout(2))
     assert_carried(result, "draw")
     assert_gapless(rows(result, "shard", "slot"))
@@ -100,7 +104,9 @@ def test_query(spark, sample_dir):
     assert_native(result)
     texts = {row["doc_id"]: row["text"].encode() for row in records(sample_dir, "documents")}
     found = result.collect()
-    assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {
+        i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()
+    }
     assert_gapless([(row.shard, row.slot) for row in found])
     assert {row.shard for row in found} == set(range(16))
     assert {row.grown_shard for row in found if row.grown_shard != row.shard} == {16}

@@ -37,7 +37,9 @@ def brute_force(texts: list[str | None], length: int, keep_first: bool) -> list[
 
 def assert_exact(spark, texts: list[str | None], length: int, keep_first: bool) -> None:
     found = find_repeats(documents(spark, enumerate(texts)).repartition(3), length, keep_first)
-    actual = [([tuple(span) for span in row.removed], bytes(row.kept_bytes)) for row in sorted(found.collect())]
+    actual = [
+        ([tuple(span) for span in row.removed], bytes(row.kept_bytes)) for row in sorted(found.collect())
+    ]
     assert actual == brute_force(texts, length, keep_first)
 
 
@@ -58,7 +60,9 @@ def test_factors_are_the_longest_earlier_matches(text, least):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_passages_overlaps_and_edge_lengths(spark, keep_first):
     passage, base = prose("passage", 70), prose("base", 300)
-    exact, short = passage.encode()[:200].decode(errors="ignore").ljust(200, "."), "".join(map(str, range(200)))[:199]
+    exact, short = passage.encode()[:200].decode(errors="ignore").ljust(200, "."), "".join(
+        map(str, range(200))
+    )[:199]
     texts = [
         *(f"{prose(n, 30)} {passage} {prose(-n, 30)}" for n in range(1, 5)),
         *(base, base, edited(base, 1, 3), edited(base, 2, 8)),
@@ -72,13 +76,17 @@ def test_passages_overlaps_and_edge_lengths(spark, keep_first):
 def test_random_texts_of_few_letters(spark, length, keep_first):
     draw = random.Random(length)
     pieces = ["a", "b", "é", "\0", "ab" * (length // 4), "abb" * (length // 5)]
-    assert_exact(spark, ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(150)], length, keep_first)
+    assert_exact(
+        spark, ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(150)], length, keep_first
+    )
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_a_passage_in_most_documents_is_split_over_lanes(spark, keep_first):
     passage = prose("common", 12)
-    assert_exact(spark, [f"{prose(n, 2)} {passage} {prose(-n, 2)}" for n in range(3 * MOST_RUNS)], 40, keep_first)
+    assert_exact(
+        spark, [f"{prose(n, 2)} {passage} {prose(-n, 2)}" for n in range(3 * MOST_RUNS)], 40, keep_first
+    )
 
 
 def test_a_text_longer_than_a_block(spark):
@@ -92,7 +100,9 @@ def test_null_ids_shared_ids_and_repeated_rows(spark):
     odd = [(None, first), (7, first), (1, second), (1, second), (2, third), (2, "other"), (None, None)]
     docs = with_clashes(documents(spark, odd).repartition(4), "doc", "start", "removed", "KEPT_BYTES")
     assert_carried(find_repeats(docs), "doc", "start")
-    assert rows(remove_repeats(docs), "doc_id", "text") == rows(documents(spark, [(None, ""), *odd[1:]]), "doc_id", "text")
+    assert rows(remove_repeats(docs), "doc_id", "text") == rows(
+        documents(spark, [(None, ""), *odd[1:]]), "doc_id", "text"
+    )
     assert find_repeats(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
         find_repeats(docs, length=7)
@@ -106,7 +116,13 @@ def test_removal_never_splits_a_character(spark):
 def test_query_is_exact_and_shuffles_the_texts_once(spark, sample_dir):
     docs = sorted(records(sample_dir, "documents"), key=lambda row: row["doc_id"])
     expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            row["doc_id"],
+            size := len(row["text"].encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for row, (spans, kept) in zip(docs, brute_force([row["text"] for row in docs], 200, False))
     ]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
