@@ -62,7 +62,8 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     originals = _identified(texts).join(hinted(later_copies), "row", "left_anti").select("node", "text")
 
     prefixes = as_scratch_table(_signature_prefixes(originals, rows.metrics["size"] or 0, similarity))
-    leaders = _link_buckets(prefixes.where("n_holders IS NOT NULL"), originals, similarity)
+    entered = prefixes.where("n_holders IS NOT NULL")
+    leaders = _link_buckets(entered, _suspect_texts(entered, nodes, texts), similarity)
     groups = nodes.join(hinted(leaders), "node").groupBy("leader").agg(F.min("first").alias("group_first"))
     sizes = prefixes.where("n_holders IS NULL").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
     described = (
@@ -132,12 +133,17 @@ def _signature_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity)
     )
 
 
-def _link_buckets(prefixes: DataFrame, originals: DataFrame, similarity: Similarity) -> Sized:
+def _suspect_texts(prefixes: DataFrame, nodes: DataFrame, texts: DataFrame) -> Sized:
+    """The ``text`` of every ``node`` in a bucket, fetched by its first row so that copies are no hot key."""
+    suspects = prefixes.groupBy("node").agg(F.expr("bool_or(bucket IS NULL) AS crowded"))
+    firsts = suspects.join(nodes, "node").select("first.doc_id", "node", "crowded")
+    fetched = _identified(texts).join(hinted(_store(_identified(firsts).select("row", "crowded"))), "row")
+    distinct = fetched.select("node", "text", "crowded").dropDuplicates(["node"])
+    return _store(distinct, crowds="bool_or(crowded)")
+
+
+def _link_buckets(prefixes: DataFrame, texts: Sized, similarity: Similarity) -> Sized:
     """The ``leader`` of every ``node`` that links with another."""
-    suspects = _store(prefixes.groupBy("node").agg(F.expr("bool_or(bucket IS NULL) AS crowded")))
-    texts = _store(
-        originals.join(hinted(suspects), "node").dropDuplicates(["node"]), crowds="bool_or(crowded)"
-    )
     members = prefixes.where("bucket IS NOT NULL").selectExpr(
         "bucket", "node", "n_shingles", "n_shingles AS reach"
     )
