@@ -30,7 +30,6 @@ from segue.plans.staging import Sized, as_scratch_table, stage
 
 # A mailbox is sized for the signatures of this much text, about one and a half million.
 TEXT_BYTES_PER_MAILBOX = 8 << 20
-MAILBOXES_PER_PARTITION = 4
 
 # The texts that one task compares. A text counts once for every started thousand of its shingles.
 TILE_TEXTS = Limit("spark.segue.tileTexts", 1000)
@@ -104,8 +103,8 @@ def _signature_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity)
     Buckets are ordered from rare to common, the crowd last, with a null ``bucket``. The first one
     that two linked nodes share is followed, in both, by all the matches that they need.
     """
-    fewest_mailboxes = MAILBOXES_PER_PARTITION * SHUFFLE_PARTITIONS.of(texts)
-    n_mailboxes = max(n_bytes // TEXT_BYTES_PER_MAILBOX, fewest_mailboxes)
+    n_tasks = SHUFFLE_PARTITIONS.of(texts)
+    n_mailboxes = n_tasks * (n_bytes // (n_tasks * TEXT_BYTES_PER_MAILBOX) + 1)
     post = partial(partenum.post_signatures, similarity=similarity, n_mailboxes=n_mailboxes)
 
     def match(mail: pa.Table) -> pa.Table:
@@ -113,7 +112,8 @@ def _signature_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity)
 
     # Sorted, so that a retried task numbers its signers as before.
     packets = texts.sortWithinPartitions("node").mapInArrow(post, from_arrow_schema(partenum.PACKETS))
-    matches = packets.groupBy("mailbox").applyInArrow(match, from_arrow_schema(partenum.MATCHES))
+    mailboxes = packets.repartitionById(n_tasks, "mailbox").groupBy("mailbox")
+    matches = mailboxes.applyInArrow(match, from_arrow_schema(partenum.MATCHES))
     from_the_end = Window.partitionBy("signer").orderBy(F.desc_nulls_last("n_holders"), "bucket")
     whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

@@ -16,7 +16,7 @@ from segue.llm.kernels.shingles import LOWER_CASE, as_sets, hash_shingles, shing
 # A signer is one text in one size band. Its own row passes through matching unchanged.
 _SIGNER = [("signer", pa.int64()), ("node", pa.binary()), ("n_shingles", pa.int64()), ("needed", pa.int64())]
 PACKETS = pa.schema(
-    [*_SIGNER, ("mailbox", pa.int64()), ("signatures", pa.binary()), ("senders", pa.binary())]
+    [*_SIGNER, ("mailbox", pa.int32()), ("signatures", pa.binary()), ("senders", pa.binary())]
 )
 MATCHES = pa.schema([*_SIGNER, ("n_holders", pa.int64()), ("bucket", pa.int64())])
 
@@ -194,7 +194,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mailbox(hashes: np.ndarray, n_mailboxes: int) -> np.ndarray:
-    return ((hashes >> 32) * n_mailboxes >> 32).view(np.int64)
+    return ((hashes >> 32) * n_mailboxes >> 32).astype(np.int32)
 
 
 def _pack(signatures: np.ndarray, senders: np.ndarray, first_signer: int, n_mailboxes: int) -> pa.RecordBatch:
