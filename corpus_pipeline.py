@@ -17,6 +17,8 @@ from segue.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_corpus
 from segue.llm.sharding import assign_shards, regular_layout
 from segue.plans.staging import as_scratch_table
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included. Repeated rows share a verdict."""
@@ -28,11 +30,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without words resemble nothing and stay.
     """
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the table ``benchmark``. Null and empty texts stay."""
+    _prefer_small_batches(spark)
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
@@ -46,6 +50,16 @@ def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return assign_shards(docs, regular_layout(N_SHARDS))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the JVM's heap. The setting stays in force, because the
+    stages run lazily, and it changes no result.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", apply_quality_rules),
     ("jaccard_join", keep_one_per_group),
