@@ -172,5 +172,8 @@ def _unmark_wrappers(elements: list[Element]) -> None:
 
 
 def _is_headline(element: Element) -> bool:
+    """The ``h1`` in an article's own header belongs to the article, unlike the rest of that header."""
     header = element.parent
-    return element.name == "h1" and header.parent.name in ("article", "main") and not header.parent.furniture
+    if element.name != "h1" or header.name != "header":
+        return False
+    return header.parent.name in ("article", "main") and not header.parent.furniture

@@ -46,7 +46,7 @@ def unmarked_page(n: int) -> tuple[str, str]:
             "yes",
         ),
         (
-            "<article><header><h1>Head</h1>by me</header><p>text<aside>no</aside><footer>no</article>",
+            "<article><header><h1>Head</h1>by me</header><p>text<aside><h1>no</aside><footer>no</article>",
             "Head\ntext",
         ),
         (
