@@ -166,6 +166,21 @@ def test_a_track_that_an_update_brings_reaches_the_submission(spark, tmp_path):
     run("submit", out, out, out, *TEAM, "--length", 3, "--line-end", "crlf")
     assert text_of(Store(spark, str(out)).folders("submission-v1")).endswith("\r\n5,b,new,\r\n")
 
+    merged = Store(spark, str(out))
+    run("merge-lookups", tmp_path / "playlist_updates", out, "--entities", "track")
+    run("compact-matrix", out)
+    assert Store(spark, str(out)).number == merged.number + 1
+    at_once = tmp_path / "at_once"
+    run("refresh", *(tmp_path / name for name in tables), challenge, at_once, *TEAM, "--length", 3)
+    assert text_of(Store(spark, str(at_once)).folders("submission-v1")).endswith("\n5,b,new,\n")
+
+
+def test_a_seed_shuffles_the_pool_of_the_whole_run(spark, tmp_path):
+    challenge, output = write_slice(tmp_path, "challenge.json", playlist(5, "")), tmp_path / "out"
+    run("all", write_corpus(tmp_path / "data"), challenge, output, *TEAM, "--seed", 7)
+    [(pool,)] = rows(popular_pool(spark.range(1).toDF("request_id"), 6, 7), "pool")
+    assert pool != sorted(pool) and rows(read_answers(Store(spark, str(output))), "seeds") == [(pool[:5],)]
+
 
 def test_exports_quarantine_lines_with_the_reason(spark, tmp_path, model):
     predictions, output = tmp_path / "predictions.csv", tmp_path / "out"
