@@ -109,6 +109,10 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
         return f"{WORD_BYTES}L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
         return " + ".join(_bytes_sql(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    if isinstance(kind, T.MapType):
+        keys = _bytes_sql(f"map_keys({value})", T.ArrayType(kind.keyType))
+        values = _bytes_sql(f"map_values({value})", T.ArrayType(kind.valueType))
+        return f"{keys} + {values}"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"{WORD_BYTES}L * (1 + greatest(size({value}), 0))"
     if isinstance(kind, T.ArrayType):

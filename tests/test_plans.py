@@ -29,6 +29,11 @@ def test_stage_measures_rows_bytes_and_metrics(spark):
     assert 4000 < staged.n_bytes < 5000
 
 
+def test_stage_counts_what_maps_hold(spark):
+    table = spark.range(4).selectExpr("if(id = 0, NULL, map(repeat('k', 500), repeat('v', 500))) AS pairs")
+    assert 3000 < stage(table).n_bytes < 3500
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(
         sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
