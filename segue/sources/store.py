@@ -127,7 +127,8 @@ class MergedTable:
     def merge(self, commit: Commit, changes: DataFrame) -> None:
         """Apply ``changes``, which hold no key twice."""
         folders = commit.store.folders(self.name)
-        kept, tier = commit.state.get(f"{self.name}.tiers", [0] * len(folders))[: len(folders)], 0
+        noted = commit.state.get(f"{self.name}.tiers", [])
+        kept, tier = (noted + [0] * len(folders))[: len(folders)], 0
         while kept[-MOST_PARTS:] == [tier] * MOST_PARTS:
             kept, tier = kept[:-MOST_PARTS], tier + 1
         if tier:
@@ -146,6 +147,11 @@ class MergedTable:
         ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(commit.append(self.name))
 
 
+def append_rows(commit: Commit, name: str, rows: DataFrame) -> None:
+    """Add ``rows`` to a Parquet dataset that only grows, keeping its folders few however often it does."""
+    MergedTable(name, rows.schema.toDDL(), lambda parts: parts).merge(commit, rows)
+
+
 def locate(spark: SparkSession, path: str, name: str) -> list[str]:
     """The folders of the dataset ``name`` if ``path`` is a job's output, otherwise ``path`` itself."""
     store = Store(spark, path)

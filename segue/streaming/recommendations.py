@@ -11,7 +11,7 @@ from segue.operators.recommender import ranked_picks, recommend
 from segue.operators.request_lines import parse_requests, split_requests
 from segue.plans.staging import run_together
 from segue.sources.matrix import SavedMatrix
-from segue.sources.store import Commit, Store
+from segue.sources.store import Commit, Store, append_rows
 from segue.streaming.runner import start_stream
 
 RECOMMENDATIONS = "recommendations"
@@ -32,12 +32,12 @@ def stream_answers(
         def write_picks() -> None:
             picks = ranked_picks(recommend(valid, saved.read_edges(), saved.n_items, rules), "pid")
             rows = picks.selectExpr("request_id AS line_no", "rank", "pid", "item_id")
-            rows.write.parquet(commit.append(RECOMMENDATIONS))
+            append_rows(commit, RECOMMENDATIONS, rows)
 
         run_together(
             batch.sparkSession,
             write_picks,
-            lambda: malformed.write.parquet(commit.append(MALFORMED_REQUESTS)),
+            lambda: append_rows(commit, MALFORMED_REQUESTS, malformed),
         )
 
     return start_stream(lines, output, answer, every)

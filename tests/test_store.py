@@ -6,7 +6,7 @@ import pytest
 
 from segue.operators.cooccurrence import sum_edges
 from segue.sources import store as store_module
-from segue.sources.store import MergedTable, Store, locate
+from segue.sources.store import MergedTable, Store, append_rows, locate
 from tests.support import rows
 
 
@@ -64,3 +64,17 @@ def test_merges_are_folded_on_reading_and_compacted_in_time(spark, tmp_path, mon
     assert rows(table.read(store)) == [(2, 3, 1)]
     merge("(2, 3, 5L)")
     assert rows(table.parts(store)) == [(2, 3, 6)]
+
+
+def test_a_growing_dataset_keeps_every_row_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_PARTS", 2)
+    store = Store(spark, str(tmp_path))
+    for batch in range(12):
+        arrived = spark.range(batch % 3).selectExpr("7 AS n")
+        with store.commit() as commit:
+            if batch == 4:
+                arrived.write.parquet(commit.append("numbers"))
+            else:
+                append_rows(commit, "numbers", arrived)
+        assert len(store.folders("numbers")) <= 4
+    assert rows(store.read("numbers", "n int")) == [(7,)] * 12
