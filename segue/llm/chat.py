@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.llm.columns import group_key, or_empty
-from segue.plans.ranking import OrderedGroups
+from segue.plans.joins import SkewedRows
+from segue.plans.partitioning import spread_by
+from segue.plans.ranking import OrderedGroups, large_groups
 from segue.plans.staging import as_scratch_table
 
 # The kinds of event. A delta appends its text; the others discard what the message held before.
@@ -48,7 +50,9 @@ class Template:
     def escape(self, text: Column) -> Column:
         """``text`` in the form in which it is rendered."""
         heads = "|".join(f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
-        return F.regexp_replace(text, rf"\\|{heads}", r"$0\\")
+        # Most characters are ruled out by one test, before the alternatives are tried one by one.
+        initials = re.escape("".join(sorted({control[0] for control in self.controls})))
+        return F.regexp_replace(text, rf"(?=[\\{initials}])(?:\\|{heads})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of :meth:`escape`."""
@@ -77,8 +81,22 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_piece: int = 256,
 ) -> DataFrame:
-    """:func:`fold_events`, then :func:`render_messages`."""
-    return render_messages(as_scratch_table(fold_events(events)), template, trained_roles, turns_per_piece)
+    """The result of :func:`fold_events` and then :func:`render_messages`, which define all odd cases.
+
+    The log is shuffled once, by conversation, and is sorted, folded and rendered where it lands. Only
+    a conversation with too many events for one task is spread further, by message and then by piece.
+    """
+    log = _usable(events).withColumn("conversation", group_key("conv_id"))
+    huge = large_groups(log, ["conversation"])
+    split = SkewedRows(log, "conversation")
+    ordinary = split.join(huge, "left_anti") if huge.n_rows else log
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_turn_order())) - 1
+    turns = fold_events(spread_by(ordinary, "conv_id")).withColumn("place", place)
+    pieces = _render_turns(turns, template, trained_roles, turns_per_piece)
+    if not huge.n_rows:
+        return pieces
+    messages = as_scratch_table(fold_events(split.join(huge, "left_semi")))
+    return pieces.unionByName(render_messages(messages, template, trained_roles, turns_per_piece))
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -98,8 +116,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     message = Window.partitionBy("conv_id", "message_id")
     in_order = message.orderBy(F.asc_nulls_last("seq"), kind == DELTA, "kind", "role", "text")
     log = (
-        events.select("conv_id", "message_id", "seq", "kind", "role", "text")
-        .where(kind.isin(*KINDS))
+        _usable(events)
         .withColumn("step", F.dense_rank().over(in_order))
         .withColumn("live", step >= F.max(F.when(kind != DELTA, step).otherwise(0)).over(message))
     )
@@ -124,30 +141,9 @@ def render_messages(
     give its whole text. So no row grows with the number of turns. A loss span has the ``start``, from
     0 in its piece, and the ``length`` of the rendered text of a trained role, both in code points.
     """
-    order = [F.asc_nulls_last("seq"), F.asc_nulls_last("message_id")]
-    keyed = messages.withColumn("conversation", group_key("conv_id"))
-    turns = OrderedGroups(keyed, ["conversation"], order).numbered().withColumns(
-        {
-            "piece": F.expr(f"place DIV {turns_per_piece}"),
-            "head": F.concat(
-                F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator)
-            ),
-            "body": template.escape(F.col("text")),
-        }
-    )
-    rendered = F.concat("head", "body", F.lit(template.closing))
-    tail = F.length("body") + len(template.closing)
-    end = F.sum(F.length("head") + tail).over(Window.partitionBy("conversation", "piece").orderBy("place"))
-    span = F.struct((end - tail).cast("int").alias("start"), F.length("body").alias("length"))
-    return (
-        turns.withColumn("span", F.when(F.col("role").isin(*trained_roles), span))
-        .groupBy("conversation", "piece", "conv_id")
-        .agg(
-            concat_in_order(F.col("place"), rendered).alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
-        .select("conv_id", "piece", "formatted", "loss_spans")
-    )
+    keyed = messages.select("conv_id", "message_id", "seq", "role", "text", group_key("conv_id").alias("key"))
+    turns = OrderedGroups(keyed, ["key"], _turn_order()).numbered()
+    return _render_turns(turns, template, trained_roles, turns_per_piece)
 
 
 def audit_formatting(pieces: DataFrame, template: Template = Template()) -> DataFrame:
@@ -180,3 +176,40 @@ def concat_in_order(order: Column, text: Column) -> Column:
     """The aggregate that joins the non-null values of ``text`` by ascending ``order``, copies once."""
     parts = F.collect_set(F.when(text.isNotNull(), F.struct(order, text.alias("text"))))
     return F.array_join(F.sort_array(parts)["text"], "")
+
+
+def _usable(events: DataFrame) -> DataFrame:
+    return events.select("conv_id", "message_id", "seq", "kind", "role", "text").where(
+        F.col("kind").isin(*KINDS)
+    )
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("seq"), F.asc_nulls_last("message_id")]
+
+
+def _render_turns(
+    turns: DataFrame, template: Template, trained_roles: Sequence[str], turns_per_piece: int
+) -> DataFrame:
+    """The pieces for messages that know their ``place`` in the conversation."""
+    escaped = turns.withColumns(
+        {
+            "piece": F.expr(f"place DIV {turns_per_piece}"),
+            "head": F.concat(
+                F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator)
+            ),
+            "body": template.escape(F.col("text")),
+        }
+    )
+    rendered = F.concat("head", "body", F.lit(template.closing))
+    tail = F.length("body") + len(template.closing)
+    end = F.sum(F.length("head") + tail).over(Window.partitionBy("conv_id", "piece").orderBy("place"))
+    span = F.struct((end - tail).cast("int").alias("start"), F.length("body").alias("length"))
+    return (
+        escaped.withColumn("span", F.when(F.col("role").isin(*trained_roles), span))
+        .groupBy("conv_id", "piece")
+        .agg(
+            concat_in_order(F.col("place"), rendered).alias("formatted"),
+            F.sort_array(F.collect_list("span")).alias("loss_spans"),
+        )
+    )

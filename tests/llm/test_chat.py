@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from segue.llm.chat import KINDS, Template, audit_formatting, fold_events, format_conversations
+from segue.plans.limits import GROUP_ROWS
 from tests.llm.support import assert_native, with_clashes
-from tests.support import rows
+from tests.support import plan_of, rows, settings
 
 
 def events(spark, table):
@@ -97,6 +98,21 @@ def test_no_text_forges_a_turn_and_long_conversations_come_in_pieces(spark, tigh
     assert rows(audit_formatting(pieces, template).drop("formatted_chars")) == expected
 
 
+def test_one_shuffle_suffices_and_splitting_huge_conversations_changes_nothing(spark):
+    log = events(
+        spark,
+        [
+            ([None, 1, n][n % 3], n, 2 * n + step, kind, ["user", "assistant"][n % 2], f"{kind} {n}")
+            for n in range(90)
+            for step, kind in enumerate(["start", "delta"])
+        ],
+    )
+    whole = format_conversations(log, turns_per_piece=7)
+    assert plan_of(audit_formatting(whole)).count("Exchange") == 1
+    with settings(spark, {GROUP_ROWS.key: 20}):
+        assert rows(format_conversations(log, turns_per_piece=7)) == rows(whole)
+
+
 def test_odd_events(spark):
     long = "word " * 300_000
     log = [
