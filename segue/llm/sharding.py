@@ -18,14 +18,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segue.llm.columns import OtherColumns, once, uniform
-from segue.llm.running_totals import total_before
+from segue.plans.joins import SkewedRows, hinted
+from segue.plans.limits import SHUFFLE_PARTITIONS
+from segue.plans.ranking import number_rows
+from segue.plans.staging import Sized, stage
 
 LEVELS = ("region", "rack", "shard")
 
+# A shard's slots fall into stretches. Each copy of a document lies STRIDE stretches after the last one,
+# wrapping around, so that copies use all stretches before any is used twice.
+N_STRETCHES, STRIDE = 8, 3
+
+# The rows of an id that is more frequent than this are shuffled like unrelated documents.
+MOST_COPIES = N_STRETCHES
+BINS_PER_PARTITION = 32
+
 
 @dataclass(frozen=True, order=True)
 class Place:
@@ -65,16 +77,32 @@ def shard_of(key: Column, layout: Sequence[Place], seed: int = 0) -> Column:
 def assign_shards(docs: DataFrame, layout: Sequence[Place], seed: int = 0) -> DataFrame:
     """``docs`` with their ``shard`` and their ``slot`` in it, from 0 without gaps.
 
-    Only ``doc_id`` is read, so texts may be null, empty or of any length. Slots shuffle a shard
-    repeatably. Rows with the same id, or with none, take neighbouring slots of one shard. Columns
-    named like the two results are replaced, and an empty table stays empty.
+    ``doc_id`` alone decides the shard, and texts may be null, empty or of any length. Slots shuffle a
+    shard repeatably, whatever the partitioning. Rows with the same id, or with none, share a shard
+    but lie far apart in it, so that training does not see the copies of a mix in a row. Columns named
+    like the two results are replaced, and an empty table stays empty.
+
+    Rows are shuffled once, into bins of their shard, and add their place in the bin to an offset that
+    is counted from the ids alone. One id may hold any share of the rows.
     """
     others = OtherColumns(docs, "doc_id")
-    key = F.col("doc_id")
-    placed = others.rows.withColumns(
-        {"shard": shard_of(key, layout, seed), "draw": uniform(key.cast("string"), F.lit(seed))}
+    key, content = F.col("doc_id").cast("string"), _content_hash(others.rows)
+    shard = shard_of(key, layout, seed)
+    weights = [place.weight for place in layout if not place.vacant]
+    n_bins = math.ceil(BINS_PER_PARTITION * SHUFFLE_PARTITIONS.of(docs) * max(weights) / sum(weights))
+    drawn = _redraw_frequent(others.rows.withColumn("draw", uniform(key, F.lit(seed))), content)
+    binned = drawn.withColumns({"shard": shard, "bin": F.floor(F.col("draw") * n_bins)})
+
+    copy = F.row_number().over(Window.partitionBy("shard", "bin", "draw").orderBy(content))
+    place = F.row_number().over(Window.partitionBy("shard", "bin", "stretch").orderBy("draw", "copy"))
+    slotted = (
+        binned.repartition("shard", "bin")
+        .withColumn("copy", copy)
+        .withColumn("stretch", _stretch())
+        .withColumn("place", place)
+        .join(hinted(_first_slots(binned)), ["shard", "bin"], "left")
+        .withColumn("slot", F.expr("first_slots[stretch] + place - 1"))
     )
-    slotted = total_before(placed, "shard", [F.col("draw"), key], F.lit(1), "slot")
     return others.restore(slotted, "shard", "slot")
 
 
@@ -89,6 +117,40 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     in_order.write.partitionBy("shard", "part").parquet(path)
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """What orders the rows of one id: a hash of their texts and whole numbers."""
+    plain = [c.name for c in rows.schema if isinstance(c.dataType, (T.IntegralType, T.StringType))]
+    return F.xxhash64(F.lit(0), *plain)
+
+
+def _redraw_frequent(rows: DataFrame, content: Column) -> DataFrame:
+    """Give a ``draw`` of its own to every row of an id with more than ``MOST_COPIES`` rows."""
+    frequent = stage(rows.groupBy("draw").count().where(f"count > {MOST_COPIES}").select("draw"))
+    if not frequent.n_rows:
+        return rows
+    split = SkewedRows(rows, "draw")
+    # A range cannot be cut between equal rows, so they are told apart by their origin.
+    marked = split.join(frequent, "left_semi").withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(marked, ["draw", content, "origin"], "number").table
+    redrawn = numbered.withColumn("draw", uniform("draw", "number")).drop("origin", "number")
+    return split.join(frequent, "left_anti").unionByName(redrawn)
+
+
+def _stretch() -> Column:
+    return F.pmod(F.pmod(F.hash("draw"), N_STRETCHES) + STRIDE * F.col("copy"), N_STRETCHES)
+
+
+def _first_slots(binned: DataFrame) -> Sized:
+    """Per ``shard`` and ``bin``, a map from each stretch to the slot at which the bin's rows begin."""
+    ids = binned.groupBy("shard", "bin", "draw").count()
+    copies = ids.withColumn("copy", F.expr("explode(sequence(1, int(count)))"))
+    cells = copies.groupBy("shard", "bin", _stretch().alias("stretch")).count()
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch", "bin")) - F.col("count")
+    by_stretch = F.map_from_entries(F.collect_list(F.struct("stretch", "before")))
+    bins = cells.withColumn("before", before).groupBy("shard", "bin")
+    return stage(bins.agg(by_stretch.alias("first_slots")))
+
+
 def _nodes(places: Sequence[Place], level: int) -> list[dict]:
     nodes = []
     for _, grouped in groupby(places, lambda place: getattr(place, LEVELS[level])):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from segue.llm.queries import hash_tree_sharding
 from segue.llm.sharding import Place, assign_shards, regular_layout, shard_of, write_shards
 from tests.llm.support import assert_carried, assert_native, documents, with_clashes
-from tests.support import records, rows, settings
+from tests.support import plan_of, records, rows, settings
 
 N_KEYS = 12_000
 UNEVEN = [
@@ -81,6 +82,29 @@ def test_slots_do_not_depend_on_partitioning(spark):
     assert_gapless([row[1:] for row in first])
 
 
+def test_copies_of_a_document_lie_far_apart_after_one_shuffle(spark):
+    docs = spark.range(3000).selectExpr("id DIV 3 AS doc_id")
+    with settings(spark, {"spark.segue.broadcastBytes": -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = assign_shards(docs, regular_layout(1))
+        # The second exchange is that of the offsets.
+        assert plan_of(result).count("Exchange") == 2
+        slots = rows(result, "doc_id", "slot")
+    assert sorted(slot for _, slot in slots) == list(range(3000))
+    assert min(later - slot for (one, slot), (other, later) in pairwise(slots) if one == other) > 500
+
+
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_an_id_with_a_third_of_the_rows_is_shared_among_tasks(spark, hot_id):
+    docs = spark.range(3000).selectExpr(f"if(id % 3 = 0, {hot_id}, -id) AS doc_id", "string(id % 2) AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = assign_shards(docs, regular_layout(4)).withColumn("task", F.spark_partition_id())
+        found = rows(result)
+    assert_gapless([row[2:4] for row in found])
+    hot = [row for row in found if row[0] in (7, None)]
+    assert len({row[2] for row in hot}) == 1 and max(Counter(row[4] for row in hot).values()) < 600
+    assert rows(assign_shards(docs.repartition(5), regular_layout(4))) == [row[:4] for row in found]
+
+
 def test_odd_rows_all_get_a_slot(spark):
     odd = [
         (None, "no id"), (None, None), (1, ""), (2, "x" * 10**6), (3, "twice"), (3, "twice"), (-(2**63), "a")
