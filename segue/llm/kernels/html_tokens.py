@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 from xxhash import xxh3_64_intdigest
 
@@ -33,11 +35,18 @@ SILENT = "button|iframe|noscript|script|select|style|svg|template|textarea|title
 
 # Elements, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
-    "notice popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies share sidebar social subscribe toolbar".split()
 )
+
+# Elements that belong to the text around them even if their class says "header" or "comment".
+NEVER_FURNITURE = HEADINGS | frozenset("caption pre th thead".split())
+
+# Elements without content or end tag.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DEEPEST = 256
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -46,6 +55,9 @@ _MARKUP = re.compile(
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE,
 )
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_INVISIBLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
+_DESCRIBED = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -77,6 +89,7 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Elemen
     stack, tokens = elements.copy(), []
     first_text, *parts = _MARKUP.split(html)
     pieces, link_chars, in_link = [first_text], 0, False
+    muted: list[str] = []
 
     def end_block() -> None:
         nonlocal link_chars
@@ -95,13 +108,15 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Elemen
         name = tag.removeprefix("/")
         if pieces and (name in BLOCKS or name in ("br", "hr")):
             end_block()
+        if muted or attributes:
+            _follow_muted(muted, tag, attributes)
         if name == "a":
             in_link = tag == name
         elif tag in BLOCKS:
             while stack[-1].name == "p" or stack[-1].name in ENDED_BY.get(name, ()):
                 close()
             if len(stack) < DEEPEST:
-                element = Element(name, stack[-1], *_describe(stack[-1].path, name, attributes))
+                element = Element(name, stack[-1], *_describe(stack[-1], name, attributes))
                 stack[-1].children.append(element)
                 stack.append(element)
                 elements.append(element)
@@ -109,7 +124,7 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Elemen
         elif name in BLOCKS and any(element.name == name for element in reversed(stack)):
             while close() != name:
                 pass
-        if text:
+        if text and not muted:
             pieces.append(text)
             link_chars += in_link * len(text)
     end_block()
@@ -118,16 +133,44 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Elemen
     return elements, tokens
 
 
-def _describe(parent_path: int, name: str, attributes: str) -> tuple[int, bool]:
+def _follow_muted(muted: list[str], tag: str, attributes: str) -> None:
+    """Keep in ``muted`` the open inline element that is hidden or an advert, and its nested namesakes.
+
+    Its block ends it at the latest, so a missing end tag cannot swallow the rest of the page.
+    """
+    name = tag.removeprefix("/")
+    if name in BLOCKS:
+        muted.clear()
+    elif muted:
+        if tag == muted[0]:
+            muted.append(tag)
+        elif name == muted[0]:
+            muted.pop()
+    elif tag == name and name not in VOID and name not in ("html", "body") and _DESCRIBED.search(attributes):
+        named, hidden = _read_attributes(attributes)
+        if hidden or not ADVERT_WORDS.isdisjoint(named):
+            muted.append(tag)
+
+
+def _read_attributes(attributes: str) -> tuple[list[str], bool]:
+    """The words of an element's class, id and role, also from camel case, and whether it is hidden."""
+    values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
+    names = (name for key in ("class", "id", "role") for name in re.findall(r"[^\W_]+", values.get(key, "")))
+    # Letters between digits are part of a generated name, such as 3ad4f1, and mean nothing.
+    spelled = (name for name in names if name.rstrip(string.digits).isalpha())
+    named = [word.lower() for name in spelled for word in _WORD.findall(name)]
+    return named, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _describe(parent: Element, name: str, attributes: str) -> tuple[int, bool]:
     """An element's path, and whether its markup calls it furniture."""
     if not attributes:
-        return xxh3_64_intdigest(name, parent_path) >> 1, name in FURNITURE_TAGS
-    words = {key: re.findall("[a-z]+", value) for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    named = [word for key in ("class", "id", "role") for word in words.get(key, ())]
-    hidden = "hidden" in words or "display none" in " ".join(words.get("style", ()))
-    called_furniture = name not in HEADINGS and not FURNITURE_WORDS.isdisjoint(named)
-    furniture = hidden or called_furniture or name in FURNITURE_TAGS
-    return xxh3_64_intdigest(" ".join([name, *named[:2]]), parent_path) >> 1, furniture
+        return xxh3_64_intdigest(name, parent.path) >> 1, name in FURNITURE_TAGS
+    named, hidden = _read_attributes(attributes)
+    words = [*named, *map("".join, pairwise(named))]
+    is_exempt = name in NEVER_FURNITURE or parent.name == "thead"
+    furniture = hidden or name in FURNITURE_TAGS or not (is_exempt or FURNITURE_WORDS.isdisjoint(words))
+    return xxh3_64_intdigest(" ".join([name, *named[:2]]), parent.path) >> 1, furniture
 
 
 def _mark_main(elements: list[Element]) -> None:

@@ -61,8 +61,14 @@ def unmarked_page(n: int) -> tuple[str, str]:
         ("<nav>no</nav><article></article><div class='cookie-bar'>no</div>", ""),
         ("1 < 2 </div> plain <p class='cut", "1 < 2\nplain"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<article><p>text<div class=adSlot>no</div><p id=userComments>no<p class=side-bar>no", "text"),
+        ("<p>a <b class=ad><b>no</b> no</b>b <i style='display: none'>no</i><img hidden>c", "a b c"),
+        ("<article><p>one <ins class=adsbygoogle>never closed<p>two</article>", "one\ntwo"),
+        ("<body class=has-ads>plain <b style='overflow: hidden'>text</b>", "plain text"),
+        ("<article><pre>x = 1 <span class=comment># one</span></pre><p id=3ad4f1>text", "x = 1 # one\ntext"),
+        ("<article><table><thead><tr class=header><th class=header>a</thead><tr><td>b</table>", "a\nb"),
     ],
-    ids=range(9),
+    ids=range(15),
 )
 def test_a_page_on_its_own(markup, text):
     assert own_guess(markup) == text
