@@ -4,7 +4,7 @@ Tokens that occur equally often in every page of a host were written by the same
 and form an equivalence class. The classes that keep their order and nest properly are the template;
 the gaps between their tokens are its slots. Every page votes on which slots hold its article. The
 host's majority then corrects the pages that would guess wrong alone, and text that is part of the
-template goes even where it stands inside the article.
+template goes even where it stands inside the article, unless it is a heading or table label there.
 
 A page is only ever looked at by itself. All that spans pages is summed by Spark with partial
 aggregation, so one host may hold any share of the crawl.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 
@@ -100,24 +100,36 @@ def main_texts(htmls: pa.Array, classes: pa.Array, main_slots: pa.Array, other_s
     """The text in each page's main slots. Where the template is silent, the page's own guess decides."""
     texts = []
     for html, known, main, other in zip(htmls, _classes(classes), main_slots, other_slots):
-        tokens = tokenize(html.as_py() or "")
         decided = dict.fromkeys(main.as_py(), True) | dict.fromkeys([None, *other.as_py()], False)
-        slots = known.slots([token for token, _, _ in tokens])
-        kept = (text for (_, text, guess), slot in zip(tokens, slots) if text and decided.get(slot, guess))
-        texts.append("\n".join(kept))
+        texts.append("\n".join(_main_blocks(html.as_py() or "", known, decided)))
     return pa.array(texts, pa.string())
 
 
+def _main_blocks(html: str, known: Classes, decided: Mapping[str | None, bool]) -> list[str]:
+    """The blocks to keep. Of the template, only labels stay that lead from main text on to main text."""
+    page, blocks, labels = tokenize(html), [], []
+    for (_, text, guess, is_label), slot in zip(page, known.slots([token for token, _, _, _ in page])):
+        if not text:
+            continue
+        if slot is None and is_label and guess and blocks:
+            labels.append(text)
+            continue
+        if decided.get(slot, guess):
+            blocks += [*labels, text]
+        labels.clear()
+    return blocks
+
+
 def _outline(html: str | None) -> tuple[list, bytes, list]:
     page = tokenize(html or "")
-    tokens = [token for token, _, _ in page]
+    tokens = [token for token, _, _, _ in page]
     counts, tallies = Counter(tokens), {}
-    main_chars = sum(len(text) for _, text, is_main in page if text and is_main)
-    for place, (token, text, is_main) in enumerate(page):
+    main_chars = sum(len(text) for _, text, is_main, _ in page if text and is_main)
+    for place, (token, text, is_main, _) in enumerate(page):
         if token not in tallies:
             share = -(-1000 * counts[token] * len(text) // main_chars) if text and is_main else 0
             tallies[token] = (token, counts[token], place, text is None, share)
-    kinds = bytes(TAG if text is None else OTHER_TEXT + is_main for _, text, is_main in page)
+    kinds = bytes(TAG if text is None else OTHER_TEXT + is_main for _, text, is_main, _ in page)
     return tokens, kinds, list(tallies.values())
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import string
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from xxhash import xxh3_64_intdigest
 
@@ -45,6 +46,15 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 # Elements that belong to the text around them even if their class says "header" or "comment".
 NEVER_FURNITURE = HEADINGS | frozenset("caption pre th thead".split())
 
+# Words by which a header's class says that it heads the article rather than the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# Elements whose text names what follows it, and may be the same in all of a host's articles.
+LABELS = HEADINGS | frozenset("caption dt summary td th".split())
+
+# A menu has at least so many links, and at most so many other characters for each.
+MENU_LINKS, SEPARATOR_CHARS = 3, 3
+
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DEEPEST = 256
@@ -56,6 +66,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as has-sidebar, or tag-social after another class, do not say what the element itself is.
+_TRAIT = re.compile(r"(?:(?<![\w-])(?:has|no|with|without)|(?<=\s)(?:category|tag))[-_][\w-]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 _DESCRIBED = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -69,19 +81,24 @@ class Element:
     parent: Element | None
     path: int
     furniture: bool = False
+    heads_article: bool = False
     in_main: bool = False
     prose: int = 0
+    n_links: int = 0
     children: list[Element] = field(default_factory=list)
 
 
-def tokenize(html: str) -> list[tuple[int, str | None, bool]]:
-    """Each token's hash, its text unless it is a tag, and whether it looks like main text.
+def tokenize(html: str) -> list[tuple[int, str | None, bool, bool]]:
+    """Each token's hash, its text unless it is a tag, and whether it looks like main text and like a label.
 
     The hash covers the token's path, so the same tag or text in another role is another token.
     """
     elements, tokens = _parse(html)
     _mark_main(elements)
-    return [(token, text, element.in_main and not element.furniture) for token, text, element in tokens]
+    return [
+        (token, text, element.in_main and not element.furniture, element.name in LABELS)
+        for token, text, element in tokens
+    ]
 
 
 def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Element]]]:
@@ -112,6 +129,7 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Elemen
             _follow_muted(muted, tag, attributes)
         if name == "a":
             in_link = tag == name
+            stack[-1].n_links += in_link
         elif tag in BLOCKS:
             while stack[-1].name == "p" or stack[-1].name in ENDED_BY.get(name, ()):
                 close()
@@ -155,33 +173,51 @@ def _follow_muted(muted: list[str], tag: str, attributes: str) -> None:
 def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     """The words of an element's class, id and role, also from camel case, and whether it is hidden."""
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    names = (name for key in ("class", "id", "role") for name in re.findall(r"[^\W_]+", values.get(key, "")))
+    described = (_TRAIT.sub("", values[key]) for key in ("class", "id", "role") if key in values)
+    names = (name for value in described for name in re.findall(r"[^\W_]+", value))
     # Letters between digits are part of a generated name, such as 3ad4f1, and mean nothing.
     spelled = (name for name in names if name.rstrip(string.digits).isalpha())
     named = [word.lower() for name in spelled for word in _WORD.findall(name)]
     return named, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
-def _describe(parent: Element, name: str, attributes: str) -> tuple[int, bool]:
-    """An element's path, and whether its markup calls it furniture."""
+def _describe(parent: Element, name: str, attributes: str) -> tuple[int, bool, bool]:
+    """An element's path, whether its markup calls it furniture, and whether it is an article's header."""
+    heads_article = name == "header" and parent.name in ("article", "main")
     if not attributes:
-        return xxh3_64_intdigest(name, parent.path) >> 1, name in FURNITURE_TAGS
+        return xxh3_64_intdigest(name, parent.path) >> 1, name in FURNITURE_TAGS, heads_article
     named, hidden = _read_attributes(attributes)
+    if "header" in (name, *named):
+        heads_article |= parent.name == "article" or not ARTICLE_WORDS.isdisjoint(named)
     words = [*named, *map("".join, pairwise(named))]
     is_exempt = name in NEVER_FURNITURE or parent.name == "thead"
     furniture = hidden or name in FURNITURE_TAGS or not (is_exempt or FURNITURE_WORDS.isdisjoint(words))
-    return xxh3_64_intdigest(" ".join([name, *named[:2]]), parent.path) >> 1, furniture
+    return xxh3_64_intdigest(" ".join([name, *named[:2]]), parent.path) >> 1, furniture, heads_article
 
 
 def _mark_main(elements: list[Element]) -> None:
     """Guess the main text from this page alone: the container in which its prose is concentrated."""
     _unmark_wrappers(elements)
+    _mark_replies(elements)
     for element in elements[1:]:
         parent = element.parent
         element.furniture |= parent.furniture and not _is_headline(element)
     for element in reversed(elements[1:]):
-        element.prose *= not element.furniture
+        if element.furniture:
+            element.prose = element.n_links = 0
         element.parent.prose += element.prose
+        element.parent.n_links += element.n_links
+    main = _main_container(elements)
+    is_guessed = main.name != "article"
+    menus = _outer_menus(main) if is_guessed else set()
+    main.in_main = True
+    for element in elements[1:]:
+        stands_above = is_guessed and _is_headline(element) and element.parent.parent is main.parent
+        element.in_main |= stands_above or (element.parent.in_main and element not in menus)
+
+
+def _main_container(elements: list[Element]) -> Element:
+    """The declared article, or else the innermost container with most of the prose."""
     main = elements[0]
     for name in ("main", "article"):
         declared = (
@@ -196,8 +232,31 @@ def _mark_main(elements: list[Element]) -> None:
         if own_text or heaviest.name not in CONTAINERS or 5 * heaviest.prose < 3 * main.prose:
             break
         main = heaviest
-    for element in elements:
-        element.in_main = element is main or bool(element.parent and element.parent.in_main)
+    return main
+
+
+def _outer_menus(main: Element) -> set[Element]:
+    """The runs of bare links before and after the prose of ``main``. Between paragraphs they are content."""
+    return {
+        child
+        for from_one_end in (main.children, reversed(main.children))
+        for child in takewhile(lambda child: child.prose <= SEPARATOR_CHARS * child.n_links, from_one_end)
+        if child.n_links >= MENU_LINKS
+    }
+
+
+def _mark_replies(elements: list[Element]) -> None:
+    """An article inside one with a headline and paragraphs of its own is a reader's reply or a teaser."""
+    articles = [element for element in elements if element.name == "article"]
+    if len(articles) < 2:
+        return
+    owners, own_blocks = {elements[0]: None}, defaultdict(set)
+    for element in elements[1:]:
+        owners[element] = element if element.name == "article" else owners[element.parent]
+        if element.prose and owners[element]:
+            own_blocks[owners[element]].add(element.name)
+    for article in articles:
+        article.furniture |= {"h1", "p"} <= own_blocks[owners[article.parent]]
 
 
 def _unmark_wrappers(elements: list[Element]) -> None:
@@ -217,6 +276,4 @@ def _unmark_wrappers(elements: list[Element]) -> None:
 def _is_headline(element: Element) -> bool:
     """The ``h1`` in an article's own header belongs to the article, unlike the rest of that header."""
     header = element.parent
-    if element.name != "h1" or header.name != "header":
-        return False
-    return header.parent.name in ("article", "main") and not header.parent.furniture
+    return element.name == "h1" and header.heads_article and not header.parent.furniture

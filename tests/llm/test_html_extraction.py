@@ -16,13 +16,15 @@ from segue.llm.queries import template_html_extraction
 from tests.llm.support import assert_carried, prose, with_clashes
 from tests.support import records, rows
 
+LINKS = "<div><a href=/a>a</a> | <a href=/b>b</a> | <a href=/c>c</a></div>"
+
 
 def pages(spark, table):
     return spark.createDataFrame(list(table), "page_id bigint, url string, html string")
 
 
 def own_guess(markup: str) -> str:
-    return "\n".join(text for _, text, is_main in tokenize(markup) if text and is_main)
+    return "\n".join(text for _, text, is_main, _ in tokenize(markup) if text and is_main)
 
 
 def unmarked_page(n: int) -> tuple[str, str]:
@@ -67,8 +69,18 @@ def unmarked_page(n: int) -> tuple[str, str]:
         ("<body class=has-ads>plain <b style='overflow: hidden'>text</b>", "plain text"),
         ("<article><pre>x = 1 <span class=comment># one</span></pre><p id=3ad4f1>text", "x = 1 # one\ntext"),
         ("<article><table><thead><tr class=header><th class=header>a</thead><tr><td>b</table>", "a\nb"),
+        ("<article class='post tag-social no-comments'><div><p>text</div><p class=tag-menu>no", "text"),
+        ("<article><h1>Head</h1><p>text<section><article><p>a much longer reply</section>", "Head\ntext"),
+        ("<article><h1>Head</h1><article><p>text</article></article>", "Head\ntext"),
+        ("<article><div class=header><h1>Head</h1>by me</div><p>text</article>", "Head\ntext"),
+        (
+            "<div class=header><h1>no</div><div><div class=post-header><h1>Head</div><div><p>text</div>",
+            "Head\ntext",
+        ),
+        (f"{LINKS}<h1><a>Head</a></h1><p>text{LINKS}<p>end{LINKS}", "Head\ntext\na | b | c\nend"),
+        (f"<article><p>some text{LINKS}</article>", "some text\na | b | c"),
     ],
-    ids=range(15),
+    ids=range(22),
 )
 def test_a_page_on_its_own(markup, text):
     assert own_guess(markup) == text
@@ -100,6 +112,20 @@ def test_the_template_corrects_what_single_pages_get_wrong(spark, tight_limits):
     ]
 
 
+def test_headings_and_table_labels_that_all_articles_share_stay(spark):
+    table, expected = [], []
+    for n in range(12):
+        title, intro, flour, steps = (prose(f"{part}{n}", 12) for part in range(4))
+        markup = (
+            f"<div><h2>The Baker</h2><h1>{title}</h1><p>{intro}<h3>Our letter</h3><p>Sign up now"
+            f"<h2>Ingredients</h2><table><tr><th>Flour<td>{flour}</table><h2>Method</h2><p>{steps}"
+            f"<h3>Your say</h3><div class=comments>{prose(n, 5)}</div></div>"
+        )
+        table.append((n, f"http://baker.example/{n}", markup))
+        expected.append((n, "\n".join([title, intro, "Ingredients", "Flour", flour, "Method", steps])))
+    assert rows(extract_main_text(pages(spark, table)), "page_id", "text") == expected
+
+
 def test_odd_rows_and_a_host_full_of_one_article(spark):
     article, long = prose("copied", 50), prose("long", 200_000)
     odd = [
