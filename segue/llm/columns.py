@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +41,12 @@ def uniform(*values: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 64 - FRACTION_BITS) + 0.5) / 2.0**FRACTION_BITS
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """What puts otherwise tied ``rows`` in a repeatable order: a hash of their texts and whole numbers."""
+    plain = [c.name for c in rows.schema if isinstance(c.dataType, (T.IntegralType, T.StringType))]
+    return F.xxhash64(F.lit(0), *plain)
+
+
 def group_key(*columns: str) -> Column:
     """One join key for ``columns`` in which null is a value like any other."""
     return F.to_json(F.struct(*columns))

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.llm.columns import OtherColumns, group_key, uniform, words_of
+from segue.llm.columns import OtherColumns, content_hash, group_key, uniform, words_of
 from segue.llm.running_totals import total_before
 from segue.plans.joins import lookup
-from segue.plans.ranking import number_rows
+from segue.plans.ranking import OrderedGroups, number_rows
 from segue.plans.staging import Sized, as_scratch_table, stage
 
 
@@ -58,9 +58,17 @@ class Mix:
         return others.restore(counted.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
     def _with_copies(self, measured: DataFrame) -> DataFrame:
-        drawn = F.coalesce(_rank(self.recipe) <= F.col("last_rank"), F.lit(False))
-        copies = F.when(F.col("size") > 0, F.col("epochs") + drawn.cast("int")).otherwise(0)
-        return lookup(measured, self.sources, "source_key", stored=True).withColumn("copies", copies)
+        rank = _rank(self.recipe)
+        joined = lookup(measured, self.sources, "source_key", stored=True)
+        judged = joined.withColumn("drawn", rank <= F.col("cut.rank"))
+        if self.sources.metrics["splits_a_tie"]:
+            is_split = rank.eqNullSafe(F.col("cut.rank")) & F.expr("(cut.n_taken < cut.n_rows) IS TRUE")
+            tied = OrderedGroups(
+                as_scratch_table(joined.where(is_split)), ["source_key"], [content_hash(measured)]
+            )
+            counted_off = tied.numbered().select(*joined.columns, F.expr("place < cut.n_taken AS drawn"))
+            judged = judged.where(~is_split).unionByName(counted_off)
+        return judged.withColumn("copies", F.expr("if(size > 0, epochs + int(drawn IS TRUE), 0)"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
@@ -72,22 +80,25 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     A null source is a source of its own. Null, empty and blank texts have size 0 and are never taken;
     long texts count in full. Draws depend on id and text, so ids may be null and reruns agree. Rows
-    equal in id, source and text tie and act as one large document. Other columns are not read, and
-    an empty table gives an empty mix.
+    equal in id, source and text tie; where the cut falls among them, as many are taken as the target
+    needs. Other columns only order such rows, and an empty table gives an empty mix.
     """
     measured = as_scratch_table(_measure(docs.select("doc_id", "source", "text"), recipe).drop("text"))
     sources = stage(_allot(_weigh_sources(measured, weights, recipe), recipe))
     undecided = lookup(measured.where("size > 0"), sources.where("missing > 0"), "source_key", stored=True)
     ranked = undecided.groupBy("source_key", "missing", _rank(recipe).alias("rank")).agg(
-        F.sum("size").alias("size")
+        F.sum("size").alias("size"), F.count("*").alias("n_rows")
     )
     cuts = (
         total_before(as_scratch_table(ranked), "source_key", [F.col("rank")], F.col("size"), "before")
-        .where("before + size / 2 < missing")
+        .withColumn("n_taken", F.expr("least(ceil((missing - before) * n_rows / size - 0.5), n_rows)"))
+        .where("n_taken > 0")
         .groupBy("source_key")
-        .agg(F.max("rank").alias("last_rank"))
+        .agg(F.max("rank").alias("rank"), *(F.max_by(n, "rank").alias(n) for n in ("n_rows", "n_taken")))
+        .selectExpr("source_key", "struct(rank, n_rows, n_taken) AS cut")
     )
-    return Mix(recipe, stage(sources.table.join(cuts, "source_key", "left")), measured)
+    decided = sources.table.join(cuts, "source_key", "left")
+    return Mix(recipe, stage(decided, splits_a_tie="bool_or(cut.n_taken < cut.n_rows)"), measured)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

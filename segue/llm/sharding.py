@@ -20,9 +20,8 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from segue.llm.columns import OtherColumns, once, uniform
+from segue.llm.columns import OtherColumns, content_hash, once, uniform
 from segue.plans.joins import SkewedRows, hinted
 from segue.plans.limits import SHUFFLE_PARTITIONS
 from segue.plans.ranking import number_rows
@@ -86,7 +85,7 @@ def assign_shards(docs: DataFrame, layout: Sequence[Place], seed: int = 0) -> Da
     is counted from the ids alone. One id may hold any share of the rows.
     """
     others = OtherColumns(docs, "doc_id")
-    key, content = F.col("doc_id").cast("string"), _content_hash(others.rows)
+    key, content = F.col("doc_id").cast("string"), content_hash(others.rows)
     shard = shard_of(key, layout, seed)
     weights = [place.weight for place in layout if not place.vacant]
     n_bins = math.ceil(BINS_PER_PARTITION * SHUFFLE_PARTITIONS.of(docs) * max(weights) / sum(weights))
@@ -117,12 +116,6 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     in_order.write.partitionBy("shard", "part").parquet(path)
 
 
-def _content_hash(rows: DataFrame) -> Column:
-    """What orders the rows of one id: a hash of their texts and whole numbers."""
-    plain = [c.name for c in rows.schema if isinstance(c.dataType, (T.IntegralType, T.StringType))]
-    return F.xxhash64(F.lit(0), *plain)
-
-
 def _redraw_frequent(rows: DataFrame, content: Column) -> DataFrame:
     """Give a ``draw`` of its own to every row of an id with more than ``MOST_COPIES`` rows."""
     frequent = stage(rows.groupBy("draw").count().where(f"count > {MOST_COPIES}").select("draw"))

@@ -51,6 +51,21 @@ def test_capped_and_hot_sources_meet_their_targets_in_every_plan(spark):
         assert rows(plan_mix(docs.repartition(5), cyclic_weights(docs, (5, 2, 1))).ledger()) == ledger
 
 
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["small", "huge"])
+def test_a_cut_among_repeated_rows_takes_only_as_many_as_are_needed(spark, limits):
+    repeated = [(None, "one text many times", f"lang{n % 7}", "b") for n in range(300)]
+    table = [*repeated, (None, None, "en", "b"), *((n, prose(n, 9), "en", "a") for n in range(100))]
+    docs = with_clashes(documents(spark, table), "place", "length", "cut", "drawn")
+    with settings(spark, limits):
+        mix = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)))
+        assert_on_target([row[1:] for row in rows(mix.ledger())])
+        mixed = mix.apply(docs)
+        taken = rows(mixed, "source", "lang", "doc_id")
+        assert Counter(source for source, _, _ in taken)["b"] == 150
+        assert rows(mix.apply(docs.repartition(3)), "source", "lang", "doc_id") == taken
+        assert_carried(mixed, "place", "length", "cut", "drawn")
+
+
 def test_inclusion_follows_the_preference(spark):
     docs = documents(spark, [(n, "word " * (1 + 2 * (n % 2))) for n in range(4000)])
     recipe = Recipe(share=0.5, preference=lambda size: size)
