@@ -148,9 +148,10 @@ def _answer(requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rul
     is_short = f"n_seeds <= {REQUEST_SEEDS.of(requests)}"
     first, full = _Attempt(rules, rules.length + SKIPPED_SEEDS), _Attempt(rules)
     staged = stage(
-        requests, n_long=f"count_if(NOT {is_short})", windows=first.census(is_short), all=full.census(
-            is_short
-        )
+        requests,
+        n_long=f"count_if(NOT {is_short})",
+        windows=first.census(is_short),
+        all=full.census(is_short),
     )
     short, census = staged.table.where(is_short), staged.metrics
     ids_saved = census["all"][-1] - census["windows"][-1]

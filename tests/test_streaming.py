@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from segue.queries.inputs import saved_from_archive
 from segue.sources.files import Folder
 from segue.sources.store import Store
 from segue.sources.tables import SCHEMAS
+from segue.streaming import ingest
 from segue.streaming.cooccurrence import LIVE_EDGES, stream_edges
 from segue.streaming.ingest import read_positions, stream_positions
 from segue.streaming.popularity import read_pool, stream_pool
@@ -89,6 +91,21 @@ def test_watching_slices_skips_resends_and_quarantines_the_rest(spark, tmp_path)
     assert rows(store.read(INCOMPLETE_ENTRIES, "pid bigint, track_uri string")) == [(2, "c")]
 
 
+def test_many_batches_look_for_empty_files_once_and_keep_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("segue.sources.store.MOST_PARTS", 2)
+    monkeypatch.setattr(ingest, "empty_slices", Mock(wraps=ingest.empty_slices))
+    data, output = tmp_path / "data", str(tmp_path / "out")
+    for pid in range(20):
+        write_slice(data, f"mpd.slice.{pid}.json", playlist(pid, "a"), playlist(pid // 2, "a"))
+    (data / "mpd.slice.empty.json").touch()
+    stream_positions(spark, str(data), output, files_per_batch=1).awaitTermination()
+    store = Store(spark, output)
+    assert store.number == 21 and ingest.empty_slices.call_count == 1
+    assert max(map(len, store.datasets.values())) <= 4
+    assert rows(read_positions(store)) == [(pid, 0, "a") for pid in range(20)]
+    assert rows(store.read(BROKEN_SLICES, FILE_SCHEMA)) == [("mpd.slice.empty.json",)]
+
+
 def test_a_running_stream_answers_lines_and_quarantines_malformed_ones(spark, odd_dir, tmp_path):
     matrix = saved_from_archive(spark, odd_dir, save_vocabulary, save_edges).path
     inbox, output = Inbox(spark, tmp_path / "in", "request_lines"), str(tmp_path / "out")
