@@ -36,6 +36,11 @@ def digest(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, DIGEST_BYTES)
 
 
+def text_volume(docs: DataFrame) -> int:
+    """The bytes of all ``text``, found in one pass."""
+    return docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def uniform(*values: Column | str) -> Column:
     """A repeatable draw from the open interval (0, 1), decided by ``values``."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 64 - FRACTION_BITS) + 0.5) / 2.0**FRACTION_BITS

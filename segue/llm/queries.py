@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segue.llm.collocations import mine_collocations
 from segue.llm.columns import or_empty
 from segue.llm.decontamination import mark_leaks
 from segue.llm.html_extraction import extract_main_text
 from segue.llm.jaccard_join import similarity_groups
 from segue.llm.line_dedup import dedup_lines
 from segue.llm.mixing import cyclic_weights, plan_mix
+from segue.llm.packing import pack_documents, unpack_pieces
 from segue.llm.quality_classifier import fit_classifier
 from segue.llm.quality_rules import judge_documents
 from segue.llm.sharding import assign_shards, regular_layout, shard_of
@@ -20,6 +24,7 @@ N_SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 N_FOLDS = 5
 GOOD_SCORE = 0.3
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -128,3 +133,52 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classifier.score(docs).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+def best_fit_packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids.
+
+    :param tokenizer_dir: the folder that holds ``TOKENIZER_FILE``; by default that of ``$TOKENIZER_DIR``
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return unpack_pieces(pack_documents(read_corpus(spark, sf_dir), tokenizer_file)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_corpus(spark, sf_dir))
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS words
+    FROM (
+        SELECT lang, unnest(list_transform(
+            range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
+        )) AS phrase
+        FROM pieces, range(1, 4) AS widths(width))
+    GROUP BY lang, phrase HAVING f >= 10
+), absorbed AS (
+    SELECT lang, short.phrase
+    FROM (SELECT lang, f, unnest([words[:2], words[2:]]) AS words FROM counts WHERE len(words) = 3) long
+    JOIN counts short USING (lang, words) WHERE 100 * long.f >= 50 * short.f
+), scored AS (
+    SELECT cut.lang, cut.phrase, cut.f AS a, head.f AS l, rest.f AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN absorbed USING (lang, phrase)) cut
+    JOIN counts head ON head.lang = cut.lang AND head.words = cut.words[:k]
+    JOIN counts rest ON rest.lang = cut.lang AND rest.words = cut.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
