@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from segue.functions.csv_text import csv_field
 from segue.kernels.named_files import write_named_files
 from segue.plans.joins import hinted
 from segue.plans.ranking import number_rows
@@ -49,3 +51,29 @@ def land_json(playlists: DataFrame) -> str:
     folder = scratch_folder(playlists.sparkSession, "playlists")
     playlists.write.json(folder)
     return folder
+
+
+def land_csv_file(lines: DataFrame) -> str:
+    """Like :func:`land_csv`, but as one file whose records end in CR LF, as other systems deliver it."""
+    fields = (F.coalesce(lines[name].cast("string"), F.lit("")) for name in lines.drop("line_no").columns)
+    records = lines.select("line_no", F.concat_ws(",", *map(csv_field, fields)).alias("text"))
+    folder = scratch_folder(lines.sparkSession, "lines")
+    _in_one_file(records, "line_no").select("text").write.text(folder, lineSep="\r\n")
+    return folder
+
+
+def land_json_document(playlists: DataFrame) -> str:
+    """Write one JSON object whose list ``playlists`` holds the rows in pid order."""
+    whole_row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    elements = playlists.select(F.lit(1).alias("part"), "pid", whole_row.alias("text"))
+    frame = playlists.sparkSession.sql("""VALUES (0, 0L, '{"playlists": ['), (2, 0L, ']}')""")
+    ordered = _in_one_file(elements.union(frame), "part", "pid")
+    lines = ordered.withColumn("nth", F.monotonically_increasing_id())
+    folder = scratch_folder(playlists.sparkSession, "playlists")
+    lines.selectExpr("if(part = 1 AND nth > 1, ',', '') || text").write.text(folder)
+    return folder
+
+
+def _in_one_file(lines: DataFrame, *order: str) -> DataFrame:
+    """A file has one writer. The lines are formatted by many tasks, and that one only sorts and copies."""
+    return lines.repartition(1).sortWithinPartitions(*order)
