@@ -7,17 +7,17 @@ id exists, without any join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.arrays import collect_ids_in_order
-from segue.plans.joins import MOST_LANES, fits_broadcast, lookup, row_hash
+from segue.plans.joins import fits_broadcast, lookup
 from segue.plans.limits import BROADCAST_BYTES
 from segue.plans.ranking import number_series
-from segue.plans.staging import Sized, stage
+from segue.plans.staging import Sized, as_scratch_table, stage
 
 OnUnknown = Literal["error", "drop", "null"]
 
@@ -58,13 +58,21 @@ def encode_items(
     column: str = "item_uri",
     into: str = "item_id",
     on_unknown: OnUnknown = "error",
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Add the id of the URI in ``column`` as the column ``into``.
 
     A URI that the vocabulary lacks fails the job (``error``), loses its row (``drop``) or gets a
     null id (``null``). A null URI is never an error.
+
+    Of a vocabulary that is too large to broadcast, the popular head still is. It settles most rows,
+    and all hot items, where they lie; only the rows of the tail are shuffled.
+
+    :param stored: the rows are a plain read of files or of a checkpoint. Others are written once before
+        head and tail are parted, so that the work behind them is not repeated.
     """
-    return _translate(rows, vocabulary, ("item_uri", "item_id"), column, into, on_unknown)
+    return _translate(rows, vocabulary, ("item_uri", "item_id"), {column: into}, on_unknown, stored)
 
 
 def decode_items(
@@ -73,61 +81,65 @@ def decode_items(
     column: str = "item_id",
     into: str = "item_uri",
     on_unknown: OnUnknown = "error",
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """Add the URI of the id in ``column`` as the column ``into``; see :func:`encode_items`."""
-    return _translate(rows, vocabulary, ("item_id", "item_uri"), column, into, on_unknown)
+    return _translate(rows, vocabulary, ("item_id", "item_uri"), {column: into}, on_unknown, stored)
 
 
-def decode_edges(edges: DataFrame, vocabulary: Sized) -> DataFrame:
-    """Add ``src_uri`` and ``dst_uri`` to a table with ``src`` and ``dst``."""
-    with_src = decode_items(edges, vocabulary, "src", "src_uri")
-    return decode_items(with_src, vocabulary, "dst", "dst_uri")
+def decode_edges(edges: DataFrame, vocabulary: Sized, *, stored: bool = False) -> DataFrame:
+    """Add ``src_uri`` and ``dst_uri`` to a table with ``src`` and ``dst``; see :func:`encode_items`."""
+    ends = {"src": "src_uri", "dst": "dst_uri"}
+    return _translate(edges, vocabulary, ("item_id", "item_uri"), ends, "error", stored)
 
 
 def _translate(
-    rows: DataFrame, vocabulary: Sized, fields: tuple[str, str], column: str, into: str, on_unknown: OnUnknown
+    rows: DataFrame,
+    vocabulary: Sized,
+    fields: tuple[str, str],
+    columns: Mapping[str, str],
+    on_unknown: OnUnknown,
+    stored: bool,
 ) -> DataFrame:
+    """Look each of ``columns`` up in the first of ``fields``, and add the second under the name given."""
     if on_unknown not in ("error", "drop", "null"):
         raise ValueError(f"on_unknown must be error, drop or null, not {on_unknown!r}")
-    renamed = f"{fields[0]} AS {column}", f"{fields[1]} AS {into}"
-    if head := _popular_head(vocabulary):
-        joined = _join_head_first(rows, head.select(*renamed).table, vocabulary.select(*renamed).table)
-    else:
-        joined = lookup(rows, vocabulary.select(*renamed), column, "left")
-    if on_unknown != "error":
-        return joined.where(f"{into} IS NOT NULL") if on_unknown == "drop" else joined
-    failure = f"raise_error(concat('The vocabulary lacks the {column} ', {column}))"
-    checked = f"if({into} IS NULL AND {column} IS NOT NULL, {failure}, {into})"
-    return joined.withColumn(into, F.expr(checked))
+    head = _popular_head(vocabulary)
+    if head and not stored:
+        rows = as_scratch_table(rows)
+    for column, into in columns.items():
+        renamed = f"{fields[0]} AS {column}", f"{fields[1]} AS {into}"
+        if head:
+            first_rare = head.metrics["first_rare"]
+            tail = vocabulary.table.where(f"item_id >= {first_rare}").selectExpr(*renamed)
+            tried = rows.join(F.broadcast(head.table.selectExpr(*renamed)), column, "left")
+            # A test of the id alone reaches the scan, which can then skip the other part.
+            is_rare = f"{column} >= {first_rare}" if fields[0] == "item_id" else f"{into} IS NULL"
+            is_open = F.isnotnull(column) & F.expr(is_rare)
+            rare = tried.where(is_open).drop(into).join(tail, column, "left")
+            rows = tried.where(~is_open).unionByName(rare)
+        else:
+            rows, stored = lookup(rows, vocabulary.select(*renamed), column, "left", stored=stored), False
+    for column, into in columns.items():
+        if on_unknown == "drop":
+            rows = rows.where(f"{into} IS NOT NULL")
+        elif on_unknown == "error":
+            failure = f"raise_error(concat('The vocabulary lacks the {column} ', {column}))"
+            checked = f"if({into} IS NULL AND {column} IS NOT NULL, {failure}, {into})"
+            rows = rows.withColumn(into, F.expr(checked))
+    return rows
 
 
 def _popular_head(vocabulary: Sized) -> Sized | None:
-    """The lowest ids of a vocabulary that is too large to broadcast, if enough of them fit."""
+    """The ids below ``first_rare`` of a vocabulary that is too large to broadcast, if any of them fit."""
     n_popular = vocabulary.n_rows * BROADCAST_BYTES.of(vocabulary.table) // (2 * vocabulary.n_bytes or 1)
     if fits_broadcast(vocabulary) or n_popular < 1:
         return None
-    head = stage(vocabulary.table.where(f"item_id < {n_popular}"))
+    head = stage(vocabulary.table.where(f"item_id < {n_popular}"), first_rare="coalesce(max(item_id) + 1, 0)")
     return head if fits_broadcast(head) else None
 
 
-def _join_head_first(rows: DataFrame, head: DataFrame, whole: DataFrame) -> DataFrame:
-    """Left-join a table of key and value in one pass over ``rows``, without counting their keys.
-
-    The hot items are the popular ones, so the broadcast head settles them. Their rows then take a
-    made-up key, which spreads them evenly over the shuffle that the other rows need.
-    """
-    key, value = whole.columns
-    anywhere = F.pmod(row_hash(rows), MOST_LANES).cast(whole.schema[key].dataType)
-    return (
-        rows.join(F.broadcast(head), key, "left")
-        .withColumn("_open", F.expr(f"{key} IS NOT NULL AND {value} IS NULL"))
-        .withColumn("_key", F.when(F.col("_open"), F.col(key)).otherwise(anywhere))
-        .join(whole.toDF("_key", "_value"), "_key", "left")
-        .withColumn(value, F.expr(f"if(_open, _value, {value})"))
-        .drop("_open", "_key", "_value")
-    )
-
-
 def refit_map(old: Sized, new: Sized) -> DataFrame:
     """``item_uri``, ``old_id`` and ``new_id``; an id is null where that vocabulary lacks the URI."""
     before = old.table.selectExpr("item_uri", "item_id AS old_id")

@@ -18,6 +18,7 @@ from segue.operators.entries import (
 )
 from segue.operators.profiles import corpus_stats
 from segue.operators.vocabulary import encode_items
+from segue.plans.joins import fits_broadcast
 from segue.queries import sql_parts as sql
 from segue.queries.inputs import archive, archive_levels, saved_from_archive
 from segue.sources.lookups import read_lookups
@@ -101,10 +102,14 @@ DICTIONARIES_SQL = sql.statement(
 def encoded_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the three URIs of every archive row with their ids."""
     rows = read_table(spark, sf_dir, "playlist_tracks").select("pid", "pos", *map(uri_column, ENTITIES))
-    for entity, corpus in archive_levels(spark, sf_dir, ordered=False).items():
-        uri = uri_column(entity)
-        rows = encode_items(rows, corpus.vocabulary, uri, f"{entity}_id").drop(uri)
-    return rows
+    stored = True
+    # Smallest first: after a join by broadcast, the rows are still cheap to read again.
+    corpora = archive_levels(spark, sf_dir, ordered=False).values()
+    for corpus in sorted(corpora, key=lambda corpus: corpus.vocabulary.n_rows):
+        uri = uri_column(corpus.entity)
+        rows = encode_items(rows, corpus.vocabulary, uri, f"{corpus.entity}_id", stored=stored).drop(uri)
+        stored &= fits_broadcast(corpus.vocabulary)
+    return rows.select("pid", "pos", *(f"{entity}_id" for entity in ENTITIES))
 
 
 ENCODED_ARCHIVE_SQL = sql.statement(

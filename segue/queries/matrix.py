@@ -58,7 +58,7 @@ ALL_COOCCURRENCES_SQL = sql.statement(sql.ALL_MODELS, "SELECT entity, src, dst,
 def saved_track_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the track matrix with its ids, load both again and decode the one with the other."""
     saved = SavedMatrix(saved_from_archive(spark, sf_dir, save_vocabulary, save_edges))
-    edges = decode_edges(saved.read_edges(), saved.read_vocabulary())
+    edges = decode_edges(saved.read_edges(), saved.read_vocabulary(), stored=True)
     return edges.select("src_uri", "dst_uri", "weight")
 
 

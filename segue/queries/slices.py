@@ -133,7 +133,7 @@ def sampled_matrix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Development run: build and save the track matrix of only the first ten slices."""
     data, output = _landed(spark, sf_dir), scratch_folder(spark, "matrix")
     saved = SavedMatrix(build_matrices(spark, data, output, ["track"], SAMPLE_FILES))
-    edges = decode_edges(saved.read_edges(), saved.read_vocabulary())
+    edges = decode_edges(saved.read_edges(), saved.read_vocabulary(), stored=True)
     return edges.select("src", "dst", "src_uri", "dst_uri", "weight")
 
 
