@@ -14,6 +14,9 @@ ROWS_PER_PRODUCT = 512
 # A cell's best score is expected this many standard deviations above its mean.
 HOPED_DEVIATIONS = 2
 
+# Factors have single precision. Scores that agree in this many decimals are tied, and the lower id wins.
+SCORE_DECIMALS = 5
+
 
 def fit_directions(sample: pa.Array, n_cells: int) -> np.ndarray:
     """At most ``n_cells`` unit vectors that divide ``sample`` by direction, by spherical k-means."""
@@ -58,7 +61,8 @@ def best_products(requests: pa.Table, items: pa.Table, k: int) -> pa.Table:
         firsts, stops = (np.searchsorted(cells, own.values, side) for side in ("left", "right"))
         rows = np.concatenate(list(map(np.arange, firsts, stops)))
         rows = rows[~np.isin(ids[rows], shown.values)]
-        picks.append(ids[rows[np.lexsort((ids[rows], -(vectors[rows] @ vector)))[:k]]])
+        scores = np.round(vectors[rows] @ vector.astype(float), SCORE_DECIMALS)
+        picks.append(ids[rows[np.lexsort((ids[rows], -scores))[:k]]])
     return pa.table({"request_id": requests["request_id"], "picks": pa.array(picks, ID_LIST)})
 
 

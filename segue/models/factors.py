@@ -58,6 +58,8 @@ def fit_factors(
     )
     cores = requests.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, corpus.n_entries // ENTRIES_PER_BLOCK)
+    # Sums of floats depend on their order, which must not be left to the plan behind the rows.
+    ordered = holdings.repartition(blocks, "id", "item_id").sortWithinPartitions("id", "item_id")
     model = ALS(
         rank=rank,
         maxIter=iterations,
@@ -71,7 +73,7 @@ def fit_factors(
         numItemBlocks=blocks,
         checkpointInterval=5,
         seed=1,
-    ).fit(holdings.selectExpr("*", "1 AS held"))
+    ).fit(ordered.selectExpr("*", "1 AS held"))
     return (
         model.itemFactors.withColumnRenamed("id", "item_id"),
         keyed.table.join(model.userFactors.where("id >= 0"), "id").select("request_id", "features"),

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from segue.jobs.training import train_reranker
 from segue.models import distance_weights
 from segue.models.distance_weights import fit_mixture
-from segue.models.factors import recommend_by_factors
+from segue.models.factors import fit_factors, recommend_by_factors
 from segue.queries import learning
 from segue.queries.inputs import archive, challenge_requests
 from segue.sources.store import Store
@@ -71,6 +71,18 @@ def test_factors_beat_popularity(spark, sample_dir):
     assert mean_ndcg(learned, sample_dir) > 1.25 * mean_ndcg(popular, sample_dir)
 
 
+def test_the_cell_search_finds_nine_tenths_of_every_exact_list_on_real_factors(spark, sample_dir):
+    corpus = archive(spark, sample_dir, ordered=False)
+    requests = challenge_requests(spark, sample_dir, corpus)
+    items, users = fit_factors(corpus, requests)
+    found = ranked_lists(recommend_by_factors(requests, items, users), "request_id", "rank", "item_id")
+    vectors = np.array([vector for _, vector in rows(items)])
+    shown = dict(rows(requests, "request_id", "shown"))
+    for request, vector in rows(users):
+        exact = [item for item in np.argsort(-vectors @ vector) if item not in shown[request]][:500]
+        assert len(set(exact) & set(found[request])) >= 450
+
+
 def test_searching_a_third_of_the_items_loses_no_top_item(spark):
     rng = np.random.default_rng(3)
     items = (rng.normal(size=(200, 4)) * rng.random((200, 1)) ** 2).astype("float32")
