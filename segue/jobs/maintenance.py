@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from segue.jobs.build import build_from_corpus, save_edges, save_lookups, save_vocabulary
 from segue.operators.cooccurrence import DISTANCE_WEIGHTS, edge_changes, sum_edges
@@ -22,7 +23,7 @@ from segue.plans.staging import Sized, as_scratch_table, checkpoint, run_togethe
 from segue.sources.id_marks import extend_marks, marks_of, require_known_ids, set_marks
 from segue.sources.lookups import encoding_vocabulary, lookups_name, read_lookups, write_lookups
 from segue.sources.matrix import SavedMatrix
-from segue.sources.store import MOST_PARTS, Commit, MergedTable, Store
+from segue.sources.store import Commit, MergedTable, Store
 
 ARCHIVE = "archive"
 
@@ -41,15 +42,13 @@ def save_archive(entries: DataFrame, output: str) -> Store:
     return store
 
 
-def read_archive(store: Store) -> DataFrame:
-    """The archive's current rows. ``update_no`` is null for those that no update has replaced."""
+def read_archive(store: Store, pids: DataFrame | None = None) -> DataFrame:
+    """The archive's current rows. ``update_no`` is null for those that no update has replaced.
+
+    :param pids: read only the playlists that have a ``pid`` of these rows
+    """
     store.require(ARCHIVE)
-    stored = store.read(ARCHIVE, store.state[ARCHIVE])
-    if len(store.folders(ARCHIVE)) == 1:
-        return stored
-    in_force = VERSIONS.read(store).selectExpr("pid", "update_no AS in_force")
-    marked = lookup(stored, in_force, "pid", "left", stored=True)
-    return marked.where("update_no <=> in_force").drop("in_force")
+    return _archive_table(store.state[ARCHIVE], VERSIONS.read(store)).read(store, pids)
 
 
 def upsert_playlists(updates: DataFrame, output: str) -> Store:
@@ -180,7 +179,7 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
         saved.read_vocabulary,
     )
     fields = ["pid", "pos", f"{uri_column(entity)} AS item_uri"]
-    outgoing = lookup(read_archive(saved.store), winners.select("pid"), "pid", "left_semi")
+    outgoing = read_archive(saved.store, winners.table)
     edited = checkpoint(
         outgoing.selectExpr(*fields, "-1 AS sign").unionByName(
             flatten_playlists(winners.table).selectExpr(*fields, "1 AS sign")
@@ -189,13 +188,13 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
     ids = assign_ids(count_items(edited, "item_uri"), known)
     # At one position, fitted ids go first in their own order, then later ones by URI. Unlike their
     # ids, that does not depend on which batch brought them.
-    places = encode_items(edited, ids, on_unknown="drop").selectExpr(
+    places = encode_items(edited, ids, on_unknown="drop", stored=True).selectExpr(
         "*", f"least(item_id, {saved.n_fitted}) AS fitted_id"
     )
     order = ["fitted_id", "item_uri", "item_id"]
     changes = stage(edge_changes(places, order, saved.store.state["weights"]))
 
-    touched = lookup(saved.edge_table.parts(saved.store), changes, ["src", "dst"], "left_semi", stored=True)
+    touched = lookup(saved.edge_table.parts(saved.store, changes.table), changes, ["src", "dst"], "left_semi")
     before = sum_edges(touched).withColumnRenamed("weight", "old_weight")
     if winners.n_rows:
         added = ids.table.where(f"item_id >= {saved.n_items}")
@@ -212,24 +211,32 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
     )
 
 
+def _archive_table(schema: str, versions: DataFrame) -> MergedTable:
+    """The archive, sorted by playlist. Folding drops the rows that ``versions`` have superseded."""
+
+    def live_rows(stored: DataFrame) -> DataFrame:
+        in_force = versions.selectExpr("pid", "update_no AS in_force")
+        marked = lookup(stored, in_force, "pid", "left", stored=True)
+        return marked.where("update_no <=> in_force").drop("in_force")
+
+    order = ("pid", "pos") if "pos" in T.StructType.fromDDL(schema).names else ("pid",)
+    return MergedTable(ARCHIVE, schema, live_rows, order)
+
+
 def _write_archive(entries: DataFrame, commit: Commit) -> None:
     rows = entries.selectExpr("*", "bigint(NULL) AS update_no")
-    rows.write.parquet(commit.replace(ARCHIVE))
     commit.state[ARCHIVE] = rows.schema.toNullable().toDDL()
+    _archive_table(commit.state[ARCHIVE], VERSIONS.read(commit.store)).replace(commit, rows)
     commit.datasets.pop(VERSIONS.name, None)
 
 
 def _write_versions(winners: Sized, commit: Commit) -> None:
-    """Append the winners' entries or, every few merges, rewrite the archive without dead rows."""
+    """Append the winners' entries, and note that they are in force."""
     store = commit.store
     store.require(ARCHIVE)
-    entries = flatten_playlists(winners.table).select(store.read(ARCHIVE, store.state[ARCHIVE]).columns)
-    folder_for = commit.append
-    if len(store.folders(ARCHIVE)) >= MOST_PARTS:
-        kept = lookup(read_archive(store), winners.select("pid"), "pid", "left_anti")
-        entries, folder_for = kept.unionByName(entries), commit.replace
+    versions = winners.table.select("pid", "modified_at", "update_no")
+    archive = _archive_table(store.state[ARCHIVE], current_versions(VERSIONS.parts(store).union(versions)))
+    entries = flatten_playlists(winners.table).select(T.StructType.fromDDL(archive.schema).names)
     run_together(
-        store.spark,
-        lambda: entries.write.parquet(folder_for(ARCHIVE)),
-        lambda: VERSIONS.merge(commit, winners.table.select("pid", "modified_at", "update_no")),
+        store.spark, lambda: archive.merge(commit, entries), lambda: VERSIONS.merge(commit, versions)
     )

@@ -1,4 +1,8 @@
-"""A saved co-occurrence matrix and the ids that it uses, as Parquet."""
+"""A saved co-occurrence matrix and the ids that it uses, as Parquet.
+
+Edges lie in a folder for each band of ``src``, in sorted files that do not overlap. Merged changes are
+laid out alike, so the row of an item costs a page or two in each part.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.cooccurrence import sum_edges
+from segue.plans.pruning import by_popularity
 from segue.plans.staging import Sized, stage
 from segue.sources.id_marks import extend_marks, id_mark, require_known_ids, set_marks
 from segue.sources.lookups import lookups_name
 from segue.sources.store import Commit, MergedTable, Store
 
+EDGE_SCHEMA = "src int, dst int, weight bigint"
+
 
 def _sum_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("item_uri", "item_id").agg(F.expr("sum(freq) AS freq"))
@@ -29,8 +36,8 @@ class SavedMatrix:
     @property
     def edge_table(self) -> MergedTable:
         """The edges. Merged changes are added to the weights."""
-        schema = "src int, dst int, weight bigint"
-        return MergedTable(f"{self.entity}.edges", schema, sum_edges, ("src", "dst"))
+        name = f"{self.entity}.edges"
+        return MergedTable(name, EDGE_SCHEMA, sum_edges, ("src", "dst"), by_popularity("src"))
 
     @property
     def vocabulary_table(self) -> MergedTable:
@@ -58,6 +65,11 @@ class SavedMatrix:
         self.store.require(self.edge_table.name)
         return self.edge_table.read(self.store)
 
+    def read_rows(self, sources: DataFrame) -> DataFrame:
+        """All current edges that leave a ``src`` of ``sources``, which may repeat or be no id."""
+        self.store.require(self.edge_table.name)
+        return self.edge_table.read(self.store, sources)
+
     def read_vocabulary(self) -> Sized:
         """The current vocabulary."""
         self.store.require(self.vocabulary_table.name)

@@ -6,7 +6,7 @@ that dies halfway leaves the earlier output untouched.
 
 ::
 
-    <output>/track.edges/000002-5f3a9c1e/part-*.parquet
+    <output>/track.vocabulary/000002-5f3a9c1e/part-*.parquet
     <output>/_commits/0000000002.json
 """
 
@@ -17,10 +17,12 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.plans.pruning import Clustering
 from segue.sources.files import Folder, escape_glob
 
 # This many parts of about the same size are folded into one with the next merge.
@@ -103,21 +105,25 @@ class MergedTable:
     are folded on disk in tiers, the newest first. After ``n`` merges there are about ``log n`` tiers, and
     each row has been rewritten once for each. ``fold`` must therefore also work on any run of parts.
 
-    :param order: the columns by which files are sorted, so that a filter on them skips whole pages
+    :param order: the columns by which files are sorted. Reading some values of the first skips the rest.
     """
 
     name: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...] = ()
-
-    def parts(self, store: Store) -> DataFrame:
-        """The rows as stored. Narrow them down by key before folding to read only a few keys."""
-        return store.read(self.name, self.schema)
-
-    def read(self, store: Store) -> DataFrame:
-        """The current rows."""
-        parts = self.parts(store)
+    clustering: Clustering = Clustering()
+
+    def parts(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as stored: all, or those that match ``keys`` in the first column of ``order``."""
+        rows = self._scan(store.spark, store.folders(self.name))
+        if keys is not None and store.folders(self.name):
+            rows = self.clustering.fetch(rows, keys.select(self.order[0]))
+        return rows.drop("band")
+
+    def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; see :meth:`parts` for ``keys``."""
+        parts = self.parts(store, keys)
         return self.fold(parts) if len(store.folders(self.name)) > 1 else parts
 
     def replace(self, commit: Commit, rows: DataFrame) -> None:
@@ -132,19 +138,27 @@ class MergedTable:
         while kept[-MOST_PARTS:] == [tier] * MOST_PARTS:
             kept, tier = kept[:-MOST_PARTS], tier + 1
         if tier:
-            newest = changes.sparkSession.read.schema(self.schema).parquet(
-                *map(escape_glob, folders[len(kept) :])
-            )
+            newest = self._scan(commit.store.spark, folders[len(kept) :]).drop("band")
             changes = self.fold(newest.unionByName(changes))
-            changes = changes.repartitionByRange(*self.order) if self.order else changes
         self._write(commit, changes, kept, tier)
 
+    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        paths = list(map(escape_glob, folders))
+        if not self.clustering.band or not paths:
+            return spark.read.schema(self.schema).parquet(*paths)
+        return reduce(DataFrame.union, map(spark.read.schema(f"{self.schema}, band bigint").parquet, paths))
+
     def _write(self, commit: Commit, rows: DataFrame, kept: list[int], tier: int) -> None:
         """Put ``rows`` after the oldest parts, whose tiers are ``kept``, and drop the parts in between."""
         commit.datasets[self.name] = commit.datasets.get(self.name, [])[: len(kept)]
         commit.state[f"{self.name}.tiers"] = [*kept, tier]
-        ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
-        ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(commit.append(self.name))
+        bands = ["band"] if self.clustering.band else []
+        if self.order:
+            rows = rows.repartitionByRange(*self.order) if tier or bands else rows
+            rows = rows.selectExpr("*", *(f"{self.clustering.band} AS {name}" for name in bands))
+            rows = rows.sortWithinPartitions(*bands, *self.order)
+        writer = rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        writer.partitionBy(bands).parquet(commit.append(self.name))
 
 
 def append_rows(commit: Commit, name: str, rows: DataFrame) -> None:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -100,12 +101,34 @@ def test_many_batches_look_for_empty_files_once_and_keep_few_folders(spark, tmp_
     (data / "mpd.slice.empty.json").touch()
     stream_positions(spark, str(data), output, files_per_batch=1).awaitTermination()
     store = Store(spark, output)
-    assert store.number == 21 and ingest.empty_slices.call_count == 1
+    assert store.number == 22 and ingest.empty_slices.call_count == 1
     assert max(map(len, store.datasets.values())) <= 4
     assert rows(read_positions(store)) == [(pid, 0, "a") for pid in range(20)]
     assert rows(store.read(BROKEN_SLICES, FILE_SCHEMA)) == [("mpd.slice.empty.json",)]
 
 
+def test_an_empty_slice_is_quarantined_without_a_further_arrival(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "out")
+
+    def quarantined() -> list[str]:
+        return [name for (name,) in rows(Store(spark, output).read(BROKEN_SLICES, FILE_SCHEMA))]
+
+    write_slice(data, "mpd.slice.1.json", playlist(1, "a"))
+    query = stream_positions(spark, str(data), output, "100 milliseconds", seconds_between_listings=1)
+    try:
+        query.processAllAvailable()
+        (data / "mpd.slice.2.json").touch()
+        deadline = time.monotonic() + 60
+        while not quarantined() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert quarantined() == ["mpd.slice.2.json"]
+    (data / "mpd.slice.3.json").touch()
+    stream_positions(spark, str(data), output).awaitTermination()
+    assert quarantined() == ["mpd.slice.2.json", "mpd.slice.3.json"]
+
+
 def test_a_running_stream_answers_lines_and_quarantines_malformed_ones(spark, odd_dir, tmp_path):
     matrix = saved_from_archive(spark, odd_dir, save_vocabulary, save_edges).path
     inbox, output = Inbox(spark, tmp_path / "in", "request_lines"), str(tmp_path / "out")
