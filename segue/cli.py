@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segue.jobs.blend import blend_predictions
 from segue.jobs.build import build_lookups, build_matrices, build_shards
 from segue.jobs.end_to_end import run_all, run_updated
 from segue.jobs.export import export_compacted, export_submission, load_predictions
@@ -21,7 +22,9 @@ from segue.jobs.maintenance import (
     upsert_playlists,
 )
 from segue.jobs.predict import encode_challenge, predict
+from segue.jobs.requests import look_up_rows, take_in_requests
 from segue.kernels.turns import Rules
+from segue.operators.blending import RANK_DAMPING
 from segue.operators.cooccurrence import DISTANCE_WEIGHTS
 from segue.operators.corpus import fit_corpus
 from segue.operators.entries import ENTITIES
@@ -48,6 +51,7 @@ ARGUMENTS: dict[str, dict] = {
     "matrix": {"help": "output folder of the matrix job"},
     "requests": {"help": "request CSV, or output folder of the encode job"},
     "predictions": {"help": "predictions CSV, or output folder of the predict job"},
+    "outside": {"help": "predictions CSV of another model, in the same ids"},
     "archive": {"help": "Parquet table of playlist entries"},
     "updates": {"help": "Parquet table of whole playlist versions"},
     "inbox": {"help": "folder in which Parquet files arrive"},
@@ -69,6 +73,7 @@ ARGUMENTS: dict[str, dict] = {
     "--start": {"type": int, "default": 0, "help": "skip so many request lines, and append"},
     "--stop": {"type": int, "help": "stop after this many request lines of the file"},
     "--resume": {"action": "store_true", "help": "append, and skip lines that are finished"},
+    "--damping": {"type": int, "default": RANK_DAMPING, "help": "a place scores 1 / (damping + place)"},
     "--team": {"required": True, "help": "team name for the first line"},
     "--email": {"required": True, "help": "contact address for the first line"},
     "--version": {"type": int, "default": 1, "help": "version of the submission"},
@@ -138,6 +143,18 @@ def _encode(spark: SparkSession, args: Namespace) -> None:
     encode_challenge(spark, args.challenge, args.lookup, args.output, args.entity, args.json_lines)
 
 
+@_command("intake", "requests", "challenge", "lookup", "--entity")
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    """load a request CSV and a challenge document into one table of encoded requests"""
+    take_in_requests(spark, args.requests, args.challenge, args.lookup, args.output, entity=args.entity)
+
+
+@_command("rows", "matrix", "requests", "--entity")
+def _rows(spark: SparkSession, args: Namespace) -> None:
+    """fetch the rows of the requests' seeds from a saved matrix"""
+    look_up_rows(spark, args.matrix, args.requests, args.output, entity=args.entity)
+
+
 @_command(
     "predict",
     *("matrix", "requests", "--entity", *RULE_OPTIONS),
@@ -175,6 +192,26 @@ def _submit(spark: SparkSession, args: Namespace) -> None:
     export_submission(spark, *paths, team, args.version, **form)
 
 
+@_command(
+    "blend",
+    *("predictions", "outside", "challenge", "lookup", *TEAM_OPTIONS),
+    *("--entity", "--length", "--damping", "--json-lines"),
+)
+def _blend(spark: SparkSession, args: Namespace) -> None:
+    """blend two predictions CSVs into one submission"""
+    blend_predictions(
+        spark,
+        *(args.predictions, args.outside, args.challenge, args.lookup, args.output),
+        Team(args.team, args.email),
+        args.version,
+        entity=args.entity,
+        width=args.length,
+        damping=args.damping,
+        json_lines=args.json_lines,
+        line_end=LINE_ENDS[args.line_end],
+    )
+
+
 @_command("all", "data", "challenge", *TEAM_OPTIONS, *RULE_OPTIONS, "--seed", "--json-lines")
 def _all(spark: SparkSession, args: Namespace) -> None:
     """run every stage from slices to submission, reusing finished stages"""

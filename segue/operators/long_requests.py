@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from segue.functions.arrays import collect_ids_in_order, first_ids
 from segue.kernels.turns import FROM_POOL, Rules
-from segue.operators.neighbors import unseen_followers
+from segue.operators.neighbors import Matrix, unseen_followers
 from segue.plans.ranking import top_per_group
 from segue.plans.staging import checkpoint
 
 
 def shorten_requests(
-    requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rules
+    requests: DataFrame, places: DataFrame, edges: Matrix, rules: Rules
 ) -> tuple[DataFrame, DataFrame]:
     """The requests with new ``turns`` and ``pool``, and the follower lists that their turns name.
 
@@ -51,7 +51,7 @@ def shorten_requests(
     return shortened, lists
 
 
-def _useful_offers(places: DataFrame, edges: DataFrame, rules: Rules) -> DataFrame:
+def _useful_offers(places: DataFrame, edges: Matrix, rules: Rules) -> DataFrame:
     """The offers (``place``, ``src``, ``rank``, ``dst``) that can become picks.
 
     Places in the two windows keep all their offers, and a row even without any. Inner places are

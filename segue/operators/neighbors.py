@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,19 @@ from segue.plans.ranking import top_per_group
 from segue.plans.staging import WORD_BYTES, Sized, stage
 
 
+class StoredMatrix(Protocol):
+    """A matrix that can fetch some of its rows without reading the others."""
+
+    def read_edges(self) -> DataFrame:
+        """All edges."""
+
+    def read_rows(self, sources: DataFrame) -> DataFrame:
+        """The edges that leave a ``src`` of ``sources``."""
+
+
+Matrix = DataFrame | StoredMatrix
+
+
 def top_neighbors(edges: DataFrame, k: int) -> DataFrame:
     """The ``k`` heaviest positive edges of each ``src``, with ``rank``. The lower id wins a tie."""
     return top_per_group(edges, ["src"], [F.desc("weight"), "dst"], k).where("weight > 0")
@@ -22,23 +37,30 @@ def follower_lists(edges: DataFrame, k: int) -> DataFrame:
     return top_neighbors(edges, k).groupBy("src").agg(followers)
 
 
-def edges_from(edges: DataFrame, sources: DataFrame, at_most: int) -> DataFrame:
+def edges_from(edges: Matrix, sources: DataFrame, at_most: int) -> DataFrame:
     """Skip edges whose ``src`` is not among ``sources``, where that costs no shuffle.
 
     A few requests then touch only their own rows of a large matrix. ``at_most`` bounds the number
     of distinct sources; if they are too many to broadcast, all edges stay.
     """
     wanted = Sized(sources.select("src").distinct(), at_most, at_most * 2 * WORD_BYTES)
+    if not isinstance(edges, DataFrame):
+        return edges.read_rows(sources) if fits_broadcast(wanted) else edges.read_edges()
     return lookup(edges, wanted, "src", "left_semi") if fits_broadcast(wanted) else edges
 
 
-def seed_candidates(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``dst`` and ``weight`` of every edge that leaves a row's ``src``."""
-    return lookup(edges, seeds, "src")
+def seed_candidates(seeds: DataFrame, edges: Matrix, k: int) -> DataFrame:
+    """Add ``dst`` and ``weight`` of the strongest edges that leave a row's ``src``.
+
+    They go deep enough to hold the ``k`` strongest that the request has not seen, if there are so many.
+
+    :param seeds: rows with ``n_seeds``, an upper bound on the items that their request has seen
+    """
+    return strongest_candidates(seeds.selectExpr("* EXCEPT (n_seeds)", f"n_seeds + {k} AS depth"), edges)
 
 
-def strongest_candidates(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Like :func:`seed_candidates`, but each row gets only its ``depth`` strongest edges.
+def strongest_candidates(seeds: DataFrame, edges: Matrix) -> DataFrame:
+    """Add ``dst`` and ``weight`` of the ``depth`` strongest edges that leave a row's ``src``.
 
     Ranks are banded into tiers of growing width and a row joins only the tiers that it reaches
     into, so one row that reads deep does not slow down the others.
@@ -62,14 +84,12 @@ def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def unseen_followers(seeds: DataFrame, seen: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """For each seed, its ``k`` strongest followers that its request has not seen.
+def unseen_followers(seeds: DataFrame, seen: DataFrame, edges: Matrix, k: int) -> DataFrame:
+    """For each row of ``seeds``, the ``k`` strongest followers that its request has not seen.
 
-    :param seeds: distinct ``request_id`` and ``src``, with ``n_seeds``, an upper bound on the
-        number of items that ``seen`` lists for the request
+    :param seeds: distinct rows with ``request_id`` and ``src``, as :func:`seed_candidates` takes them
     :param seen: ``request_id`` and ``src``
-    :return: ``request_id``, ``src``, ``rank``, ``dst`` and ``weight``
+    :return: the columns of ``seeds`` but ``n_seeds``, with ``rank``, ``dst`` and ``weight``
     """
-    reach = seeds.selectExpr("request_id", "src", f"n_seeds + {k} AS depth")
-    unseen = exclude_seen(strongest_candidates(reach, edges), seen)
-    return top_per_group(unseen, ["request_id", "src"], [F.desc("weight"), "dst"], k)
+    unseen = exclude_seen(seed_candidates(seeds, edges, k), seen)
+    return top_per_group(unseen, seeds.drop("n_seeds").columns, [F.desc("weight"), "dst"], k)

@@ -21,7 +21,7 @@ from segue.functions.arrays import collect_ids_in_order
 from segue.kernels.turns import WORKING_COLUMNS, Rules, answer_block
 from segue.operators.blocks import Blocks, apply_to_groups
 from segue.operators.long_requests import shorten_requests
-from segue.operators.neighbors import edges_from, follower_lists
+from segue.operators.neighbors import Matrix, edges_from, follower_lists
 from segue.operators.seeds import cold_start_seeds, popular_pool, seed_window
 from segue.plans.joins import hinted, lookup
 from segue.plans.limits import BLOCK_IDS, REQUEST_SEEDS
@@ -34,13 +34,14 @@ SKIPPED_SEEDS = 100
 
 def recommend(
     requests: DataFrame,
-    edges: DataFrame,
+    edges: Matrix,
     n_items: int,
     rules: Rules = Rules(),
     shuffle_seed: int | None = None,
 ) -> DataFrame:
     """Add ``picks`` and ``via`` to every request. Empty ``seeds`` become cold-start seeds.
 
+    :param edges: a table of edges, or a saved matrix, of which only the visited rows are read
     :param n_items: the size of the vocabulary, which the pool never exceeds
     :param shuffle_seed: gives each request its own order of the pool; without it the pool goes in
         order of popularity
@@ -57,7 +58,7 @@ def recommend(
 
 
 def continue_sequences(
-    places: DataFrame, edges: DataFrame, n_items: int, rules: Rules = Rules()
+    places: DataFrame, edges: Matrix, n_items: int, rules: Rules = Rules()
 ) -> DataFrame:
     """Answer every sequence of ``places`` as a request whose ``request_id`` is its ``pid``.
 
@@ -73,7 +74,7 @@ def continue_sequences(
     return _answer(requests, places, edges, rules)
 
 
-def expand_round(requests: DataFrame, edges: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def expand_round(requests: DataFrame, edges: Matrix, rules: Rules = Rules()) -> DataFrame:
     """Visit the latest seeds once. One row per pick, with the ``src`` and ``weight`` behind it."""
     length = min(rules.length, rules.window * rules.batch)
     requests = stage(requests)
@@ -118,7 +119,7 @@ class _Attempt:
         totals = [("max", self.depth), ("sum", visits), ("sum", ids)]
         return f"array({', '.join(f'coalesce({how}(if({where}, {of}, NULL)), 1)' for how, of in totals)})"
 
-    def run(self, requests: DataFrame, edges: DataFrame, census: list[int]) -> DataFrame:
+    def run(self, requests: DataFrame, edges: Matrix, census: list[int]) -> DataFrame:
         """The answers to ``requests``, which are cheap to read again."""
         deepest, n_visited, n_ids = census
         rules, cut = self.rules, self.cut
@@ -136,7 +137,7 @@ def _answered(requests: DataFrame) -> T.StructType:
     return requests.drop(*WORKING_COLUMNS).withColumns({"picks": no_ids, "via": no_ids}).schema
 
 
-def _answer(requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rules) -> DataFrame:
+def _answer(requests: DataFrame, places: DataFrame, edges: Matrix, rules: Rules) -> DataFrame:
     """Answer requests that have ``n_seeds``, their seeds as ``turns``, and a ``pool`` or null.
 
     Most lists fill up from the first and last few seeds. So these are tried first, at a depth that no
@@ -157,9 +158,10 @@ def _answer(requests: DataFrame, places: DataFrame, edges: DataFrame, rules: Rul
     ids_saved = census["all"][-1] - census["windows"][-1]
     worth_trying = rules.length <= rules.window * rules.batch or ids_saved > BLOCK_IDS.of(requests)
     in_two_passes = worth_trying and not rules.single_round
-    if census["n_long"]:
+    is_computed = isinstance(edges, DataFrame)
+    if is_computed and census["n_long"]:
         edges = checkpoint(edges)
-    elif in_two_passes:
+    elif is_computed and in_two_passes:
         edges = checkpoint(edges_from(edges, short.selectExpr("explode(turns) AS src"), census["all"][1]))
 
     if in_two_passes:

@@ -53,9 +53,9 @@ def distinct_seeds(requests: DataFrame) -> DataFrame:
 
 
 def seed_window(
-    requests: DataFrame, which: Literal["recent", "head", "all"], size: int = 5
+    requests: DataFrame, which: Literal["recent", "head", "all"], size: int = 5, *keep: str
 ) -> DataFrame:
-    """The seeds that a round visits: ``request_id``, ``seed_order`` from 1 and ``src``.
+    """The seeds of a round: ``request_id``, ``seed_order`` from 1, ``src`` and the columns ``keep``.
 
     ``recent`` is the last ``size`` seeds, newest first; ``head`` is the first ``size``.
     """
@@ -66,8 +66,8 @@ def seed_window(
     }
     if which not in windows:
         raise ValueError(f"Unknown window {which!r}; choose from {', '.join(windows)}")
-    visits = requests.selectExpr("request_id", f"posexplode({windows[which]}) AS (place, src)")
-    return visits.selectExpr("request_id", "place + 1 AS seed_order", "src")
+    visits = requests.selectExpr("request_id", *keep, f"posexplode({windows[which]}) AS (place, src)")
+    return visits.selectExpr("request_id", "place + 1 AS seed_order", "src", *keep)
 
 
 def popular_pool(requests: DataFrame, size: int, seed: int | None = SHUFFLE_SEED) -> DataFrame:

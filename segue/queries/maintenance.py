@@ -9,17 +9,20 @@ from segue.jobs.maintenance import (
     extend_vocabulary,
     merge_lookups,
     merge_matrix,
+    merge_model,
     read_archive,
     save_archive,
     save_mergeable_matrix,
     upsert_playlists,
 )
+from segue.jobs.requests import look_up_rows, read_matrix_rows
 from segue.operators.entries import ENTITIES, per_entity
 from segue.operators.versions import apply_versions
 from segue.operators.vocabulary import build_vocabulary, refit_map, translate_lists
 from segue.plans.staging import run_together, scratch_folder
 from segue.queries import sql_parts as sql
 from segue.queries.inputs import archive, archive_levels, line_requests, saved_from_archive
+from segue.sources.landing import LANDED_CSV, land_csv
 from segue.sources.lookups import read_lookups
 from segue.sources.matrix import SavedMatrix
 from segue.sources.tables import read_table
@@ -45,19 +48,19 @@ def vocabulary_extend(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-VOCABULARY_EXTEND_SQL = sql.statement(
-    sql.TRACK_MODEL,
-    """sent AS (
-        SELECT t.track_uri AS uri, count(*) AS n
-        FROM (SELECT unnest(tracks) AS t FROM (SELECT DISTINCT ON (update_no) * FROM playlist_updates))
-        WHERE uri IS NOT NULL GROUP BY uri)""",
-    """SELECT uri AS track_uri, id AS track_id, freq + coalesce(n, 0) AS freq, false AS is_new
-       FROM ids LEFT JOIN sent USING (uri)
-       UNION ALL
-       SELECT uri, ((SELECT count(*) FROM ids) + row_number() OVER (ORDER BY n DESC, uri) - 1)::INT,
-              n, true
-       FROM sent ANTI JOIN ids USING (uri)""",
-)
+_EXTENDED_IDS = """
+sent AS (
+    SELECT t.track_uri AS uri, count(*) AS n
+    FROM (SELECT unnest(tracks) AS t FROM (SELECT DISTINCT ON (update_no) * FROM playlist_updates))
+    WHERE uri IS NOT NULL GROUP BY uri),
+extended AS (
+    SELECT uri AS track_uri, id AS track_id, freq + coalesce(n, 0) AS freq, false AS is_new
+    FROM ids LEFT JOIN sent USING (uri)
+    UNION ALL
+    SELECT uri, ((SELECT count(*) FROM ids) + row_number() OVER (ORDER BY n DESC, uri) - 1)::INT, n, true
+    FROM sent ANTI JOIN ids USING (uri))"""
+
+VOCABULARY_EXTEND_SQL = sql.statement(sql.TRACK_MODEL, _EXTENDED_IDS, "FROM extended")
 
 
 def lookup_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,15 +157,42 @@ def cooccurrence_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge_matrix(read_table(spark, sf_dir, "playlist_updates"), stored.path)
 
 
+_REBUILT_EDGES = sql.uri_edges(
+    "rebuilt",
+    "SELECT pid, pos, track_uri, id FROM updated LEFT JOIN ids ON uri = track_uri",
+    "id NULLS LAST, track_uri",
+)
+
 COOCCURRENCE_MERGE_SQL = sql.statement(
     sql.TRACK_MODEL,
     sql.CURRENT_VERSIONS,
-    sql.uri_edges(
-        "rebuilt",
-        "SELECT pid, pos, track_uri, id FROM updated LEFT JOIN ids ON uri = track_uri",
-        "id NULLS LAST, track_uri",
-    ),
+    _REBUILT_EDGES,
     """SELECT src_uri, dst_uri, coalesce(edges.weight, 0) AS old_weight,
               coalesce(rebuilt.weight, 0) AS new_weight
        FROM edges FULL JOIN rebuilt USING (src_uri, dst_uri) WHERE old_weight != new_weight""",
 )
+
+
+def matrix_row_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the track matrix, merge the updates into it, and fetch the whole rows of the requests' seeds."""
+    stored, requests = run_together(
+        spark,
+        lambda: save_mergeable_matrix(archive(spark, sf_dir), scratch_folder(spark, "matrix")),
+        lambda: land_csv(read_table(spark, sf_dir, "request_lines")),
+    )
+    merge_model(read_table(spark, sf_dir, "playlist_updates"), stored.path)
+    output = scratch_folder(spark, "rows")
+    return read_matrix_rows(look_up_rows(spark, stored.path, requests, output, layout=LANDED_CSV))
+
+
+MATRIX_ROW_LOOKUP_SQL = sql.statement(
+    sql.TRACK_MODEL,
+    sql.CURRENT_VERSIONS,
+    sql.REQUEST_LINES,
+    _EXTENDED_IDS,
+    _REBUILT_EDGES,
+    """SELECT earlier.track_id AS src, later.track_id AS dst, weight
+       FROM rebuilt
+       JOIN extended earlier ON earlier.track_uri = src_uri JOIN extended later ON later.track_uri = dst_uri
+       WHERE earlier.track_id IN (SELECT unnest(seeds) FROM requests)""",
+)

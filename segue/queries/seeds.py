@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segue.jobs.build import save_lookups
 from segue.jobs.predict import REQUESTS, encode_challenge
+from segue.jobs.requests import read_intake, take_in_requests
 from segue.kernels.turns import Rules
-from segue.operators.neighbors import exclude_seen, seed_candidates, top_neighbors, unseen_followers
+from segue.operators.neighbors import seed_candidates, unseen_followers
 from segue.operators.profiles import seed_coverage
 from segue.operators.seeds import cold_start_seeds, distinct_seeds, popular_pool, seed_window
 from segue.operators.vocabulary import count_items, decode_items
@@ -17,11 +18,19 @@ from segue.plans.staging import checkpoint, run_together, scratch_folder
 from segue.queries import sql_parts as sql
 from segue.queries.inputs import archive, challenge_requests, line_requests, saved_from_archive
 from segue.sources.id_csv import read_requests
-from segue.sources.landing import LANDED_CSV, land_csv, land_json, with_line_numbers
+from segue.sources.landing import (
+    LANDED_CSV,
+    land_csv,
+    land_csv_file,
+    land_json,
+    land_json_document,
+    with_line_numbers,
+)
 from segue.sources.tables import read_table
 
-# As many as the first round can pick in all. A hit's whole row would grow with the archive.
-CANDIDATES_PER_SEED = Rules.window * Rules.batch
+# The first round picks so many tracks in all, so no seed needs more unseen followers.
+FIRST_ROUND_PICKS = Rules.window * Rules.batch
+_CANDIDATE_COLUMNS = ("request_id AS pid", "seed_order", "src AS seed_id", "dst AS track_id", "weight")
 
 _RECENT_SEEDS = """
 recent AS (
@@ -83,6 +92,30 @@ CHALLENGE_ENCODE_JOB_SQL = sql.statement(
 )
 
 
+def request_intake_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load one request CSV and one challenge document, each read in parallel, into a table of requests."""
+    requests, challenge, lookups = run_together(
+        spark,
+        lambda: land_csv_file(read_table(spark, sf_dir, "request_lines")),
+        lambda: land_json_document(read_table(spark, sf_dir, "challenge_playlists")),
+        lambda: saved_from_archive(spark, sf_dir, partial(save_lookups, kinds=["uri2index"]), ordered=False),
+    )
+    output = scratch_folder(spark, "intake")
+    return read_intake(take_in_requests(spark, requests, challenge, lookups.path, output))
+
+
+REQUEST_INTAKE_JOB_SQL = sql.statement(
+    sql.TRACK_MODEL,
+    sql.challenge(),
+    f"""SELECT 'request' AS source, row_number() OVER (ORDER BY line_no) - 1 AS record_no, pid,
+               coalesce(remark, '') AS label, if(coalesce(track_ids, '') = '', [], {sql.ID_LIST}) AS seeds
+        FROM request_lines
+        UNION ALL
+        SELECT 'challenge', row_number() OVER (ORDER BY pid) - 1, pid, coalesce(title, ''), seeds
+        FROM challenge_playlists JOIN requests USING (pid)""",
+)
+
+
 def recent_seeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the seeds that the first round visits for each request line: the last five, last first."""
     return seed_window(line_requests(spark, sf_dir), "recent").toDF("line_no", "seed_order", "seed_id")
@@ -127,38 +160,48 @@ def cold_start_draws(spark: SparkSession, sf_dir: str) -> DataFrame:
     return draws.selectExpr("request_id AS line_no", "place + 1 AS seed_no", "pid", "track_id")
 
 
-def recent_seed_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fetch the 25 strongest edges of each of a challenge playlist's latest five tracks."""
+def _latest_seeds(requests: DataFrame) -> DataFrame:
+    counted = requests.selectExpr("*", "size(array_distinct(seeds)) AS n_seeds")
+    return seed_window(counted, "recent", Rules.window, "n_seeds")
+
+
+def recent_seed_edges(spark: SparkSession, sf_dir: str, depth: int = FIRST_ROUND_PICKS) -> DataFrame:
+    """Fetch the strongest edges of each of a challenge playlist's latest five tracks.
+
+    :param depth: a track gets so many edges, and one more for each distinct seed of its playlist
+    """
     corpus = archive(spark, sf_dir)
-    recent = seed_window(challenge_requests(spark, sf_dir, corpus), "recent")
-    return seed_candidates(recent, top_neighbors(corpus.edges(), CANDIDATES_PER_SEED)).selectExpr(
-        "request_id AS pid", "seed_order", "src AS seed_id", "dst AS track_id", "weight"
+    latest = _latest_seeds(challenge_requests(spark, sf_dir, corpus))
+    return seed_candidates(latest, corpus.edges(), depth).selectExpr(*_CANDIDATE_COLUMNS)
+
+
+def _recent_edges_sql(condition: str, depth: str) -> str:
+    return sql.statement(
+        sql.TRACK_MODEL,
+        sql.challenge(),
+        _RECENT_SEEDS,
+        f"""SELECT request_id AS pid, seed_order, src AS seed_id, dst AS track_id, weight
+            FROM edges JOIN recent USING (src) JOIN requests USING (request_id) WHERE {condition}
+            QUALIFY row_number() OVER (
+                PARTITION BY request_id, seed_order ORDER BY weight DESC, dst) <= {depth}""",
     )
 
 
-_RECENT_SEED_EDGES = f"""
-SELECT request_id AS pid, seed_order, src AS seed_id, dst AS track_id, weight
-FROM (FROM edges
-      QUALIFY row_number() OVER (PARTITION BY src ORDER BY weight DESC, dst) <= {CANDIDATES_PER_SEED})
-JOIN recent USING (src) JOIN requests USING (request_id)"""
+RECENT_SEED_EDGES_SQL = _recent_edges_sql("true", f"{FIRST_ROUND_PICKS} + len(list_distinct(seeds))")
 
-RECENT_SEED_EDGES_SQL = sql.statement(
-    sql.TRACK_MODEL, sql.challenge(), _RECENT_SEEDS, _RECENT_SEED_EDGES
-)
 
+def unseen_recent_seed_edges(spark: SparkSession, sf_dir: str, depth: int = FIRST_ROUND_PICKS) -> DataFrame:
+    """For each of a playlist's latest five tracks, the ``depth`` strongest edges to tracks it does not hold.
 
-def unseen_recent_seed_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Of the strongest edges of a playlist's latest five tracks, keep those to tracks it does not hold."""
+    At the default depth these hold every pick of the first round.
+    """
     corpus = archive(spark, sf_dir)
     requests = checkpoint(challenge_requests(spark, sf_dir, corpus))
-    strongest = top_neighbors(corpus.edges(), CANDIDATES_PER_SEED)
-    candidates = seed_candidates(seed_window(requests, "recent"), strongest)
-    return exclude_seen(candidates, distinct_seeds(requests)).selectExpr(
-        "request_id AS pid", "seed_order", "src AS seed_id", "dst AS track_id", "weight"
-    )
+    unseen = unseen_followers(_latest_seeds(requests), distinct_seeds(requests), corpus.edges(), depth)
+    return unseen.selectExpr(*_CANDIDATE_COLUMNS)
 
 
-UNSEEN_RECENT_SEED_EDGES_SQL = f"{RECENT_SEED_EDGES_SQL} WHERE NOT list_contains(seeds, dst)"
+UNSEEN_RECENT_SEED_EDGES_SQL = _recent_edges_sql("NOT list_contains(seeds, dst)", f"{FIRST_ROUND_PICKS}")
 
 
 def unseen_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:

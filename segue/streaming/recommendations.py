@@ -30,7 +30,7 @@ def stream_answers(
         valid, malformed = split_requests(parse_requests(batch))
 
         def write_picks() -> None:
-            picks = ranked_picks(recommend(valid, saved.read_edges(), saved.n_items, rules), "pid")
+            picks = ranked_picks(recommend(valid, saved, saved.n_items, rules), "pid")
             rows = picks.selectExpr("request_id AS line_no", "rank", "pid", "item_id")
             append_rows(commit, RECOMMENDATIONS, rows)
 

@@ -160,7 +160,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "slice_files": _slices(make),
         "playlist_updates": _updates(make),
         "challenge_playlists": [
-            {"pid": pid, "title": None, "tracks": make.nested_tracks()} for pid in [-3, *range(100, 124)]
+            {"pid": pid, "title": NAMES[pid % len(NAMES)], "tracks": make.nested_tracks()}
+            for pid in [-3, *range(100, 124)]
         ],
         "withheld_tracks": [
             {"pid": pid, "pos": track["pos"], "track_uri": track["track_uri"]}

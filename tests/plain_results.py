@@ -9,6 +9,7 @@ import math
 import re
 from collections import Counter, defaultdict, deque
 from datetime import datetime, timedelta
+from fractions import Fraction
 from itertools import combinations, pairwise
 from statistics import mean
 
@@ -230,17 +231,44 @@ def track_association_rules(folder):
                 yield ",".join(map(str, given)), item, n, confidence, confidence * len(baskets) / held[item,]
 
 
-def recent_seed_edges(folder):
+def _recent_edges(folder, chosen):
     model = archive_model(folder)
     for pid, seeds in _seeds(folder).items():
         for order, seed in enumerate(seeds[::-1][:5], 1):
-            for item in model.followers.get(seed, [])[:25]:
+            for item in chosen(model.followers.get(seed, []), set(seeds)):
                 yield pid, order, seed, item, model.edges[seed, item]
 
 
+def recent_seed_edges(folder):
+    edges = set(_recent_edges(folder, lambda followers, seen: followers[: 25 + len(seen)]))
+    assert edges >= unseen_recent_seed_edges(folder)
+    return edges
+
+
 def unseen_recent_seed_edges(folder):
-    seeds = _seeds(folder)
-    return [row for row in recent_seed_edges(folder) if row[3] not in seeds[row[0]]]
+    edges = set(_recent_edges(folder, lambda followers, seen: [f for f in followers if f not in seen][:25]))
+    offered = {(pid, seed, item) for pid, _, seed, item, _ in edges}
+    assert all((pid, seed, item) in offered for pid, _, item, seed, _ in first_round_picks(folder))
+    return edges
+
+
+def request_intake_job(folder):
+    for number, line in enumerate(sorted(records(folder, "request_lines"), key=lambda line: line["line_no"])):
+        yield "request", number, line["pid"], line["remark"] or "", _ids(line) if line["track_ids"] else []
+    for number, row in enumerate(sorted(records(folder, "challenge_playlists"), key=lambda row: row["pid"])):
+        yield "challenge", number, row["pid"], row["title"] or "", archive_model(folder).seeds(row["tracks"])
+
+
+def prediction_blend_job(folder):
+    model, outside = archive_model(folder), _latest_lists(folder)
+    for row in records(folder, "challenge_playlists"):
+        own = continue_list(model.seeds(row["tracks"]) or _pool(model)[:5], model.followers, _pool(model))
+        lists = own, outside.get(row["pid"], [])
+        items = {*lists[0], *lists[1]} & set(model.ids.values()) - model.shown(row["tracks"])
+        places = {n: [picks.index(n) + 1 if n in picks else None for picks in lists] for n in items}
+        scores = {item: sum(Fraction(1, 60 + place) for place in places[item] if place) for item in items}
+        for rank, item in enumerate(sorted(items, key=lambda item: (-scores[item], item))[:500], 1):
+            yield row["pid"], rank, model.uris[item], float(scores[item]), *places[item]
 
 
 def unseen_candidates(folder):
@@ -315,6 +343,64 @@ def _updated_entries(folder):
     return kept + [entry | {"pid": pid} for pid, version in current.items() for entry in _entries(version)]
 
 
+def _sent_entries(folder):
+    versions = {version["update_no"]: version for version in records(folder, "playlist_updates")}
+    return [entry for version in versions.values() for entry in _entries(version)]
+
+
+def _extended_ids(folder, entity="track"):
+    known = archive_model(folder, entity).uris
+    return {uri: n for n, uri in enumerate(dict.fromkeys(known + Model(_sent_entries(folder), entity).uris))}
+
+
+def _updated_edges(folder):
+    """The matrix of the updated archive in the extended ids. At one position, new tracks go by URI."""
+    ids, n_fitted, sequences = _extended_ids(folder), len(archive_model(folder).uris), []
+    for own in _grouped(_updated_entries(folder), "pid").values():
+        pairs = {(row["pos"], row["track_uri"]) for row in own if None not in (row["pos"], row["track_uri"])}
+        ordered = sorted((pos, min(ids[uri], n_fitted), uri.encode(), ids[uri]) for pos, uri in pairs)
+        sequences.append([item for *_, item in ordered])
+    return _weigh(sequences, [4, 3, 2, 1])
+
+
+def updated_model(folder):
+    """No query, but the model that several of them save."""
+    model = Model([])
+    model.ids, model.edges = _extended_ids(folder), _updated_edges(folder)
+    model.uris, model.followers = list(model.ids), followers_of(model.edges)
+    return model
+
+
+def cooccurrence_merge(folder):
+    old, new = archive_model(folder), updated_model(folder)
+    changed = [edge for edge in {*old.edges, *new.edges} if old.edges[edge] != new.edges[edge]]
+    return [(*(new.uris[end] for end in edge), old.edges[edge], new.edges[edge]) for edge in changed]
+
+
+def matrix_row_lookup(folder):
+    asked = {seed for line in records(folder, "request_lines") for seed in _ids(line) or []}
+    return [(src, dst, weight) for (src, dst), weight in _updated_edges(folder).items() if src in asked]
+
+
+def lookup_merge_job(folder):
+    def maps(entries, entity):
+        ids, found = _extended_ids(folder, entity), defaultdict(list)
+        for uri, name in ((entry[f"{entity}_uri"], entry[f"{entity}_name"]) for entry in entries):
+            if uri is not None:
+                found["index2uri", ids[uri]].append(uri)
+                found["uri2index", uri].append(ids[uri])
+            if uri is not None and name is not None:
+                found["index2title", ids[uri]].append(name)
+                found["title2index", name].append(ids[uri])
+        return {(kind, str(key)): str(max(values)) for (kind, key), values in found.items()}
+
+    archived = records(folder, "playlist_tracks")
+    for entity in _ENTITIES:
+        old = maps(archived, entity)
+        for key, value in maps(archived + _sent_entries(folder), entity).items():
+            yield entity, *key, value, old.get(key)
+
+
 def vocabulary_refit_map(folder):
     old, new = archive_model(folder).ids, Model(_updated_entries(folder)).ids
     return [(uri, old.get(uri), new.get(uri)) for uri in {*old, *new}]

@@ -19,6 +19,7 @@ from segue.jobs.ingest import (
     ingest_slices,
 )
 from segue.jobs.predict import MALFORMED_REQUESTS, MALFORMED_SCHEMA, PREDICTIONS, REQUESTS, read_answers
+from segue.jobs.requests import read_intake, read_matrix_rows
 from segue.kernels.turns import Rules
 from segue.operators.seeds import popular_pool
 from segue.queries.predictions import prediction_job, prediction_resume_job
@@ -196,6 +197,48 @@ def test_exports_quarantine_lines_with_the_reason(spark, tmp_path, model):
     assert rows(store.read(REJECTED_PREDICTIONS, REJECTED_SCHEMA), "line_no") == [(2,)]
 
 
+def test_intake_keeps_every_record_in_its_place(spark, tmp_path, model):
+    requests, output = tmp_path / "requests.csv", tmp_path / "out"
+    requests.write_bytes(b'9,"a\r\n8,,1",1\r\n7,,"1,2\r\n9,,\r\n6,note,x\r\n')
+    playlists = playlist(7, "d a") | {"title": "T"}, playlist(5, "zz"), playlist(7, "a")
+    run("intake", requests, write_slice(tmp_path, "challenge.json", *playlists), model, output)
+    store = Store(spark, str(output))
+    assert rows(read_intake(store)) == [
+        ("challenge", 0, 7, "T", [3, 1]),
+        ("challenge", 1, 5, "", []),
+        ("challenge", 2, 7, "", [1]),
+        ("request", 0, 9, "a\r\n8,,1", [1]),
+        ("request", 1, None, "", None),
+        ("request", 2, 9, "", []),
+        ("request", 3, 6, "note", None),
+    ]
+    assert rows(store.read(MALFORMED_REQUESTS, MALFORMED_SCHEMA)) == [(1, None, '7,,"1,2'), (3, 6, "x")]
+
+
+def test_a_row_lookup_skips_malformed_lines_and_unknown_ids(spark, tmp_path, model):
+    requests, output = tmp_path / "requests.csv", tmp_path / "out"
+    requests.write_text('9,,"3,3,77"\n8,,"0,x"\n7,,\n')
+    run("rows", model, requests, output)
+    store = Store(spark, str(output))
+    expected = rows(SavedMatrix(Store(spark, str(model))).read_edges().where("src = 3"))
+    assert expected and rows(read_matrix_rows(store)) == expected
+    assert rows(store.read(MALFORMED_REQUESTS, MALFORMED_SCHEMA)) == [(1, 8, "0,x")]
+
+
+def test_a_blend_is_submitted_in_pid_order(spark, tmp_path, model):
+    own, outside, output = tmp_path / "own.csv", tmp_path / "outside.csv", tmp_path / "out"
+    own.write_text('7,"4,5"\n5,"0,2,3"\n')
+    outside.write_text('5,0\n5,"1,2\n5,"3,1,4"\n5,x\n8,0\n')
+    challenge = write_slice(tmp_path, "challenge.json", playlist(7, "d"), playlist(5, "a"), playlist(6, ""))
+    run("blend", own, outside, challenge, model, output, *TEAM, "--length", 3, "--line-end", "crlf")
+    store = Store(spark, str(output))
+    assert text_of(store.folders("submission-v1")) == (
+        "team_info,main,t,t@example.com\r\n5,d,c,b\r\n6,,,\r\n7,e,f,\r\n"
+    )
+    rejected = store.read(REJECTED_PREDICTIONS, "model string, line_no bigint")
+    assert rows(rejected) == [("outside", 1), ("outside", 3)]
+
+
 def test_a_restart_reuses_finished_stages_until_their_input_changes(spark, tmp_path, monkeypatch):
     data, output = write_corpus(tmp_path / "data"), str(tmp_path / "out")
     challenge = write_slice(tmp_path, "challenge.json", playlist(5, "a"))

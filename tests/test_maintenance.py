@@ -17,7 +17,8 @@ from segue.queries.predictions import updates_to_submission
 from segue.sources.matrix import SavedMatrix
 from segue.sources.store import Store
 from segue.sources.tables import read_table
-from tests.brute_force import Model, archive_model, continue_list, followers_of
+from tests.brute_force import archive_model, continue_list
+from tests.plain_results import updated_model
 from tests.support import assert_matches_sql, connect, records, rows
 
 
@@ -27,7 +28,7 @@ def updates(spark, odd_dir):
 
 
 def test_archive_upserts(spark, odd_dir, updates, tmp_path, monkeypatch):
-    monkeypatch.setattr(maintenance, "MOST_PARTS", 2)
+    monkeypatch.setattr("segue.sources.store.MOST_PARTS", 2)
     fields = ["pid", "pos", "track_uri", "artist_uri", "album_uri"]
     maintenance.save_archive(read_table(spark, odd_dir, "playlist_tracks").select(fields), str(tmp_path))
     for remainder in (2, 0, 1):
@@ -80,12 +81,8 @@ def test_merging_the_same_names_again_changes_nothing(spark, odd_dir, updates):
 
 
 def test_the_updated_model_submits_like_brute_force(spark, odd_dir):
-    model = Model([])
-    model.ids = {uri: number for uri, number, *_ in connect(odd_dir).sql(VOCABULARY_EXTEND_SQL).fetchall()}
-    uris, edges = sorted(model.ids, key=model.ids.get), archive_model(odd_dir).edges.copy()
-    for src, dst, _, weight in connect(odd_dir).sql(COOCCURRENCE_MERGE_SQL).fetchall():
-        edges[model.ids[src], model.ids[dst]] = weight
-    followers = followers_of(+edges)
+    model = updated_model(odd_dir)
+    uris, followers = model.uris, model.followers
     playlists = sorted(records(odd_dir, "challenge_playlists"), key=lambda playlist: playlist["pid"])
     pools = rows(popular_pool(spark.range(len(playlists)).toDF("request_id"), len(uris)))
     expected = []
@@ -115,4 +112,4 @@ def test_matrix_merges(spark, odd_dir, updates, tmp_path):
         (*edge, weight) for edge, weight in expected.items() if weight
     )
     [folder] = maintenance.compact_matrix(spark, str(tmp_path)).folders("track.edges")
-    assert rows(spark.read.parquet(folder)) == rows(saved.read_edges())
+    assert rows(spark.read.parquet(folder), "src", "dst", "weight") == rows(saved.read_edges())

@@ -28,6 +28,8 @@ CASES = {
         "track_sequences",
         "pool_reach_hops",
         "submission_check",
+        "prediction_blend_job",
+        "unseen_recent_seed_edges",
     ],
     "empty tables": [
         "archive_stats",
@@ -35,6 +37,9 @@ CASES = {
         "saved_track_shards",
         "window_weight_backtest",
         "stream_weekly_artists",
+        "request_intake_job",
+        "prediction_blend_job",
+        "matrix_row_lookup",
     ],
 }
 UNWANTED_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
