@@ -2,13 +2,10 @@
 
 1. Equal texts become one node. Each node is signed with PartEnum, which guarantees that two linked
    sets share a known number of signatures in the size band of the larger one.
-2. Signatures are matched. A node may pass over all but one of its guaranteed matches, so it skips
-   its most common signatures, and most nodes are then in no bucket at all.
-3. Nodes that cannot avoid a crowded signature are told apart by their rarest shingles.
-4. Overlapping buckets form a block, to which each text travels once. There, nodes that share a bucket
-   are compared exactly unless they are connected already. No pair is ever shuffled.
-5. A block too large for one task is cut into tiles, in two ways, which connects a cluster of any size
-   with linear work. Only the nodes left outside its largest group then have to meet all the others.
+2. Signatures are matched, which leaves most nodes in no bucket at all. Nodes that share a signature with
+   a crowd are grouped around representatives and signed again; see :mod:`segue.llm.jaccard_buckets`.
+3. Nodes that share a bucket are compared exactly; see :mod:`segue.llm.jaccard_blocks`.
+4. The links are followed to their connected components.
 """
 
 from __future__ import annotations
@@ -16,25 +13,24 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from segue.graph.connectivity import component_leaders
 from segue.llm.columns import OtherColumns, digest
+from segue.llm.jaccard_blocks import gather_blocks, link_blocks
+from segue.llm.jaccard_buckets import (
+    MEMBER_COLUMNS,
+    bucket_packs,
+    link_to_representatives,
+    pack_groups,
+    signature_prefixes,
+)
 from segue.llm.kernels import partenum
 from segue.llm.kernels.partenum import Similarity
 from segue.plans.joins import hinted, lookup
-from segue.plans.limits import SHUFFLE_PARTITIONS, Limit
 from segue.plans.staging import Sized, as_scratch_table, stage
 
-# A mailbox is sized for the signatures of this much text, about one and a half million.
-TEXT_BYTES_PER_MAILBOX = 8 << 20
-
-# The texts that one task compares. A text counts once for every started thousand of its shingles.
-TILE_TEXTS = Limit("spark.segue.tileTexts", 1000)
-LOAD = "ceil(n_shingles / 1000)"
-
 _store = partial(stage, using=as_scratch_table)
 
 
@@ -60,9 +56,9 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     later_copies = _store(_identified(copied.where("NOT doc_id <=> first.doc_id")).select("row"))
     originals = _identified(texts).join(hinted(later_copies), "row", "left_anti").select("node", "text")
 
-    prefixes = as_scratch_table(_signature_prefixes(originals, rows.metrics["size"] or 0, similarity))
+    prefixes = signature_prefixes(originals, partenum.sign_texts, rows.metrics["size"] or 0, similarity)
     entered = prefixes.where("n_holders IS NOT NULL")
-    leaders = _link_buckets(entered, _suspect_texts(entered, nodes, texts), similarity)
+    leaders = component_leaders(_links(entered, _suspect_sets(entered, nodes, texts, similarity), similarity))
     groups = nodes.join(hinted(leaders), "node").groupBy("leader").agg(F.min("first").alias("group_first"))
     sizes = prefixes.where("n_holders IS NULL").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
     described = (
@@ -97,148 +93,46 @@ def _identified(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row", F.struct("doc_id", "node"))
 
 
-def _signature_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity) -> DataFrame:
-    """``node`` and ``n_shingles``: once with a null ``n_holders``, and once per bucket it must enter.
-
-    Buckets are ordered from rare to common, the crowd last, with a null ``bucket``. The first one
-    that two linked nodes share is followed, in both, by all the matches that they need.
-    """
-    n_tasks = SHUFFLE_PARTITIONS.of(texts)
-    n_mailboxes = n_tasks * (n_bytes // (n_tasks * TEXT_BYTES_PER_MAILBOX) + 1)
-    post = partial(partenum.post_signatures, similarity=similarity, n_mailboxes=n_mailboxes)
-
-    def match(mail: pa.Table) -> pa.Table:
-        return partenum.match_signatures(mail, similarity.crowd)
-
-    # Sorted, so that a retried task numbers its signers as before.
-    packets = texts.sortWithinPartitions("node").mapInArrow(post, from_arrow_schema(partenum.PACKETS))
-    mailboxes = packets.repartitionById(n_tasks, "mailbox").groupBy("mailbox")
-    matches = mailboxes.applyInArrow(match, from_arrow_schema(partenum.MATCHES))
-    from_the_end = Window.partitionBy("signer").orderBy(F.desc_nulls_last("n_holders"), "bucket")
-    whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        matches.groupBy(matches.columns)
-        .count()
-        .withColumns(
-            {name: F.max(name).over(whole) for name in ("node", "n_shingles", "needed")}
-            | {"count": F.sum("count").over(from_the_end.rowsBetween(Window.unboundedPreceding, 0))}
-        )
-        .where("n_holders IS NULL OR count >= needed")
-        .selectExpr(
-            "node",
-            "n_shingles",
-            "bucket",
-            "explode(if(n_holders IS NULL AND needed <= 0, array(NULL, 0), array(n_holders))) AS n_holders",
-        )
-    )
-
-
-def _suspect_texts(prefixes: DataFrame, nodes: DataFrame, texts: DataFrame) -> Sized:
-    """The ``text`` of every ``node`` in a bucket, fetched by its first row so that copies are no hot key."""
-    suspects = prefixes.groupBy("node").agg(F.expr("bool_or(bucket IS NULL) AS crowded"))
-    firsts = suspects.join(nodes, "node").select("first.doc_id", "node", "crowded")
-    fetched = _identified(texts).join(hinted(_store(_identified(firsts).select("row", "crowded"))), "row")
-    distinct = fetched.select("node", "text", "crowded").dropDuplicates(["node"])
-    return _store(distinct, crowds="bool_or(crowded)")
-
+def _suspect_sets(prefixes: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Sized:
+    """``shingles``, ``n_shingles`` and ``crowded`` of every ``node`` in a bucket or a crowd.
 
-def _link_buckets(prefixes: DataFrame, texts: Sized, similarity: Similarity) -> Sized:
-    """The ``leader`` of every ``node`` that links with another."""
-    members = prefixes.where("bucket IS NOT NULL").selectExpr(
-        "bucket", "node", "n_shingles", "n_shingles AS reach"
-    )
-    if texts.metrics["crowds"]:
-        members = members.unionByName(
-            as_scratch_table(_rare_shingles(texts.table.where("crowded"), similarity))
-        )
-
-    blocks = as_scratch_table(_gather_blocks(members, similarity))
-    loads = blocks.groupBy("block").agg(F.expr(f"ceil(sum({LOAD}) / {TILE_TEXTS.of(blocks)}) AS n_tiles"))
-    large = stage(loads.where("n_tiles > 1"))
-    sized = lookup(blocks, large, "block", "left", stored=True)
-    tiles = F.array(*(F.array(F.lit(way), _part(way, "n_tiles")) for way in range(2)))
-    tile = F.explode_outer(F.when(F.isnotnull("n_tiles"), tiles))
-    links = _compare(sized.withColumn("leader", F.col("node")).withColumn("tile", tile), texts, similarity)
-    leaders = component_leaders(links)
-    if not large.n_rows:
-        return leaders
-    labelled = sized.where("n_tiles > 1").join(hinted(leaders), "node", "left")
-    grid = _outsider_grid(as_scratch_table(labelled.withColumn("leader", F.coalesce("leader", "node"))))
-    return component_leaders(links.union(_compare(grid, texts, similarity)))
-
-
-def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Buckets for crowded nodes: each shingle that could be the rarest one shared with a partner.
-
-    ``reach`` counts a node's shingles from that one on, which bounds what it can share.
+    Texts are fetched by their first row, so that copies are no hot key.
     """
 
     @F.arrow_udf("array<bigint>")
     def shingles_of(text: pa.Array) -> pa.Array:
         return partenum.list_shingles(text, similarity)
 
-    sets = as_scratch_table(texts.select("node", shingles_of("text").alias("shingles")))
-    sized = sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
-    held = sized.select("node", "n_shingles", F.explode_outer("shingles").alias("bucket"))
-    shared = lookup(held, held.groupBy("bucket").count().where("count > 1"), "bucket", stored=True)
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    ranked = shared.select("bucket", "node", "n_shingles", reach.cast("bigint").alias("reach"))
-    return ranked.where(f"100 * reach >= {similarity.percent} * n_shingles")
-
+    suspects = prefixes.groupBy("node", "n_shingles").agg(F.expr("bool_or(bucket IS NULL) AS crowded"))
+    firsts = _identified(suspects.join(nodes, "node").select("first.doc_id", *suspects.columns))
+    fetched = _identified(texts).join(hinted(_store(firsts.drop("doc_id", "node"))), "row")
+    distinct = fetched.select(*suspects.columns, "text").dropDuplicates(["node"])
+    sets = distinct.select(*suspects.columns, shingles_of("text").alias("shingles"))
+    return _store(sets, crowds="bool_or(crowded)")
 
-def _gather_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``block``, ``node``, ``n_shingles`` and the node's ``buckets`` in that block.
 
-    A bucket goes to the block of the least node within two steps, so a family of near copies mostly
-    shares one block, while chance overlaps cannot chain the whole corpus together. A member leaves a
-    bucket if its reach is too short even for the smallest node there.
-    """
-    named = members.withColumn("name", F.xxhash64("node"))
-    summaries = named.groupBy("bucket").agg(
-        F.min("name").alias("least"), F.min("n_shingles").alias("smallest"), F.max("name").alias("greatest")
-    )
+def _links(prefixes: DataFrame, sets: Sized, similarity: Similarity) -> DataFrame:
+    """Enough links ``src``, ``dst`` between nodes to connect all that are linked."""
     percent = similarity.percent
-    hopeful = as_scratch_table(
-        lookup(named, summaries.where("least < greatest").drop("greatest"), "bucket", stored=True)
-        .where(f"{100 + percent} * reach >= {percent} * (n_shingles + smallest)")
-        .drop("reach", "smallest")
-    )
-    nearby = stage(hopeful.groupBy("name").agg(F.min("least").alias("block")))
-    homes = hopeful.join(hinted(nearby), "name").groupBy("bucket").agg(F.min("block").alias("block"))
-    placed = lookup(hopeful, homes, "bucket", stored=True)
-    return placed.groupBy("block", "node", "n_shingles").agg(F.collect_set("bucket").alias("buckets"))
-
-
-def _outsider_grid(members: DataFrame) -> DataFrame:
-    """Tiles in which every node outside its block's largest group meets every node of the block."""
-    per_tile = TILE_TEXTS.of(members)
-    groups = members.groupBy("block", "leader").agg(F.expr(f"sum({LOAD}) AS load"))
-    shapes = groups.groupBy("block").agg(
-        F.expr("max(struct(load, leader)).leader AS largest"),
-        F.expr(f"ceil((sum(load) - max(load)) / {per_tile}) AS n_rows"),
-        F.expr(f"ceil(sum(load) / {per_tile}) AS n_columns"),
+    members = prefixes.where("bucket IS NOT NULL").withColumns(
+        {"unit": F.col("node"), "leader": F.col("node"), "reach": F.col("n_shingles")}
     )
-    own_column = F.transform(
-        F.expr("sequence(0, n_rows - 1)"), lambda row: F.array(row, _part(0, "n_columns"))
+    if not sets.metrics["crowds"]:
+        placed = gather_blocks(members, percent).selectExpr("block", "unit AS node", "unit AS leader")
+        return link_blocks(placed, sets.table, percent)
+
+    crowded = sets.table.where("crowded")
+    stars = link_to_representatives(prefixes, crowded, percent)
+    packed = pack_groups(crowded, component_leaders(stars))
+    # Crowded nodes meet each other in their packs, so as single nodes they count as one group.
+    singles = members.join(packed.drop("leader"), "node", "left").withColumn(
+        "leader", F.expr("if(pack IS NULL, node, X'')")
     )
-    own_row = F.transform(
-        F.expr("sequence(0, n_columns - 1)"), lambda column: F.array(_part(1, "n_rows"), column)
+    units = as_scratch_table(singles.select(*MEMBER_COLUMNS)).union(bucket_packs(packed, crowded, similarity))
+    contents = packed.selectExpr("explode(array(node, pack)) AS unit", "node", "leader")
+    placed = (
+        gather_blocks(units, percent)
+        .join(contents, "unit", "left")
+        .selectExpr("block", "coalesce(node, unit) AS node", "coalesce(leader, unit) AS leader")
     )
-    tiles = F.when(F.expr("leader = largest"), own_column).otherwise(F.array_union(own_column, own_row))
-    return lookup(members, shapes.where("n_rows > 0"), "block", stored=True).withColumn(
-        "tile", F.explode(tiles)
-    )
-
-
-def _part(seed: int, n_parts: str) -> Column:
-    return F.pmod(F.xxhash64("node", F.lit(seed)), n_parts)
-
-
-def _compare(tiles: DataFrame, texts: Sized, similarity: Similarity) -> DataFrame:
-    """Links ``src``, ``dst`` between the leaders of the nodes that connect within a tile."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        return partenum.link_candidates(tile, similarity)
-
-    filled = tiles.select("block", "tile", "node", "leader", "buckets").join(texts.table, "node")
-    return as_scratch_table(filled.groupBy("block", "tile").applyInArrow(link, "src binary, dst binary"))
+    return stars.union(link_blocks(placed.distinct(), sets.table, percent))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -13,12 +13,13 @@ from pyspark import TaskContext
 from segue.llm.kernels.arrays import GOLDEN, bounds_of, equal_runs, ranges, scramble, slabs, text_bytes
 from segue.llm.kernels.shingles import LOWER_CASE, as_sets, hash_shingles, shingle_sets
 
-# A signer is one text in one size band. Its own row passes through matching unchanged.
-_SIGNER = [("signer", pa.int64()), ("node", pa.binary()), ("n_shingles", pa.int64()), ("needed", pa.int64())]
+# A signer is one set in one size band. It has a row with its ``node``, ``n_shingles`` and the matches
+# ``needed``, and rows that each stand for a ``count`` of its matches.
+_NUMBERS = ("signer", "n_shingles", "needed", "count", "n_holders", "bucket", "first_crowd", "last_crowd")
+MATCHES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"node": pa.binary()})
 PACKETS = pa.schema(
-    [*_SIGNER, ("mailbox", pa.int32()), ("signatures", pa.binary()), ("senders", pa.binary())]
+    [*MATCHES, ("mailbox", pa.int32()), ("signatures", pa.binary()), ("senders", pa.binary())]
 )
-MATCHES = pa.schema([*_SIGNER, ("n_holders", pa.int64()), ("bucket", pa.int64())])
 
 TEXTS_PER_PACKET = 1 << 15
 BYTES_PER_PACKET = 8 << 20
@@ -51,6 +52,10 @@ class Similarity:
         return both_sizes * (100 - self.percent) // (100 + self.percent)
 
 
+# Per signer its row, its size, the matches it needs and its number of signatures; then all signatures.
+Signing = Callable[[pa.RecordBatch, Similarity], tuple[np.ndarray, ...]]
+
+
 def sign_sets(
     shingles: np.ndarray, bounds: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,121 +88,105 @@ def sign_sets(
     return sets, needed, n_signatures, scramble(pairs[filled] + places.view(np.uint64) * GOLDEN)
 
 
+def sign_texts(texts: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """The ``Signing`` of a column ``text`` by :func:`sign_sets`."""
+    signed = []
+    for first_row, data, bounds in slabs(texts["text"]):
+        shingles, set_bounds = as_sets(*hash_shingles(data, bounds, similarity.shingle_words, LOWER_CASE))
+        sets, *rest = sign_sets(shingles, set_bounds, similarity)
+        signed.append((first_row + sets, np.diff(set_bounds)[sets], *rest))
+    return tuple(map(np.concatenate, zip(*signed)))
+
+
+def sign_singly(sets: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """The ``Signing`` of ``shingles`` by the finest partition, which needs neither bands nor enumeration.
+
+    Every shingle is a part to itself, and a link takes the similarity's share of ``n_shingles``.
+    """
+    sizes, shingles = sets["n_shingles"].to_numpy(), sets["shingles"]
+    signatures = shingles.flatten().to_numpy().view(np.uint64)
+    needed = -(-similarity.percent * sizes // 100)
+    return np.arange(len(sets)), sizes, needed, shingles.value_lengths().to_numpy(), signatures
+
+
+def list_shingles(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """The distinct shingles of each text."""
+    sets = shingle_sets(texts, similarity.shingle_words, LOWER_CASE)
+    return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
+
 def post_signatures(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, n_mailboxes: int
+    batches: Iterator[pa.RecordBatch], n_mailboxes: int, sign: Signing, similarity: Similarity, relayed: bool
 ) -> Iterator[pa.RecordBatch]:
-    """For the rows ``node``, ``text``: a row per signer, and the signatures packed by mailbox.
+    """For rows with a ``node``: a row per signer, and the signatures packed by mailbox.
 
-    Half of a signature chooses its mailbox and the other half is sent, with a two-byte ``sender``
-    that counts from the packet's ``signer``. A chance collision only adds a candidate.
+    Half of a signature chooses its final mailbox and only the other half arrives there. Its two-byte
+    ``sender`` counts from the packet's ``signer``. A chance collision only adds a candidate.
     """
     first_signers = count(TaskContext.get().partitionId() << 40, 2 * TEXTS_PER_PACKET)
-    for texts, first_signer in zip(_portions(batches), first_signers):
-        signed = []
-        for first_row, data, bounds in slabs(texts["text"]):
-            shingles, set_bounds = as_sets(*hash_shingles(data, bounds, similarity.shingle_words, LOWER_CASE))
-            sets, *rest = sign_sets(shingles, set_bounds, similarity)
-            signed.append((first_row + sets, np.diff(set_bounds)[sets], *rest))
-        rows, sizes, needed, n_signatures, signatures = (np.concatenate(column) for column in zip(*signed))
+    for portion, first_signer in zip(_portions(batches), first_signers):
+        rows, sizes, needed, n_signatures, signatures = sign(portion, similarity)
         order = np.argsort(signatures)
-        ordered = signatures[order]
         senders = np.repeat(np.arange(len(rows), dtype=np.uint16), n_signatures)[order]
-        # Once a signature is known to be crowded, its further holders stay here and take it to match.
-        enough = similarity.crowd + 1
-        surplus = np.flatnonzero(ordered[enough:] == ordered[:-enough]) + enough
-        yield _pack(np.delete(ordered, surplus), np.delete(senders, surplus), first_signer, n_mailboxes)
-        signers = first_signer + np.arange(len(rows))
-        yield _batch(
-            PACKETS,
-            signer=signers,
-            node=texts["node"].take(rows),
-            n_shingles=sizes,
-            needed=needed - np.bincount(senders[surplus], minlength=len(rows)),
-            mailbox=_mailbox(scramble(signers.view(np.uint64)), n_mailboxes),
-        )
+        sent_as = np.uint64 if relayed else np.uint32
+        yield from _send(signatures[order], senders, first_signer, n_mailboxes, similarity.crowd, sent_as)
+        described = {"node": portion["node"].take(rows), "n_shingles": sizes, "needed": needed}
+        yield _to_signers(n_mailboxes, signer=first_signer + np.arange(len(rows)), **described)
+
+
+def forward_signatures(mail: pa.Table, n_mailboxes: int, crowd: int) -> Iterator[pa.RecordBatch]:
+    """The mail of a relay, packed for the final mailboxes. Senders are now whole signers."""
+    signatures, signers = _open(mail, np.uint64, np.uint16)
+    # Packets arrive in any order, and a retried task must hold back the same signers as before.
+    order = np.lexsort((signers, signatures))
+    yield from _send(signatures[order], signers[order], 0, n_mailboxes, crowd, np.uint32)
+    yield _to_signers(n_mailboxes, **_passed_on(mail))
 
 
-def match_signatures(mail: pa.Table, crowd: int) -> pa.Table:
-    """A row for each holder of a signature that has several, after the signers' own rows.
+def match_signatures(mail: pa.Table, crowd: int, relayed: bool) -> pa.Table:
+    """The ``MATCHES`` of all holders of a signature that has several, after the rows that only pass through.
 
     Signatures with the same holders get the same ``bucket``; those of more than ``crowd`` get none.
     """
-    packets = mail.filter(mail["signatures"].is_valid())
-    signatures, bounds = text_bytes(packets["signatures"].combine_chunks())
-    senders = text_bytes(packets["senders"].combine_chunks())[0].view(np.uint16)
-    ordered = np.sort(
-        signatures.view(np.uint32).astype(np.uint64) << 32 | np.arange(len(senders), dtype=np.uint64)
-    )
+    signatures, signers = _open(mail, np.uint32, np.int64 if relayed else np.uint16)
+    ordered = np.sort(signatures.astype(np.uint64) << 32 | np.arange(len(signers), dtype=np.uint64))
     repeats = np.concatenate([[False], np.diff(ordered >> 32) == 0, [False]])
     shared = ordered[np.flatnonzero(repeats[:-1] | repeats[1:])]
-    at = shared.astype(np.uint32)
-    signers = packets["signer"].to_numpy()[np.searchsorted(bounds // 4, at, "right") - 1] + senders[at]
-    starts, sizes = equal_runs(shared >> 32)
+    signatures, signers = shared >> 32, signers[shared.astype(np.uint32)]
+    starts, sizes = equal_runs(signatures)
     buckets = np.add.reduceat(scramble(signers.view(np.uint64) + GOLDEN), starts).view(np.int64)
-    n_holders = np.repeat(np.minimum(sizes, crowd + 1), sizes)
-    bucket = pa.array(np.repeat(buckets, sizes), mask=n_holders > crowd)
-    own_rows = mail.filter(mail["signatures"].is_null())
-    passed_on = _batch(MATCHES, **{name: own_rows[name].combine_chunks() for name, _ in _SIGNER})
-    return pa.Table.from_batches(
-        [passed_on, _batch(MATCHES, signer=signers, n_holders=n_holders, bucket=bucket)]
+    n_holders, buckets = np.repeat(sizes, sizes), np.repeat(buckets, sizes)
+    rare = n_holders <= crowd
+    paired = {"signer": signers, "count": np.ones_like(signers), "n_holders": n_holders, "bucket": buckets}
+    parts = (
+        _passed_on(mail),
+        {name: values[rare] for name, values in paired.items()},
+        _in_crowds(signatures[~rare], signers[~rare], crowd),
     )
-
-
-def link_candidates(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Connect the rows (``leader``, ``text``, ``buckets``) that share a bucket and reach the similarity.
-
-    Rows that are connected already are not compared. The result links leaders to their group's least.
-    """
-    sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words, LOWER_CASE)
-    sizes = np.array([len(shingles) for shingles in sets])
-    bounds = bounds_of(sizes)
-    distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-    leaders, given = np.unique(tile["leader"].to_numpy(), return_inverse=True)
-    groups, holder = np.arange(len(leaders)), np.full(len(distinct), -1, np.int32)
-    for row, mates in enumerate(_bucket_mates(tile["buckets"].combine_chunks())):
-        others = mates[(mates > row) & (groups[given[mates]] != groups[given[row]])]
-        if len(others):
-            holder[shingles[bounds[row] : bounds[row + 1]]] = row
-            held = holder[shingles[ranges(bounds[others], sizes[others])]] == row
-            shared = np.add.reduceat(held, bounds_of(sizes[others])[:-1])
-            linked = others[100 * shared >= similarity.percent * (sizes[row] + sizes[others] - shared)]
-            merging = groups[given[np.append(linked, row)]]
-            groups[np.isin(groups, merging)] = merging.min()
-    moved = np.flatnonzero(groups != np.arange(len(leaders)))
-    src, dst = (pa.array(leaders[ends], pa.binary()) for ends in (moved, groups[moved]))
-    return pa.table({"src": src, "dst": dst})
-
-
-def list_shingles(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """The distinct shingles of each text."""
-    sets = shingle_sets(texts, similarity.shingle_words, LOWER_CASE)
-    return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
-
-
-def _bucket_mates(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    """For each row, the rows with which it shares a bucket."""
-    buckets = lists.flatten().to_numpy()
-    order = np.argsort(buckets)
-    ordered, rows = buckets[order], lists.value_parent_indices().to_numpy()[order]
-    for own in lists.to_numpy(zero_copy_only=False):
-        firsts = np.searchsorted(ordered, own, "left")
-        yield np.flatnonzero(
-            np.bincount(rows[ranges(firsts, np.searchsorted(ordered, own, "right") - firsts)])
-        )
+    return pa.Table.from_batches(_batch(MATCHES, **columns) for columns in parts)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bytes_before = text_bytes(batch["text"])[1][:-1]
-        numbers = bytes_before // BYTES_PER_PACKET + np.arange(len(batch)) // TEXTS_PER_PACKET
+        is_text = "text" in batch.schema.names
+        bytes_before = text_bytes(batch["text"])[1] if is_text else 8 * batch["shingles"].offsets.to_numpy()
+        numbers = bytes_before[:-1] // BYTES_PER_PACKET + np.arange(len(batch)) // TEXTS_PER_PACKET
         yield from (batch.slice(start, size) for start, size in zip(*equal_runs(numbers)))
 
 
-def _mailbox(hashes: np.ndarray, n_mailboxes: int) -> np.ndarray:
-    return ((hashes >> 32) * n_mailboxes >> 32).astype(np.int32)
-
-
-def _pack(signatures: np.ndarray, senders: np.ndarray, first_signer: int, n_mailboxes: int) -> pa.RecordBatch:
+def _send(
+    signatures: np.ndarray,
+    senders: np.ndarray,
+    first_signer: int,
+    n_mailboxes: int,
+    crowd: int,
+    sent_as: type,
+) -> Iterator[pa.RecordBatch]:
+    """Pack sorted signatures. Once one is known to be crowded, its further holders need not send it."""
+    surplus = np.flatnonzero(signatures[crowd + 1 :] == signatures[: -crowd - 1]) + crowd + 1
+    held_back = first_signer + senders[surplus].astype(np.int64)
+    yield _to_signers(n_mailboxes, **_in_crowds(signatures[surplus], held_back, crowd))
+    signatures, senders = np.delete(signatures, surplus), np.delete(senders, surplus)
     mailboxes = _mailbox(signatures, n_mailboxes)
     starts, sizes = equal_runs(mailboxes)
 
@@ -207,15 +196,52 @@ def _pack(signatures: np.ndarray, senders: np.ndarray, first_signer: int, n_mail
             pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)]
         )
 
-    return _batch(
+    yield _batch(
         PACKETS,
         signer=np.full(len(starts), first_signer),
         mailbox=mailboxes[starts],
-        signatures=blobs(signatures.astype(np.uint32)),
+        signatures=blobs(signatures.astype(sent_as)),
         senders=blobs(senders),
     )
 
 
+def _open(mail: pa.Table, signature_type: type, sender_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """All signatures in the packets of a mailbox, and the signer of each."""
+    packets = mail.filter(mail["signatures"].is_valid())
+    signatures, bounds = text_bytes(packets["signatures"].combine_chunks())
+    senders = text_bytes(packets["senders"].combine_chunks())[0].view(sender_type)
+    sizes = np.diff(bounds) // np.dtype(signature_type).itemsize
+    return signatures.view(signature_type), np.repeat(packets["signer"].to_numpy(), sizes) + senders
+
+
+def _passed_on(mail: pa.Table) -> dict[str, pa.Array]:
+    rows = mail.filter(mail["signatures"].is_null())
+    return {name: rows[name].combine_chunks() for name in MATCHES.names}
+
+
+def _in_crowds(signatures: np.ndarray, signers: np.ndarray, crowd: int) -> dict[str, np.ndarray]:
+    """The columns of one row per signer, which stands for all these crowded signatures of it."""
+    order = np.argsort(signers)
+    names, (starts, sizes) = signatures[order].astype(np.uint32).astype(np.int64), equal_runs(signers[order])
+    return {
+        "signer": signers[order[starts]],
+        "count": sizes,
+        "n_holders": np.full(len(sizes), crowd + 1),
+        "first_crowd": np.minimum.reduceat(names, starts),
+        "last_crowd": np.maximum.reduceat(names, starts),
+    }
+
+
+def _to_signers(n_mailboxes: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Rows about single signers, dealt evenly to the mailboxes that they pass through."""
+    hashes = scramble(np.asarray(columns["signer"]).view(np.uint64))
+    return _batch(PACKETS, mailbox=_mailbox(hashes, n_mailboxes), **columns)
+
+
+def _mailbox(hashes: np.ndarray, n_mailboxes: int) -> np.ndarray:
+    return ((hashes >> 32) * n_mailboxes >> 32).astype(np.int32)
+
+
 def _batch(schema: pa.Schema, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """Rows of ``schema`` in which the columns not given are null."""
     n_rows = len(columns["signer"])
