@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, batched
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-TOKEN = np.dtype("<u4")
+TOKEN_BYTES = 4
 PLACED_PIECE = pa.struct(
-    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "offset": pa.int64()}
+    {"doc_id": pa.int64(), "piece": pa.int32()} | dict.fromkeys(["start", "length", "offset"], pa.int64())
 )
 SEQUENCES = pa.schema({"ids": pa.binary(), "pieces": pa.list_(PLACED_PIECE)})
 
 TOKENS_PER_BATCH = 1 << 20
 CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 20, 40
 
-# A tokenizer that gives this text the ids of its words, one after another, pays no heed to white space.
-SPACING_PROBE = " One two,  three\n\nfour\t5 'six\r\né\v.\fend "
+# A word of Latin letters, and the punctuation after it.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+
+# A tokenizer for which a shortcut is wrong gives this text other ids with it than without.
+PROBE = " One two,  THREE?!\n\nfour\t5 'six\r\nÉté;\v.\fend. "
 
 
 @dataclass(frozen=True)
@@ -56,27 +60,49 @@ class Piece(NamedTuple):
 
 
 class Encoder(dict):
-    """Turns UTF-8 into token ids. Where white space only separates words, their ids are remembered."""
+    """Turns UTF-8 into token ids, and calls the tokenizer as rarely as its nature allows.
+
+    Where white space only separates words, their ids are remembered. Where case and the punctuation after
+    a word do not change its ids either, all its forms share one call.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = SPACING_PROBE.encode()
-        self.encode = self._by_word if self._by_word(probe) == self._whole(probe) else self._whole
+        self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self.encode = self._whole
+        for shares_forms in (True, False):
+            self._shares_forms = shares_forms
+            self.clear()
+            if self._by_word(PROBE.encode()) == self._whole(PROBE.encode()):
+                self.encode = self._by_word
+                break
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
+        plain = self._shares_forms and PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self._whole(word)
+        elif (stem := plain[1].lower()) == plain[0]:
+            ids = self._plain(stem)
+        else:
+            ids = self[stem.encode()] + self[plain[2].encode()]
+        # Frequent words turn up early, so a full memory need not make room for later ones.
         if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 
+    def _plain(self, word: str) -> bytes:
+        """Lower-case letters need no normalising, and ASCII ones go to the tokenizer's model as they are."""
+        is_ready = word.isascii() or not self._splitter
+        parts = [word] if is_ready else [part for part, _ in self._splitter.pre_tokenize_str(word)]
+        return _as_bytes([token.id for part in parts for token in self._model.tokenize(part)])
+
     def _by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
     def _whole(self, text: bytes) -> bytes:
-        [encoded] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoded.ids, TOKEN).tobytes()
+        return _as_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
 def best_fit(pieces: Iterable[Piece], capacity: int, open_bins: int) -> Iterator[list[Piece]]:
@@ -124,8 +150,12 @@ def pack_texts(
         yield pa.record_batch([ids, list(map(_placed, bins))], SEQUENCES)
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _cut(batches: Iterable[pa.RecordBatch], encoder: Encoder, packing: Packing) -> Iterator[Piece]:
-    end, width = np.array([packing.end_id], TOKEN).tobytes(), TOKEN.itemsize
+    end, width = _as_bytes([packing.end_id]), TOKEN_BYTES
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary())):
             ids = encoder.encode(text.as_py() or b"") + end

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from segue.llm.columns import text_volume
-from segue.llm.kernels.bins import SEQUENCES, TOKEN, Encoder, Packing, pack_texts
+from segue.llm.kernels.bins import SEQUENCES, TOKEN_BYTES, Encoder, Packing, pack_texts
 from segue.plans.limits import SHUFFLE_PARTITIONS, Limit
 
 # Every stream ends with a sequence that is not full, so none is made shorter than this much text.
@@ -57,7 +57,7 @@ def pack_documents(
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of :func:`pack_documents`: its fields, its own ``ids`` and its ``sequence_id``."""
-    width = TOKEN.itemsize
+    width = TOKEN_BYTES
     with_ids = F.transform(
         "pieces",
         lambda p: p.withField("ids", F.substring("ids", p["offset"] * width + 1, p["length"] * width)),

@@ -72,7 +72,8 @@ def test_the_bitset_finds_the_bins_that_a_search_of_all_open_ones_finds(sizes, o
     pieces = [Piece(number, 0, 0, size, b"") for number, size in enumerate(sizes)]
     bins = list(best_fit(pieces, 12, open_bins))
     assert sorted(piece for content in bins for piece in content) == pieces
-    assert [sum(piece.length for piece in content) for content in bins] == plain_best_fit(sizes, 12, open_bins)
+    loads = [sum(piece.length for piece in content) for content in bins]
+    assert loads == plain_best_fit(sizes, 12, open_bins)
 
 
 def test_no_more_bins_are_held_than_allowed():
@@ -81,7 +82,7 @@ def test_no_more_bins_are_held_than_allowed():
     assert next(pieces).doc_id == 4
 
 
-@given(st.lists(st.sampled_from([*" \t\n\v\f\r\x1c\x85\xa0́aZΣé1.'s漢😀", "<|endoftext|>"])).map("".join))
+@given(st.lists(st.sampled_from([*" \t\n\v\f\r\x1c\x85\xa0́aZΣéÉßक़1.,'s漢😀", "<|endoftext|>"])).map("".join))
 def test_remembered_words_give_the_ids_of_the_whole_text(encoders, text):
     tokenizer, encoder = encoders
     ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
