@@ -2,9 +2,15 @@
 
 Tokens that occur equally often in every page of a host were written by the same piece of template,
 and form an equivalence class. The classes that keep their order and nest properly are the template;
-the gaps between their tokens are its slots. Every page votes on which slots hold its article. The
-host's majority then corrects the pages that would guess wrong alone, and text that is part of the
-template goes even where it stands inside the article, unless it is a heading or table label there.
+the gaps between their tokens are its slots. Which slots hold the article is decided for the whole host:
+
+* A slot is furniture if it is filled from a small stock of texts, if it belongs to a form that repeats
+  after the article, or if most pages have it under a name that hints at furniture.
+* Otherwise it is main text if it stands with the headline that the title repeats.
+* Only then do the pages' own guesses count, by majority.
+
+Text that is part of the template goes even where it stands inside the article, unless it is a heading or
+table label there, or a passage that only some of the articles share.
 
 A page is only ever looked at by itself. All that spans pages is summed by Spark with partial
 aggregation, so one host may hold any share of the crawl.
@@ -36,11 +42,13 @@ class Evidence:
     :param min_share: the least share of its host's pages. It also bounds the size of a template, at
         ``1 / min_share`` average pages.
     :param majority: the share of those pages in which a class must be valid, or a slot's role the same
+    :param min_reuse: a box in the article draws on a stock if each of its texts serves so many articles
     """
 
     min_pages: int = 5
     min_share: float = 0.05
     majority: float = 0.7
+    min_reuse: int = 3
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -50,28 +58,31 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     may be saved from an earlier :func:`deduce_templates`; by default they come from ``pages``. A page
     whose host has no template is judged by its own markup alone.
 
-    A null or empty ``html`` gives an empty text, broken markup is read as far as it goes, and long
-    pages are read in full. Pages with a null or hostless ``url`` count as one host. Ids are not read.
+    A null or empty ``html`` gives an empty text, broken markup is read as far as it goes, and pages of
+    any length and depth in full. Those with a null or hostless ``url`` count as one host. Ids are not read.
     Repeated rows get equal results, and copies of an article do not make it part of the template. A
     column named ``text`` is replaced, and an empty table stays empty.
     """
     known = stage(deduce_templates(pages) if templates is None else templates)
     others = OtherColumns(pages, "url", "html")
     joined = lookup(others.rows.withColumn("host", host_of("url")), known, "host", "left", stored=True)
-    template = [F.coalesce(name, F.array()) for name in ("classes", "main_slots", "other_slots")]
+    template = [F.coalesce(name, F.array()) for name in ("classes", "strengths", "main_slots", "other_slots")]
     text = _per_page(html_slots.main_texts, pa.string(), "html", *template)
     return others.restore(joined.withColumn("text", text), "text")
 
 
 def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """Per ``host``: its valid ``classes``, strongest first, its ``main_slots`` and its ``other_slots``."""
+    """Per ``host``: its valid ``classes``, strongest first, its ``main_slots`` and its ``other_slots``.
+
+    ``strengths`` has each class's ``share`` of the pages, and the greatest that it is a ``majority_of``.
+    """
     outline = _per_page(html_slots.outline_pages, html_slots.OUTLINE, "html")
     outlined = pages.select(
         host_of("url").alias("host"), F.hash("url", "html").alias("page"), outline.alias("outline")
     )
     outlines = as_scratch_table(outlined.select("host", "page", "outline.*"))
     quorum = F.greatest(F.count("*") * evidence.min_share, F.lit(evidence.min_pages))
-    hosts = stage(outlines.groupBy("host").agg(quorum.alias("quorum")))
+    hosts = stage(outlines.groupBy("host").agg(quorum.alias("quorum"), F.count("*").alias("n_pages")))
     classes = _valid_classes(
         outlines, as_scratch_table(_equivalence_classes(outlines, hosts, evidence)), evidence
     )
@@ -84,7 +95,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def _equivalence_classes(outlines: DataFrame, hosts: Sized, evidence: Evidence) -> DataFrame:
-    """``host``, ``support`` and ordered ``tokens`` of the frequent classes that include a tag.
+    """``host``, ``support``, ``share`` and ordered ``tokens`` of the frequent classes that include a tag.
 
     An occurrence vector has an entry for every page of the host. It is compared by a sum of hashes.
     """
@@ -103,16 +114,19 @@ def _equivalence_classes(outlines: DataFrame, hosts: Sized, evidence: Evidence)
     is_article = F.sum("main_share") > 500
     classes = (
         _frequent(tokens, hosts, evidence)
-        .groupBy("host", "support", "vector")
+        .groupBy("host", "n_pages", "support", "vector")
         .agg(members.alias("members"), is_article.alias("is_article"), F.bool_or("is_tag").alias("has_tag"))
         .withColumn("tokens", F.expr("filter(members, m -> NOT is_article OR m.main_share = 0).token"))
     )
-    return classes.where("has_tag AND size(tokens) > 1").select("host", "support", "tokens")
+    return classes.where("has_tag AND size(tokens) > 1").selectExpr(
+        "host", "support", "support / n_pages AS share", "tokens"
+    )
 
 
 def _valid_classes(outlines: DataFrame, candidates: DataFrame, evidence: Evidence) -> Sized:
     """Per ``host``, the ``classes`` that are ordered and nest within the stronger ones."""
-    strongest_first = F.sort_array(F.collect_list(F.struct("support", F.size("tokens"), "tokens")), asc=False)
+    described = F.struct("support", F.size("tokens"), "tokens", "share")
+    strongest_first = F.sort_array(F.collect_list(described), asc=False)
     ranked = stage(candidates.groupBy("host").agg(strongest_first.alias("ranked")))
     broken = _per_page(html_slots.broken_classes, pa.list_(pa.int32()), "tokens", "ranked.tokens")
     failures = (
@@ -124,27 +138,39 @@ def _valid_classes(outlines: DataFrame, candidates: DataFrame, evidence: Evidenc
         .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("failures"))
     )
     rarely_broken = f"coalesce(failures[i], 0) <= (1 - {evidence.majority}) * c.support"
-    valid = f"filter(ranked, (c, i) -> {rarely_broken}).tokens"
-    return stage(ranked.table.join(failures, "host").select("host", F.expr(valid).alias("classes")))
+    judged = ranked.table.join(failures, "host")
+    valid = judged.selectExpr("host", f"filter(ranked, (c, i) -> {rarely_broken}) AS c")
+    strengths = f"transform(c.share, s -> struct(s AS share, s / {evidence.majority} AS majority_of))"
+    return stage(valid.selectExpr("host", "c.tokens AS classes", f"{strengths} AS strengths"))
 
 
 def _slot_roles(outlines: DataFrame, classes: Sized, hosts: Sized, evidence: Evidence) -> DataFrame:
-    votes = _per_page(html_slots.slot_votes, html_slots.VOTES, "tokens", "kinds", "classes")
+    """Per ``host``, the ``main_slots`` and the ``other_slots``. A disputed slot is in neither."""
+    signs = _per_page(html_slots.slot_signs, html_slots.SLOTS, "tokens", "kinds", "classes")
     slots = (
         lookup(outlines, classes, "host", stored=True)
-        .select("host", F.inline_outer(votes))
+        .select("host", F.inline_outer(signs))
         .groupBy("host", "slot")
         .agg(
             F.count("*").alias("support"),
-            F.expr("count_if(is_main) AS main_slots"),
-            F.expr("count_if(NOT is_main) AS other_slots"),
+            *(F.approx_count_distinct(name, 0.1).alias(f"n_{name}s") for name in ("content", "article")),
+            *(
+                F.expr(f"count_if({sign}) >= {evidence.majority} * count(*) AS {sign}")
+                for sign in html_slots.SIGNS
+            ),
         )
     )
-    elected = [
-        F.expr(f"sort_array(collect_list(if({role} >= {evidence.majority} * support, slot, NULL))) AS {role}")
-        for role in ("main_slots", "other_slots")
-    ]
-    return _frequent(slots, hosts, evidence).groupBy("host").agg(*elected)
+    is_furniture = (
+        f"(is_suspect OR is_inset AND {evidence.min_reuse} * n_contents <= n_articles) "
+        f"AND support >= {evidence.majority} * n_pages OR is_reply AND NOT is_titled"
+    )
+    is_main = f"""CASE WHEN {is_furniture} THEN false
+        WHEN is_titled OR is_guessed THEN true WHEN is_other THEN false END"""
+    roles = _frequent(slots, hosts, evidence).withColumn("is_main", F.expr(is_main))
+    return roles.groupBy("host").agg(
+        F.expr("sort_array(collect_list(slot) FILTER (WHERE is_main)) AS main_slots"),
+        F.expr("sort_array(collect_list(slot) FILTER (WHERE NOT is_main)) AS other_slots"),
+    )
 
 
 def _frequent(counted: DataFrame, hosts: Sized, evidence: Evidence) -> DataFrame:

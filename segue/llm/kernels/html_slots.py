@@ -7,9 +7,17 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 
-from segue.llm.kernels.html_tokens import tokenize
-
-TAG, OTHER_TEXT, MAIN_TEXT = range(3)
+from segue.llm.kernels.html_guess import (
+    FRAME,
+    GUESSED,
+    HEADLINE,
+    INSET,
+    LABEL,
+    SUSPECT,
+    TEXT,
+    TITLED,
+    tokenize,
+)
 
 _TALLY = pa.struct(
     [
@@ -21,7 +29,14 @@ _TALLY = pa.struct(
     ]
 )
 OUTLINE = pa.struct([("tokens", pa.list_(pa.int64())), ("kinds", pa.binary()), ("tallies", pa.list_(_TALLY))])
-VOTES = pa.list_(pa.struct([("slot", pa.string()), ("is_main", pa.bool_())]))
+
+# What a page can say about all the text in one of its slots; see _slot_signs().
+SIGNS = ("is_guessed", "is_other", "is_titled", "is_suspect", "is_inset", "is_reply")
+SLOTS = pa.list_(
+    pa.struct(
+        {"slot": pa.string(), "content": pa.int64(), "article": pa.int64()} | dict.fromkeys(SIGNS, pa.bool_())
+    )
+)
 
 
 class Classes:
@@ -73,9 +88,8 @@ def outline_pages(htmls: pa.Array) -> pa.Array:
 
     ``main_share`` is the token's part of what looks like the page's main text, in thousandths.
     """
-    return pa.concat_arrays(
-        [pa.array(map(_outline, part.to_pylist()), OUTLINE) for part in _few_at_a_time(htmls)]
-    )
+    parts = (map(_outline, _texts(part)) for part in _few_at_a_time(htmls))
+    return pa.concat_arrays([pa.array(part, OUTLINE) for part in parts])
 
 
 def broken_classes(tokens: pa.Array, classes: pa.Array) -> pa.Array:
@@ -84,53 +98,99 @@ def broken_classes(tokens: pa.Array, classes: pa.Array) -> pa.Array:
     return pa.array([sorted(known.broken(own)) for own, known in pages], pa.list_(pa.int32()))
 
 
-def slot_votes(tokens: pa.Array, kinds: pa.Array, classes: pa.Array) -> pa.Array:
-    """For each slot with text in a page, whether it looks like main text there; null if only partly."""
-    votes = []
-    for own, own_kinds, known in zip(_lists(tokens), kinds.to_pylist(), _classes(classes)):
-        found: dict[str, bool | None] = {}
-        for slot, kind in set(zip(known.slots(own), own_kinds)):
-            if slot and kind != TAG:
-                found[slot] = None if slot in found else kind == MAIN_TEXT
-        votes.append(list(found.items()))
-    return pa.array(votes, VOTES)
+def slot_signs(tokens: pa.Array, kinds: pa.Array, classes: pa.Array) -> pa.Array:
+    """The ``SLOTS`` that hold text in each page."""
+    return pa.array(map(_slot_signs, _lists(tokens), kinds.to_pylist(), _classes(classes)), SLOTS)
 
 
-def main_texts(htmls: pa.Array, classes: pa.Array, main_slots: pa.Array, other_slots: pa.Array) -> pa.Array:
+def main_texts(
+    htmls: pa.Array, classes: pa.Array, strengths: pa.Array, main_slots: pa.Array, other_slots: pa.Array
+) -> pa.Array:
     """The text in each page's main slots. Where the template is silent, the page's own guess decides."""
     texts = []
-    for html, known, main, other in zip(htmls, _classes(classes), main_slots, other_slots):
-        decided = dict.fromkeys(main.as_py(), True) | dict.fromkeys([None, *other.as_py()], False)
-        texts.append("\n".join(_main_blocks(html.as_py() or "", known, decided)))
+    pages = zip(_texts(htmls), _classes(classes), strengths, main_slots, other_slots)
+    for html, known, own, main, other in pages:
+        decided = dict.fromkeys(main.as_py(), True) | dict.fromkeys(other.as_py(), False)
+        texts.append("\n".join(_main_blocks(html, known, own.as_py(), decided)))
     return pa.array(texts, pa.string())
 
 
-def _main_blocks(html: str, known: Classes, decided: Mapping[str | None, bool]) -> list[str]:
-    """The blocks to keep. Of the template, only labels stay that lead from main text on to main text."""
+def _slot_signs(tokens: list[int], kinds: bytes, known: Classes) -> list[tuple]:
+    """Per slot: its name, hashes of its ``content`` and of the page's ``article``, and its ``SIGNS``.
+
+    A slot ``is_reply`` if it belongs to a record that repeats after the article, each time with the same
+    words of the template in it. A headline that is itself part of the template names the site.
+    """
+    slots, counts, texts, forms = list(known.slots(tokens)), Counter(tokens), defaultdict(list), set()
+    for place, (token, kind, slot) in enumerate(zip(tokens, kinds, slots)):
+        if kind & TEXT and slot:
+            texts[slot].append(place)
+        elif kind & TEXT and slot is None and not kind & LABEL and counts[token] > 1:
+            forms.add(f"/{known.places[token][0]}.")
+    in_records = {slot for slot in texts if any(form in slot for form in forms)}
+    free = [place for slot in texts.keys() - in_records for place in texts[slot]]
+    of_title = TITLED | HEADLINE if any(kinds[place] & HEADLINE for place in free) else 0
+    article = sorted(place for place in free if kinds[place] & (GUESSED | of_title))
+    article_hash = hash(tuple(tokens[place] for place in article if not kinds[place] & INSET))
+
+    def signs(slot: str, places: list[int]) -> tuple:
+        own = {kinds[place] for place in places}
+        return (
+            slot,
+            hash(tuple(tokens[place] for place in places)),
+            article_hash,
+            all(kind & GUESSED for kind in own),
+            not any(kind & GUESSED for kind in own),
+            all(kind & of_title for kind in own),
+            all(kind & SUSPECT for kind in own),
+            all(kind & (INSET | LABEL) == INSET for kind in own),
+            slot in in_records and bool(article) and places[0] > article[-1],
+        )
+
+    return [signs(*slot) for slot in texts.items()]
+
+
+def _main_blocks(
+    html: str, known: Classes, strengths: Sequence[Mapping[str, float]], decided: Mapping[str, bool]
+) -> list[str]:
+    """The blocks to keep.
+
+    Of the template, labels stay that lead from main text on to main text. So does a class within the
+    article that most pages with the same frame lack: it is something that several articles quote.
+    """
     page, blocks, labels = tokenize(html), [], []
-    for (_, text, guess, is_label), slot in zip(page, known.slots([token for token, _, _, _ in page])):
+    frames = (known.places[token][0] for token, _, kind in page if kind & FRAME and token in known.places)
+    enough = min((strengths[number]["share"] for number in frames), default=1.0)
+    for (token, text, kind), slot in zip(page, known.slots([token for token, _, _ in page])):
         if not text:
             continue
-        if slot is None and is_label and guess and blocks:
-            labels.append(text)
-            continue
-        if decided.get(slot, guess):
+        if slot is not None:
+            is_kept = decided.get(slot, kind & GUESSED)
+        else:
+            is_kept = kind & GUESSED and strengths[known.places[token][0]]["majority_of"] < enough
+            if not is_kept and kind & LABEL and kind & GUESSED and blocks:
+                labels.append(text)
+                continue
+        if is_kept:
             blocks += [*labels, text]
         labels.clear()
     return blocks
 
 
-def _outline(html: str | None) -> tuple[list, bytes, list]:
-    page = tokenize(html or "")
-    tokens = [token for token, _, _, _ in page]
+def _outline(html: str) -> tuple[list, bytes, list]:
+    page = tokenize(html)
+    tokens = [token for token, _, _ in page]
     counts, tallies = Counter(tokens), {}
-    main_chars = sum(len(text) for _, text, is_main, _ in page if text and is_main)
-    for place, (token, text, is_main, _) in enumerate(page):
+    main_chars = sum(len(text) for _, text, kind in page if kind & GUESSED)
+    for place, (token, text, kind) in enumerate(page):
         if token not in tallies:
-            share = -(-1000 * counts[token] * len(text) // main_chars) if text and is_main else 0
+            share = -(-1000 * counts[token] * len(text) // main_chars) if kind & GUESSED else 0
             tallies[token] = (token, counts[token], place, text is None, share)
-    kinds = bytes(TAG if text is None else OTHER_TEXT + is_main for _, text, is_main, _ in page)
-    return tokens, kinds, list(tallies.values())
+    return tokens, bytes(kind for _, _, kind in page), list(tallies.values())
+
+
+def _texts(htmls: pa.Array) -> Iterator[str]:
+    return ((html.as_py() or b"").decode(errors="replace") for html in htmls.cast(pa.large_binary()))
 
 
 def _few_at_a_time(rows: pa.Array, size: int = 256) -> Iterator[pa.Array]:

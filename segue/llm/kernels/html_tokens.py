@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import string
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import pairwise, takewhile
+from itertools import pairwise
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -43,28 +45,35 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "related replies share sidebar social subscribe toolbar".split()
 )
 
+# Words that only say which part or kind of furniture an element is, as in comment-list or top-ad-slot.
+PART_WORDS = frozenset(
+    "area article articles author bar block blog body bottom box btn button buttons card column container "
+    "content entry form global icons inline inner item items js left link links list main media message meta "
+    "mobile module news outer page panel post posts primary reader right secondary section side signup site "
+    "slot sticky stories story sub tag tags text thread title tools top unit user widget wrap wrapper".split()
+)
+
+# The ARIA roles that set even an inline element apart from the text.
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
+)
+
 # Elements that belong to the text around them even if their class says "header" or "comment".
 NEVER_FURNITURE = HEADINGS | frozenset("caption pre th thead".split())
 
 # Words by which a header's class says that it heads the article rather than the site.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
-# Elements whose text names what follows it, and may be the same in all of a host's articles.
-LABELS = HEADINGS | frozenset("caption dt summary td th".split())
-
-# A menu has at least so many links, and at most so many other characters for each.
-MENU_LINKS, SEPARATOR_CHARS = 3, 3
-
 # Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-DEEPEST = 256
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({SILENT})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"<(?:!--.*?(?:-->|\Z)|({SILENT})(?=[\s>]){_ATTRIBUTES}(?<!/)>(.*?)(?:</\1\s*>|\Z)"
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE,
 )
+_LONG_NUMBER = re.compile("(?<=&#)[0-9]{9,}")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as has-sidebar, or tag-social after another class, do not say what the element itself is.
 _TRAIT = re.compile(r"(?:(?<![\w-])(?:has|no|with|without)|(?<=\s)(?:category|tag))[-_][\w-]+")
@@ -73,54 +82,65 @@ _DESCRIBED = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
-    """A block element. Its ``path`` is a hash of its own and its ancestors' names and classes."""
+    """A block element.
+
+    :param path: a hash of its own and its ancestors' names and classes
+    :param suspect_names: the words of each class or id in which a word of furniture stands among others
+    :param container: itself or its nearest ancestor among ``CONTAINERS``, or else the page
+    :param heading: its text if it is a heading, or else that of the first heading directly in it
+    """
 
     name: str
     parent: Element | None
     path: int
     furniture: bool = False
+    suspect_names: Sequence[list[str]] = ()
     heads_article: bool = False
+    container: Element | None = None
+    heading: str | None = None
+    suspect: bool = False
     in_main: bool = False
     prose: int = 0
     n_links: int = 0
     children: list[Element] = field(default_factory=list)
 
 
-def tokenize(html: str) -> list[tuple[int, str | None, bool, bool]]:
-    """Each token's hash, its text unless it is a tag, and whether it looks like main text and like a label.
+class Page(NamedTuple):
+    """The ``elements`` in page order, the page itself first, and each token's hash, text and element."""
 
-    The hash covers the token's path, so the same tag or text in another role is another token.
-    """
-    elements, tokens = _parse(html)
-    _mark_main(elements)
-    return [
-        (token, text, element.in_main and not element.furniture, element.name in LABELS)
-        for token, text, element in tokens
-    ]
+    title: str
+    elements: list[Element]
+    tokens: list[tuple[int, str | None, Element]]
 
 
-def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Element]]]:
-    elements = [Element("", None, 0)]
-    stack, tokens = elements.copy(), []
+def parse(html: str) -> Page:
+    """Read markup of any depth, however broken, in time that grows with its length alone."""
+    root = Element("", None, 0)
+    root.container = root
+    elements, stack, tokens, n_open = [root], [root], [], Counter()
     first_text, *parts = _MARKUP.split(html)
     pieces, link_chars, in_link = [first_text], 0, False
     muted: list[str] = []
 
     def end_block() -> None:
         nonlocal link_chars
-        if text := " ".join("".join(map(unescape, pieces)).split()):
-            tokens.append((xxh3_64_intdigest(text, stack[-1].path) >> 1, text, stack[-1]))
-            stack[-1].prose += max(len(text) - link_chars, 0)
+        if text := _plain_text(pieces):
+            own = stack[-1]
+            tokens.append((xxh3_64_intdigest(text, own.path) >> 1, text, own))
+            own.prose += max(len(text) - link_chars, 0)
+            if own.name in HEADINGS:
+                own.heading, own.parent.heading = own.heading or text, own.parent.heading or text
         pieces.clear()
         link_chars = 0
 
     def close() -> str:
         tokens.append((~stack[-1].path, None, stack[-1]))
+        n_open[stack[-1].name] -= 1
         return stack.pop().name
 
-    for tag, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4]):
+    for tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5]):
         tag = (tag or "").lower()
         name = tag.removeprefix("/")
         if pieces and (name in BLOCKS or name in ("br", "hr")):
@@ -133,13 +153,14 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Elemen
         elif tag in BLOCKS:
             while stack[-1].name == "p" or stack[-1].name in ENDED_BY.get(name, ()):
                 close()
-            if len(stack) < DEEPEST:
-                element = Element(name, stack[-1], *_describe(stack[-1], name, attributes))
-                stack[-1].children.append(element)
-                stack.append(element)
-                elements.append(element)
-                tokens.append((element.path, None, element))
-        elif name in BLOCKS and any(element.name == name for element in reversed(stack)):
+            element = Element(name, stack[-1], *_describe(stack[-1], name, attributes))
+            element.container = element if name in CONTAINERS else stack[-1].container
+            stack[-1].children.append(element)
+            stack.append(element)
+            n_open[name] += 1
+            elements.append(element)
+            tokens.append((element.path, None, element))
+        elif name in BLOCKS and n_open[name]:
             while close() != name:
                 pass
         if text and not muted:
@@ -148,11 +169,30 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[int, str | None, Elemen
     end_block()
     while stack:
         close()
-    return elements, tokens
+    titles = (content for name, content in zip(parts[::5], parts[1::5]) if name and name.lower() == "title")
+    return Page(_plain_text([next(titles, "")]), elements, tokens)
+
+
+def name_words(name: str) -> list[str]:
+    """The words of a class or id in lower case, also from camel case."""
+    # Letters between digits are part of a generated name, such as 3ad4f1, and mean nothing.
+    spelled = (part for part in re.findall(r"[^\W_]+", name) if part.rstrip(string.digits).isalpha())
+    return [word.lower() for part in spelled for word in _WORD.findall(part)]
+
+
+def _plain_text(pieces: list[str]) -> str:
+    return " ".join("".join(map(_decoded, pieces)).split())
+
+
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits, and eight are enough to lie beyond Unicode."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_NUMBER.sub(lambda number: number[0].lstrip("0")[:8] or "0", text))
 
 
 def _follow_muted(muted: list[str], tag: str, attributes: str) -> None:
-    """Keep in ``muted`` the open inline element that is hidden or an advert, and its nested namesakes.
+    """Keep in ``muted`` the open inline element that is no part of the text, and its nested namesakes.
 
     Its block ends it at the latest, so a missing end tag cannot swallow the rest of the page.
     """
@@ -165,115 +205,42 @@ def _follow_muted(muted: list[str], tag: str, attributes: str) -> None:
         elif name == muted[0]:
             muted.pop()
     elif tag == name and name not in VOID and name not in ("html", "body") and _DESCRIBED.search(attributes):
-        named, hidden = _read_attributes(attributes)
-        if hidden or not ADVERT_WORDS.isdisjoint(named):
+        names, set_apart = _read_attributes(attributes)
+        adverts = (words for words in names if not ADVERT_WORDS.isdisjoint(words))
+        if set_apart or any(map(_is_only_furniture, adverts)):
             muted.append(tag)
 
 
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, also from camel case, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[list[list[str]], bool]:
+    """The words of each class and of the id, and whether the element is hidden or has a furniture's role."""
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    described = (_TRAIT.sub("", values[key]) for key in ("class", "id", "role") if key in values)
-    names = (name for value in described for name in re.findall(r"[^\W_]+", value))
-    # Letters between digits are part of a generated name, such as 3ad4f1, and mean nothing.
-    spelled = (name for name in names if name.rstrip(string.digits).isalpha())
-    named = [word.lower() for name in spelled for word in _WORD.findall(name)]
-    return named, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    names = (name for key in ("class", "id") for name in _TRAIT.sub("", values.get(key, "")).split())
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    has_role = not FURNITURE_ROLES.isdisjoint(name_words(values.get("role", "")))
+    return list(map(name_words, names)), is_hidden or has_role
+
 
+def _furniture_words(words: list[str]) -> set[str]:
+    """Those of ``words`` that name furniture, alone or in a pair such as side-bar."""
+    pairs = (pair for pair in pairwise(words) if "".join(pair) in FURNITURE_WORDS)
+    return set(FURNITURE_WORDS.intersection(words)).union(*pairs)
 
-def _describe(parent: Element, name: str, attributes: str) -> tuple[int, bool, bool]:
-    """An element's path, whether its markup calls it furniture, and whether it is an article's header."""
+
+def _is_only_furniture(words: list[str]) -> bool:
+    return PART_WORDS.issuperset(set(words) - _furniture_words(words))
+
+
+def _describe(parent: Element, name: str, attributes: str) -> tuple[int, bool, Sequence[list[str]], bool]:
+    """An element's ``path``, ``furniture``, ``suspect_names`` and ``heads_article``."""
     heads_article = name == "header" and parent.name in ("article", "main")
     if not attributes:
-        return xxh3_64_intdigest(name, parent.path) >> 1, name in FURNITURE_TAGS, heads_article
-    named, hidden = _read_attributes(attributes)
-    if "header" in (name, *named):
-        heads_article |= parent.name == "article" or not ARTICLE_WORDS.isdisjoint(named)
-    words = [*named, *map("".join, pairwise(named))]
+        return xxh3_64_intdigest(name, parent.path) >> 1, name in FURNITURE_TAGS, (), heads_article
+    names, set_apart = _read_attributes(attributes)
+    named = [word for words in names for word in words]
     is_exempt = name in NEVER_FURNITURE or parent.name == "thead"
-    furniture = hidden or name in FURNITURE_TAGS or not (is_exempt or FURNITURE_WORDS.isdisjoint(words))
-    return xxh3_64_intdigest(" ".join([name, *named[:2]]), parent.path) >> 1, furniture, heads_article
-
-
-def _mark_main(elements: list[Element]) -> None:
-    """Guess the main text from this page alone: the container in which its prose is concentrated."""
-    _unmark_wrappers(elements)
-    _mark_replies(elements)
-    for element in elements[1:]:
-        parent = element.parent
-        element.furniture |= parent.furniture and not _is_headline(element)
-    for element in reversed(elements[1:]):
-        if element.furniture:
-            element.prose = element.n_links = 0
-        element.parent.prose += element.prose
-        element.parent.n_links += element.n_links
-    main = _main_container(elements)
-    is_guessed = main.name != "article"
-    menus = _outer_menus(main) if is_guessed else set()
-    main.in_main = True
-    for element in elements[1:]:
-        stands_above = is_guessed and _is_headline(element) and element.parent.parent is main.parent
-        element.in_main |= stands_above or (element.parent.in_main and element not in menus)
-
-
-def _main_container(elements: list[Element]) -> Element:
-    """The declared article, or else the innermost container with most of the prose."""
-    main = elements[0]
-    for name in ("main", "article"):
-        declared = (
-            element for element in elements if element.name == name and 10 * element.prose > main.prose
-        )
-        main = max(declared, key=lambda element: element.prose, default=main)
-    while main.name != "article" and main.children:
-        heaviest = max(main.children, key=lambda child: child.prose)
-        own_text = main.parent and any(
-            child.prose and child.name not in CONTAINERS for child in main.children
-        )
-        if own_text or heaviest.name not in CONTAINERS or 5 * heaviest.prose < 3 * main.prose:
-            break
-        main = heaviest
-    return main
-
-
-def _outer_menus(main: Element) -> set[Element]:
-    """The runs of bare links before and after the prose of ``main``. Between paragraphs they are content."""
-    return {
-        child
-        for from_one_end in (main.children, reversed(main.children))
-        for child in takewhile(lambda child: child.prose <= SEPARATOR_CHARS * child.n_links, from_one_end)
-        if child.n_links >= MENU_LINKS
-    }
-
-
-def _mark_replies(elements: list[Element]) -> None:
-    """An article inside one with a headline and paragraphs of its own is a reader's reply or a teaser."""
-    articles = [element for element in elements if element.name == "article"]
-    if len(articles) < 2:
-        return
-    owners, own_blocks = {elements[0]: None}, defaultdict(set)
-    for element in elements[1:]:
-        owners[element] = element if element.name == "article" else owners[element.parent]
-        if element.prose and owners[element]:
-            own_blocks[owners[element]].add(element.name)
-    for article in articles:
-        article.furniture |= {"h1", "p"} <= own_blocks[owners[article.parent]]
-
-
-def _unmark_wrappers(elements: list[Element]) -> None:
-    """What holds ``main``, or a headline and the paragraphs after it, is no furniture by any name."""
-    for element in elements:
-        if element.name == "main" or {"h1", "p"} <= {child.name for child in element.children if child.prose}:
-            wrappers = [element]
-            while wrappers[-1].parent:
-                wrappers.append(wrappers[-1].parent)
-            holds_most = 2 * sum(child.prose for child in element.children) > sum(e.prose for e in elements)
-            if element.name == "main" or holds_most:
-                for wrapper in wrappers:
-                    wrapper.furniture = False
-            return
-
-
-def _is_headline(element: Element) -> bool:
-    """The ``h1`` in an article's own header belongs to the article, unlike the rest of that header."""
-    header = element.parent
-    return element.name == "h1" and header.heads_article and not header.parent.furniture
+    if "header" in (name, *named) and not is_exempt:
+        heads_article |= parent.name == "article" or not ARTICLE_WORDS.isdisjoint(named)
+    suspects = [] if is_exempt else list(filter(_furniture_words, names))
+    furniture = set_apart or heads_article or name in FURNITURE_TAGS or any(map(_is_only_furniture, suspects))
+    path = xxh3_64_intdigest(" ".join([name, *named[:2]]), parent.path) >> 1
+    return path, furniture, () if furniture else suspects, heads_article

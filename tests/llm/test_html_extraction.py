@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from itertools import batched, permutations, product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from segue.llm.html_extraction import deduce_templates, extract_main_text
+from segue.llm.kernels.html_guess import GUESSED, tokenize
 from segue.llm.kernels.html_slots import Classes
-from segue.llm.kernels.html_tokens import tokenize
 from segue.llm.queries import template_html_extraction
 from tests.llm.support import assert_carried, prose, with_clashes
 from tests.support import records, rows
 
 LINKS = "<div><a href=/a>a</a> | <a href=/b>b</a> | <a href=/c>c</a></div>"
+LONG, SHORT = prose("long", 90), prose("short", 20)
 
 
 def pages(spark, table):
@@ -24,7 +27,7 @@ def pages(spark, table):
 
 
 def own_guess(markup: str) -> str:
-    return "\n".join(text for _, text, is_main, _ in tokenize(markup) if text and is_main)
+    return "\n".join(text for _, text, kind in tokenize(markup) if kind & GUESSED)
 
 
 def unmarked_page(n: int) -> tuple[str, str]:
@@ -79,13 +82,39 @@ def unmarked_page(n: int) -> tuple[str, str]:
         ),
         (f"{LINKS}<h1><a>Head</a></h1><p>text{LINKS}<p>end{LINKS}", "Head\ntext\na | b | c\nend"),
         (f"<article><p>some text{LINKS}</article>", "some text\na | b | c"),
+        ("<div>" * 5000 + "<nav>no</nav><article><p>text</article><div class=comments>long reply", "text"),
+        ("<div>" * 50_000 + "</section>" * 50_000 + "deep", "deep"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
+        (
+            "<article><p>a<section id=related-work><h2>Related work</h2><p>b</section>"
+            "<section id=market-share><p>c</section></article>",
+            "a\nRelated work\nb\nc",
+        ),
+        (f"<article><p>a<div id=related-reading>{LINKS}</div><div class=related-posts>no</article>", "a"),
+        ("<div class=cookie-law-info><p>a much longer notice</div><div><p>text</div>", "text"),
+        ("<p>an <i id=ad-hoc>old</i> text <span role=navigation><a href=/>no</a></span>", "an old text"),
+        (f"<div class=x><h1>Head</h1><p>intro</div><div class=y><p>{LONG}</div>", f"Head\nintro\n{LONG}"),
+        (f"{LINKS}<div><p>{LONG}</div><div><p>{SHORT}</div><div><p>© us</div>", f"{LONG}\n{SHORT}"),
     ],
-    ids=range(22),
+    ids=range(31),
 )
 def test_a_page_on_its_own(markup, text):
     assert own_guess(markup) == text
 
 
+@given(
+    st.lists(
+        st.sampled_from(
+            "<div> </div> <p> <h1> </h1> <article> </article> <main> <header> <a> </a> "
+            "<title> </title> <!-- &# 1 "
+            "x < > = ' <div\tid=market-share> <p\tclass=ad> <b\thidden> <li> <td> <br>".split(" ")
+        )
+    )
+)
+def test_any_markup_is_read(parts):
+    assert tokenize("".join(parts))
+
+
 def test_classes_must_be_ordered_and_nested():
     classes = Classes([[1, 2, 3], [4, 5], [6, 7]])
     assert list(classes.slots([0, 1, 4, 0, 5, 0, 2, 0, 3])) == [
@@ -126,6 +155,64 @@ def test_headings_and_table_labels_that_all_articles_share_stay(spark):
     assert rows(extract_main_text(pages(spark, table)), "page_id", "text") == expected
 
 
+def site_with_layouts() -> list[tuple[str, str, str]]:
+    """Host, markup and article of pages that go wrong in another way on each host."""
+    site, quote = [], prose("quote", 25)
+    for n in range(20):
+        title, *body = (prose(f"{part}{n}", 5 + 25 * part) for part in range(3))
+        head, text = f"<title>{title} | Us</title>", "".join(f"<p>{paragraph}</p>" for paragraph in body)
+        article = "\n".join([title, *body])
+        reply = "<div class=e><p>{}<div>Reply</div></div>"
+        replies = "".join(reply.format(prose((n, k), 150)) for k in range(2 + n % 3))
+        quoted = f"<blockquote>{quote}</blockquote>" * (n % 4 == 0)
+        boxes = f"<div class=q><p>{prose(n % 3, 20)}</div><div class=acme-comments><p>{prose(n, 30)}</div>"
+        work = f"<section id=related-work><h2>Related work</h2><p>{prose(n, 30)}</section>"
+        layouts = f"<main><h1>{title}</h1>{text}</main>", f"<div id=w><h2>{title}</h2>{text}<p>Join us</div>"
+        site += [
+            ("loud", f"{head}<div class=b><h2>{title}</h2>{text}</div><div class=c>{replies}</div>", article),
+            ("quotes", f"<article><h1>{title}</h1>{text}{quoted}", article + f"\n{quote}" * bool(quoted)),
+            ("stock", f"{head}<article><h1>{title}</h1>{text}{boxes}</article>", article),
+            ("papers", f"<article><h1>{title}</h1>{text}{work}", f"{article}\nRelated work\n{prose(n, 30)}"),
+            ("mixed", f"<nav>Home</nav>{layouts[n % 3 == 0]}<footer>Bye</footer>", article),
+        ]
+    return site
+
+
+def test_evidence_from_the_whole_host_decides(spark):
+    site = site_with_layouts()
+    assert all(own_guess(markup) != article for host, markup, article in site if host in ("loud", "stock"))
+    table = pages(spark, [(n, f"http://{host}/{n}", markup) for n, (host, markup, _) in enumerate(site)])
+    assert rows(extract_main_text(table), "page_id", "text") == [(n, page[2]) for n, page in enumerate(site)]
+
+
+def cross(tokens: list[int], *two_classes: list[int]) -> bool:
+    """Whether an occurrence of each class has a token of the other within it."""
+    places = [[at for at, token in enumerate(tokens) if token in own] for own in two_classes]
+    found = map(batched, places, map(len, two_classes))
+    return any(
+        all(any(outer[0] < at < outer[-1] for at in inner) for outer, inner in permutations(pair))
+        for pair in product(*found)
+    )
+
+
+def test_classes_are_those_of_plain_occurrence_vectors(spark):
+    site = site_with_layouts()
+    table = pages(spark, [(n, f"http://{host}/{n}", markup) for n, (host, markup, _) in enumerate(site)])
+    found = dict(rows(deduce_templates(table), "host", "classes"))
+    for host in {page[0] for page in site}:
+        tokenized = [tokenize(markup) for own, markup, _ in site if own == host]
+        tags = {token for page in tokenized for token, text, _ in page if not text}
+        lists, classes = [[token for token, _, _ in page] for page in tokenized], defaultdict(list)
+        for token in dict.fromkeys(token for tokens in lists for token in tokens):
+            classes[tuple(tokens.count(token) for tokens in lists)].append(token)
+        ranked = sorted(((sum(map(bool, v)), len(own), own) for v, own in classes.items()), reverse=True)
+        valid = []
+        for support, size, own in ranked:
+            nests = not any(cross(tokens, own, stronger) for tokens in lists for stronger in valid)
+            valid += [own] * (support >= 5 and size > 1 and nests and not tags.isdisjoint(own))
+        assert found[host] == valid
+
+
 def test_odd_rows_and_a_host_full_of_one_article(spark):
     article, long = prose("copied", 50), prose("long", 200_000)
     odd = [
