@@ -2,7 +2,8 @@
 
 Every text is measured once. The measures go into quantile sketches, whose quartiles give each group
 its own fences, and the fences are joined back. Unlike a fixed percentile, a fence rejects nothing
-from a group that is clean throughout.
+from a group that is clean throughout. Each group's sketch is blended with a few values from its
+language's, so a small group follows its language and comes into its own as it grows.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.llm.columns import WORD, OtherColumns, digest, group_key, once, or_empty, words_of
-from segue.llm.quantile_sketch import build_sketches, read_quantiles
+from segue.llm.quantile_sketch import build_sketches, read_quantiles, scale_sketches
 from segue.plans.joins import hinted, lookup
 from segue.plans.staging import as_scratch_table, stage
 
 SYMBOLS = "[#*$%&|<>]+"
+MARKS = r"[^\p{L}\x20\x09-\x0D\p{N}\p{M}]+"
 CAPITALS = r"\p{Lu}+"
 REPEAT_WINDOW = 8
 
@@ -27,7 +29,7 @@ REPEAT_WINDOW = 8
 class Signal:
     """A ratio of the measures that is suspicious when high or, if ``two_sided``, also when low.
 
-    :param margin: the least distance of a fence from its quartile, for signals that hardly vary
+    :param margin: the least distance of a fence from its quartile, for groups in which a signal hardly varies
     """
 
     name: str
@@ -42,9 +44,10 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", margin=2.5, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", margin=0.15),
-    Signal("capitals", "n_capitals", "word_chars", margin=0.25),
+    Signal("word_length", "word_chars", "n_words", margin=0.5, two_sided=True),
+    Signal("marks", "n_marks", "n_words", margin=0.1),
+    Signal("capitals", "n_capitals", "word_chars", margin=0.02),
+    Signal("script", "extra_bytes", "word_chars", margin=0.05, two_sided=True),
     Signal("duplicate_lines", "dup_line_chars", "word_chars", margin=0.3),
 )
 
@@ -54,15 +57,15 @@ class QualityRules:
     """The two fixed base rules, and how the adaptive fences are drawn.
 
     :param reach: how many interquartile ranges a fence lies beyond its quartile
-    :param min_group: a group with fewer documents takes the fences of its language, and a language
-        with fewer takes those of the whole corpus
+    :param borrowed: a group's sketch is blended with so many values from its language's, and that with
+        as many from the whole corpus's
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     signals: Sequence[Signal] = SIGNALS
     reach: float = 6.0
-    min_group: int = 50
+    borrowed: int = 50
 
 
 def judge_documents(
@@ -74,7 +77,7 @@ def judge_documents(
     cover the same groups; a group that they lack is held to the base rules only.
 
     Null and empty texts have no words and fail; long texts count in full. A null language or source
-    is a group like any other, and ids may be null. Repeated rows each count and get the same verdict.
+    is a group like any other, and ids may be null. Copies count once and get the same verdict.
     A value on a fence passes. Other columns are not read, and an empty table stays empty.
     """
     measured = as_scratch_table(measure_documents(docs, rules))
@@ -103,7 +106,8 @@ def filter_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, the digest ``text_key``, ``base_failed`` and these counts.
 
-    ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_capitals``;
+    ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_capitals``; ``n_marks``, for
+    all that is neither letter nor digit; ``extra_bytes``, which UTF-8 needs beyond one a character;
     ``n_dup_lines`` and ``dup_line_chars``, for lines with a word that equal an earlier line; and
     ``n_repeat_words``, the words inside any eight-word window that the text holds more than once.
     """
@@ -116,6 +120,8 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
         digest(text).alias("text_key"),
         _count_characters(text, SYMBOLS).alias("n_symbols"),
         _count_characters(text, CAPITALS).alias("n_capitals"),
+        _count_characters(text, MARKS).alias("n_marks"),
+        (F.octet_length(text) - F.length(text)).cast("bigint").alias("extra_bytes"),
         once(words_of(text), _word_counts).alias("words"),
         once(lines, _line_counts).alias("lines"),
     )
@@ -129,27 +135,27 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     signals = F.array(
         *(F.struct(F.lit(s.name).alias("signal"), s.value().alias("value")) for s in rules.signals)
     )
-    values = measured.where("NOT base_failed").select("lang", "source", F.inline(signals))
+    texts = measured.where("NOT base_failed").drop("doc_id").distinct()
+    values = texts.select("lang", "source", F.inline(signals))
     return build_sketches(values, ["lang", "source", "signal"], "value")
 
 
 def draw_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``low`` and ``high`` for each ``lang``, ``source`` and ``signal``."""
+    """Per ``lang``, ``source`` and ``signal``: ``low``, ``high`` and their ``distance`` from a quartile."""
     stored = as_scratch_table(sketches.withColumn("language", group_key("lang")))
-
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = read_quantiles(stored, ["signal", *keys], {"first": 0.25, "third": 0.75})
-        return found.select("signal", *keys, F.struct("n", "first", "third").alias(name))
-
-    of_corpus = F.broadcast(quartiles("of_corpus"))
-    wider = quartiles("of_language", "language").join(of_corpus, "signal")
-    levels = lookup(quartiles("own", "language", "lang", "source"), wider, ["signal", "language"])
-    trusted = [F.when(F.col(f"{name}.n") >= rules.min_group, F.col(name)) for name in ("own", "of_language")]
-    chosen = F.coalesce(*trusted, "of_corpus")
+    keys, blended = ["signal"], stored
+    for finer in (["language"], ["lang", "source"]):
+        loan = scale_sketches(blended, keys, rules.borrowed)
+        borrowed = lookup(stored.select(*keys, *finer).distinct(), loan, keys)
+        keys, blended = [*keys, *finer], borrowed.unionByName(stored.select(borrowed.columns))
     margins = F.create_map(*(F.lit(part) for s in rules.signals for part in (s.name, float(s.margin))))
-    distance = F.greatest(rules.reach * (chosen["third"] - chosen["first"]), margins[F.col("signal")])
-    low, high = chosen["first"] - distance, chosen["third"] + distance
-    return levels.select("lang", "source", "signal", low.alias("low"), high.alias("high"))
+    distance = F.greatest(rules.reach * F.expr("third - first"), margins[F.col("signal")])
+    return (
+        read_quantiles(blended, keys, {"first": 0.25, "third": 0.75})
+        .withColumn("distance", distance)
+        .withColumns({"low": F.expr("first - distance"), "high": F.expr("third + distance")})
+        .select("lang", "source", "signal", "low", "high", "distance")
+    )
 
 
 def _is_outlier(signal: Signal) -> Column:

@@ -1,7 +1,7 @@
 """A mergeable quantile sketch that is an ordinary table (Masson et al., "DDSketch", 2019).
 
 Values from 0 up are counted in bins whose width grows with the value. A sketch has a row of ``bin``
-and ``n`` for each bin in use: under 2000 per key for values up to a billion, however many were
+and ``n`` for each bin in use: under 4000 per key for values up to a billion, however many were
 counted. Sketches merge by addition, so the result depends neither on order nor on partitioning.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RELATIVE_ERROR = 0.01
+RELATIVE_ERROR = 0.005
 SMALLEST_VALUE = 1e-6
 GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
@@ -29,6 +29,14 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bin").agg(F.sum("n").alias("n"))
 
 
+def scale_sketches(sketches: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
+    """Per key, a sketch of exactly ``n_values`` values that stand at evenly spaced quantiles."""
+    sketch = Window.partitionBy(*keys)
+    up_to, total = F.sum("n").over(sketch.orderBy("bin")), F.sum("n").over(sketch)
+    above, below = (F.floor(count * n_values / total + 0.5) for count in (up_to, up_to - F.col("n")))
+    return merge_sketches(sketches, keys).withColumn("n", above - below).where("n > 0")
+
+
 def read_quantiles(sketches: DataFrame, keys: Sequence[str], ranks: Mapping[str, float]) -> DataFrame:
     """Per key, the count ``n`` and a column for each named rank, within ``RELATIVE_ERROR``."""
     sketch = Window.partitionBy(*keys)

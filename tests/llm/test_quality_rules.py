@@ -1,13 +1,23 @@
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from segue.llm.quality_rules import filter_documents, judge_documents, measure_documents, sketch_signals
-from segue.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, read_quantiles
+from segue.llm import quality_rules
+from segue.llm.quality_rules import (
+    SIGNALS,
+    draw_fences,
+    filter_documents,
+    judge_documents,
+    measure_documents,
+    sketch_signals,
+)
+from segue.llm.quantile_sketch import GROWTH, RELATIVE_ERROR, build_sketches, read_quantiles
 from segue.llm.queries import adaptive_quality_rules
 from tests.llm.support import assert_carried, assert_native, documents, prose, with_clashes, words
 from tests.support import records, rows
@@ -28,6 +38,45 @@ def measures_by_hand(doc_id: int, text: str | None) -> tuple:
     ), failed
 
 
+def signals_by_hand(text: str) -> list[float]:
+    letters, lines = "".join(words(text)), [line for line in text.split("\n") if words(line)]
+    kinds = Counter(map(unicodedata.category, letters))
+    return [
+        len(letters) / len(words(text)),
+        sum(n for kind, n in kinds.items() if kind[0] not in "LMN") / len(words(text)),
+        kinds["Lu"] / len(letters),
+        (len(text.encode()) - len(text)) / len(letters),
+        (len("".join(lines)) - len("".join(set(lines)))) / len(letters),
+    ]
+
+
+def kept_by_hand(docs: list[dict]) -> set[int]:
+    """The ids within the fences, from sorted lists of values that are rounded like a sketch's."""
+
+    def quantile(values: list[float], rank: float) -> float:
+        return sorted(values)[math.ceil(round(rank * len(values), 9)) - 1]
+
+    def loan(values: list[float]) -> list[float]:
+        return [quantile(values, (nth + 0.5) / 50) for nth in range(50)]
+
+    passed = [doc for doc in docs if not measures_by_hand(0, doc["text"])[-1]]
+    signals = {(doc["lang"], doc["source"], doc["text"]): signals_by_hand(doc["text"]) for doc in passed}
+    outliers = set()
+    for nth, signal in enumerate(SIGNALS):
+        groups = defaultdict(list)
+        for (lang, source, _), values in signals.items():
+            rounded = GROWTH ** math.ceil(math.log(max(values[nth], 1e-6), GROWTH)) * (1 - RELATIVE_ERROR)
+            for key in ((), (lang,), (lang, source)):
+                groups[key].append(rounded)
+        loans = {key: loan(groups[key] + loan(groups[()])) for key in groups if len(key) == 1}
+        for key, values in signals.items():
+            first, third = (quantile(groups[key[:2]] + loans[key[:1]], rank) for rank in (0.25, 0.75))
+            distance = max(6 * (third - first), signal.margin)
+            if values[nth] > third + distance or signal.two_sided and values[nth] < first - distance:
+                outliers.add(key)
+    return {doc["doc_id"] for doc in passed if (doc["lang"], doc["source"], doc["text"]) not in outliers}
+
+
 def with_symbols(seed: object) -> str:
     return prose(seed, 60).replace(" ", "* ")
 
@@ -66,10 +115,34 @@ def two_habits(spark):
 
 def test_fences_follow_the_source_and_small_groups_follow_their_language(two_habits, tight_limits):
     assert rows(judge_documents(two_habits).where("NOT kept"), "doc_id", "outliers") == [
-        (0, ["symbols"]), (460, ["symbols"])
+        (0, ["marks"]), (460, ["marks"])
     ]
 
 
+def test_no_cutoff_for_all_languages_gives_these_verdicts(spark):
+    def greek(seed: int) -> str:
+        return prose(seed, 60).translate(str.maketrans("aeiou", "αειου"))
+
+    table = [(n, greek(n) if n % 2 else prose(n, 60), "el" if n % 2 else "en") for n in range(800)]
+    docs = documents(spark, [*table, (800, greek(1), "en"), (801, prose(0, 60), "el")])
+    rejected = rows(judge_documents(docs).where("NOT kept"), "doc_id", "outliers")
+    assert rejected == [(800, ["script"]), (801, ["script"])]
+
+
+def test_a_value_on_a_fence_passes(spark, monkeypatch):
+    fence = spark.sql("SELECT 'en' AS lang, 'web' AS source, 'word_length' AS signal, 2D AS low, 3D AS high")
+    monkeypatch.setattr(quality_rules, "draw_fences", lambda *_: fence)
+    texts = [(n, " ".join(letter * n for letter in "abcdefghijklmnopqrst")) for n in range(1, 5)]
+    assert rows(judge_documents(documents(spark, texts)).where("kept"), "doc_id") == [(2,), (3,)]
+
+
+def test_most_fences_take_their_width_from_the_sketch(spark, sample_dir):
+    sketches = sketch_signals(measure_documents(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    margins = {signal.name: signal.margin for signal in SIGNALS}
+    distances = rows(draw_fences(sketches), "signal", "distance")
+    assert np.mean([distance > margins[signal] for signal, distance in distances]) > 0.6
+
+
 def test_saved_sketches_judge_a_later_batch(spark, two_habits):
     later = documents(spark, [(1, with_symbols(1), "en", "news"), (2, with_symbols(2), "en", "code")])
     judged = judge_documents(later, sketches=sketch_signals(measure_documents(two_habits)))
@@ -96,4 +169,5 @@ def test_query_measures_exactly_and_agrees_with_the_labels(spark, sample_dir):
     assert rows(result, *MEASURES) == sorted(measures_by_hand(row["doc_id"], row["text"]) for row in docs)
     assert result.where("kept AND base_failed").count() == 0
     kept = dict(rows(result, "doc_id", "kept"))
+    assert {doc_id for doc_id in kept if kept[doc_id]} == kept_by_hand(docs)
     assert np.mean([kept[row["doc_id"]] == row["quality"] for row in records(sample_dir, "labels")]) > 0.9
