@@ -1,8 +1,8 @@
 """Find and drop the documents that hold items of a benchmark.
 
-The corpus is never shuffled. A size-partitioned MinHash index of the items is broadcast, every task
+The search shuffles no text. A size-partitioned MinHash index of the items is broadcast, every task
 searches its own documents, and each candidate is checked by exact shingle containment. A benchmark
-too large for one index is searched block by block.
+too large for one index is searched block by block; only the hits are written, and joined back once.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.llm.columns import OtherColumns, uniform
+from segue.llm.columns import OtherColumns, digest, uniform
 from segue.llm.kernels.containment import ContainmentIndex
 from segue.llm.running_totals import total_before
+from segue.operators.entries import union_batches
+from segue.plans.joins import lookup
 from segue.plans.staging import as_scratch_table, stage
 
 LEAKS = "array<struct<item_id bigint, containment double>>"
@@ -32,20 +34,22 @@ class Search:
     :param containment: the least share of an item's distinct shingles that a document must hold
     :param miss_chance: the highest chance of overlooking one connected passage that just reaches that
         share. It falls steeply with more overlap.
+    :param least_bytes: a shorter item, such as the answer "yes", is no evidence inside a longer text
     :param index_bytes: the size at which a benchmark is cut into blocks
     """
 
     shingle_words: int = 5
     containment: float = 0.5
     miss_chance: float = 1e-4
+    least_bytes: int = 12
     index_bytes: int = 64 << 20
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """``docs`` with ``leaks``: the ``item_id`` and ``containment`` of each item in the text, by id.
 
-    ASCII case and punctuation are ignored. An item with fewer words than a shingle is too short to be
-    evidence and matches only a document of exactly those words.
+    ASCII case and punctuation are ignored. An item with fewer words than a shingle, such as one in a
+    script without spaces, must occur whole. Below ``least_bytes`` it must be the whole document.
 
     Texts and items that are null or have no words match nothing, and long ones are searched in full.
     Only ``text`` is read, so ids may be null and repeated rows get equal results. A repeated item is
@@ -53,17 +57,15 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     benchmark all lists are empty, and an empty table stays empty.
     """
     others = OtherColumns(docs, "text")
-    marked = others.rows.withColumn("leaks", F.array().cast(LEAKS))
-    for number, items in enumerate(_blocks(benchmark, search)):
-        index = ContainmentIndex(
-            items.toArrow(), search.shingle_words, search.containment, search.miss_chance
-        )
-        found = _searched(index)
-        # Written between blocks, so that no task holds more than one index.
-        marked = (as_scratch_table(marked) if number else marked).withColumn(
-            "leaks", F.concat("leaks", found)
-        )
-    return others.restore(marked.withColumn("leaks", F.sort_array("leaks")), "leaks")
+    blocks = list(_blocks(benchmark, search))
+    if len(blocks) == 1:
+        leaks = F.sort_array(_searched(blocks[0], search))
+        return others.restore(others.rows.withColumn("leaks", leaks), "leaks")
+    hits = union_batches(*(_hits(others.rows, _searched(items, search)) for items in blocks))
+    leaks = hits.groupBy("text_key").agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+    keyed = others.rows.withColumn("text_key", digest("text"))
+    marked = lookup(keyed, leaks, "text_key", "left", stored=True)
+    return others.restore(marked.withColumn("leaks", F.coalesce("leaks", F.array())), "leaks")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -88,9 +90,19 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[DataFrame]:
         yield placed.where(f"at DIV {search.index_bytes} = {block}").select("item_id", "text")
 
 
-def _searched(index: ContainmentIndex) -> Column:
+def _searched(items: DataFrame, search: Search) -> Column:
+    """The ``LEAKS`` of one block of items in the column ``text``."""
+    settings = search.shingle_words, search.containment, search.miss_chance, search.least_bytes
+    index = ContainmentIndex(items.toArrow(), *settings)
+
     @F.arrow_udf(LEAKS)
     def leaks_in(texts: pa.Array) -> pa.Array:
         return index.search(texts)
 
     return leaks_in("text")
+
+
+def _hits(docs: DataFrame, leaks: Column) -> DataFrame:
+    """The ``leaks`` of each distinct text that has any, under its ``text_key``."""
+    found = docs.select("text", leaks.alias("leaks")).where("size(leaks) > 0")
+    return as_scratch_table(found.select(digest("text").alias("text_key"), "leaks").distinct())

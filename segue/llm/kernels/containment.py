@@ -16,6 +16,7 @@ import pyarrow as pa
 
 from segue.llm.kernels.arrays import bounds_of, equal_runs, ranges, scramble, slabs
 from segue.llm.kernels.shingles import UNPUNCTUATED, hash_shingles, shingle_sets
+from segue.llm.kernels.short_items import ShortItems, plain_words
 
 MATCH = pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])
 SMALLEST_STRIDE = 16
@@ -49,10 +50,20 @@ class _Partition:
 
 
 class ContainmentIndex:
-    """Finds the ``items`` (``item_id``, ``text``) of which a text holds the share ``least`` or more."""
-
-    def __init__(self, items: pa.Table, shingle_words: int, least: float, miss: float):
-        sets = shingle_sets(items["text"].combine_chunks(), shingle_words, UNPUNCTUATED)
+    """Finds the ``items`` (``item_id``, ``text``) of which a text holds the share ``least`` or more.
+
+    Items with fewer words than a shingle, but at least ``least_bytes``, are searched for as a whole.
+    """
+
+    def __init__(self, items: pa.Table, shingle_words: int, least: float, miss: float, least_bytes: int):
+        short = {
+            number: words
+            for number, words in enumerate(map(plain_words, items["text"]))
+            if 0 < len(words) < shingle_words and len(b" ".join(words)) >= least_bytes
+        }
+        self._short = ShortItems(short) if short else None
+        shingled = shingle_sets(items["text"].combine_chunks(), shingle_words, UNPUNCTUATED)
+        sets = [shingles[:0] if number in short else shingles for number, shingles in enumerate(shingled)]
         self._ids, self._shingle_words, self._least = items["item_id"].to_pylist(), shingle_words, least
         self._sizes = np.array([len(shingles) for shingles in sets], np.int64)
         self._shingles, self._starts = np.concatenate([np.zeros(0, np.uint64), *sets]), bounds_of(self._sizes)
@@ -74,6 +85,8 @@ class ContainmentIndex:
                 row = rows[start]
                 own = shingles[text_bounds[row] : text_bounds[row + 1]]
                 found[first_row + row] = self._verify(own, items[start : start + size])
+        for own, text in zip(found, texts if self._short else ()):
+            own.extend((self._ids[item], 1.0) for item in self._short.search(text))
         return pa.array(found, pa.list_(MATCH))
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
