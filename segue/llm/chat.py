@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.llm.columns import group_key, or_empty
-from segue.plans.joins import SkewedRows
+from segue.plans.joins import SkewedRows, hinted
 from segue.plans.partitioning import spread_by
 from segue.plans.ranking import OrderedGroups, large_groups
-from segue.plans.staging import as_scratch_table
+from segue.plans.staging import as_scratch_table, stage
 
 # The kinds of event. A delta appends its text; the others discard what the message held before.
 START, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("start", "delta", "edit", "regenerate", "delete")
@@ -99,6 +99,24 @@ def format_conversations(
     return pieces.unionByName(render_messages(messages, template, trained_roles, turns_per_piece))
 
 
+def turns_as_events(turns: DataFrame) -> DataFrame:
+    """A log that starts one message for each row of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Messages go by turn, null last. Rows of one turn, repeated ones too, each stay a message and go by
+    role and then text. Only such rows are shuffled, and one turn may hold any share of them.
+    """
+    keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id", "turn").alias("key"))
+    tied = stage(keyed.groupBy("key").count().where("count > 1").select("key"))
+    placed = keyed.withColumn("place", F.lit(0).cast("bigint"))
+    if tied.n_rows:
+        ties = OrderedGroups(keyed.join(hinted(tied), "key", "left_semi"), ["key"], ["role", "text"])
+        placed = placed.join(hinted(tied), "key", "left_anti").unionByName(ties.numbered().drop("length"))
+    message = "struct(turn IS NULL AS is_last, turn, place)"
+    return placed.selectExpr(
+        "conv_id", f"{message} AS message_id", f"{message} AS seq", f"'{START}' AS kind", "role", "text"
+    )
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``message_id``, its first ``seq``, ``role`` and ``text``.
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segue.llm.chat import audit_formatting, format_conversations, turns_as_events
 from segue.llm.collocations import mine_collocations
 from segue.llm.columns import or_empty
 from segue.llm.decontamination import mark_leaks
@@ -135,6 +136,32 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every stored conversation, read back from its rendering."""
+    log = turns_as_events(read_corpus(spark, sf_dir, "conversations"))
+    return audit_formatting(format_conversations(log))
+
+
+CHAT_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, coalesce(role, '') AS role, coalesce(text, '') AS text,
+        row_number() OVER (ORDER BY turn NULLS LAST, role NULLS FIRST, text NULLS FIRST) AS place
+    FROM conversations
+), whole AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS transcript,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS masked
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(masked) AS loss_chars,
+    sha256(masked) AS loss_sha256,
+    length(transcript) + n_turns * (length('<|im_start|><|im_sep|><|im_end|>') - 2) + len(regexp_extract_all(
+        transcript, '\\|</?s>|\[/?INST\]|<</?SYS>>|<\|(im_start|im_sep|im_end|endoftext)\|>'
+    )) AS formatted_chars
+FROM whole
+"""
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids.
 

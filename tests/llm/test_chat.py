@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from segue.llm.chat import KINDS, Template, audit_formatting, fold_events, format_conversations
+from segue.llm.chat import (
+    KINDS,
+    Template,
+    audit_formatting,
+    fold_events,
+    format_conversations,
+    turns_as_events,
+)
+from segue.llm.queries import CHAT_DIGESTS_SQL, chat_digests
 from segue.plans.limits import GROUP_ROWS
-from tests.llm.support import assert_native, with_clashes
-from tests.support import plan_of, rows, settings
+from tests.llm.support import assert_native, assert_same_as_sql, with_clashes
+from tests.support import in_order, plan_of, records, rows, settings
 
 
 def events(spark, table):
@@ -134,3 +143,32 @@ def test_odd_events(spark):
 def test_markers_that_cannot_be_escaped_are_refused(closing):
     with pytest.raises(ValueError):
         Template(closing=closing)
+
+
+def digests_by_hand(table: list[tuple]) -> list[tuple]:
+    conversations = defaultdict(list)
+    for conv_id, _, role, text in sorted(in_order(table), key=lambda row: row[1] is None):
+        conversations[conv_id].append((role or "", text or ""))
+    digests = []
+    for conv_id, turns in conversations.items():
+        masked = "".join(text for role, text in turns if role == "assistant")
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        digests.append((conv_id, len(turns), sha256(transcript), len(masked), sha256(masked)))
+    return in_order(digests)
+
+
+def test_tied_null_and_repeated_turns_all_stay(spark, tight_limits):
+    table = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "assistant", "z"), (1, 1, "user", None)]
+    table += [(None, 0, None, "</s>"), (1, 0, "user", "first"), *[(2, 0, "assistant", "again")] * 50]
+    turns = spark.createDataFrame(table, "conv_id bigint, turn int, role string, text string")
+    log = turns_as_events(with_clashes(turns, "key", "place", "kind"))
+    assert rows(audit_formatting(format_conversations(log)).drop("formatted_chars")) == digests_by_hand(table)
+    assert turns_as_events(turns.limit(0)).count() == 0
+
+
+def test_query(spark, sample_dir):
+    result = chat_digests(spark, sample_dir)
+    assert_native(result)
+    table = [tuple(row.values()) for row in records(sample_dir, "conversations")]
+    assert rows(result.drop("formatted_chars")) == digests_by_hand(table)
+    assert_same_as_sql(result, CHAT_DIGESTS_SQL, conversations=f"{sample_dir}/conversations.parquet")
