@@ -55,7 +55,7 @@ class Phrasing:
 
 
 def mine_collocations(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataFrame:
-    """Each language's strongest phrases: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
+    """The strongest phrases of each ``lang``: ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     ``a`` counts the phrase and ``n`` all words of its language. Cutting the phrase in two gives parts
     that occur ``l`` and ``r`` times, and the score ``floor(1000000 * a * a / (l * r))``. The weakest

@@ -42,12 +42,14 @@ class Mining:
     scale: int = 256
 
     def __post_init__(self) -> None:
-        if not 0 <= self.low_percent < self.high_percent <= 100 or min(self.n_positives, self.n_negatives) < 1:
+        rising = 0 <= self.low_percent < self.high_percent <= 100
+        if not rising or min(self.n_positives, self.n_negatives) < 1:
             raise ValueError("The percentages must rise within 0 to 100 and the counts be positive")
 
     def window(self, positive_score: int) -> range:
         """The scores that a positive's negatives may have; none if its own is below zero."""
-        return range(-(-self.low_percent * positive_score // 100), self.high_percent * positive_score // 100 + 1)
+        low, high = self.low_percent * positive_score, self.high_percent * positive_score
+        return range(-(-low // 100), high // 100 + 1)
 
 
 @dataclass(slots=True)
@@ -106,7 +108,9 @@ def emit_negatives(keys: Iterable[bytes], mining: Mining) -> Iterator[tuple[int,
                     yield anchor + LOWEST, w.positive_id, w.n_emitted, vec_id, w.positive_score, score
 
 
-def _scored(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+def _scored(
+    anchors: pa.Table, rows: pa.Table
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
     """A few anchors at a time, the rows' ascending ids, and for each pair its score and if labels agree."""
     if not len(anchors) or not len(rows):
         return

@@ -21,7 +21,9 @@ ENDS_PHRASE = np.isin(np.arange(256), list(PHRASE_ENDS.encode()))
 ANY_WORD = "?"
 
 CHUNKS = pa.schema({"lang": pa.string(), "chunk": pa.string(), "n_owned": pa.int32()})
-PACKETS = pa.schema({"mailbox": pa.int32(), "lang": pa.string(), "phrases": pa.binary(), "counts": pa.binary()})
+PACKETS = pa.schema(
+    {"mailbox": pa.int32(), "lang": pa.string(), "phrases": pa.binary(), "counts": pa.binary()}
+)
 COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "f": pa.int64()})
 
 BYTES_PER_TALLY = 4 << 20
@@ -52,7 +54,9 @@ def parse_texts(batches: Iterable[pa.RecordBatch], overlap: int, period: int) ->
             yield pa.record_batch([langs, chunks, n_owned.astype(np.int32)], CHUNKS)
 
 
-def post_counts(batches: Iterable[pa.RecordBatch], n_mailboxes: int, longest: int) -> Iterator[pa.RecordBatch]:
+def post_counts(
+    batches: Iterable[pa.RecordBatch], n_mailboxes: int, longest: int
+) -> Iterator[pa.RecordBatch]:
     """``PACKETS`` with the counts of all phrases that ``CHUNKS`` own, each chunk weighing its ``count``."""
     for chunks in _gathered(batches):
         for lang, own in _by_language(chunks):
@@ -80,7 +84,7 @@ def _words_in_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, tupl
     in_word = spaced != SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     offsets = bounds_of(edges[1::2] - edges[::2]).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(spaced[in_word]))
+    words = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, spaced[in_word])))
     return words, equal_runs(np.searchsorted(np.flatnonzero(ENDS_PHRASE[marked]), edges[::2]))
 
 

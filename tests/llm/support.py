@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.support import plan_of
 
@@ -75,3 +76,15 @@ def ascii_lower(text: str) -> str:
 def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
     split = words(ascii_lower(text or ""))
     return {tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, bool(split)))}
+
+
+def chained_hash(*values: bytes) -> bytes:
+    """Spark's ``xxhash64``, in which each hash seeds the next. Numbers are given as little-endian bytes."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value, state)
+    return state.to_bytes(8, "little")
+
+
+def plain_uniform(*values: bytes) -> float:
+    return ((int.from_bytes(chained_hash(*values), "little") >> 12) + 0.5) / 2**52

@@ -72,7 +72,8 @@ def test_overlapping_chunks_count_every_phrase_once(texts, longest, period):
     batch = pa.record_batch({"lang": ["en"] * len(texts), "text": pa.array(texts, pa.string())})
     parse = pa.Table.from_batches(phrases.parse_texts([batch], longest - 1, period))
     dictionary = parse.group_by(parse.column_names).aggregate([([], "count_all")])
-    packets = list(phrases.post_counts(dictionary.rename_columns({"count_all": "count"}).to_batches(), 3, longest))
+    chunks = dictionary.rename_columns({"count_all": "count"}).to_batches()
+    packets = list(phrases.post_counts(chunks, 3, longest))
     totals = phrases.total_counts(pa.Table.from_batches(packets), 1).to_pylist() if packets else []
     found = {tuple(row["phrase"].split(" ")): row["f"] for row in totals}
     expected = plain_counts(texts, longest)
@@ -94,7 +95,8 @@ def test_odd_rows(spark):
 def test_longer_phrases_through_relays_and_large_plans(spark, tight_limits):
     rules = Phrasing(longest=4, min_count=3, absorbed_percent=30, per_language=40, period=2)
     with settings(spark, {MAILBOX_BYTES.key: 10_000, DIRECT_MAILBOXES.key: 4}):
-        assert rows(mine_collocations(documents(spark, odd_table()), rules)) == brute_force(odd_table(), rules)
+        found = rows(mine_collocations(documents(spark, odd_table()), rules))
+    assert found == brute_force(odd_table(), rules)
 
 
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):

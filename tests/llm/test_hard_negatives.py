@@ -38,7 +38,8 @@ def brute_force(table: list[tuple], every: int, mining: Mining = Mining()) -> li
 
 
 def assert_exact(spark, table: list[tuple], every: int, mining: Mining = Mining()) -> list[tuple]:
-    vectors = spark.createDataFrame(pa.Table.from_pylist([dict(zip(VECTORS.names, r)) for r in table], VECTORS))
+    named = [dict(zip(VECTORS.names, row)) for row in table]
+    vectors = spark.createDataFrame(pa.Table.from_pylist(named, VECTORS))
     clashing = with_clashes(vectors, "score", "tile", "vector", "is_anchor", "content")
     found = rows(mine_hard_negatives(clashing, F.col("vec_id") % every == 0, mining))
     assert found == brute_force(table, every, mining)
@@ -70,7 +71,8 @@ def test_ties_and_a_frequent_vector_in_many_small_tiles(spark, tight_limits):
 
 
 def test_other_settings(spark):
-    assert assert_exact(spark, coarse_vectors(120), 5, Mining(2, 30, low_percent=0, high_percent=100, scale=4))
+    mining = Mining(n_positives=2, n_negatives=30, low_percent=0, high_percent=100, scale=4)
+    assert assert_exact(spark, coarse_vectors(120), 5, mining)
 
 
 def test_odd_rows(spark):

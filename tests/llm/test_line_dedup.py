@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 
 from segue.llm.line_dedup import dedup_lines, keep_bitmaps
@@ -12,7 +13,7 @@ from tests.llm.support import (
     documents,
     with_clashes,
 )
-from tests.support import plan_of, rows
+from tests.support import plan_of, records, rows
 
 RESULT = ("doc_id", "n_lines", "n_dropped", "kept_text")
 
@@ -75,3 +76,8 @@ def test_query(spark, sample_dir):
     result = line_dedup(spark, sample_dir)
     assert_native(result)
     assert_same_as_sql(result, LINE_DEDUP_SQL, documents=f"{sample_dir}/documents.parquet")
+    docs = sorted((row["doc_id"], row["text"]) for row in records(sample_dir, "documents"))
+    assert rows(result) == [
+        (doc_id, n_lines, n_dropped, hashlib.sha256(kept.encode()).hexdigest())
+        for (doc_id, _), (_, n_lines, n_dropped, kept) in zip(docs, brute_force([text for _, text in docs]))
+    ]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +8,15 @@ from pyspark.sql import functions as F
 
 from segue.llm.mixing import Recipe, cyclic_weights, plan_mix
 from segue.llm.queries import pareto_mixing
-from tests.llm.support import assert_carried, assert_native, documents, prose, with_clashes, words
+from tests.llm.support import (
+    assert_carried,
+    assert_native,
+    documents,
+    plain_uniform,
+    prose,
+    with_clashes,
+    words,
+)
 from tests.support import TIGHT_LIMITS, records, rows, settings
 
 
@@ -109,3 +118,21 @@ def test_query(spark, sample_dir):
     assert {row.doc_id: row.size for row in found} == {i: len(words(row["text"])) for i, row in docs.items()}
     assert all(row.taken == row.size * row.copies for row in found)
     assert_on_target([(docs[r.doc_id]["source"], r.size, r.source_size, r.target, r.copies) for r in found])
+
+
+def test_copies_are_those_of_a_plain_pareto_ranking(spark, sample_dir):
+    sources, copies = defaultdict(dict), {}
+    for doc in records(sample_dir, "documents"):
+        draw = plain_uniform(bytes(4), doc["doc_id"].to_bytes(8, "little"), doc["text"].encode())
+        sources[doc["source"]][doc["doc_id"]] = len(words(doc["text"])), draw
+    sizes = {source: sum(size for size, _ in sources[source].values()) for source in sorted(sources)}
+    targets = targets_by_hand(sizes, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sizes)})
+    for source, own in sources.items():
+        epochs, missing = divmod(targets[source], sizes[source])
+        preferred, ranking = sum(size * math.log1p(size) for size, _ in own.values()), []
+        for doc_id, (size, draw) in own.items():
+            chance = min(missing * math.log1p(size) / preferred, 1)
+            ranking.append((draw / (1 - draw) * (1 - chance) / chance if chance else math.inf, doc_id, size))
+        for _, doc_id, size in sorted(ranking):
+            copies[doc_id], missing = epochs + (missing > size / 2), missing - size
+    assert dict(rows(pareto_mixing(spark, sample_dir), "doc_id", "copies")) == copies

@@ -1,17 +1,21 @@
 from __future__ import annotations
 
+import math
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from segue.llm.kernels.arrays import text_bytes
 from segue.llm.kernels.network import calibrate, fit_network
+from segue.llm.kernels.shingles import AS_WRITTEN, hash_words
 from segue.llm.kernels.word_vectors import N_DIMENSIONS, pool
 from segue.llm.quality_classifier import fit_classifier, fit_word_vectors
 from segue.llm.queries import quality_classifier
-from tests.llm.support import assert_carried, documents, prose, with_clashes
+from tests.llm.support import assert_carried, documents, prose, with_clashes, words
 from tests.support import records, rows
 
 
@@ -23,6 +27,41 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def features_by_hand(texts: list[str]) -> list[list[float]]:
+    """Word by word: sum the neighbours' codes, damp and normalise the sums, and pool them per text."""
+    known = sorted({word for text in texts for word in words(text)})
+    hashes = dict(zip(known, hash_words(*text_bytes(pa.array(known)), AS_WRITTEN)[0].tolist()))
+    hashed = [[hashes[word] for word in words(text)] for text in texts]
+    sums = defaultdict(lambda: np.zeros(48))
+    for own in hashed:
+        for place, word in enumerate(own):
+            for neighbour in own[max(place - 2, 0) : place] + own[place + 1 : place + 3]:
+                for entry, sign in enumerate((1, 1, -1, -1)):
+                    sums[word >> 48][(neighbour >> 12 * entry) % 4096 * 48 // 4096] += sign
+    damped = {row: np.sign(total) * np.abs(total) ** 0.5 for row, total in sums.items()}
+    features = []
+    for own in hashed:
+        vectors = np.array([damped[word >> 48] / max(np.linalg.norm(damped[word >> 48]), 1) for word in own])
+        length, variety = math.log1p(len(own)), math.log1p(len({word >> 48 for word in own}))
+        features.append([*vectors.mean(axis=0), *vectors.std(axis=0), length, variety / length])
+    return features
+
+
+def test_scores_are_those_of_plain_sums_pooling_and_a_forward_pass(spark):
+    texts = [prose(n, 20 + n) if n % 2 else f"buy now{n % 7} $$$ {prose(n, 4)} " * 9 for n in range(60)]
+    docs = documents(spark, enumerate(texts))
+    classifier = fit_classifier(docs, labels(spark, [(n, (n + (n % 9 == 0)) % 2) for n in range(60)]))
+    net, expected = classifier.network, []
+    for features in features_by_hand(texts):
+        inputs = [(x - centre) / scale for x, centre, scale in zip(features, net.centre, net.scale)]
+        units = zip(net.hidden_weights.T, net.hidden_bias)
+        hidden = [max(math.sumprod(inputs, weights) + bias, 0) for weights, bias in units]
+        logit = math.sumprod(hidden, net.output_weights) + net.output_bias[0]
+        expected.append(1 / (1 + math.exp(-logit / net.temperature)))
+    scores = [score for _, score in rows(classifier.score(docs), "doc_id", "score")]
+    assert scores == pytest.approx(expected, abs=1e-4) and max(scores) - min(scores) > 0.2
+
+
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     docs = documents(
         spark, enumerate(["a small cat sleeps here", "a small dog sleeps here", "we count taxes in spring"])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 
 from segue.llm.queries import hash_tree_sharding
 from segue.llm.sharding import Place, assign_shards, regular_layout, shard_of, write_shards
-from tests.llm.support import assert_carried, assert_native, documents, with_clashes
+from tests.llm.support import (
+    assert_carried,
+    assert_native,
+    chained_hash,
+    documents,
+    plain_uniform,
+    with_clashes,
+)
 from tests.support import plan_of, records, rows, settings
 
 N_KEYS = 12_000
@@ -46,6 +54,34 @@ def assert_gapless(shards_and_slots: list[tuple]) -> None:
     ]
 
 
+def descend_by_hand(key: int, layout: list[Place]) -> int:
+    hashed = chained_hash(bytes(4), str(key).encode())
+    leaves = {(place.region, place.rack, place.shard): place for place in layout}
+
+    def children(node: tuple) -> set[tuple]:
+        return {leaf[: len(node) + 1] for leaf in leaves if leaf[: len(node)] == node}
+
+    def draw(node: tuple) -> float:
+        weight = sum(place.weight for leaf, place in leaves.items() if leaf[: len(node)] == node)
+        return -math.log(plain_uniform(hashed, "/".join(map(str, node)).encode())) / weight
+
+    def wait(node: tuple) -> float:
+        if node in leaves:
+            return math.inf if leaves[node].vacant else draw(node)
+        return draw(node) + min(map(wait, children(node))) - min(map(draw, children(node)))
+
+    reached = ()
+    while reached not in leaves:
+        reached = min(children(reached), key=wait)
+    return reached[-1]
+
+
+@pytest.mark.parametrize("layout", [UNEVEN, regular_layout(16), regular_layout(11)])
+def test_shards_are_those_of_a_plain_descent(spark, layout):
+    found = spark.range(400).select("id", shard_of(F.col("id"), layout))
+    assert rows(found) == [(key, descend_by_hand(key, layout)) for key in range(400)]
+
+
 @pytest.mark.parametrize("n_shards", [1, 4, 6, 16, 17, 20])
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, n_shards):
     before, after = placements(spark, regular_layout(n_shards), regular_layout(n_shards + 1))
