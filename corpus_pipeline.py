@@ -17,47 +17,50 @@ from segue.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_corpus
 from segue.llm.sharding import assign_shards, regular_layout
 from segue.plans.staging import as_scratch_table
 
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows share a verdict."""
+    """Drop what the quality rules reject, null and empty texts included.
+
+    Very long texts are measured in full. A null language or source is a group of its own, a value on a
+    fence passes, and repeated rows share a verdict.
+    """
     return filter_documents(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep one row with the least id.
+    """Of exact copies, near copies and repeated rows, keep one row with the least id, null last.
 
-    Texts without words resemble nothing and stay.
+    Very long texts are compared in full. Null, empty and blank ones resemble nothing and stay. Between
+    linked texts under one id, their digests decide.
     """
-    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the table ``benchmark``. Null and empty texts stay."""
-    _prefer_small_batches(spark)
+    """Drop every row whose text holds an item of the table ``benchmark``.
+
+    Very long texts are searched in full, and null and empty ones stay. Only the text decides, so repeated
+    rows share a verdict.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row up to three times, so that sources meet their weights. Texts without words go."""
+    """Give each row up to three times, so that sources meet their weights. A null source is one of them.
+
+    Null, empty and blank texts go, and very long ones are taken whole or not at all. Repeated rows tie in
+    the ranking, and as many of them are taken as the target needs.
+    """
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).apply(docs)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``shard`` and ``slot``. Each copy of a row gets a slot of its own."""
-    return assign_shards(docs, regular_layout(N_SHARDS))
-
+    """Add or replace ``shard`` and ``slot``.
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
-
-    A batch is held several times over outside the JVM's heap. The setting stays in force, because the
-    stages run lazily, and it changes no result.
+    The id alone decides the shard, so texts may be null, empty or very long. Rows with one id, or with
+    none, share a shard, and each gets a slot of its own.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return assign_shards(docs, regular_layout(N_SHARDS))
 
 
 STAGES = [

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Follower lists for long requests run this deep; up to here they are cut before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
+    # A batch for Python is held several times over outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # One job generates more classes than the default cache holds, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building severalfold.
