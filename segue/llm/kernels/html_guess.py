@@ -10,7 +10,7 @@ from segue.llm.kernels.html_tokens import CONTAINERS, HEADINGS, Element, Page, n
 # What is known about a token, as bits.
 TEXT = 1
 GUESSED = 2  # It lies where the page's prose is concentrated.
-TITLED = 4  # It shares a container with the headline.
+TITLED = 4  # It is prose that shares a container with the headline.
 HEADLINE = 8  # It is the heading that the page's title repeats.
 LABEL = 16  # It is the text of one of LABELS.
 SUSPECT = 32  # An element around it has a word of furniture in a longer name.
@@ -33,16 +33,20 @@ def tokenize(html: str) -> list[tuple[int, str | None, int]]:
     The hash covers the token's path, so the same tag or text in another role is another token.
     """
     page = parse(html)
-    main, headline = _mark_main(page.elements), _find_headline(page)
+    _mark_furniture(page.elements)
+    _sum_prose(page.elements)
+    headline = _find_headline(page)
+    main = _mark_main(page.elements, headline)
     titled = headline.container if headline and headline.container.parent else None
 
     def traits(element: Element) -> int:
         if element.furniture:
             return TEXT
+        is_titled = element.container is titled and element.in_main == titled.in_main and element.prose > 0
         return (
             TEXT
             | GUESSED * element.in_main
-            | TITLED * (element.container is titled)
+            | TITLED * is_titled
             | HEADLINE * (element is headline)
             | LABEL * (element.name in LABELS)
             | SUSPECT * element.suspect
@@ -58,26 +62,42 @@ def _find_headline(page: Page) -> Element | None:
     return max((e for e in headings if e.heading in page.title), key=lambda e: len(e.heading), default=None)
 
 
-def _mark_main(elements: list[Element]) -> Element:
-    """Guess the main text, and return the container in which the page's prose is concentrated."""
+def _mark_furniture(elements: list[Element]) -> None:
     _unmark_wrappers(elements)
     _mark_replies(elements)
     for element in elements[1:]:
-        element.furniture |= element.parent.furniture and not _is_headline(element)
+        parent = element.parent
+        element.furniture |= parent.furniture and not _is_headline(element)
+        element.in_article = parent.in_article or parent.name == "article"
         # A name that only repeats the element's heading is an anchor, whatever its words.
         element.suspect = bool(element.suspect_names) and any(
             name != name_words(element.heading or "") for name in element.suspect_names
         )
+
+
+def _sum_prose(elements: list[Element]) -> None:
+    """Add each element's prose and links to its ancestors', unless it stands beside the article.
+
+    A suspect is taken to, unless it lies in a declared article or wraps most of the page with a headline.
+    """
+    total, headed = sum(element.prose for element in elements if not element.furniture), set()
     for element in reversed(elements[1:]):
+        if element in headed or (element.name == "h1" and not element.furniture):
+            headed.add(element.parent)
+            element.suspect &= 2 * element.prose <= total
         if element.furniture:
             element.prose = element.n_links = 0
-        if not element.suspect:
+        if element.in_article or not element.suspect:
             element.parent.prose += element.prose
             element.parent.n_links += element.n_links
+
+
+def _mark_main(elements: list[Element], headline: Element | None) -> Element:
+    """Guess the main text, and return the container in which the page's prose is concentrated."""
     main = _main_container(elements)
     is_guessed = main.name != "article"
     menus = _outer_menus(main) if is_guessed else set()
-    for part in (main, *(_other_parts(main) if is_guessed else ())):
+    for part in (main, *(_other_parts(main, headline) if is_guessed else ())):
         part.in_main = True
     for element in elements[1:]:
         parent = element.parent
@@ -108,7 +128,7 @@ def _main_container(elements: list[Element]) -> Element:
     return main
 
 
-def _other_parts(main: Element) -> list[Element]:
+def _other_parts(main: Element, headline: Element | None) -> list[Element]:
     """The containers next to ``main`` in which its text begins or goes on.
 
     Before it, that is one with the headline and a paragraph. On either side, it is one of the same kind
@@ -123,7 +143,8 @@ def _other_parts(main: Element) -> list[Element]:
         return part.path == main.path and 10 * _own_prose(part) >= main.prose
 
     def leads_in(part: Element) -> bool:
-        return goes_on(part) or {"h1", "p"} <= _own_blocks(part) and "h1" not in _own_blocks(main)
+        is_headed = headline.container is part if headline else "h1" in _own_blocks(part) - _own_blocks(main)
+        return goes_on(part) or (is_headed and "p" in _own_blocks(part))
 
     return [*takewhile(leads_in, reversed(siblings[:place])), *takewhile(goes_on, siblings[place + 1 :])]
 

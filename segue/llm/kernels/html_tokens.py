@@ -101,6 +101,7 @@ class Element:
     container: Element | None = None
     heading: str | None = None
     suspect: bool = False
+    in_article: bool = False
     in_main: bool = False
     prose: int = 0
     n_links: int = 0

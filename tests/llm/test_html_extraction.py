@@ -95,8 +95,11 @@ def unmarked_page(n: int) -> tuple[str, str]:
         ("<p>an <i id=ad-hoc>old</i> text <span role=navigation><a href=/>no</a></span>", "an old text"),
         (f"<div class=x><h1>Head</h1><p>intro</div><div class=y><p>{LONG}</div>", f"Head\nintro\n{LONG}"),
         (f"{LINKS}<div><p>{LONG}</div><div><p>{SHORT}</div><div><p>© us</div>", f"{LONG}\n{SHORT}"),
+        ("<article><section id=market-share><p>text</section></article>", "text"),
+        (f"<div class=wide-sidebar-grid><article><header><h1>A</header><div><p>{SHORT}", f"A\n{SHORT}"),
+        (f"<title>Pie - Us</title><div id=t><h1>Us</h1><p>no</div><div><h2>Pie</h2>{LONG}", f"Pie\n{LONG}"),
     ],
-    ids=range(31),
+    ids=range(34),
 )
 def test_a_page_on_its_own(markup, text):
     assert own_guess(markup) == text
@@ -106,8 +109,8 @@ def test_a_page_on_its_own(markup, text):
     st.lists(
         st.sampled_from(
             "<div> </div> <p> <h1> </h1> <article> </article> <main> <header> <a> </a> "
-            "<title> </title> <!-- &# 1 "
-            "x < > = ' <div\tid=market-share> <p\tclass=ad> <b\thidden> <li> <td> <br>".split(" ")
+            "<title> </title> <!-- &# 1 x < > = ' "
+            "<div\tid=market-share> <p\tclass=ad> <b\thidden> <li> <td> <br>".split(" ")
         )
     )
 )
