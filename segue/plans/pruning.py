@@ -1,7 +1,7 @@
 """Fetch the rows of some keys from files that are sorted by that key, without reading the others.
 
-A join alone tells a scan nothing. So the keys are also described to it by a short condition, by which
-Spark skips folders, and Parquet skips files and pages.
+A join alone tells a scan nothing. So the keys first choose the folders that are listed at all, and are
+then described to the scan by a short condition, by which Parquet skips files and pages.
 """
 
 from __future__ import annotations
@@ -13,19 +13,18 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from segue.plans.joins import lookup
 from segue.plans.staging import stage
 
-MOST_RANGES = 100
+MOST_GAPS = 255
 
 
 @dataclass(frozen=True)
 class Clustering:
     """How rows are spread over the whole numbers of their key.
 
-    :param band: SQL for the range of keys that a row is in, if each range has a folder ``band=<value>``
+    :param band: SQL for the range of keys that a row is in, if each range has a folder of its own
     :param scale: grows with a key like the number of rows before it, to tell which gaps save the most
     :param most_listed: up to so many keys are collected to find those gaps
     """
@@ -34,33 +33,39 @@ class Clustering:
     scale: Callable[[int], float] = int
     most_listed: int = 200_000
 
-    def fetch(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows of the file scan ``stored`` that match the only column of ``keys``."""
+    def fetch(self, scan: Callable[[list[int]], DataFrame], keys: DataFrame) -> DataFrame:
+        """The rows that match the only column of ``keys``. ``scan`` reads the files of some bands."""
         [key] = keys.columns
         wanted = stage(
             keys.dropna().distinct(),
             ends=f"array(min({key}), max({key}))",
             bands=f"collect_set({self.band or 0})",
         )
+        stored = scan(wanted.metrics["bands"])
         if not wanted.n_rows:
             return stored.limit(0)
-        if self.band:
-            stored = stored.where(F.col("band").isin(wanted.metrics["bands"]))
-        if wanted.n_rows <= self.most_listed:
-            ranges = self._ranges(sorted(wanted.table.toArrow()[key].to_pylist()))
-        else:
-            ranges = [wanted.metrics["ends"]]
-        near = stored.where(" OR ".join(f"{key} BETWEEN {low} AND {high}" for low, high in ranges))
+        listed = wanted.table.toArrow()[key].to_pylist() if wanted.n_rows <= self.most_listed else []
+        low, high = wanted.metrics["ends"]
+        near = stored.where(f"{key} BETWEEN {low} AND {high} AND {_outside(key, self._widest_gaps(listed))}")
         return lookup(near, wanted, key, "left_semi", stored=True)
 
-    def _ranges(self, keys: list[int]) -> list[tuple[int, int]]:
-        """At most ``MOST_RANGES`` ranges that hold the sorted ``keys`` and leave out their widest gaps."""
-        places = list(map(self.scale, keys))
-        cuts = heapq.nlargest(MOST_RANGES - 1, range(1, len(keys)), lambda at: places[at] - places[at - 1])
-        return [(keys[start], keys[stop - 1]) for start, stop in pairwise([0, *sorted(cuts), len(keys)])]
+    def _widest_gaps(self, keys: list[int]) -> list[tuple[int, int]]:
+        """In ascending order, the pairs of neighbouring keys that have the most rows between them."""
+        gaps = [(low, high) for low, high in pairwise(sorted(keys)) if high - low > 1]
+        widest = heapq.nlargest(MOST_GAPS, gaps, lambda gap: self.scale(gap[1]) - self.scale(gap[0] + 1))
+        return sorted(widest)
 
 
 def by_popularity(key: str) -> Clustering:
     """For item ids. Higher ones have fewer rows, so bands grow wider: from 1024 ids, four to a doubling."""
     low_bits = f"greatest(length(bin({key})) - 3, 10)"
-    return Clustering(f"{key} >> {low_bits} << {low_bits}", math.asinh, most_listed=2000)
+    return Clustering(f"{key} >> {low_bits} << {low_bits}", math.cbrt, most_listed=2000)
+
+
+def _outside(key: str, gaps: list[tuple[int, int]]) -> str:
+    """SQL that holds unless ``key`` lies within one of ``gaps``. It tests a row by a binary search."""
+    if not gaps:
+        return "true"
+    middle = len(gaps) // 2
+    below, above = _outside(key, gaps[:middle]), _outside(key, gaps[middle + 1 :])
+    return f"({key} <= {gaps[middle][0]} AND {below} OR {key} >= {gaps[middle][1]} AND {above})"

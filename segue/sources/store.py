@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,10 +116,10 @@ class MergedTable:
 
     def parts(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
         """The rows as stored: all, or those that match ``keys`` in the first column of ``order``."""
-        rows = self._scan(store.spark, store.folders(self.name))
-        if keys is not None and store.folders(self.name):
-            rows = self.clustering.fetch(rows, keys.select(self.order[0]))
-        return rows.drop("band")
+        scan = partial(self._scan, store.spark, store.folders(self.name))
+        if keys is None or not store.folders(self.name):
+            return scan()
+        return self.clustering.fetch(scan, keys.select(self.order[0]))
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; see :meth:`parts` for ``keys``."""
@@ -138,15 +138,16 @@ class MergedTable:
         while kept[-MOST_PARTS:] == [tier] * MOST_PARTS:
             kept, tier = kept[:-MOST_PARTS], tier + 1
         if tier:
-            newest = self._scan(commit.store.spark, folders[len(kept) :]).drop("band")
+            newest = self._scan(commit.store.spark, folders[len(kept) :])
             changes = self.fold(newest.unionByName(changes))
         self._write(commit, changes, kept, tier)
 
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        paths = list(map(escape_glob, folders))
-        if not self.clustering.band or not paths:
-            return spark.read.schema(self.schema).parquet(*paths)
-        return reduce(DataFrame.union, map(spark.read.schema(f"{self.schema}, band bigint").parquet, paths))
+    def _scan(self, spark: SparkSession, folders: list[str], bands: list[int] | None = None) -> DataFrame:
+        if self.clustering.band and bands is not None:
+            wanted = {f"band={band}" for band in bands}
+            found = ((part, name) for part in folders for name in Folder(spark, part).names())
+            folders = [f"{part}/{name}" for part, name in found if name in wanted]
+        return spark.read.schema(self.schema).parquet(*map(escape_glob, folders), recursiveFileLookup=True)
 
     def _write(self, commit: Commit, rows: DataFrame, kept: list[int], tier: int) -> None:
         """Put ``rows`` after the oldest parts, whose tiers are ``kept``, and drop the parts in between."""

@@ -199,6 +199,7 @@ def test_exports_quarantine_lines_with_the_reason(spark, tmp_path, model):
 
 def test_intake_keeps_every_record_in_its_place(spark, tmp_path, model):
     requests, output = tmp_path / "requests.csv", tmp_path / "out"
+    # Made up for the test: a remark that looks like a record, and a torn line.
     requests.write_bytes(b'9,"a\r\n8,,1",1\r\n7,,"1,2\r\n9,,\r\n6,note,x\r\n')
     playlists = playlist(7, "d a") | {"title": "T"}, playlist(5, "zz"), playlist(7, "a")
     run("intake", requests, write_slice(tmp_path, "challenge.json", *playlists), model, output)
@@ -228,6 +229,7 @@ def test_a_row_lookup_skips_malformed_lines_and_unknown_ids(spark, tmp_path, mod
 def test_a_blend_is_submitted_in_pid_order(spark, tmp_path, model):
     own, outside, output = tmp_path / "own.csv", tmp_path / "outside.csv", tmp_path / "out"
     own.write_text('7,"4,5"\n5,"0,2,3"\n')
+    # Made up for the test: a rerun's lines, one of them torn and one malformed.
     outside.write_text('5,0\n5,"1,2\n5,"3,1,4"\n5,x\n8,0\n')
     challenge = write_slice(tmp_path, "challenge.json", playlist(7, "d"), playlist(5, "a"), playlist(6, ""))
     run("blend", own, outside, challenge, model, output, *TEAM, "--length", 3, "--line-end", "crlf")
