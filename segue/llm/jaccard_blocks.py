@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from segue.llm.kernels import overlaps
 from segue.plans.joins import hinted, lookup
 from segue.plans.limits import SHUFFLE_PARTITIONS, Limit
-from segue.plans.staging import as_scratch_table, stage
+from segue.plans.staging import Sized, as_scratch_table, stage
 
 # The texts in a block or panel. A text counts once for every started thousand of its shingles.
 TILE_TEXTS = Limit("spark.segue.tileTexts", 1000)
@@ -72,27 +72,29 @@ def link_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     small = filled.where("is_large IS NULL").select("block", "leader", "shingles")
     links = small.groupBy("block").applyInArrow(link, from_arrow_schema(overlaps.LINKS))
     if large.n_rows:
-        links = links.union(_link_panels(filled.where("n_outer > 0"), percent))
+        links = links.union(_link_panels(filled.where("n_outer > 0"), large, percent))
     return as_scratch_table(links)
 
 
-def _link_panels(members: DataFrame, percent: int) -> DataFrame:
+def pack_panels(sets: DataFrame) -> DataFrame:
+    """One row for each ``block`` and ``panel``; see ``overlaps.PANELS``."""
+    needed = sets.select("block", "panel", "node", "leader", "n_shingles", "shingles")
+    panels = needed.groupBy("block", "panel")
+    return as_scratch_table(panels.applyInArrow(overlaps.pack_panel, from_arrow_schema(overlaps.PANELS)))
+
+
+def _link_panels(members: DataFrame, shapes: Sized, percent: int) -> DataFrame:
     """Each of a block's ``n_outer`` panels meets all of its panels, the largest group's ``n_inner`` last."""
 
     def link(tile: pa.Table) -> pa.Table:
         return overlaps.link_panels(tile, percent)
 
-    placed = members.selectExpr(
-        "block",
-        "if(leader = largest, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer)) AS panel",
-        "if(leader = largest, n_outer, n_outer + n_inner) AS n_partners",
-        "leader",
-        "shingles",
-    )
+    panel = "if(leader = largest, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer))"
+    partners = "sequence(0, if(panel < n_outer, n_outer + n_inner, n_outer) - 1)"
+    panels = lookup(pack_panels(members.withColumn("panel", F.expr(panel))), shapes, "block", stored=True)
+    content = "members.leader AS leaders", "sizes", "shingles", "steps"
     return (
-        placed.groupBy("block", "panel")
-        .applyInArrow(overlaps.pack_panel, from_arrow_schema(overlaps.PANELS))
-        .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
+        panels.selectExpr("block", "panel", *content, f"explode({partners}) AS partner")
         .withColumn("tile", F.sort_array(F.array("panel", "partner")))
         .repartition(SHUFFLE_PARTITIONS.of(members), "block", "tile")
         .groupBy("block", "tile")

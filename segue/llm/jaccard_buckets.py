@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from segue.llm.jaccard_blocks import LOAD, TILE_TEXTS
-from segue.llm.kernels import partenum
+from segue.llm.jaccard_blocks import LOAD, TILE_TEXTS, pack_panels
+from segue.llm.kernels import overlaps, partenum
 from segue.llm.kernels.partenum import Signing, Similarity
 from segue.llm.mailboxes import Mailboxes
 from segue.plans.joins import hinted, lookup
@@ -102,24 +102,35 @@ def bucket_packs(packed: DataFrame, sets: DataFrame, similarity: Similarity) ->
         .groupBy(F.col("pack").alias("node"), "leader")
         .agg(
             F.expr("min(n_shingles) AS n_shingles"),
-            F.expr("array_distinct(flatten(collect_list(shingles))) AS shingles"),
+            F.expr("sort_array(array_distinct(flatten(collect_list(shingles)))) AS shingles"),
         )
     )
     packs = stage(unions, as_scratch_table)
     prefixes = signature_prefixes(packs.table.drop("leader"), partenum.sign_singly, packs.n_bytes, similarity)
-    in_crowds = prefixes.where("n_holders IS NOT NULL AND bucket IS NULL")
-    crowded = packs.table.join(in_crowds, "node", "left_semi")
+    in_crowds = prefixes.where("crowds IS NOT NULL").selectExpr("node", "crowds[0] AS block")
     rare = prefixes.where("bucket IS NOT NULL").join(packs.table.select("node", "leader"), "node")
-    found = (rare, _rarest_shingles(as_scratch_table(crowded), similarity.percent))
+    found = rare, _rarest_shingles(as_scratch_table(packs.table.join(in_crowds, "node")), similarity.percent)
     first, second = (members.withColumnRenamed("node", "unit").select(*MEMBER_COLUMNS) for members in found)
     return as_scratch_table(first.union(second))
 
 
 def _rarest_shingles(packs: DataFrame, percent: int) -> DataFrame:
-    """A ``bucket`` for each shingle that could be the rarest one that a pack shares with another group."""
-    held = packs.select("node", "leader", "n_shingles", F.explode_outer("shingles").alias("bucket"))
-    is_mixed = F.min(F.xxhash64("leader")) < F.max(F.xxhash64("leader"))
-    counts = held.groupBy("bucket").agg(F.when(is_mixed, F.count("*")).alias("count")).dropna()
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    ranked = lookup(held, counts, "bucket", stored=True).withColumn("reach", reach.cast("bigint"))
-    return ranked.where(f"100 * reach >= {percent} * n_shingles")
+    """A ``bucket`` for each shingle that could be the rarest one that a pack shares with a partner.
+
+    Packs of one crowd, their ``block``, have mostly the same shingles. They are put into panels, so that
+    a shingle is sent for counting, and its count sent back, once for a panel and not for each holder.
+    """
+
+    def choose(panel: pa.Table, shared: pa.Table) -> pa.Table:
+        return overlaps.rarest_shingles(panel, shared, percent)
+
+    sized = packs.selectExpr("block", "size(shingles) AS n_shingles").groupBy("block")
+    shapes = sized.agg(F.expr(f"ceil(sum({LOAD}) / {TILE_TEXTS.of(packs)}) AS n_panels"))
+    placed = lookup(packs, shapes, "block", stored=True)
+    panels = pack_panels(placed.withColumn("panel", F.expr("pmod(hash(node), n_panels)")))
+    held = panels.selectExpr("block", "panel", "inline(arrays_zip(shingles, n_holders)) AS (bucket, n)")
+    counts = held.groupBy("bucket").agg(F.sum("n").alias("count")).where("count > 1")
+    shared = lookup(held, counts, "bucket", stored=True)
+    # Both sides come from one table, and a cogroup needs columns of their own.
+    left, right = (side.toDF(*side.columns).groupBy("block", "panel") for side in (panels, shared))
+    return left.cogroup(right).applyInArrow(choose, from_arrow_schema(overlaps.RAREST))

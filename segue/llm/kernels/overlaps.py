@@ -6,22 +6,24 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from segue.llm.kernels.arrays import bounds_of, equal_runs
+from segue.llm.kernels.arrays import bounds_of, equal_runs, ranges
 
 LINKS = pa.schema({"src": pa.binary(), "dst": pa.binary()})
 
 # A panel lists the distinct shingles of its sets once. Each set is the steps between its places there.
+_MEMBER = pa.struct({"node": pa.binary(), "leader": pa.binary(), "n_shingles": pa.int64()})
 PANELS = pa.schema(
     {
         "block": pa.int64(),
         "panel": pa.int64(),
-        "n_partners": pa.int64(),
-        "leaders": pa.list_(pa.binary()),
+        "members": pa.list_(_MEMBER),
         "sizes": pa.list_(pa.int64()),
-        "distinct": pa.binary(),
+        "shingles": pa.list_(pa.int64()),
+        "n_holders": pa.list_(pa.int64()),
         "steps": pa.binary(),
     }
 )
+RAREST = pa.schema([*_MEMBER, ("bucket", pa.int64()), ("reach", pa.int64())])
 
 CELLS_AT_ONCE = 1 << 22
 
@@ -32,23 +34,42 @@ def link_block(rows: pa.Table, percent: int) -> pa.Table:
 
 
 def pack_panel(rows: pa.Table) -> pa.Table:
-    """Rows of ``leader`` and sorted ``shingles`` as one of ``PANELS``."""
+    """Rows with sorted ``shingles`` and the fields of a member, as one of ``PANELS``."""
     shingles, sizes = _flattened(rows["shingles"])
-    distinct, places = np.unique(shingles, return_inverse=True)
+    distinct, places, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
     steps = zstandard.compress(np.diff(places, prepend=0).astype(np.int32).tobytes())
-    content = rows["leader"].to_pylist(), sizes, distinct.tobytes(), steps
-    return pa.table([*(rows[name][:1] for name in PANELS.names[:3]), *([cell] for cell in content)], PANELS)
+    content = rows.select(_MEMBER.names).to_pylist(), sizes, distinct, n_holders, steps
+    return pa.table([rows["block"][:1], rows["panel"][:1], *([cell] for cell in content)], PANELS)
+
+
+def rarest_shingles(panel: pa.Table, shared: pa.Table, percent: int) -> pa.Table:
+    """For the members of one panel, each shingle that could be the ``RAREST`` that a partner has too.
+
+    ``reach`` counts a member's shingles from that one up to its most common.
+
+    :param shared: those of the panel's shingles, as ``bucket``, whose ``count`` in all panels is above one
+    """
+    distinct, sizes = (panel[name][0].values.to_numpy() for name in ("shingles", "sizes"))
+    members, places = pa.Table.from_struct_array(panel["members"][0].values), _places(panel["steps"][0])
+    counts = np.zeros_like(distinct)
+    counts[np.searchsorted(distinct, shared["bucket"].to_numpy())] = shared["count"].to_numpy()
+    owners, reach = np.repeat(np.arange(len(sizes)), sizes), ranges(np.ones_like(sizes), sizes)
+    places = places[np.lexsort((places, -counts[places], owners))]
+    kept = (counts[places] > 0) & (100 * reach >= percent * members["n_shingles"].to_numpy()[owners])
+    return pa.table([*members.take(owners[kept]).columns, distinct[places[kept]], reach[kept]], RAREST)
 
 
 def link_panels(tile: pa.Table, percent: int) -> pa.Table:
-    """The ``LINKS`` between two ``PANELS``, or within one that is its own ``partner``."""
-    panels = tile.to_pylist()
-    if len(panels) == 1 and panels[0]["panel"] != panels[0]["partner"]:
+    """The ``LINKS`` between the ``leaders`` of two panels, or within one that is its own ``partner``."""
+    if len(tile) == 1 and tile["panel"][0] != tile["partner"][0]:
         return LINKS.empty_table()
-    places = (np.frombuffer(zstandard.decompress(panel["steps"]), np.int32).cumsum() for panel in panels)
-    shingles = [np.frombuffer(panel["distinct"], np.uint64)[own] for panel, own in zip(panels, places)]
+    shingles = [own.values.to_numpy()[_places(steps)] for own, steps in zip(tile["shingles"], tile["steps"])]
     leaders, sizes = (np.concatenate(tile[name].to_numpy()) for name in ("leaders", "sizes"))
-    return _link(leaders, np.concatenate(shingles), sizes, len(sizes) - len(panels[-1]["sizes"]), percent)
+    return _link(leaders, np.concatenate(shingles), sizes, len(sizes) - len(tile["sizes"][-1]), percent)
+
+
+def _places(steps: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(steps.as_py()), np.int32).cumsum()
 
 
 def _link(leaders: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, split: int, percent: int) -> pa.Table:
@@ -87,4 +108,4 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray, left: slice, right: slice
 
 def _flattened(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     lists = sets.combine_chunks()
-    return lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
