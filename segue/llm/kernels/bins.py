@@ -37,16 +37,18 @@ class Packing:
     :param end_id: the token that ends every document
     :param open_bins: the most unfinished sequences that a task holds
     :param lookahead: so many pieces at a time are offered longest first; with 1 they come as they are
+    :param stream_bytes: the least text for one task, because each ends with a sequence that is not full
     """
 
     capacity: int = 4096
     end_id: int = 1
     open_bins: int = 1024
     lookahead: int = 2048
+    stream_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.open_bins, self.lookahead) < 1:
-            raise ValueError("Capacity, open bins and lookahead must be positive")
+        if min(self.capacity, self.open_bins, self.lookahead, self.stream_bytes) < 1:
+            raise ValueError("Capacity, open bins, lookahead and stream size must be positive")
 
 
 class Piece(NamedTuple):

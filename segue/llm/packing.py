@@ -17,10 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from segue.llm.columns import text_volume
 from segue.llm.kernels.bins import SEQUENCES, TOKEN_BYTES, Encoder, Packing, pack_texts
-from segue.plans.limits import SHUFFLE_PARTITIONS, Limit
-
-# Every stream ends with a sequence that is not full, so none is made shorter than this much text.
-STREAM_BYTES = Limit("spark.segue.streamBytes", 8 << 20)
+from segue.plans.limits import SHUFFLE_PARTITIONS
 
 
 def pack_documents(
@@ -41,7 +38,7 @@ def pack_documents(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     if shuffle:
-        n_streams = min(text_volume(docs) // STREAM_BYTES.of(docs), SHUFFLE_PARTITIONS.of(docs))
+        n_streams = min(text_volume(docs) // packing.stream_bytes, SHUFFLE_PARTITIONS.of(docs))
         texts = texts.repartition(n_streams or 1).sortWithinPartitions(F.xxhash64("doc_id", "text"))
     # A worker keeps a broadcast value between tasks, and with it the encoder and the words that it knows.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})

@@ -18,16 +18,19 @@ VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()),
 LONGS = st.integers(LOWEST, HIGHEST)
 
 
+def in_64_bits(number: int) -> int:
+    return min(max(number, LOWEST), HIGHEST)
+
+
 def brute_force(table: list[tuple], every: int, mining: Mining = Mining()) -> list[tuple]:
     usable = {}
     for vec_id, vector, label in table:
         if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector):
-            content = label, [math.floor(mining.scale * x) for x in vector]
+            content = label, [in_64_bits(math.floor(mining.scale * x)) for x in vector]
             usable[vec_id] = min(content, usable.get(vec_id, content))
     triplets = []
     for anchor, (label, vector) in ((key, row) for key, row in usable.items() if key % every == 0):
-        products = {other: sum(a * b for a, b in zip(vector, row[1])) for other, row in usable.items()}
-        scores = {other: min(max(product, LOWEST), HIGHEST) for other, product in products.items()}
+        scores = {key: in_64_bits(sum(a * b for a, b in zip(vector, row[1]))) for key, row in usable.items()}
         ranking = sorted(set(usable) - {anchor}, key=lambda other: (-scores[other], other))
         for positive in [other for other in ranking if usable[other][0] == label][: mining.n_positives]:
             low, high = (percent * scores[positive] for percent in (mining.low_percent, mining.high_percent))
@@ -86,7 +89,8 @@ def test_odd_rows(spark):
 
 def test_huge_components_are_scored_exactly(spark):
     table = [(n, [2.0**22 - 7 * n * n, 1 / 256 * (n % 5)], 0) for n in range(8)]
-    table += [(10 + n, [2.0**21, 1 / 256 * (n % 4)], 1) for n in range(20)] + [(31, [2.0**50, 0.0], 0)]
+    table += [(10 + n, [2.0**21, 1 / 256 * (n % 4)], 1) for n in range(20)]
+    table += [(31, [2.0**50, 0.0], 0), (33, [2.0**127, -(2.0**127)], 0)]
     assert max(row[-1] for row in assert_exact(spark, table, 3)) > 2**53
 
 

@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from segue.llm.kernels.bins import Encoder, Piece, best_fit
-from segue.llm.packing import STREAM_BYTES, Packing, pack_documents, unpack_pieces
+from segue.llm.packing import Packing, pack_documents, unpack_pieces
 from segue.llm.queries import TOKENIZER_FILE, best_fit_packing
 from tests.llm.support import documents, prose, with_clashes
-from tests.support import plan_of, records, rows, settings
+from tests.support import plan_of, records, rows
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -95,8 +95,8 @@ def test_odd_documents_come_back_from_their_sequences(spark, shuffle):
     table += [(5, "two texts"), (6, "a " * 63), (7, "a " * 64), *[(8, "a repeated row")] * 200]
     table += [(10 + n, prose(n, n % 40)) for n in range(200)]
     docs = with_clashes(documents(spark, table), "ids", "pieces", "offset", "sequence_id")
-    with settings(spark, {STREAM_BYTES.key: 1000}):
-        sequences = pack_documents(docs, tokenizer_path(), Packing(64, open_bins=8, lookahead=16), shuffle)
+    packing = Packing(64, open_bins=8, lookahead=16, stream_bytes=1000)
+    sequences = pack_documents(docs, tokenizer_path(), packing, shuffle)
     pieces = unpack_pieces(sequences)
     found = rows(pieces, "doc_id", "piece", "start", "length", "ids")
     assert Counter((*row[:-1], bytes(row[-1])) for row in found) == Counter(plain_pieces(table, 64))
@@ -107,8 +107,8 @@ def test_odd_documents_come_back_from_their_sequences(spark, shuffle):
 
 def test_a_rerun_packs_alike(spark):
     docs = documents(spark, [(n, prose(n, n % 30)) for n in range(300)])
-    with settings(spark, {STREAM_BYTES.key: 1000}):
-        first, second = (rows(pack_documents(docs, tokenizer_path(), Packing(128))) for _ in range(2))
+    packing = Packing(128, stream_bytes=1000)
+    first, second = (rows(pack_documents(docs, tokenizer_path(), packing)) for _ in range(2))
     assert first == second
 
 
