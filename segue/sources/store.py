@@ -146,7 +146,8 @@ class MergedTable:
         if self.clustering.band and bands is not None:
             wanted = {f"band={band}" for band in bands}
             found = ((part, name) for part in folders for name in Folder(spark, part).names())
-            folders = [f"{part}/{name}" for part, name in found if name in wanted]
+            # Files that lie in no band may hold any key.
+            folders = [f"{at}/{name}" for at, name in found if name in wanted or name.startswith("part-")]
         return spark.read.schema(self.schema).parquet(*map(escape_glob, folders), recursiveFileLookup=True)
 
     def _write(self, commit: Commit, rows: DataFrame, kept: list[int], tier: int) -> None:

@@ -76,6 +76,12 @@ def test_rows_are_whole_however_many_are_asked_and_hold_no_removed_edge(spark, s
     assert rows(saved.read_rows(spark.range(0).toDF("src"))) == []
 
 
+def test_edges_that_were_saved_without_bands_are_found_too(spark, saved):
+    with saved.store.commit() as commit:
+        followers(spark, 5).write.parquet(commit.append(saved.edge_table.name))
+    assert rows(saved.read_rows(spark.sql("SELECT 3 AS src"))) == [(3, dst, 2) for dst in range(ROW_LENGTH)]
+
+
 def test_answering_a_few_requests_never_reads_the_whole_matrix(spark, saved, monkeypatch):
     fetched, read_rows = [], SavedMatrix.read_rows
     monkeypatch.delattr(SavedMatrix, "read_edges")
