@@ -118,15 +118,13 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
         "lang",
         "source",
         digest(text).alias("text_key"),
-        _count_characters(text, SYMBOLS).alias("n_symbols"),
-        _count_characters(text, CAPITALS).alias("n_capitals"),
-        _count_characters(text, MARKS).alias("n_marks"),
+        once(F.regexp_replace(text, "[a-z ]+", ""), _character_counts).alias("characters"),
         (F.octet_length(text) - F.length(text)).cast("bigint").alias("extra_bytes"),
         once(words_of(text), _word_counts).alias("words"),
         once(lines, _line_counts).alias("lines"),
     )
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    flat = counts.select("*", "words.*", "lines.*").drop("words", "lines")
+    flat = counts.select("*", "characters.*", "words.*", "lines.*").drop("characters", "words", "lines")
     return flat.withColumn("base_failed", F.expr(failed))
 
 
@@ -164,8 +162,11 @@ def _is_outlier(signal: Signal) -> Column:
     return too_high | (signal.value() < fence["low"]) if signal.two_sided else too_high
 
 
-def _count_characters(text: Column, pattern: str) -> Column:
-    return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("bigint")
+def _character_counts(rest: Column) -> Column:
+    """The counts of all kinds, in the little that a text holds besides spaces and the letters a to z."""
+    kinds = {"n_symbols": SYMBOLS, "n_capitals": CAPITALS, "n_marks": MARKS}
+    left = {name: F.length(F.regexp_replace(rest, pattern, "")) for name, pattern in kinds.items()}
+    return F.struct(*((F.length(rest) - left[name]).cast("bigint").alias(name) for name in kinds))
 
 
 def _total_length(texts: Column) -> Column:
