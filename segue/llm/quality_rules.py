@@ -47,7 +47,7 @@ SIGNALS = (
     Signal("word_length", "word_chars", "n_words", margin=0.5, two_sided=True),
     Signal("marks", "n_marks", "n_words", margin=0.1),
     Signal("capitals", "n_capitals", "word_chars", margin=0.02),
-    Signal("script", "extra_bytes", "word_chars", margin=0.05, two_sided=True),
+    Signal("script", "extra_bytes", "word_chars", margin=0.15, two_sided=True),
     Signal("duplicate_lines", "dup_line_chars", "word_chars", margin=0.3),
 )
 
@@ -57,6 +57,7 @@ class QualityRules:
     """The two fixed base rules, and how the adaptive fences are drawn.
 
     :param reach: how many interquartile ranges a fence lies beyond its quartile
+    :param steady_words: ratios in shorter texts vary more by chance, so their fences lie further out
     :param borrowed: a group's sketch is blended with so many values from its language's, and that with
         as many from the whole corpus's
     """
@@ -65,6 +66,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     signals: Sequence[Signal] = SIGNALS
     reach: float = 6.0
+    steady_words: int = 150
     borrowed: int = 50
 
 
@@ -82,11 +84,11 @@ def judge_documents(
     """
     measured = as_scratch_table(measure_documents(docs, rules))
     fences = draw_fences(sketch_signals(measured, rules) if sketches is None else sketches, rules)
-    by_group = fences.groupBy(group_key("lang", "source").alias("group")).agg(
-        F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high")))).alias("fences")
-    )
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high", "distance"))))
+    by_group = fences.groupBy(group_key("lang", "source").alias("group")).agg(by_signal.alias("fences"))
     grouped = measured.withColumn("group", group_key("lang", "source"))
-    outliers = F.array_compact(F.array(*(F.when(_is_outlier(s), F.lit(s.name)) for s in rules.signals)))
+    flags = (F.when(_is_outlier(signal, rules), F.lit(signal.name)) for signal in rules.signals)
+    outliers = F.array_compact(F.array(*flags))
     return (
         lookup(grouped, by_group, "group", "left", stored=True)
         .select(*measured.columns, outliers.alias("outliers"))
@@ -156,10 +158,11 @@ def draw_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Da
     )
 
 
-def _is_outlier(signal: Signal) -> Column:
+def _is_outlier(signal: Signal, rules: QualityRules) -> Column:
     fence = F.col("fences")[signal.name]
-    too_high = signal.value() > fence["high"]
-    return too_high | (signal.value() < fence["low"]) if signal.two_sided else too_high
+    slack = fence["distance"] * F.expr(f"sqrt(greatest(try_divide({rules.steady_words}, n_words), 1)) - 1")
+    too_high = signal.value() > fence["high"] + slack
+    return too_high | (signal.value() < fence["low"] - slack) if signal.two_sided else too_high
 
 
 def _character_counts(rest: Column) -> Column:

@@ -71,7 +71,7 @@ def kept_by_hand(docs: list[dict]) -> set[int]:
         loans = {key: loan(groups[key] + loan(groups[()])) for key in groups if len(key) == 1}
         for key, values in signals.items():
             first, third = (quantile(groups[key[:2]] + loans[key[:1]], rank) for rank in (0.25, 0.75))
-            distance = max(6 * (third - first), signal.margin)
+            distance = max(6 * (third - first), signal.margin) * max(150 / len(words(key[2])), 1) ** 0.5
             if values[nth] > third + distance or signal.two_sided and values[nth] < first - distance:
                 outliers.add(key)
     return {doc["doc_id"] for doc in passed if (doc["lang"], doc["source"], doc["text"]) not in outliers}
@@ -131,7 +131,7 @@ def test_no_cutoff_for_all_languages_gives_these_verdicts(spark):
 
 def test_a_value_on_a_fence_passes(spark, monkeypatch):
     fence = spark.sql("SELECT 'en' AS lang, 'web' AS source, 'word_length' AS signal, 2D AS low, 3D AS high")
-    monkeypatch.setattr(quality_rules, "draw_fences", lambda *_: fence)
+    monkeypatch.setattr(quality_rules, "draw_fences", lambda *_: fence.selectExpr("*", "0D AS distance"))
     texts = [(n, " ".join(letter * n for letter in "abcdefghijklmnopqrst")) for n in range(1, 5)]
     assert rows(judge_documents(documents(spark, texts)).where("kept"), "doc_id") == [(2,), (3,)]
 
@@ -140,7 +140,7 @@ def test_most_fences_take_their_width_from_the_sketch(spark, sample_dir):
     sketches = sketch_signals(measure_documents(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     margins = {signal.name: signal.margin for signal in SIGNALS}
     distances = rows(draw_fences(sketches), "signal", "distance")
-    assert np.mean([distance > margins[signal] for signal, distance in distances]) > 0.6
+    assert np.mean([distance > margins[signal] for signal, distance in distances]) > 0.5
 
 
 def test_saved_sketches_judge_a_later_batch(spark, two_habits):
