@@ -24,7 +24,7 @@ from segue.llm.columns import text_volume
 from segue.llm.kernels import phrases
 from segue.llm.kernels.phrases import ANY_WORD
 from segue.llm.mailboxes import Mailboxes
-from segue.plans.joins import lookup
+from segue.plans.joins import hinted, lookup
 from segue.plans.ranking import top_per_group
 from segue.plans.staging import Sized, as_scratch_table, stage
 
@@ -64,10 +64,11 @@ def mine_collocations(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataF
     See :func:`count_phrases` for words and for odd rows. A language without candidates has no rows.
     """
     counts = as_scratch_table(count_phrases(docs, phrasing))
-    split = counts.withColumn("words", F.split("phrase", " "))
-    candidates = split.where("size(words) > 1").withColumnRenamed("f", "a")
-    parts = stage(split.where(f"size(words) < {phrasing.longest}").drop("words"), as_scratch_table)
-    scored = _weakest_cuts(_unabsorbed(candidates, phrasing), parts)
+    split = counts.selectExpr("lang", "phrase", "f AS a", "split(phrase, ' ') AS words")
+    candidates = split.where("size(words) > 1")
+    parts = stage(_inner_phrases(candidates).join(counts, ["lang", "phrase"]), as_scratch_table)
+    absorbed = parts.where(f"100 * longer >= {phrasing.absorbed_percent} * f").select("lang", "phrase")
+    scored = _weakest_cuts(candidates.join(hinted(absorbed), ["lang", "phrase"], "left_anti"), parts)
     ranked = top_per_group(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], phrasing.per_language)
     totals = counts.where(F.col("phrase") == ANY_WORD).selectExpr("lang", "f AS n")
     return lookup(ranked, totals, "lang").selectExpr(
@@ -101,18 +102,12 @@ def chunk_dictionary(docs: DataFrame, phrasing: Phrasing = Phrasing()) -> DataFr
     return texts.mapInArrow(parse, from_arrow_schema(phrases.CHUNKS)).groupBy(phrases.CHUNKS.names).count()
 
 
-def _unabsorbed(candidates: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The candidates that are not mostly a part of one longer candidate."""
-    inner_phrases = """flatten(transform(sequence(2, size(words) - 1), length -> transform(
+def _inner_phrases(candidates: DataFrame) -> DataFrame:
+    """Each ``phrase`` or word inside a candidate, and the highest count of such a ``longer`` one."""
+    inner = """flatten(transform(sequence(1, size(words) - 1), length -> transform(
         sequence(1, size(words) - length + 1), first -> array_join(slice(words, first, length), ' '))))"""
-    around = (
-        candidates.where("size(words) > 2")
-        .selectExpr("lang", f"explode({inner_phrases}) AS phrase", "a")
-        .groupBy("lang", "phrase")
-        .agg(F.max("a").alias("longer"))
-    )
-    stands_alone = f"longer IS NULL OR 100 * longer < {phrasing.absorbed_percent} * a"
-    return candidates.join(around, ["lang", "phrase"], "left").where(stands_alone).drop("longer")
+    listed = candidates.selectExpr("lang", f"explode({inner}) AS phrase", "a")
+    return listed.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
 
 
 def _weakest_cuts(candidates: DataFrame, parts: Sized) -> DataFrame:
