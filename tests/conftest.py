@@ -22,6 +22,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The tables are so small that the optimising compiler would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
+            # Tests that count shuffled rows look their stages up afterwards.
+            "spark.ui.retainedJobs": "3000",
+            "spark.ui.retainedStages": "3000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
