@@ -73,14 +73,17 @@ class Encoder(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
-        self.encode = self._whole
         for shares_forms in (True, False):
             self._shares_forms = shares_forms
             self.clear()
-            if self._by_word(PROBE.encode()) == self._whole(PROBE.encode()):
-                self.encode = self._by_word
+            self._goes_by_word = self._by_word(PROBE.encode()) == self._whole(PROBE.encode())
+            if self._goes_by_word:
                 break
 
+    def encode(self, text: bytes) -> bytes:
+        """The ids of ``text`` as little-endian 32-bit numbers."""
+        return self._by_word(text) if self._goes_by_word else self._whole(text)
+
     def __missing__(self, word: bytes) -> bytes:
         plain = self._shares_forms and PLAIN_WORD.fullmatch(word.decode(errors="replace"))
         if not plain:
