@@ -24,6 +24,7 @@ CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 20, 40
 
 # A word of Latin letters, and the punctuation after it.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PLAIN_LETTERS = "".join(filter(PLAIN_WORD.fullmatch, map(chr, range(256))))
 
 # A tokenizer for which a shortcut is wrong gives this text other ids with it than without.
 PROBE = " One two,  THREE?!\n\nfour\t5 'six\r\nÉté;\v.\fend. "
@@ -65,7 +66,8 @@ class Encoder(dict):
     """Turns UTF-8 into token ids, and calls the tokenizer as rarely as its nature allows.
 
     Where white space only separates words, their ids are remembered. Where case and the punctuation after
-    a word do not change its ids either, all its forms share one call.
+    a word do not change its ids either, all its forms share one call. Both shortcuts are first tried on
+    ``PROBE``, on every plain letter and on every token that was added to the vocabulary.
     """
 
     def __init__(self, definition: str):
@@ -73,10 +75,12 @@ class Encoder(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [text.encode() for text in (PROBE, *map(_in_all_forms, [PLAIN_LETTERS, *added]))]
         for shares_forms in (True, False):
             self._shares_forms = shares_forms
             self.clear()
-            self._goes_by_word = self._by_word(PROBE.encode()) == self._whole(PROBE.encode())
+            self._goes_by_word = all(self._by_word(probe) == self._whole(probe) for probe in probes)
             if self._goes_by_word:
                 break
 
@@ -155,6 +159,11 @@ def pack_texts(
         yield pa.record_batch([ids, list(map(_placed, bins))], SEQUENCES)
 
 
+def _in_all_forms(text: str) -> str:
+    """``text`` between words, within one and in both cases."""
+    return f"a {text} a{text} a{text}a {text.lower()}. {text.upper()}"
+
+
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from segue.llm.kernels.bins import Encoder, Piece, best_fit
 from segue.llm.packing import Packing, pack_documents, unpack_pieces
@@ -89,6 +89,34 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoders, text):
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        AddedToken("covid"),
+        AddedToken("new york"),
+        AddedToken("Spark", normalized=False),
+        AddedToken("...", single_word=True),
+        normalizers.Replace("ß", "ss"),
+    ],
+    ids=["word", "phrase", "cased word", "marks", "spelling"],
+)
+def test_a_customised_tokenizer_keeps_its_own_ids(change):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    if isinstance(change, AddedToken):
+        tokenizer.add_tokens([change])
+    else:
+        tokenizer.normalizer = normalizers.Sequence([tokenizer.normalizer, change])
+    text = "Covid, postcovid in New York... a Spark or a spark ... Straße."
+    ids = np.frombuffer(Encoder(tokenizer.to_str()).encode(text.encode()), "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_the_forms_of_a_word_share_its_remembered_ids():
+    encoder = Encoder(Tokenizer.from_file(tokenizer_path()).to_str())
+    encoder.encode(b"Harbour,")
+    assert encoder.keys() >= {b"Harbour,", b"harbour", b","}
+
+
 @pytest.mark.parametrize("shuffle", [True, False])
 def test_odd_documents_come_back_from_their_sequences(spark, shuffle):
     table = [(1, None), (2, ""), (3, " \n"), (4, prose("long", 30_000)), (None, "no id"), (5, "one id")]
