@@ -30,7 +30,7 @@ ARCHIVE = "archive"
 # The version in force for every playlist that was ever updated. A deleted playlist keeps its row,
 # which is what stops an older version from reviving it.
 VERSIONS = MergedTable(
-    "archive.versions", "pid bigint, modified_at timestamp_ntz, update_no bigint", current_versions
+    "archive.versions", "pid bigint, modified_at timestamp_ntz, update_no bigint", current_versions, ("pid",)
 )
 
 
@@ -48,13 +48,13 @@ def read_archive(store: Store, pids: DataFrame | None = None) -> DataFrame:
     :param pids: read only the playlists that have a ``pid`` of these rows
     """
     store.require(ARCHIVE)
-    return _archive_table(store.state[ARCHIVE], VERSIONS.read(store)).read(store, pids)
+    return _archive_table(store.state[ARCHIVE], lambda _: VERSIONS.read(store, pids)).read(store, pids)
 
 
 def upsert_playlists(updates: DataFrame, output: str) -> Store:
     """Replace, insert or delete whole playlists of the stored archive."""
     store = Store(updates.sparkSession, output)
-    winners = stage(newer_versions(updates, VERSIONS.read(store)))
+    winners = _winners(updates, store)
     if winners.n_rows:
         with store.commit() as commit:
             _write_versions(winners, commit)
@@ -71,15 +71,15 @@ def extend_vocabulary(updates: DataFrame, output: str, entity: str = "track") ->
     fresh = stage(
         updates.selectExpr("update_no", f"tracks.{uri_column(entity)} AS uris")
         .dropDuplicates(["update_no"])
-        .join(saved.store.read(counted, "update_no bigint"), "update_no", "left_anti")
+        .join(counted.read(saved.store, updates), "update_no", "left_anti")
     )
     if fresh.n_rows:
         counts = count_items(fresh.table.selectExpr("explode(uris) AS uri"), "uri")
         with saved.store.commit() as commit:
             run_together(
                 updates.sparkSession,
-                lambda: saved.add_counts(commit, assign_ids(counts, saved.read_vocabulary()).table),
-                lambda: fresh.table.select("update_no").write.parquet(commit.append(counted)),
+                lambda: saved.add_counts(commit, saved.assign_ids(counts).table),
+                lambda: counted.merge(commit, fresh.table.select("update_no")),
             )
     return saved.store
 
@@ -173,11 +173,7 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
     """
     spark = updates.sparkSession
     saved = SavedMatrix(Store(spark, output), entity)
-    winners, known = run_together(
-        spark,
-        lambda: stage(newer_versions(updates, VERSIONS.read(saved.store))),
-        saved.read_vocabulary,
-    )
+    winners = _winners(updates, saved.store)
     fields = ["pid", "pos", f"{uri_column(entity)} AS item_uri"]
     outgoing = read_archive(saved.store, winners.table)
     edited = checkpoint(
@@ -185,7 +181,7 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
             flatten_playlists(winners.table).selectExpr(*fields, "1 AS sign")
         )
     )
-    ids = assign_ids(count_items(edited, "item_uri"), known)
+    ids = saved.assign_ids(count_items(edited, "item_uri"))
     # At one position, fitted ids go first in their own order, then later ones by URI. Unlike their
     # ids, that does not depend on which batch brought them.
     places = encode_items(edited, ids, on_unknown="drop", stored=True).selectExpr(
@@ -211,11 +207,19 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
     )
 
 
-def _archive_table(schema: str, versions: DataFrame) -> MergedTable:
-    """The archive, sorted by playlist. Folding drops the rows that ``versions`` have superseded."""
+def _winners(updates: DataFrame, store: Store) -> Sized:
+    """The updates that beat the stored version of their playlist. No other playlist's version is read."""
+    return stage(newer_versions(updates, VERSIONS.read(store, updates)))
+
+
+def _archive_table(schema: str, versions_of: Callable[[DataFrame], DataFrame]) -> MergedTable:
+    """The archive, sorted by playlist. Folding drops the rows that a later version has superseded.
+
+    :param versions_of: gives the versions in force for at least the playlists of some stored rows
+    """
 
     def live_rows(stored: DataFrame) -> DataFrame:
-        in_force = versions.selectExpr("pid", "update_no AS in_force")
+        in_force = versions_of(stored).selectExpr("pid", "update_no AS in_force")
         marked = lookup(stored, in_force, "pid", "left", stored=True)
         return marked.where("update_no <=> in_force").drop("in_force")
 
@@ -226,7 +230,7 @@ def _archive_table(schema: str, versions: DataFrame) -> MergedTable:
 def _write_archive(entries: DataFrame, commit: Commit) -> None:
     rows = entries.selectExpr("*", "bigint(NULL) AS update_no")
     commit.state[ARCHIVE] = rows.schema.toNullable().toDDL()
-    _archive_table(commit.state[ARCHIVE], VERSIONS.read(commit.store)).replace(commit, rows)
+    _archive_table(commit.state[ARCHIVE], partial(VERSIONS.read, commit.store)).replace(commit, rows)
     commit.datasets.pop(VERSIONS.name, None)
 
 
@@ -235,7 +239,9 @@ def _write_versions(winners: Sized, commit: Commit) -> None:
     store = commit.store
     store.require(ARCHIVE)
     versions = winners.table.select("pid", "modified_at", "update_no")
-    archive = _archive_table(store.state[ARCHIVE], current_versions(VERSIONS.parts(store).union(versions)))
+    archive = _archive_table(
+        store.state[ARCHIVE], lambda stored: current_versions(VERSIONS.parts(store, stored).union(versions))
+    )
     entries = flatten_playlists(winners.table).select(T.StructType.fromDDL(archive.schema).names)
     run_together(
         store.spark, lambda: archive.merge(commit, entries), lambda: VERSIONS.merge(commit, versions)

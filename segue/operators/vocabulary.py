@@ -38,11 +38,14 @@ def count_items(rows: DataFrame, column: str) -> DataFrame:
     return items.groupBy("item_uri").agg(F.expr("count(*) AS freq"))
 
 
-def assign_ids(counts: DataFrame, vocabulary: Sized) -> Sized:
-    """Add ``item_id`` to ``counts``: known URIs keep theirs, the others get the next free ids."""
+def assign_ids(counts: DataFrame, vocabulary: Sized, n_items: int | None = None) -> Sized:
+    """Add ``item_id`` to ``counts``: known URIs keep theirs, the others get the next free ids.
+
+    :param n_items: the number of all ids, if ``vocabulary`` holds only those of these URIs
+    """
     matched = stage(encode_items(counts, vocabulary, on_unknown="null"))
     unknown = matched.table.where("item_id IS NULL").drop("item_id")
-    [added] = _number_by_popularity([unknown], first_id=vocabulary.n_rows)
+    [added] = _number_by_popularity([unknown], first_id=n_items or vocabulary.n_rows)
     table = added.table.unionByName(matched.table.where("item_id IS NOT NULL"))
     return Sized(table, matched.n_rows, matched.n_bytes)
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.operators.cooccurrence import sum_edges
+from segue.operators.vocabulary import assign_ids
+from segue.plans.joins import hinted
 from segue.plans.pruning import by_popularity
 from segue.plans.staging import Sized, stage
 from segue.sources.id_marks import extend_marks, id_mark, require_known_ids, set_marks
@@ -46,9 +48,10 @@ class SavedMatrix:
         return MergedTable(f"{self.entity}.vocabulary", schema, _sum_counts)
 
     @property
-    def counted_updates(self) -> str:
-        """The dataset that lists every ``update_no`` whose entries the vocabulary's counts include."""
-        return f"{self.entity}.counted_updates"
+    def counted_updates(self) -> MergedTable:
+        """Every ``update_no`` whose entries the vocabulary's counts include."""
+        name = f"{self.entity}.counted_updates"
+        return MergedTable(name, "update_no bigint", lambda rows: rows, ("update_no",))
 
     @property
     def n_items(self) -> int:
@@ -75,6 +78,16 @@ class SavedMatrix:
         self.store.require(self.vocabulary_table.name)
         return stage(self.vocabulary_table.read(self.store))
 
+    def assign_ids(self, counts: DataFrame) -> Sized:
+        """Add ``item_id`` to ``counts``: the saved one, or else the next free one. Nothing is saved yet.
+
+        The vocabulary is scanned once, and only the rows of these URIs are shuffled or copied.
+        """
+        counted = stage(counts)
+        saved = self.vocabulary_table.parts(self.store).select("item_uri", "item_id")
+        known = saved.join(hinted(counted.select("item_uri")), "item_uri", "left_semi").distinct()
+        return assign_ids(counted.table, stage(known), self.n_items)
+
     def write_edges(self, commit: Commit, edges: DataFrame) -> None:
         """Replace the edges."""
         self.edge_table.replace(commit, edges)
@@ -84,7 +97,7 @@ class SavedMatrix:
         self.vocabulary_table.replace(commit, vocabulary.table)
         sizes = {"n_items": vocabulary.n_rows, "n_fitted": vocabulary.n_rows}
         commit.state[self.vocabulary_table.name] = sizes
-        commit.datasets.pop(self.counted_updates, None)
+        commit.datasets.pop(self.counted_updates.name, None)
         set_marks(commit, self.vocabulary_table.name, [id_mark(vocabulary.table)])
 
     def add_counts(self, commit: Commit, counts: DataFrame) -> None:

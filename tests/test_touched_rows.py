@@ -8,6 +8,7 @@ import pytest
 
 from segue.jobs import maintenance
 from segue.kernels.turns import Rules
+from segue.operators.corpus import fit_corpus
 from segue.operators.recommender import recommend
 from segue.operators.vocabulary import build_vocabulary, decode_edges, decode_items, encode_items
 from segue.plans import joins
@@ -16,7 +17,7 @@ from segue.plans.staging import as_scratch_table
 from segue.sources import store as store_module
 from segue.sources.matrix import SavedMatrix
 from segue.sources.store import Store
-from tests.support import rows, settings
+from tests.support import rows, settings, shuffled_by
 
 N_ITEMS, ROW_LENGTH = 20_000, 10
 SEEDS = [3, 1500, 9000, 19_999]
@@ -113,6 +114,30 @@ def test_small_merges_neither_copy_nor_rewrite_the_archive(spark, tmp_path, monk
     assert edited.count() == 510 and work_of(edited, "FileScan", "numOutputRows") < 2000
 
 
+def test_small_merges_shuffle_neither_the_vocabulary_nor_the_history(spark, tmp_path):
+    def versions(numbers: range, uri: str):
+        return spark.range(numbers.start, numbers.stop).selectExpr(
+            "id AS update_no",
+            "id % 5000 AS pid",
+            "timestamp_ntz'2024-01-09' AS modified_at",
+            f"transform(sequence(0L, 1), pos -> struct(pos, {uri} AS track_uri)) AS tracks",
+        )
+
+    output = str(tmp_path)
+    entries = spark.range(N_ITEMS).selectExpr("id % 5000 AS pid", "id AS pos", "string(id) AS track_uri")
+    maintenance.save_mergeable_matrix(fit_corpus(entries, "track"), output)
+    maintenance.merge_model(versions(range(5000), "string(id + pos)"), output)
+    edit = versions(range(5007, 5008), "if(pos = 0, '12', 'new')")
+    assert shuffled_by(spark, maintenance.merge_model, edit, output) < 100
+
+    saved = SavedMatrix(Store(spark, output))
+    vocabulary = saved.read_vocabulary()
+    touched = vocabulary.table.where("item_uri IN ('12', 'new')")
+    assert rows(touched, "item_uri", "freq") == [("12", 4), ("new", 1)] and saved.n_items == N_ITEMS + 1
+    edges = decode_edges(saved.read_edges(), vocabulary).where("src_uri IN ('7', '12')")
+    assert rows(edges, "src_uri", "dst_uri", "weight") == [("12", "13", 4), ("12", "new", 4)]
+
+
 def test_above_the_broadcast_limit_only_the_tail_is_shuffled(spark):
     uris = "string(if(id % 10 = 0, id DIV 10, id % 7)) AS item_uri"
     entries = as_scratch_table(spark.range(10_000).selectExpr("id AS row", uris))
