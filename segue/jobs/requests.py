@@ -1,17 +1,20 @@
 """Take requests in from files of any size, and look up what the matrix holds for their seeds.
 
-Malformed request lines go to ``quarantine.requests``.
+Malformed request lines go to ``quarantine.requests``, and damaged playlists to ``quarantine.playlists``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segue.jobs.predict import MALFORMED_REQUESTS, REQUESTS
 from segue.operators.request_lines import split_requests
 from segue.operators.seeds import encode_requests
-from segue.plans.staging import run_together
-from segue.sources.challenge import read_challenge_document
+from segue.plans.staging import checkpoint, run_together
+from segue.sources.challenge import read_challenge_records
 from segue.sources.id_csv import CsvLayout, read_requests
 from segue.sources.id_marks import marks_of, require_known_ids, set_marks
 from segue.sources.lookups import encoding_vocabulary, lookups_name
@@ -20,6 +23,8 @@ from segue.sources.store import Store, locate
 
 INTAKE = "intake"
 INTAKE_SCHEMA = "source string, record_no bigint, pid bigint, label string, seeds array<int>"
+DAMAGED_PLAYLISTS = "quarantine.playlists"
+DAMAGED_SCHEMA = "record_no bigint, pid bigint, text string"
 MATRIX_ROWS = "matrix_rows"
 
 
@@ -36,8 +41,8 @@ def take_in_requests(
     """Load a request CSV and a challenge document into the table ``intake``, with the ids in ``lookup``.
 
     ``source`` is ``request`` or ``challenge``, ``record_no`` the place in that file, and ``label`` the
-    remark or the title, empty if there is none. A pid may come several times. A malformed line keeps its
-    place, with null ``seeds``.
+    remark or the title, empty if there is none. A pid may come several times. A malformed line or a
+    damaged playlist keeps its place, with null ``seeds``.
 
     :raises IdMismatch: if the requests were made with other ids than the maps
     """
@@ -47,16 +52,21 @@ def take_in_requests(
     lines, playlists, vocabulary = run_together(
         spark,
         lambda: read_requests(spark, locate(spark, requests, REQUESTS), layout),
-        lambda: read_challenge_document(spark, challenge),
+        lambda: read_challenge_records(spark, challenge),
         lambda: encoding_vocabulary(model.store, entity),
     )
-    keyed = playlists.selectExpr("struct(record_no, pid, title) AS pid", "tracks")
-    encoded = encode_requests(keyed, vocabulary, entity).selectExpr("'challenge'", "request_id.*", "seeds")
+    keyed = playlists.selectExpr("struct(record_no, pid, title, text) AS pid", "tracks")
+    encoded = checkpoint(encode_requests(keyed, vocabulary, entity).select("request_id.*", "seeds"))
+    shown = encoded.selectExpr("'challenge'", "record_no", "pid", "title", "if(text IS NULL, seeds, NULL)")
     listed = lines.selectExpr(
         "'request' AS source", "line_no AS record_no", "pid", "remark AS label", "seeds"
     )
-    table = listed.union(encoded).fillna("", "label")
-    return _publish(table, INTAKE, marks_of(model.store, maps), lines, output)
+    tables = {
+        INTAKE: listed.union(shown).fillna("", "label"),
+        MALFORMED_REQUESTS: split_requests(lines)[1],
+        DAMAGED_PLAYLISTS: encoded.where("text IS NOT NULL").select("record_no", "pid", "text"),
+    }
+    return _publish(Store(spark, output), tables, INTAKE, marks_of(model.store, maps))
 
 
 def look_up_rows(
@@ -79,7 +89,8 @@ def look_up_rows(
     require_known_ids(Store(spark, requests), REQUESTS, saved.store, ids)
     lines = read_requests(spark, locate(spark, requests, REQUESTS), layout)
     edges = saved.read_rows(lines.selectExpr("explode(seeds) AS src"))
-    return _publish(edges, MATRIX_ROWS, marks_of(saved.store, ids), lines, output)
+    tables = {MATRIX_ROWS: edges, MALFORMED_REQUESTS: split_requests(lines)[1]}
+    return _publish(Store(spark, output), tables, MATRIX_ROWS, marks_of(saved.store, ids))
 
 
 def read_intake(store: Store) -> DataFrame:
@@ -92,14 +103,10 @@ def read_matrix_rows(store: Store) -> DataFrame:
     return store.read(MATRIX_ROWS, EDGE_SCHEMA)
 
 
-def _publish(table: DataFrame, name: str, marks: list[int], lines: DataFrame, output: str) -> Store:
-    _, malformed = split_requests(lines)
-    store = Store(table.sparkSession, output)
+def _publish(store: Store, tables: Mapping[str, DataFrame], encoded: str, marks: list[int]) -> Store:
+    """Replace the named ``tables`` in one step, noting the ids that the one called ``encoded`` uses."""
     with store.commit() as commit:
-        set_marks(commit, name, marks[-1:])
-        run_together(
-            store.spark,
-            lambda: table.write.parquet(commit.replace(name)),
-            lambda: malformed.write.parquet(commit.replace(MALFORMED_REQUESTS)),
-        )
+        set_marks(commit, encoded, marks[-1:])
+        writes = [partial(table.write.parquet, commit.replace(name)) for name, table in tables.items()]
+        run_together(store.spark, *writes)
     return store

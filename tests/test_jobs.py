@@ -19,7 +19,7 @@ from segue.jobs.ingest import (
     ingest_slices,
 )
 from segue.jobs.predict import MALFORMED_REQUESTS, MALFORMED_SCHEMA, PREDICTIONS, REQUESTS, read_answers
-from segue.jobs.requests import read_intake, read_matrix_rows
+from segue.jobs.requests import DAMAGED_PLAYLISTS, DAMAGED_SCHEMA, read_intake, read_matrix_rows
 from segue.kernels.turns import Rules
 from segue.operators.seeds import popular_pool
 from segue.queries.predictions import prediction_job, prediction_resume_job
@@ -197,6 +197,30 @@ def test_exports_quarantine_lines_with_the_reason(spark, tmp_path, model):
     assert rows(store.read(REJECTED_PREDICTIONS, REJECTED_SCHEMA), "line_no") == [(2,)]
 
 
+def test_a_damaged_playlist_costs_the_intake_only_itself(spark, tmp_path, model):
+    # Made up for the test: elements that are no sound playlists, and the pid that each still gives away.
+    damaged = {
+        '{"title": "no pid", "tracks": []}': None,
+        '{"pid": oops}': None,
+        '{"pid": 3, "tracks": "none"}': 3,
+        '{"pid": 4, "tracks": [{"pos": "first", "track_uri": "a"}]}': 4,
+        '[{"pid": 5}]': None,
+        "null": None,
+        '"text"': None,
+    }
+    sound = '{"pid": 7, "tracks": [{"pos": 0, "track_uri": "a"}]}'
+    requests, challenge, output = tmp_path / "requests.csv", tmp_path / "challenge.json", tmp_path / "out"
+    requests.write_text("9,,1\n")
+    challenge.write_text('{"playlists": [%s]}' % ", ".join(f"{text}, {sound}" for text in damaged))
+    run("intake", requests, challenge, model, output)
+    store = Store(spark, str(output))
+    playlists = [row for pid in damaged.values() for row in ((pid, "", None), (7, "", [1]))]
+    expected = [("challenge", number, *row) for number, row in enumerate(playlists)]
+    assert rows(read_intake(store)) == [*expected, ("request", 0, 9, "", [1])]
+    set_aside = rows(store.read(DAMAGED_PLAYLISTS, DAMAGED_SCHEMA))
+    assert set_aside == [(2 * nth, pid, text) for nth, (text, pid) in enumerate(damaged.items())]
+
+
 def test_intake_keeps_every_record_in_its_place(spark, tmp_path, model):
     requests, output = tmp_path / "requests.csv", tmp_path / "out"
     # Made up for the test: a remark that looks like a record, and a torn line.
