@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -17,12 +18,12 @@ from segue.queries.inputs import saved_from_archive
 from segue.sources.files import Folder
 from segue.sources.store import Store
 from segue.sources.tables import SCHEMAS
-from segue.streaming import ingest
+from segue.streaming import cooccurrence, ingest
 from segue.streaming.cooccurrence import LIVE_EDGES, stream_edges
 from segue.streaming.ingest import read_positions, stream_positions
 from segue.streaming.popularity import read_pool, stream_pool
 from segue.streaming.recommendations import read_recommendations, stream_answers
-from tests.support import entry, playlist, rows, write_slice
+from tests.support import entry, playlist, rows, shuffled_by, write_slice
 
 
 class Inbox:
@@ -41,6 +42,30 @@ class Inbox:
         self.deliver(*({"pid": 1, **track} for track in playlist(1, tracks)["tracks"]))
 
 
+def test_rows_for_a_long_playlist_shuffle_only_their_surroundings(spark, tmp_path, monkeypatch):
+    def as_one_batch(batch, output, update, every) -> None:
+        with Store(spark, output).commit() as commit:
+            update(batch, commit)
+
+    def deliver(places: list[tuple[int, str]]) -> int:
+        batch = spark.createDataFrame([(1, *place) for place in places], ingest.POSITIONS.schema)
+        return shuffled_by(spark, stream_edges, batch, str(tmp_path))
+
+    monkeypatch.setattr(cooccurrence, "start_stream", as_one_batch)
+    # Three tracks share each position, so the surroundings begin and end among ties.
+    first = [(n // 3, f"t{n % 997}") for n in range(6000)]
+    later = [[(2000, "end")], [(700, "late"), (702, "t5"), first[2101]], [(-1, "start")]]
+    deliver(first)
+    assert max(map(deliver, later)) < 300
+
+    tracks, expected = [uri for _, uri in sorted(set(first).union(*later))], Counter()
+    for distance, weight in enumerate((4, 3, 2, 1), 1):
+        for edge in zip(tracks, tracks[distance:]):
+            expected[edge] += weight
+    edges = rows(LIVE_EDGES.read(Store(spark, str(tmp_path))))
+    assert edges == sorted((*edge, weight) for edge, weight in expected.items())
+
+
 @pytest.mark.parametrize("after_commit", [False, True], ids=["before the commit", "after the commit"])
 def test_a_crash_neither_loses_nor_repeats_a_late_row(spark, tmp_path, monkeypatch, after_commit):
     inbox, output = Inbox(spark, tmp_path / "in"), str(tmp_path / "out")
