@@ -12,8 +12,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from segue.llm.kernels.arrays import equal_runs, ranges
-
 OFFERS = pa.schema({"anchor_id": pa.int64(), "score": pa.int64(), "vec_id": pa.int64()})
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -63,19 +61,15 @@ class _OpenWindow:
 def offer_positives(anchors: pa.Table, rows: pa.Table, mining: Mining) -> Iterator[pa.RecordBatch]:
     """For each anchor, the best other ``rows`` with its label."""
     for some, ids, scores, same_label in _scored(anchors, rows):
-        others = some["vec_id"].to_numpy()[:, None] != ids
-        yield _offers(some, ids, scores, _best(scores, same_label & others, mining.n_positives))
+        rankings = map(_ranking, scores, same_label & (some["vec_id"].to_numpy()[:, None] != ids))
+        yield _offers(some, ids, scores, [ranking[: mining.n_positives] for ranking in rankings])
 
 
 def offer_negatives(anchors: pa.Table, rows: pa.Table, mining: Mining) -> Iterator[pa.RecordBatch]:
     """For each anchor, the best ``rows`` with another label in the window of any of its ``levels``."""
     for some, ids, scores, same_label in _scored(anchors, rows):
-        levels, chosen = some["levels"].to_pylist(), np.zeros_like(same_label)
-        for nth in range(max(map(len, levels))):
-            windows = [mining.window(own[nth % len(own)]) for own in levels]
-            low, high = np.array([(window.start, window.stop - 1) for window in windows]).T[:, :, None]
-            chosen |= _best(scores, ~same_label & (low <= scores) & (scores <= high), mining.n_negatives)
-        yield _offers(some, ids, scores, chosen)
+        per_anchor = zip(scores, ~same_label, some["levels"].to_pylist())
+        yield _offers(some, ids, scores, [_hardest(*anchor, mining) for anchor in per_anchor])
 
 
 def pack_key(anchor_id: int, score: int, is_negative: bool, vec_id: int) -> bytes:
@@ -118,14 +112,14 @@ def _scored(
     ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
     left, right = _matrix(anchors["vector"]), _matrix(rows["vector"])
     width = min(left.shape[1], right.shape[1])
-    # Doubles hold whole numbers exactly up to 2**53. Beyond that, Python's own integers take over.
-    bound = width * np.prod([np.abs(side, dtype=float).max(initial=0) for side in (left, right)])
-    kind = float if bound < 2**52 else object
+    # Floats hold whole numbers exactly up to 2**24, and doubles up to 2**53. Then Python's own take over.
+    bound = width * np.prod([np.abs(side, dtype=float).max(initial=1) for side in (left, right)])
+    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**52 else object
     left, right = left[:, :width].astype(kind), right[:, :width].astype(kind)
     step = SCORES_AT_ONCE // len(rows) + 1
     for first in range(0, len(anchors), step):
         some, scores = anchors.slice(first, step), left[first : first + step] @ right.T
-        whole = (scores if kind is float else scores.clip(LOWEST, HIGHEST)).astype(np.int64)
+        whole = (scores.clip(LOWEST, HIGHEST) if kind is object else scores).astype(np.int64)
         yield some, ids, whole, some["label"].to_numpy()[:, None] == labels
 
 
@@ -138,19 +132,28 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _best(scores: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-    """A mask of the ``k`` highest allowed scores in each row. Of equal ones the leftmost win."""
-    nth = max(scores.shape[1] - k, 0)
-    bar = np.partition(np.where(allowed, scores, LOWEST), nth, axis=1)[:, nth, None]
-    best = allowed & (scores >= bar)
-    rows, columns = np.nonzero(best)
-    order = np.lexsort((~scores[rows, columns], rows))
-    starts, sizes = equal_runs(rows)
-    surplus = order[ranges(starts + k, np.maximum(sizes - k, 0))]
-    best[rows[surplus], columns[surplus]] = False
-    return best
+def _ranking(scores: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The places of one anchor's allowed scores, highest first. Of equal ones the leftmost leads."""
+    places, bits = np.flatnonzero(allowed), len(scores).bit_length()
+    descents = ~scores[places]
+    keys = descents << bits
+    if not np.array_equal(keys >> bits, descents):
+        return places[np.argsort(descents, kind="stable")]
+    # Where a place fits into the low bits of its score, plain numbers are sorted, which is much faster.
+    return np.sort(keys | places) & ((1 << bits) - 1)
+
+
+def _hardest(scores: np.ndarray, allowed: np.ndarray, levels: list[int], mining: Mining) -> np.ndarray:
+    """The places of one anchor's best allowed scores in each window. One ranking serves all windows."""
+    lows, highs = np.array([(window.start, window.stop - 1) for window in map(mining.window, levels)]).T
+    ranking = _ranking(scores, allowed & (lows.min() <= scores) & (scores <= highs.max()))
+    descents = ~scores[ranking]
+    spans = zip(descents.searchsorted(~highs), descents.searchsorted(~lows, "right"))
+    return np.unique(np.concatenate([ranking[start:stop][: mining.n_negatives] for start, stop in spans]))
 
 
-def _offers(anchors: pa.Table, ids: np.ndarray, scores: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-    rows, columns = np.nonzero(chosen)
+def _offers(
+    anchors: pa.Table, ids: np.ndarray, scores: np.ndarray, chosen: list[np.ndarray]
+) -> pa.RecordBatch:
+    rows, columns = np.repeat(np.arange(len(chosen)), list(map(len, chosen))), np.concatenate(chosen)
     return pa.record_batch([anchors["vec_id"].to_numpy()[rows], scores[rows, columns], ids[columns]], OFFERS)

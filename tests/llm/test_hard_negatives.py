@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from segue.llm.hard_negatives import BLOCK_COMPONENTS, Mining, mine_hard_negatives
-from segue.llm.kernels.negatives import HIGHEST, LOWEST, emit_negatives, pack_key
+from segue.llm.kernels.negatives import HIGHEST, LOWEST, emit_negatives, offer_negatives, pack_key
 from tests.llm.support import with_clashes
 from tests.support import records, rows, settings
 
@@ -62,6 +62,21 @@ def test_keys_sort_by_anchor_then_descending_score_then_id(pairs):
     assert sorted(pairs, key=lambda pair: pack_key(*pair)) == expected
 
 
+@pytest.mark.parametrize("largest", [3, 2896, 2897, 4097, 2**25, 2**27, 2**31])
+def test_a_tile_offers_the_best_of_each_window_at_every_size_of_score(largest):
+    draw, mining = random.Random(largest), Mining(n_negatives=3)
+    vectors = [[largest // draw.randint(1, 4) - draw.randrange(2) for _ in range(2)] for _ in range(200)]
+    tile = pa.table({"vec_id": range(200), "label": [n % 3 for n in range(200)], "vector": vectors})
+    scores = [in_64_bits(largest * x + (largest - 1) * y) for x, y in vectors]
+    levels = [max(scores), max(scores) // 2, 1]
+    anchor = pa.table({"vec_id": [0], "label": [0], "vector": [[largest, largest - 1]], "levels": [levels]})
+    ranking = sorted((n for n in range(200) if n % 3), key=lambda n: -scores[n])
+    best = {n for level in levels for n in [n for n in ranking if scores[n] in mining.window(level)][:3]}
+    [offers] = offer_negatives(anchor, tile, mining)
+    offered = sorted((offer["vec_id"], offer["score"]) for offer in offers.to_pylist())
+    assert best and offered == [(n, scores[n]) for n in sorted(best)]
+
+
 def test_negatives_are_emitted_before_their_anchor_is_read_to_the_end():
     keys = iter([pack_key(7, 100, False, 1), *(pack_key(7, 95 - n, True, n) for n in range(50))])
     assert next(emit_negatives(keys, Mining())) == (7, 1, 1, 5, 100, 90)
