@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.cooccurrence import undirected
-from segue.plans.joins import SkewedRows
+from segue.plans.propagation import propagation
 from segue.plans.staging import Sized, as_scratch_table, stage
 
 # How much of its own vector an item keeps in a step, relative to that of its neighbours.
@@ -24,8 +23,11 @@ def embed_items(
     towards the hits. The vectors are a table throughout, so no machine holds all of them.
     """
     items = vocabulary.table.where(f"freq >= {least_rows}").select("item_id")
-    links = as_scratch_table(undirected(edges.where(f"greatest(src, dst) < {items.count()}")))
-    degrees = links.groupBy(F.expr("src AS item_id")).agg(F.expr("sum(weight) AS degree"))
+    kept = stage(edges.where(f"src != dst AND greatest(src, dst) < {items.count()}"), as_scratch_table)
+    # Opposite edges need not be added together first, since each step only sums over the links.
+    both_ways = kept.table.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    links = Sized(both_ways, 2 * kept.n_rows, 2 * kept.n_bytes)
+    degrees = both_ways.groupBy(F.expr("src AS item_id")).agg(F.expr("sum(weight) AS degree"))
     axes = range(size)
     random = f"transform(sequence(1, {size}), axis -> xxhash64(item_id, axis) / {2.0**63}D)"
 
@@ -41,15 +43,15 @@ def embed_items(
             "item_id", "1 / sqrt(coalesce(degree, 1)) AS scale", f"{random} AS vector"
         )
     )
-    with SkewedRows(links, "dst", stored=True) as by_neighbor:
+    with propagation(links, state, size, steps, "float") as send:
         for _ in range(steps):
             mean = ", ".join(f"{value}D" for value in state.metrics["mean"])
             signal = f"zip_with(vector, array({mean}), (x, mean) -> (x - mean) * scale) AS signal"
-            heard = by_neighbor.join(state.select("item_id AS dst", signal))
+            heard = send(state.select("item_id AS src", signal))
             own = state.table.selectExpr("item_id", "scale", f"{INERTIA}D / scale / scale AS weight", signal)
             sums = ", ".join(f"sum(weight * signal[{axis}])" for axis in axes)
             state = settle(
-                own.union(heard.selectExpr("src", "NULL", "weight", "signal"))
+                own.union(heard.selectExpr("dst", "NULL", "weight", "signal"))
                 .groupBy("item_id")
                 .agg(F.expr("max(scale) AS scale"), F.expr(f"array({sums}) AS vector"))
             )
