@@ -104,6 +104,12 @@ def test_copies_of_a_huge_playlist_propose_few_pairs(spark, n_copies):
     assert propose_pairs(stage(sets), 20, 0.4, 5).count() < 8000
 
 
+def test_tracks_that_share_a_single_playlist_are_hardly_ever_proposed(spark):
+    playlists = "explode(array_append(sequence(4 * id, 4 * id + 3), -1 - id DIV 100)) AS pid"
+    sets = spark.range(2000).selectExpr("int(id) AS item_id", playlists, "5L AS n")
+    assert propose_pairs(stage(sets), 83, 0.4, 5).count() < 500
+
+
 def test_a_large_bucket_of_truly_similar_tracks_loses_no_pair(spark):
     assert similar_items(copies_and_own_playlists(spark, 150, 3, 2)).count() == 150 * 149 // 2
 
