@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.plans.joins import SkewedRows
+from segue.plans.propagation import propagation
 from segue.plans.staging import Sized, as_scratch_table, stage, stage_step
 
+# Scores settle in about as many steps as it takes the walker to jump so often.
+JUMPS_TO_SETTLE = 5
+
 
 def pagerank(
     edges: DataFrame, vocabulary: Sized, damping: float = 0.85, tolerance: float = 0.0098
@@ -26,16 +30,17 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     n_items = max(vocabulary.n_rows, 1)
-    links = as_scratch_table(edges)
-    leaving = links.groupBy(F.expr("src AS item_id")).agg(F.expr("sum(weight) AS out_weight"))
+    links = stage(edges, as_scratch_table)
+    leaving = links.table.groupBy(F.expr("src AS item_id")).agg(F.expr("sum(weight) AS out_weight"))
     items = vocabulary.table.join(leaving, "item_id", "left")
     moving = "coalesce(sum(if(out_weight > 0, score, 0)), 0)"
     scores = stage(items.selectExpr("item_id", "out_weight", f"1D / {n_items} AS score"), moving=moving)
-    with SkewedRows(links, "src", stored=True) as by_source:
+    with propagation(links, scores, 1, math.ceil(JUMPS_TO_SETTLE / (1 - damping))) as send:
         for step in count():
             jump = (1 - damping * scores.metrics["moving"]) / n_items
-            shares = scores.where("out_weight > 0").select("item_id AS src", "score / out_weight AS share")
-            flows = by_source.join(shares).selectExpr("dst AS item_id", "weight * share AS flow")
+            share = "array(if(out_weight > 0, score / out_weight, 0)) AS signal"
+            arrived = send(scores.select("item_id AS src", share))
+            flows = arrived.selectExpr("dst AS item_id", "weight * signal[0] AS flow")
             moved = (
                 scores.table.select("item_id", "out_weight", "score")
                 .unionByName(flows, allowMissingColumns=True)

@@ -5,10 +5,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from segue.graph.communities import find_communities
 from segue.graph.connectivity import connected_components, hops_from_pool
-from segue.plans.limits import TASK_EDGES
+from segue.graph.pagerank import pagerank
+from segue.plans.limits import BROADCAST_BYTES, TASK_EDGES
 from segue.plans.staging import stage
 from segue.queries.graph import artist_communities, track_pagerank
 from tests.brute_force import archive_model
@@ -33,6 +35,16 @@ def test_pagerank_is_within_a_percent_of_the_exact_solution(spark, odd_dir):
     assert sum(scores) == pytest.approx(1, abs=1e-9)
 
 
+def test_scores_that_fit_one_broadcast_are_not_broadcast_in_every_step(spark, monkeypatch):
+    edges, items = graph(spark, [(a, b) for a in range(29) for b in range(30) if a * b % 7 < 3], 31)
+    expected = [(item, pytest.approx(score, rel=1e-12)) for item, score in rows(pagerank(edges, items))]
+    broadcasts = []
+    monkeypatch.setattr(F, "broadcast", lambda df: broadcasts.append(df.columns) or df)
+    with settings(spark, {BROADCAST_BYTES.key: 2000}):
+        assert rows(pagerank(edges, items)) == expected
+    assert broadcasts == []
+
+
 def test_components_follow_long_chains(spark):
     chain = [(7 * step + 3) % 40 for step in range(40)]
     links = [*pairwise(chain), (42, 41), (43, 43)]
