@@ -2,6 +2,9 @@
 
 Playlists fall into two folds by the parity of their pid. Each fold is reordered by a model that
 was trained on the other, so a playlist's own labels never affect its order.
+
+A playlist's candidates are shuffled and stored as one row of short lists of counts. They become rows of
+features only in the task that learns from them or ranks them.
 """
 
 from __future__ import annotations
@@ -13,12 +16,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.kernels.likeness import TALLIES, compare_block
 from segue.kernels.turns import FROM_POOL
+from segue.operators.blocks import Blocks
 from segue.operators.corpus import Corpus
 from segue.operators.neighbors import edges_from, top_neighbors
-from segue.operators.recommender import ranked_picks, recommend
-from segue.operators.seeds import distinct_seeds
-from segue.plans.joins import lookup
+from segue.operators.recommender import recommend
+from segue.plans.joins import hinted
+from segue.plans.limits import REQUEST_SEEDS
+from segue.plans.partitioning import spread_by
 from segue.plans.staging import Sized, checkpoint, run_together, stage
 
 FOLDS = (0, 1)
@@ -27,7 +33,7 @@ FOLD_SQL = f"pmod(request_id, {len(FOLDS)})"
 FEATURES = {
     "lateness": "ln(base_rank)",
     "popularity": "ln(freq)",
-    "from_pool": f"double(via = {FROM_POOL})",
+    "from_pool": "double(pooled)",
     "cold_popularity": "if(n_seeds = 0, ln(freq), 0)",
     "cold_lateness": "if(n_seeds = 0, ln(base_rank), 0)",
     "is_cold": "double(n_seeds = 0)",
@@ -40,7 +46,7 @@ FEATURES = {
 
 
 def describe_candidates(corpus: Corpus, requests: DataFrame, edges_per_seed: int = 100) -> DataFrame:
-    """The recommender's picks as ``request_id``, ``item_id``, ``base_rank`` and the ``FEATURES``.
+    """Per ``request_id``, the recommender's ``picks`` with all that :func:`candidate_rows` needs.
 
     :param edges_per_seed: how many of a seed's strongest edges count towards affinity. No pick is dropped.
     """
@@ -54,40 +60,87 @@ def describe_candidates(corpus: Corpus, requests: DataFrame, edges_per_seed: int
         ),
     )
     answers = recommend(sized.table, edges, corpus.vocabulary.n_rows)
-    picks = lookup(checkpoint(ranked_picks(answers, "n_shown")), tracks, "item_id", stored=True)
-
-    seeds = distinct_seeds(sized.table)
+    # A long request is compared in shares of its seeds, which go to different blocks.
+    share = REQUEST_SEEDS.of(requests)
+    starts = f"explode(sequence(1, greatest(n_shown, 1), {share})) AS start"
+    shares = stage(
+        answers.selectExpr("*", starts).selectExpr(
+            "request_id AS owner",
+            "xxhash64(request_id, start) AS request_id",
+            "n_shown AS n_seeds",
+            f"slice(array_distinct(seeds), start, least(n_shown, {share})) AS seeds",
+            "picks",
+            f"transform(via, seed -> seed = {FROM_POOL}) AS pooled",
+        ),
+        n_ids=f"coalesce(sum(size(picks) + {edges_per_seed}L * size(seeds)), 0)",
+    )
+    seeds = sized.table.selectExpr("explode(seeds) AS src")
     strongest = top_neighbors(edges_from(edges, seeds, sized.metrics["n_seeds"]), edges_per_seed)
-    links = (
-        lookup(seeds, strongest.drop("rank"), "src")
-        .groupBy("request_id", F.expr("dst AS item_id"))
-        .agg(F.expr("sum(weight) AS affinity"), F.expr("count(*) AS n_linked"))
+    compared = _compare(Blocks.of(shares.table, shares.metrics["n_ids"]), tracks, strongest)
+    gathered = compared.groupBy(F.expr("owner AS request_id")).agg(
+        F.collect_list(F.struct(*compared.drop("owner").columns)).alias("shares")
+    )
+    totals = (
+        f"aggregate(slice(shares.{name}, 2, size(shares)), shares[0].{name}, "
+        f"(total, more) -> zip_with(total, more, (a, b) -> a + b)) AS {name}"
+        for name in TALLIES
+    )
+    alike = (f"shares[0].{name} AS {name}" for name in ("n_seeds", "picks", "pooled", "freq"))
+    return gathered.selectExpr("request_id", *alike, *totals)
+
+
+def _compare(blocks: Blocks, tracks: Sized, strongest: DataFrame) -> DataFrame:
+    """:func:`compare_block`. A track's facts and edges travel once to each block that wants them."""
+    links = strongest.groupBy(F.expr("src AS item_id")).agg(
+        F.expr("collect_list(struct(dst, weight)) AS links")
     )
-    described = picks.join(links, ["request_id", "item_id"], "left")
-    seed_tracks = lookup(seeds.withColumnRenamed("src", "item_id"), tracks, "item_id")
-    for level in ("artist", "album"):
-        alike = seed_tracks.groupBy("request_id", level).agg(F.expr(f"count(*) AS n_same_{level}"))
-        described = described.join(alike, ["request_id", level], "left")
-    return (
-        described.fillna(0, ["affinity", "n_linked", "n_same_artist", "n_same_album"])
-        .withColumnsRenamed({"rank": "base_rank", "n_shown": "n_seeds"})
+    reading = (
+        blocks.requests.selectExpr("*", "posexplode(concat(seeds, picks)) AS (nth, item_id)")
+        .groupBy("block", "item_id")
+        .agg(F.expr("bool_or(nth < size(seeds)) AS is_seed"))
+        .join(hinted(tracks), "item_id")
+        .join(links.hint("merge"), "item_id", "left")
         .selectExpr(
-            "request_id", "item_id", "base_rank", *(f"{sql} AS {name}" for name, sql in FEATURES.items())
+            "* EXCEPT (is_seed, links)",
+            "if(is_seed, links.dst, NULL) AS followers",
+            "if(is_seed, links.weight, NULL) AS weights",
         )
     )
+    passed_on = blocks.requests.drop("request_id", "block", "seeds").schema.toNullable().toDDL()
+    counts = ", ".join(f"{name} array<bigint>" for name in ("freq", *TALLIES))
+    return blocks.apply(reading, lambda own, read: compare_block(own, read), f"{passed_on}, {counts}")
+
+
+def candidate_rows(candidates: DataFrame) -> DataFrame:
+    """``request_id``, ``item_id``, ``base_rank``, the ``FEATURES`` and ``label`` of every labelled pick.
+
+    The label is 1 for a withheld track, else 0, or null if the playlist has no withheld tracks.
+    """
+    picks = candidates.selectExpr("*", "posexplode(picks) AS (place, item_id)").selectExpr(
+        "request_id",
+        "item_id",
+        "n_seeds",
+        "place + 1 AS base_rank",
+        "double(array_contains(hits, item_id)) AS label",
+        *(f"{name}[place] AS {name}" for name in ("pooled", "freq", *TALLIES)),
+    )
+    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
+    return picks.selectExpr("request_id", "item_id", "base_rank", *features, "label")
 
 
 def label_candidates(candidates: DataFrame, targets: DataFrame) -> Sized:
-    """Add ``label``: 1 for a withheld track, else 0, or null if the playlist has no withheld tracks."""
-    withheld = checkpoint(targets.selectExpr("pid AS request_id", "item_id", "1D AS hit"))
-    judged = withheld.selectExpr("request_id", "0D AS miss").distinct()
-    labelled = (
-        candidates.join(withheld, ["request_id", "item_id"], "left")
-        .join(judged, "request_id", "left")
-        .selectExpr("* EXCEPT (hit, miss)", "coalesce(hit, miss) AS label")
+    """Add ``hits``: the picks that were withheld, or null if the playlist has no withheld tracks."""
+    withheld = targets.groupBy(F.expr("pid AS request_id")).agg(F.expr("collect_list(item_id) AS withheld"))
+    labelled = candidates.join(withheld, "request_id", "left").selectExpr(
+        "* EXCEPT (withheld)", "array_intersect(withheld, picks) AS hits"
     )
-    rates = {f"hit_rate_{fold}": f"avg(if({FOLD_SQL} = {fold}, label, NULL))" for fold in FOLDS}
-    return stage(labelled, **rates)
+
+    def hit_rate(fold: int) -> str:
+        judged = f"{FOLD_SQL} = {fold} AND hits IS NOT NULL"
+        return f"try_divide(sum(if({judged}, size(hits), 0)), sum(if({judged}, size(picks), 0)))"
+
+    rates = {f"hit_rate_{fold}": hit_rate(fold) for fold in FOLDS}
+    return stage(labelled, n_picks="coalesce(sum(size(picks)), 0)", **rates)
 
 
 def train_rerankers(labelled: Sized) -> dict[int, LogisticRegressionModel]:
@@ -96,7 +149,7 @@ def train_rerankers(labelled: Sized) -> dict[int, LogisticRegressionModel]:
     def train(teacher: int) -> LogisticRegressionModel | None:
         if not 0 < (labelled.metrics[f"hit_rate_{teacher}"] or 0) < 1:
             return None
-        rows = labelled.table.where(f"label IS NOT NULL AND {FOLD_SQL} = {teacher}")
+        rows = candidate_rows(labelled.table.where(f"hits IS NOT NULL AND {FOLD_SQL} = {teacher}"))
         examples = rows.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
         return LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4).fit(examples)
 
@@ -106,15 +159,16 @@ def train_rerankers(labelled: Sized) -> dict[int, LogisticRegressionModel]:
     return {fold: model for fold, model in zip(FOLDS, models) if model is not None}
 
 
-def rerank(candidates: DataFrame, models: Mapping[int, LogisticRegressionModel]) -> DataFrame:
-    """Add ``rank``, the new place in the list. A fold without a model keeps its order."""
+def rerank(labelled: Sized, models: Mapping[int, LogisticRegressionModel]) -> DataFrame:
+    """:func:`candidate_rows` with ``rank``, the new place. A fold without a model keeps its order."""
     score = F.lit(0.0)
     for fold, model in models.items():
         # Rounding hides the last digits, which depend on the order in which tasks finished.
         terms = [f"{weight:.5f}D * {name}" for weight, name in zip(model.coefficients, FEATURES)]
         score = F.when(F.expr(f"{FOLD_SQL} = {fold}"), F.expr(" + ".join(terms))).otherwise(score)
     order = Window.partitionBy("request_id").orderBy(score.desc(), "base_rank")
-    return candidates.withColumn("rank", F.row_number().over(order))
+    candidates = spread_by(labelled.table, "request_id", n_rows=labelled.metrics["n_picks"])
+    return candidate_rows(candidates).withColumn("rank", F.row_number().over(order))
 
 
 def _track_facts(corpus: Corpus) -> DataFrame:
