@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.operators.cooccurrence import forward_pairs
+from segue.operators.cooccurrence import count_pairs
 from segue.operators.corpus import Corpus
 from segue.operators.neighbors import edges_from
-from segue.plans.joins import lookup
-from segue.plans.staging import checkpoint, stage
+from segue.plans.joins import fits_broadcast, lookup
+from segue.plans.partitioning import spread_by
+from segue.plans.staging import stage
 
 MOST_PASSES = 60
 PRECISION = 1e-4
@@ -51,13 +52,20 @@ def case_probabilities(corpus: Corpus, requests: DataFrame, reach: int) -> DataF
         .selectExpr("*", f"explode(sequence(1, {reach})) AS distance")
         .selectExpr("request_id", "place", "dst", "distance", "seeds[place - distance] AS src")
     )
-    pairs = edges_from(forward_pairs(corpus.places, [1] * reach), looks.table, looks.n_rows)
-    counts = checkpoint(pairs.groupBy("src", "distance", "dst").agg(F.expr("count(*) AS n")))
-    totals = counts.groupBy("src", "distance").agg(F.expr("sum(n) AS n_all"))
-    wanted = lookup(counts, looks.select("src", "distance", "dst"), ["src", "distance", "dst"], "left_semi")
+    keys = ["src", "distance", "dst"]
+    counts = stage(edges_from(count_pairs(corpus.places, reach), looks.table, looks.n_rows))
+    totals = counts.table.groupBy("src", "distance").agg(F.expr("sum(n) AS n_all"))
+    asked = looks.select(*keys)
+    if fits_broadcast(asked):
+        wanted = lookup(counts.table, asked, keys, "left_semi")
+    else:
+        # Neither side holds a key twice, so there are no hot keys to count.
+        sides = counts.table, asked.table.distinct()
+        counted, needed = (spread_by(side, *keys, n_rows=counts.n_rows) for side in sides)
+        wanted = counted.join(needed, keys, "left_semi")
     chances = lookup(wanted, totals, ["src", "distance"])
     cases = (
-        lookup(looks.table, chances, ["src", "distance", "dst"], "left", stored=True)
+        lookup(looks.table, chances, keys, "left", stored=True)
         .groupBy("request_id", "place", "dst")
         .agg(
             *(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from segue.models import distance_weights
 from segue.operators.corpus import fit_corpus
 from segue.operators.sequences import frequent_runs
 from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
@@ -28,3 +29,14 @@ def test_a_task_counts_a_bounded_number_of_runs(spark):
         runs = frequent_runs(corpus_of(spark).places, min_playlists=1)
         assert rows(runs) == expected
         assert most_in_a_task(runs) <= 1100
+
+
+def test_a_task_counts_a_bounded_number_of_pairs_by_distance(spark, monkeypatch):
+    requests = spark.range(1).selectExpr("id AS request_id", "sequence(0, 300) AS seeds")
+    expected = rows(distance_weights.case_probabilities(corpus_of(spark), requests, 4))
+    staged, stage = [], distance_weights.stage
+    monkeypatch.setattr(distance_weights, "stage", lambda df: staged.append(stage(df)) or staged[-1])
+    with settings(spark, SMALL_TASKS):
+        assert rows(distance_weights.case_probabilities(corpus_of(spark), requests, 4)) == expected
+    [counts] = [sized.table for sized in staged if "n" in sized.table.columns]
+    assert most_in_a_task(counts) <= 1100
