@@ -40,3 +40,11 @@ def test_a_task_counts_a_bounded_number_of_pairs_by_distance(spark, monkeypatch)
         assert rows(distance_weights.case_probabilities(corpus_of(spark), requests, 4)) == expected
     [counts] = [sized.table for sized in staged if "n" in sized.table.columns]
     assert most_in_a_task(counts) <= 1100
+
+
+def test_a_task_sums_a_bounded_number_of_edges(spark):
+    expected = rows(corpus_of(spark).edges())
+    with settings(spark, SMALL_TASKS):
+        edges = corpus_of(spark).edges()
+        assert rows(edges) == expected
+        assert most_in_a_task(edges) <= 1100
