@@ -137,5 +137,11 @@ def shuffled_by(spark: SparkSession, action: Callable[..., object], *arguments:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = set()
+    for job in tracker.getJobIdsForGroup(group):
+        listed = list(tracker.getJobInfo(job).stageIds)
+        known = [stage for stage in listed if tracker.getStageInfo(stage)]
+        # In a long session Spark forgets skipped stages first, however recent. They wrote nothing.
+        assert len(listed) - len(known) <= statuses.job(job).numSkippedStages()
+        stages.update(known)
     return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
