@@ -67,7 +67,8 @@ SAVED_TRACK_MATRIX_SQL = sql.statement(sql.TRACK_MODEL, "SELECT src_uri, dst_uri
 
 def strongest_followers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank each track's 100 strongest followers in the order in which they are picked."""
-    return top_neighbors(archive(spark, sf_dir).edges(), 100).select("src", "rank", "dst", "weight")
+    corpus = archive(spark, sf_dir)
+    return top_neighbors(corpus.edges(), 100, corpus.most_edges()).select("src", "rank", "dst", "weight")
 
 
 STRONGEST_FOLLOWERS_SQL = sql.statement(

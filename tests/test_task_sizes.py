@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from segue.models import distance_weights
 from segue.operators.corpus import fit_corpus
+from segue.operators.neighbors import contenders, top_neighbors
 from segue.operators.sequences import frequent_runs
 from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
 from tests.support import rows, settings
@@ -48,3 +49,19 @@ def test_a_task_sums_a_bounded_number_of_edges(spark):
         edges = corpus_of(spark).edges()
         assert rows(edges) == expected
         assert most_in_a_task(edges) <= 1100
+
+
+def hub_edges(spark):
+    """12,000 edges in one task. Item 0 has 3000 followers, and every other item has ten."""
+    columns = "int(greatest(id DIV 10 - 299, 0)) AS src", "int(id) AS dst", "1 + id % 7 AS weight"
+    return spark.range(12_000, numPartitions=1).selectExpr(*columns)
+
+
+def test_a_task_ranks_a_bounded_number_of_followers(spark):
+    for k in (20, 6000):
+        expected = rows(top_neighbors(hub_edges(spark), k))
+        with settings(spark, SMALL_TASKS):
+            ranked = top_neighbors(hub_edges(spark), k, 12_000)
+            assert rows(ranked) == expected
+            assert k > 20 or most_in_a_task(contenders(hub_edges(spark), k, 12_000)) <= 1100
+            assert most_in_a_task(ranked.where("src > 0")) <= 1500
