@@ -48,7 +48,8 @@ def save_vocabulary(corpus: Corpus, commit: Commit) -> None:
 
 def save_edges(corpus: Corpus, commit: Commit, weights: Sequence[int] = DISTANCE_WEIGHTS) -> None:
     """Save the matrix as ``<entity>.edges``."""
-    SavedMatrix(commit.store, corpus.entity).write_edges(commit, corpus.edges(weights))
+    saved = SavedMatrix(commit.store, corpus.entity)
+    saved.write_edges(commit, corpus.edges(weights), corpus.most_edges(weights))
 
 
 def build_from_corpus(corpus: Corpus, output: str, artefacts: Sequence[Artefact]) -> Store:

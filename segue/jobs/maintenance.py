@@ -159,7 +159,7 @@ def compact_matrix(spark: SparkSession, output: str, entity: str = "track") -> S
     saved = SavedMatrix(Store(spark, output), entity)
     if len(saved.store.require(saved.edge_table.name)) > 1:
         with saved.store.commit() as commit:
-            saved.write_edges(commit, saved.read_edges())
+            saved.write_edges(commit, saved.read_edges(), saved.edge_table.parts(saved.store).count())
     return saved.store
 
 

@@ -88,9 +88,9 @@ class SavedMatrix:
         known = saved.join(hinted(counted.select("item_uri")), "item_uri", "left_semi").distinct()
         return assign_ids(counted.table, stage(known), self.n_items)
 
-    def write_edges(self, commit: Commit, edges: DataFrame) -> None:
-        """Replace the edges."""
-        self.edge_table.replace(commit, edges)
+    def write_edges(self, commit: Commit, edges: DataFrame, n_edges: int = 0) -> None:
+        """Replace the edges. ``n_edges``, an upper bound on them, sizes the tasks that sort them."""
+        self.edge_table.replace(commit, edges, n_edges)
 
     def write_vocabulary(self, commit: Commit, vocabulary: Sized) -> None:
         """Replace the vocabulary with a newly fitted one, which includes no update yet."""

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from segue.jobs.build import build_from_corpus, save_edges, save_vocabulary
 from segue.models import distance_weights
 from segue.operators.corpus import fit_corpus
 from segue.operators.neighbors import contenders, top_neighbors
 from segue.operators.sequences import frequent_runs
+from segue.operators.vocabulary import decode_edges
 from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
+from segue.plans.staging import checkpoint
+from segue.sources.matrix import SavedMatrix
 from tests.support import rows, settings
 
+NO_GUESSED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_TASKS = {TASK_ROWS.key: 1000, GROUP_ROWS.key: 100, BROADCAST_BYTES.key: 40_000}
 
 
@@ -65,3 +70,19 @@ def test_a_task_ranks_a_bounded_number_of_followers(spark):
             assert rows(ranked) == expected
             assert k > 20 or most_in_a_task(contenders(hub_edges(spark), k, 12_000)) <= 1100
             assert most_in_a_task(ranked.where("src > 0")) <= 1500
+
+
+def saved_matrix(spark, folder) -> SavedMatrix:
+    return SavedMatrix(build_from_corpus(corpus_of(spark), str(folder), [save_vocabulary, save_edges]))
+
+
+def test_a_task_saves_and_decodes_a_bounded_number_of_edges(spark, tmp_path):
+    corpus = corpus_of(spark)
+    columns = "src_uri", "dst_uri", "weight"
+    expected = rows(decode_edges(corpus.edges(), corpus.vocabulary), *columns)
+    with settings(spark, {**SMALL_TASKS, BROADCAST_BYTES.key: 2000, **NO_GUESSED_BROADCAST}):
+        edges = saved_matrix(spark, tmp_path).read_edges()
+        assert max(n for _, n in rows(edges.groupBy("_metadata.file_name").count())) <= 1100
+        decoded = decode_edges(edges, corpus.vocabulary, stored=True)
+        assert rows(decoded, *columns) == expected
+        assert most_in_a_task(checkpoint(decoded).where("dst >= 30")) <= 1200
