@@ -21,7 +21,7 @@ from segue.functions.arrays import collect_ids_in_order
 from segue.kernels.turns import WORKING_COLUMNS, Rules, answer_block
 from segue.operators.blocks import Blocks, apply_to_groups
 from segue.operators.long_requests import shorten_requests
-from segue.operators.neighbors import Matrix, edges_from, follower_lists
+from segue.operators.neighbors import Matrix, contenders, edges_from, follower_lists
 from segue.operators.seeds import cold_start_seeds, popular_pool, seed_window
 from segue.plans.joins import hinted, lookup
 from segue.plans.limits import BLOCK_IDS, REQUEST_SEEDS
@@ -125,7 +125,11 @@ class _Attempt:
         rules, cut = self.rules, self.cut
         blocks = Blocks.of(requests, n_ids)
         sources = blocks.requests.selectExpr(f"explode({self.visited}) AS src")
-        lists = follower_lists(edges_from(edges, sources, n_visited), deepest)
+        visited = edges_from(edges, sources, n_visited)
+        if not isinstance(edges, DataFrame):
+            # Counting saved edges reads one sorted column.
+            visited = contenders(visited, deepest, visited.count())
+        lists = follower_lists(visited, deepest)
         reading = blocks.lists(lists, self.visited, self.depth).selectExpr("*", "src AS turn")
         return blocks.apply(
             reading, lambda own, read: answer_block(own, read, rules, cut), _answered(requests)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from segue.jobs.build import build_from_corpus, save_edges, save_vocabulary
 from segue.models import distance_weights
+from segue.operators import recommender
 from segue.operators.corpus import fit_corpus
 from segue.operators.neighbors import contenders, top_neighbors
 from segue.operators.sequences import frequent_runs
@@ -86,3 +87,30 @@ def test_a_task_saves_and_decodes_a_bounded_number_of_edges(spark, tmp_path):
         decoded = decode_edges(edges, corpus.vocabulary, stored=True)
         assert rows(decoded, *columns) == expected
         assert most_in_a_task(checkpoint(decoded).where("dst >= 30")) <= 1200
+
+
+def edges_ranked_per_task(monkeypatch, module) -> list[int]:
+    """A list that gets the most edges in a task whenever ``module`` makes follower lists."""
+    largest, make = [], module.follower_lists
+
+    def watched(*arguments):
+        lists = checkpoint(make(*arguments))
+        largest.append(most_in_a_task(lists.selectExpr("explode(followers)")))
+        return lists
+
+    monkeypatch.setattr(module, "follower_lists", watched)
+    return largest
+
+
+def requests_for_all_items(spark):
+    requests = [(n, list(range(5 * n, 5 * n + 5))) for n in range(100)]
+    return spark.createDataFrame(requests, "request_id bigint, seeds array<int>")
+
+
+def test_a_task_ranks_a_bounded_number_of_saved_edges(spark, tmp_path, monkeypatch):
+    saved, requests = saved_matrix(spark, tmp_path), requests_for_all_items(spark)
+    expected = rows(recommender.recommend(requests, saved, saved.n_items), "request_id", "picks")
+    largest = edges_ranked_per_task(monkeypatch, recommender)
+    with settings(spark, SMALL_TASKS):
+        assert rows(recommender.recommend(requests, saved, saved.n_items), "request_id", "picks") == expected
+    assert max(largest) <= 1500
