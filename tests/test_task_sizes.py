@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from segue.jobs.build import build_from_corpus, save_edges, save_vocabulary
+from segue.kernels.turns import Rules
 from segue.models import distance_weights
-from segue.operators import recommender
+from segue.operators import alternatives, recommender
 from segue.operators.corpus import fit_corpus
 from segue.operators.neighbors import contenders, top_neighbors
 from segue.operators.sequences import frequent_runs
@@ -114,3 +115,13 @@ def test_a_task_ranks_a_bounded_number_of_saved_edges(spark, tmp_path, monkeypat
     with settings(spark, SMALL_TASKS):
         assert rows(recommender.recommend(requests, saved, saved.n_items), "request_id", "picks") == expected
     assert max(largest) <= 1500
+
+
+def test_a_task_ranks_a_bounded_number_of_edges_for_hops(spark, monkeypatch):
+    corpus, requests, rules = corpus_of(spark), requests_for_all_items(spark), Rules(length=10)
+    expected = rows(alternatives.recommend_by_hops(requests, corpus.edges(), rules))
+    largest = edges_ranked_per_task(monkeypatch, alternatives)
+    with settings(spark, SMALL_TASKS):
+        picks = alternatives.recommend_by_hops(requests, corpus.edges(), rules, corpus.most_edges())
+        assert rows(picks) == expected
+    assert max(largest) <= 1500
