@@ -8,6 +8,7 @@ from segue.jobs.build import build_from_corpus, save_edges, save_vocabulary
 from segue.kernels.turns import Rules
 from segue.models import distance_weights
 from segue.operators import alternatives, recommender
+from segue.operators.cooccurrence import edge_association
 from segue.operators.corpus import fit_corpus
 from segue.operators.neighbors import contenders, top_neighbors
 from segue.operators.sequences import frequent_runs
@@ -125,3 +126,12 @@ def test_a_task_ranks_a_bounded_number_of_edges_for_hops(spark, monkeypatch):
         picks = alternatives.recommend_by_hops(requests, corpus.edges(), rules, corpus.most_edges())
         assert rows(picks) == expected
     assert max(largest) <= 1500
+
+
+def test_a_task_joins_a_bounded_number_of_edges_to_their_totals(spark):
+    edges, columns = checkpoint(corpus_of(spark).edges()), ("src", "dst", "probability", "lift")
+    expected = rows(edge_association(edges), *columns)
+    with settings(spark, {**SMALL_TASKS, BROADCAST_BYTES.key: -1, **NO_GUESSED_BROADCAST}):
+        joined = checkpoint(edge_association(edges))
+    assert rows(joined, *columns) == expected
+    assert most_in_a_task(joined) <= 1500
