@@ -18,7 +18,8 @@ from segue.operators.dictionary import item_dictionary, lookup_maps, merge_maps
 from segue.operators.entries import ENTITIES, flatten_playlists, select_entity, uri_column
 from segue.operators.versions import current_versions, newer_versions
 from segue.operators.vocabulary import assign_ids, count_items, decode_edges, encode_items
-from segue.plans.joins import lookup
+from segue.plans.joins import fits_broadcast, hinted, lookup
+from segue.plans.partitioning import join_in_tasks
 from segue.plans.staging import Sized, as_scratch_table, checkpoint, run_together, stage
 from segue.sources.id_marks import extend_marks, marks_of, require_known_ids, set_marks
 from segue.sources.lookups import encoding_vocabulary, lookups_name, read_lookups, write_lookups
@@ -190,7 +191,10 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
     order = ["fitted_id", "item_uri", "item_id"]
     changes = stage(edge_changes(places, order, saved.store.state["weights"]))
 
-    touched = lookup(saved.edge_table.parts(saved.store, changes.table), changes, ["src", "dst"], "left_semi")
+    near = saved.edge_table.parts(saved.store, changes.table)
+    n_rows = 0 if fits_broadcast(changes) else near.count() + changes.n_rows
+    # No part holds an edge twice, so there are no hot keys to look for.
+    touched = join_in_tasks(near, hinted(changes), ["src", "dst"], "left_semi", n_rows)
     before = sum_edges(touched).withColumnRenamed("weight", "old_weight")
     if winners.n_rows:
         added = ids.table.where(f"item_id >= {saved.n_items}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from segue.jobs import maintenance
 from segue.jobs.build import build_from_corpus, save_edges, save_vocabulary
 from segue.kernels.turns import Rules
 from segue.models import distance_weights
@@ -16,6 +17,7 @@ from segue.operators.vocabulary import decode_edges
 from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
 from segue.plans.staging import checkpoint
 from segue.sources.matrix import SavedMatrix
+from segue.sources.tables import SCHEMAS
 from tests.support import rows, settings
 
 NO_GUESSED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -135,3 +137,16 @@ def test_a_task_joins_a_bounded_number_of_edges_to_their_totals(spark):
         joined = checkpoint(edge_association(edges))
     assert rows(joined, *columns) == expected
     assert most_in_a_task(joined) <= 1500
+
+
+def test_a_task_matches_a_bounded_number_of_saved_edges_with_changes(spark, tmp_path, monkeypatch):
+    corpus, matched, add_up = corpus_of(spark), [], maintenance.sum_edges
+    expected = rows(decode_edges(corpus.edges(), corpus.vocabulary), "src_uri", "dst_uri", "weight")
+    maintenance.save_mergeable_matrix(corpus, str(tmp_path))
+    emptied = [(pid, pid, None, None, None, []) for pid in range(150)]
+    updates = spark.createDataFrame(emptied, SCHEMAS["playlist_updates"])
+    monkeypatch.setattr(maintenance, "sum_edges", lambda edges: matched.append(edges) or add_up(edges))
+    with settings(spark, {TASK_ROWS.key: 1000, BROADCAST_BYTES.key: 40_000, **NO_GUESSED_BROADCAST}):
+        changes = maintenance.merge_matrix(updates, str(tmp_path))
+        assert rows(changes) == [(*edge, 0) for edge in expected]
+        assert most_in_a_task(*matched) <= 1100
