@@ -61,6 +61,16 @@ def test_a_task_sums_a_bounded_number_of_edges(spark):
         assert most_in_a_task(edges) <= 1100
 
 
+def test_a_task_encodes_a_bounded_number_of_rare_uris(spark):
+    track = "CASE id % 5 WHEN 0 THEN 'hit' WHEN 1 THEN NULL ELSE string(id % 5000) END AS track_uri"
+    corpus = fit_corpus(spark.range(20_000).selectExpr("id DIV 20 AS pid", "id AS pos", track))
+    expected = rows(corpus.encoded())
+    with settings(spark, {**SMALL_TASKS, BROADCAST_BYTES.key: 2000, **NO_GUESSED_BROADCAST}):
+        encoded = checkpoint(corpus.encoded())
+    assert rows(encoded) == expected
+    assert most_in_a_task(encoded.where("item_id > 0")) <= 1100
+
+
 def hub_edges(spark):
     """12,000 edges in one task. Item 0 has 3000 followers, and every other item has ten."""
     columns = "int(greatest(id DIV 10 - 299, 0)) AS src", "int(id) AS dst", "1 + id % 7 AS weight"
