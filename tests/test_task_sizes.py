@@ -87,6 +87,16 @@ def test_a_task_ranks_a_bounded_number_of_followers(spark):
             assert most_in_a_task(ranked.where("src > 0")) <= 1500
 
 
+def test_a_task_sorts_a_bounded_number_of_edges_for_deep_lists_of_hubs(spark):
+    edges = spark.range(14_000).selectExpr("int(id % 2) AS src", "int(id) AS dst", "1 + id % 7 AS weight")
+    lists = [sorted(range(src, 14_000, 2), key=lambda dst: -(dst % 7))[:6000] for src in (0, 1)]
+    expected = [(src, rank, dst) for src in (0, 1) for rank, dst in enumerate(lists[src], 1)]
+    with settings(spark, SMALL_TASKS):
+        ranked = checkpoint(top_neighbors(edges, 6000))
+    assert rows(ranked, "src", "rank", "dst") == expected
+    assert most_in_a_task(ranked) <= 1500
+
+
 def saved_matrix(spark, folder) -> SavedMatrix:
     return SavedMatrix(build_from_corpus(corpus_of(spark), str(folder), [save_vocabulary, save_edges]))
 
