@@ -192,7 +192,9 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
     changes = stage(edge_changes(places, order, saved.store.state["weights"]))
 
     near = saved.edge_table.parts(saved.store, changes.table)
-    n_rows = 0 if fits_broadcast(changes) else near.count() + changes.n_rows
+    n_rows = 0
+    if not fits_broadcast(changes):
+        n_rows = (saved.most_edges_from(changes.n_rows) or near.count()) + changes.n_rows
     # No part holds an edge twice, so there are no hot keys to look for.
     touched = join_in_tasks(near, hinted(changes), ["src", "dst"], "left_semi", n_rows)
     before = sum_edges(touched).withColumnRenamed("weight", "old_weight")
@@ -202,7 +204,7 @@ def merge_matrix(updates: DataFrame, output: str, entity: str = "track") -> Data
             run_together(
                 spark,
                 lambda: _write_versions(winners, commit),
-                lambda: saved.edge_table.merge(commit, changes.table),
+                lambda: saved.merge_edges(commit, changes),
                 lambda: saved.add_counts(commit, added.selectExpr("* EXCEPT (freq)", "0L AS freq")),
             )
     compared = changes.table.join(before, ["src", "dst"], "left").fillna(0, "old_weight")

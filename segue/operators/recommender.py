@@ -24,7 +24,7 @@ from segue.operators.long_requests import shorten_requests
 from segue.operators.neighbors import Matrix, contenders, edges_from, follower_lists
 from segue.operators.seeds import cold_start_seeds, popular_pool, seed_window
 from segue.plans.joins import hinted, lookup
-from segue.plans.limits import BLOCK_IDS, REQUEST_SEEDS
+from segue.plans.limits import BLOCK_IDS, MAP_SIDE_TOP, REQUEST_SEEDS
 from segue.plans.partitioning import spread_by
 from segue.plans.staging import checkpoint, stage
 
@@ -119,23 +119,35 @@ class _Attempt:
         totals = [("max", self.depth), ("sum", visits), ("sum", ids)]
         return f"array({', '.join(f'coalesce({how}(if({where}, {of}, NULL)), 1)' for how, of in totals)})"
 
-    def run(self, requests: DataFrame, edges: Matrix, census: list[int]) -> DataFrame:
-        """The answers to ``requests``, which are cheap to read again."""
+    def run(
+        self, requests: DataFrame, edges: Matrix, census: list[int], ranked: DataFrame | None = None
+    ) -> DataFrame:
+        """The answers to ``requests``, which are cheap to read again.
+
+        :param ranked: follower lists that cover these requests, if they are at hand
+        """
         deepest, n_visited, n_ids = census
         rules, cut = self.rules, self.cut
         blocks = Blocks.of(requests, n_ids)
         sources = blocks.requests.selectExpr(f"explode({self.visited}) AS src")
-        visited = edges_from(edges, sources, n_visited)
-        if not isinstance(edges, DataFrame):
-            # Counting saved edges reads one sorted column.
-            visited = contenders(visited, deepest, visited.count())
-        lists = follower_lists(visited, deepest)
+        if ranked is None:
+            lists = _fetch_lists(edges, sources, deepest, n_visited)
+        else:
+            lists = edges_from(ranked, sources, n_visited)
         reading = blocks.lists(lists, self.visited, self.depth).selectExpr("*", "src AS turn")
         return blocks.apply(
             reading, lambda own, read: answer_block(own, read, rules, cut), _answered(requests)
         )
 
 
+def _fetch_lists(edges: Matrix, sources: DataFrame, depth: int, n_sources: int) -> DataFrame:
+    """Follower lists, to ``depth``, for every ``src`` of at most ``n_sources`` rows."""
+    visited = edges_from(edges, sources, n_sources)
+    if not isinstance(edges, DataFrame):
+        visited = contenders(visited, depth, edges.most_edges_from(n_sources) or visited.count())
+    return follower_lists(visited, depth)
+
+
 def _answered(requests: DataFrame) -> T.StructType:
     no_ids = F.lit(None).cast("array<int>")
     return requests.drop(*WORKING_COLUMNS).withColumns({"picks": no_ids, "via": no_ids}).schema
@@ -160,21 +172,27 @@ def _answer(requests: DataFrame, places: DataFrame, edges: Matrix, rules: Rules)
     )
     short, census = staged.table.where(is_short), staged.metrics
     ids_saved = census["all"][-1] - census["windows"][-1]
-    worth_trying = rules.length <= rules.window * rules.batch or ids_saved > BLOCK_IDS.of(requests)
+    one_round_can_fill = rules.length <= rules.window * rules.batch
+    worth_trying = one_round_can_fill or ids_saved > BLOCK_IDS.of(requests)
     in_two_passes = worth_trying and not rules.single_round
     is_computed = isinstance(edges, DataFrame)
+    deepest, n_visited, _ = census["all"]
+    sources, ranked = short.selectExpr("explode(turns) AS src"), None
     if is_computed and census["n_long"]:
         edges = checkpoint(edges)
     elif is_computed and in_two_passes:
-        edges = checkpoint(edges_from(edges, short.selectExpr("explode(turns) AS src"), census["all"][1]))
+        edges = checkpoint(edges_from(edges, sources, n_visited))
+    elif in_two_passes and not one_round_can_fill and deepest <= MAP_SIDE_TOP.of(requests):
+        # In a large batch both passes visit the popular seeds, whose rows are most of a saved matrix.
+        ranked = checkpoint(_fetch_lists(edges, sources, deepest, n_visited))
 
     if in_two_passes:
-        tried = stage(first.run(short, edges, census["windows"]), n_left="count_if(picks IS NULL)")
+        tried = stage(first.run(short, edges, census["windows"], ranked), n_left="count_if(picks IS NULL)")
         answers = tried.table.where("picks IS NOT NULL")
         if tried.metrics["n_left"]:
             unfinished = hinted(tried.where("picks IS NULL").select("request_id"))
             left = stage(short.join(unfinished, "request_id", "left_semi"), all=full.census())
-            answers = answers.unionByName(full.run(left.table, edges, left.metrics["all"]))
+            answers = answers.unionByName(full.run(left.table, edges, left.metrics["all"], ranked))
     else:
         answers = full.run(short, edges, census["all"])
     if not census["n_long"]:

@@ -73,6 +73,14 @@ class SavedMatrix:
         self.store.require(self.edge_table.name)
         return self.edge_table.read(self.store, sources)
 
+    def most_edges_from(self, n_sources: int) -> int:
+        """An upper bound on the edges that leave so many sources, found without reading any, or else 0.
+
+        Many sources are fetched by whole bands, so the size of the matrix is a fair bound. For a few it
+        would be far too high, and their rows are cheap to count.
+        """
+        return self._most_edges() if n_sources > self.edge_table.clustering.most_listed else 0
+
     def read_vocabulary(self) -> Sized:
         """The current vocabulary."""
         self.store.require(self.vocabulary_table.name)
@@ -91,6 +99,13 @@ class SavedMatrix:
     def write_edges(self, commit: Commit, edges: DataFrame, n_edges: int = 0) -> None:
         """Replace the edges. ``n_edges``, an upper bound on them, sizes the tasks that sort them."""
         self.edge_table.replace(commit, edges, n_edges)
+        commit.state[f"{self.edge_table.name}.most_rows"] = n_edges
+
+    def merge_edges(self, commit: Commit, changes: Sized) -> None:
+        """Add ``changes``, which hold no edge twice, to the weights."""
+        self.edge_table.merge(commit, changes.table)
+        if n_edges := self._most_edges():
+            commit.state[f"{self.edge_table.name}.most_rows"] = n_edges + changes.n_rows
 
     def write_vocabulary(self, commit: Commit, vocabulary: Sized) -> None:
         """Replace the vocabulary with a newly fitted one, which includes no update yet."""
@@ -113,6 +128,10 @@ class SavedMatrix:
         for one, other in permutations(datasets):
             require_known_ids(self.store, one, self.store, other)
 
+    def _most_edges(self) -> int:
+        """An upper bound on the stored rows of all parts; 0 if the matrix was saved without one."""
+        return self.store.state.get(f"{self.edge_table.name}.most_rows", 0)
+
     def _sizes(self) -> dict[str, int]:
         self.store.require(self.vocabulary_table.name)
         return self.store.state[self.vocabulary_table.name]
