continue_all_playlists: stop redoing work for very long playlists

Symptom: A few very long playlists made the job build all sequences again, and write out, rescan and sort the followers of every track they hold, all for ten picks each.
Evidence: On 0.10 GB it read 28,668,653 rows in 84 stages, 10 with scans; three scans reread 4,312,526 edges each. 556 MB shuffled, 1,048 CPU seconds a GB.
Fix: Long playlists come from the same stored sequences as short ones and, like them, try their last seeds first; only lists that stay unfilled fetch the other seeds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2220 -> 1522 s, shuffle 6.28 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 621 -> 424 MB; at 6 GB of input CPU 15205 -> 7091 s, shuffle 68.60 -> 33.66 GB, spill 3.96 -> 0.00 GB, read 26.70 -> 12.38 GB, longest task 119 -> 11 s, peak JVM execution memory of a task 2282 -> 605 MB; with hot keys, at 1 GB of input CPU 2291 -> 1522 s, shuffle 7.61 -> 4.65 GB, spill 0.01 -> 0.00 GB, read 3.79 -> 1.85 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1158 -> 390 MB.

@@ -62,15 +62,20 @@ def continue_sequences(
 ) -> DataFrame:
     """Answer every sequence of ``places`` as a request whose ``request_id`` is its ``pid``.
 
-    A sequence may be of any length: a long one is never gathered into one row.
+    A sequence may be of any length: a long one is never gathered into one row, but kept in stretches.
+    ``places`` is computed once.
     """
     rules = replace(rules, pool_size=min(rules.pool_size, n_items))
     places = places.selectExpr("pid AS request_id", "place", "item_id AS src", "length AS n_seeds")
-    is_short = f"n_seeds <= {REQUEST_SEEDS.of(places)}"
-    requests = places.groupBy("request_id", "n_seeds").agg(
-        collect_ids_in_order("src", by="place", where=is_short).alias("turns"),
-        F.expr("CAST(NULL AS array<int>) AS pool"),
+    offset = f"place % {max(REQUEST_SEEDS.of(places), 1)}"
+    stretches = checkpoint(
+        places.groupBy("request_id", "n_seeds", F.expr(f"place - {offset} AS start")).agg(
+            collect_ids_in_order("src", by=offset).alias("turns")
+        )
     )
+    requests = stretches.where("start = 0").selectExpr("* EXCEPT (start)", "CAST(NULL AS array<int>) AS pool")
+    unpacked = stretches.selectExpr("* EXCEPT (turns)", "posexplode(turns) AS (nth, src)")
+    places = unpacked.selectExpr("request_id", "start + nth AS place", "src", "n_seeds")
     return _answer(requests, places, edges, rules)
 
 
@@ -198,9 +203,25 @@ def _answer(requests: DataFrame, places: DataFrame, edges: Matrix, rules: Rules)
     if not census["n_long"]:
         return answers
 
+    long, long_places = staged.table.where(f"NOT {is_short}"), checkpoint(places.where(f"NOT {is_short}"))
+    if one_round_can_fill and not rules.single_round:
+        # Round one needs the followers of a few seeds, where later rounds may need those of thousands.
+        is_full = f"size(picks) = {rules.length}"
+        round_one = _answer_long(long, long_places, edges, replace(rules, single_round=True))
+        tried = stage(round_one, n_left=f"count_if(NOT {is_full})")
+        answers = answers.unionByName(tried.table.where(is_full))
+        if not tried.metrics["n_left"]:
+            return answers
+        unfinished = hinted(tried.where(f"NOT {is_full}").select("request_id"))
+        long, long_places = (rows.join(unfinished, "request_id", "left_semi") for rows in (long, long_places))
+    return answers.unionByName(_answer_long(long, long_places, edges, rules))
+
+
+def _answer_long(requests: DataFrame, places: DataFrame, edges: Matrix, rules: Rules) -> DataFrame:
+    """Answer requests whose seeds, too many for one task, are the rows of ``places``."""
+
     def answer(own: pa.Table, read: pa.Table) -> pa.Table:
         return answer_block(own, read, rules)
 
-    long_places = checkpoint(places.where(f"NOT {is_short}"))
-    long, long_lists = shorten_requests(staged.table.where(f"NOT {is_short}"), long_places, edges, rules)
-    return answers.unionByName(apply_to_groups(long, long_lists, ["block"], answer, _answered(requests)))
+    shortened, lists = shorten_requests(requests, places, edges, rules)
+    return apply_to_groups(shortened, lists, ["block"], answer, _answered(requests))

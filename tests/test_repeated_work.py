@@ -6,12 +6,16 @@ import pytest
 
 from segue.jobs import maintenance
 from segue.kernels.turns import Rules
+from segue.operators import long_requests
 from segue.operators.corpus import fit_corpus
-from segue.operators.recommender import recommend
-from segue.plans.limits import BLOCK_IDS
+from segue.operators.recommender import continue_sequences, recommend
+from segue.operators.sequences import order_places
+from segue.plans.limits import BLOCK_IDS, REQUEST_SEEDS
+from segue.plans.staging import checkpoint
 from segue.sources.matrix import SavedMatrix
 from segue.sources.store import MergedTable, Store
 from segue.sources.tables import SCHEMAS
+from tests.brute_force import continue_list, followers_of
 from tests.support import playlist, rows, settings
 from tests.test_scaling import counted
 
@@ -45,3 +49,28 @@ def test_the_noted_size_of_a_matrix_covers_its_merged_changes(merged):
     assert merged.most_edges_from(10_000) >= merged.edge_table.parts(merged.store).count()
     assert merged.most_edges_from(10_000) > 4 * 600
     assert merged.most_edges_from(10) == 0
+
+
+def test_long_sequences_are_computed_once_and_try_their_last_seeds_first(spark, monkeypatch):
+    sequences = {1: list(range(20)), 2: [*range(30, 44), 30, 30, 90], 3: [4, 4], 4: list(range(7))}
+    entries = [(pid, 3 * pos, item) for pid, items in sequences.items() for pos, item in enumerate(items)]
+    odd = [entries[0], (None, 0, 1), (1, None, 2), (5, 0, None)]
+    numbered = order_places(spark.createDataFrame(entries + odd, "pid bigint, pos bigint, item_id int"))
+    places, counter = counted(checkpoint(numbered.numbered()))
+    # Nothing follows the last seeds of playlist 2, so it alone needs its inner ones.
+    weights = {(src, 100 + src + step): step for src in [*range(20), 37, 41] for step in (1, 2, 3)}
+    edges = spark.createDataFrame([(*edge, w) for edge, w in weights.items()], "src int, dst int, weight long")
+    visits, fetch = [], long_requests.unseen_followers
+
+    def watched(seeds, *arguments):
+        visits.append({src for (src,) in rows(seeds, "src")})
+        return fetch(seeds, *arguments)
+
+    monkeypatch.setattr(long_requests, "unseen_followers", watched)
+    rules = Rules(length=4, window=2, batch=2, pool_size=1)
+    with settings(spark, {REQUEST_SEEDS.key: 7}):
+        answers = rows(continue_sequences(places, edges, 200, rules), "request_id", "picks")
+    followers = followers_of(weights)
+    assert answers == [(pid, continue_list(seeds, followers, [0], rules)) for pid, seeds in sequences.items()]
+    assert counter.value == len(entries)
+    assert visits == [{18, 19, 30, 90}, set(sequences[2])]
