recommend_summed_weights: sum and rank in tasks of bounded size

Symptom: Each seed becomes up to 100 offers, but their sums were held in tasks laid out for the seeds alone, so tasks grew with the requests towards spilling; the sums were then shuffled twice.
Evidence: On 0.11 GB a task summing offers held up to 195 MB; 402 MB shuffled, 0.41 GB of disk, 135 MB broadcast, executor peak 1,566 MB, 511 CPU seconds a GB, no spill yet.
Fix: Seeds are dealt out by request into a number of tasks that follows the offers, and summed and ranked there; very long requests are spread by item. Follower lists travel as plain arrays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1410 -> 1187 s, shuffle 5.97 -> 3.92 GB, spill 1.79 -> 0.00 GB, read 1.70 -> 1.78 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 984 -> 357 MB; at 6 GB of input CPU 7999 -> 6148 s, shuffle 45.49 -> 29.83 GB, spill 14.58 -> 0.00 GB, read 10.32 -> 11.00 GB, longest task 59 -> 10 s, peak JVM execution memory of a task 1849 -> 411 MB; with hot keys, at 1 GB of input CPU 1633 -> 1437 s, shuffle 6.18 -> 3.94 GB, spill 1.87 -> 0.00 GB, read 2.12 -> 2.20 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 968 -> 357 MB.

@@ -14,8 +14,9 @@ from segue.operators.blocks import Blocks
 from segue.operators.entries import union_batches
 from segue.operators.neighbors import edges_from, follower_lists, top_neighbors
 from segue.operators.seeds import distinct_seeds
-from segue.plans.joins import hinted, lookup
+from segue.plans.joins import SkewedRows, fits_broadcast, hinted, lookup
 from segue.plans.limits import BLOCK_IDS, REQUEST_SEEDS
+from segue.plans.partitioning import spread_exactly
 from segue.plans.ranking import top_per_group
 from segue.plans.staging import Sized, checkpoint, stage
 
@@ -25,20 +26,48 @@ def recommend_by_summed_weights(
 ) -> DataFrame:
     """Rank items by the summed weight of the seeds' strongest edges to them.
 
+    A request is summed and ranked within one task, and the number of tasks follows the number of
+    offers. Only the offers of very long requests are shuffled one by one.
+
     :return: ``request_id``, ``rank``, ``item_id`` and ``score``
     """
-    seeds = stage(distinct_seeds(requests))
+    is_long = f"n_seeds > {REQUEST_SEEDS.of(requests)}"
+    seeds = stage(distinct_seeds(requests), n_long=f"count_if({is_long})")
     kept = top_neighbors(edges_from(edges, seeds.table, seeds.n_rows), edges_per_seed)
-    offers = lookup(seeds.table, _packed(kept, "weight"), "src", stored=True).selectExpr(
-        "request_id", "inline(targets) AS (item_id, score)"
-    )
-    # Seeds join the offers without a score, which marks them.
-    totals = (
-        offers.union(seeds.table.selectExpr("request_id", "src", "NULL"))
-        .groupBy("request_id", "item_id")
-        .agg(F.expr("sum(score) AS score"), F.expr("bool_or(score IS NULL) AS is_seed"))
+    packed = _packed(kept, "weight")
+    lists = stage(packed.selectExpr("src", "targets.dst AS items", "targets.weight AS scores"))
+    n_offers = seeds.n_rows * (edges_per_seed + 1)
+    # A task holds each sum twice, in Spark's partial and in its final aggregation.
+    n_held = 2 * n_offers
+
+    def with_lists(rows: DataFrame) -> DataFrame:
+        return lookup(rows, lists, "src", "left", stored=True, n_rows=n_offers)
+
+    short, ranked = seeds.table, []
+    if seeds.metrics["n_long"]:
+        long_ids = stage(seeds.table.where(is_long).select("request_id").distinct())
+        by_request = SkewedRows(seeds.table, "request_id", stored=True)
+        short, long = by_request.join(long_ids, "left_anti"), by_request.join(long_ids, "left_semi")
+        offers = spread_exactly(_offers(with_lists(long)), "request_id", "item_id", n_rows=n_held)
+        ranked.append(_best_unseen(_add_up(offers), length))
+    # Broadcast lists join the seeds in their final task. Others travel there with them, still packed.
+    if fits_broadcast(lists):
+        listed = with_lists(spread_exactly(short, "request_id", n_rows=n_held))
+    else:
+        listed = spread_exactly(with_lists(short), "request_id", n_rows=n_held)
+    return union_batches(_best_unseen(_add_up(_offers(listed)), length), *ranked)
+
+
+def _offers(listed: DataFrame) -> DataFrame:
+    """One row for each of a seed's ``items``. The seed joins them without a score, which marks it."""
+    zipped = "arrays_zip(array_append(coalesce(items, array()), src), coalesce(scores, array()))"
+    return listed.selectExpr("request_id", f"inline({zipped}) AS (item_id, score)")
+
+
+def _add_up(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("request_id", "item_id").agg(
+        F.expr("sum(score) AS score"), F.expr("bool_or(score IS NULL) AS is_seed")
     )
-    return _best_unseen(totals, length)
 
 
 def recommend_by_random_walk(

@@ -29,6 +29,13 @@ def spread_by(df: DataFrame, *keys: Column | str, n_rows: int = 0) -> DataFrame:
     return df.repartition(*_pinned_number(df), *keys)
 
 
+def spread_exactly(df: DataFrame, *keys: Column | str, n_rows: int) -> DataFrame:
+    """Like :func:`spread_by`, but never merged: for a few bytes that become ``n_rows`` rows to hold."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(SHUFFLE_PARTITIONS.of(df), WAVES_OF_TASKS * cores)
+    return df.repartition(max(n_tasks, tasks_for(df, n_rows) or 0), *keys)
+
+
 def join_in_tasks(rows: DataFrame, side: DataFrame, keys: list[str], how: str, n_rows: int) -> DataFrame:
     """Join two tables without hot keys, in as many tasks as their ``n_rows`` rows need to be sorted."""
     if n_tasks := tasks_for(rows, n_rows):

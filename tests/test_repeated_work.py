@@ -59,7 +59,7 @@ def test_long_sequences_are_computed_once_and_try_their_last_seeds_first(spark,
     places, counter = counted(checkpoint(numbered.numbered()))
     # Nothing follows the last seeds of playlist 2, so it alone needs its inner ones.
     weights = {(src, 100 + src + step): step for src in [*range(20), 37, 41] for step in (1, 2, 3)}
-    edges = spark.createDataFrame([(*edge, w) for edge, w in weights.items()], "src int, dst int, weight long")
+    edges = spark.createDataFrame([(*e, w) for e, w in weights.items()], "src int, dst int, weight bigint")
     visits, fetch = [], long_requests.unseen_followers
 
     def watched(seeds, *arguments):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from segue.jobs import maintenance
@@ -14,11 +17,11 @@ from segue.operators.corpus import fit_corpus
 from segue.operators.neighbors import contenders, top_neighbors
 from segue.operators.sequences import frequent_runs
 from segue.operators.vocabulary import decode_edges
-from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
+from segue.plans.limits import BROADCAST_BYTES, GROUP_ROWS, REQUEST_SEEDS, TASK_ROWS
 from segue.plans.staging import checkpoint
 from segue.sources.matrix import SavedMatrix
 from segue.sources.tables import SCHEMAS
-from tests.support import rows, settings
+from tests.support import in_order, rows, settings
 
 NO_GUESSED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_TASKS = {TASK_ROWS.key: 1000, GROUP_ROWS.key: 100, BROADCAST_BYTES.key: 40_000}
@@ -150,6 +153,30 @@ def test_a_task_ranks_a_bounded_number_of_edges_for_hops(spark, monkeypatch):
     assert max(largest) <= 1500
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1], ids=["broadcast lists", "shuffled lists"])
+def test_a_task_sums_a_bounded_number_of_offers(spark, broadcast_bytes):
+    weights = {(src, (src + 7 * step) % 500): 1 + step % 3 for src in range(500) for step in range(20)}
+    edges = spark.createDataFrame([(*e, w) for e, w in weights.items()], "src int, dst int, weight bigint")
+    odd = [(None, [1, 8]), (-1, []), (-2, None), (-3, [900, None, 4, 4]), (-4, list(range(60))), (-4, [70])]
+    seed_lists = [(n, list(range(5 * n, 5 * n + 5))) for n in range(100)] + odd
+    scores, seen = Counter(), {(key, src) for key, seeds in seed_lists for src in seeds or ()}
+    for key, seeds in seed_lists:
+        for (src, dst), weight in weights.items():
+            if src in (seeds or ()) and (key, dst) not in seen:
+                scores[key, dst] += weight
+    ranks, expected = Counter(), []
+    for key, dst in sorted(scores, key=lambda pair: (-scores[pair], pair[1])):
+        ranks[key] += 1
+        expected.append((key, ranks[key], dst, scores[key, dst]))
+
+    requests = spark.createDataFrame(seed_lists, "request_id bigint, seeds array<int>")
+    limits = {TASK_ROWS.key: 2000, REQUEST_SEEDS.key: 50, BROADCAST_BYTES.key: broadcast_bytes}
+    with settings(spark, {**limits, **NO_GUESSED_BROADCAST}):
+        ranked = checkpoint(alternatives.recommend_by_summed_weights(requests, edges, edges_per_seed=20))
+    assert rows(ranked, "request_id", "rank", "item_id", "score") == in_order(expected)
+    assert most_in_a_task(ranked) <= 2400
+
+
 def test_a_task_joins_a_bounded_number_of_edges_to_their_totals(spark):
     edges, columns = checkpoint(corpus_of(spark).edges()), ("src", "dst", "probability", "lift")
     expected = rows(edge_association(edges), *columns)
